@@ -18,14 +18,19 @@ def non_empty(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def has_words(text: Column) -> Column:
+    """Whether a text holds any letter or digit."""
+    return text.rlike(_LETTER_OR_DIGIT)
+
+
 def match_key(text: Column) -> Column:
     """The lower-cased letters and digits of a text, or null if it has none. Accents stay."""
-    return F.when(text.rlike(_LETTER_OR_DIGIT), F.lower(F.regexp_replace(text, _SEPARATORS, "")))
+    return F.when(has_words(text), F.lower(F.regexp_replace(text, _SEPARATORS, "")))
 
 
 def product_key(brand: Column, title: Column) -> Column:
     """The match key of brand and title together; a brand alone names no product."""
-    return F.when(title.rlike(_LETTER_OR_DIGIT), match_key(F.concat_ws("", brand, title)))
+    return F.when(has_words(title), match_key(F.concat_ws("", brand, title)))
 
 
 def tokens(*texts: Column | str) -> Column:

@@ -12,9 +12,9 @@ from quayside.models import (
 from quayside.plans import platform, staging
 from quayside.plans.bronze import ingest, refresh
 from quayside.plans.collection import export, pages, scrape
-from quayside.plans.gold import backtests, lines, marts, valuation
+from quayside.plans.gold import backtests, exposure, lines, marts, valuation
 from quayside.plans.market import levels, matching, movements, products
-from quayside.plans.quality import assertions, price_files, profiles
+from quayside.plans.quality import assertions, invoices, price_files, profiles
 from quayside.plans.silver import amendments, merge, monthly, rebuild
 from quayside.plans.trade import audits, corrections, peers, volumes
 from quayside.streaming import declarations, monitoring, prices
@@ -27,6 +27,7 @@ GROUPS = {
         pages.crawl_page_outcomes,
         pages.product_card_extract,
         pages.price_text_parse,
+        scrape.crawl_markup_health,
         export.price_csv_export,
     ),
     "Bronze": (
@@ -42,6 +43,7 @@ GROUPS = {
         merge.current_prices_merge,
         monthly.silver_monthly_table,
         amendments.declaration_correction_log,
+        amendments.declaration_history,
     ),
     "Quality": (
         profiles.declarations_quality_report,
@@ -53,10 +55,12 @@ GROUPS = {
         assertions.feed_constraint_violations,
         assertions.currency_coherence,
         price_files.price_file_audit,
+        invoices.invoice_reconciliation,
     ),
     "Market": (
         staging.stg_market_prices,
         matching.product_matching,
+        matching.match_threshold_backtest,
         levels.reference_prices,
         levels.listing_price_outliers,
         levels.clipped_reference_prices,
@@ -74,10 +78,13 @@ GROUPS = {
         marts.mart_risk_by_hs_code,
         marts.mart_daily_kpis,
         lines.goods_line_valuation,
+        lines.misclassified_goods,
         valuation.declarations_in_mad,
         backtests.point_in_time_valuation,
         backtests.valuation_threshold_backtest,
         backtests.market_reference_coverage,
+        exposure.undervaluation_gap,
+        exposure.stale_rate_exposure,
     ),
     "Trade": (
         corrections.assessment_cube,
@@ -92,6 +99,7 @@ GROUPS = {
         peers.trailing_unit_value_benchmark,
         audits.near_duplicate_declarations,
         audits.audit_sample,
+        audits.first_digit_screening,
     ),
     "Streaming": (
         declarations.stream_silver_declarations,
@@ -106,6 +114,7 @@ GROUPS = {
         revaluation.revaluation_risk_model,
         revaluation.revaluation_risk_scores,
         revaluation.assessed_value_model,
+        revaluation.inspection_queue,
         classification.tariff_code_suggestions,
         classification.listing_category_model,
         pairs.match_score_model,

@@ -56,6 +56,7 @@ def anomaly_scores(rated: DataFrame) -> DataFrame:
         .withColumn("commonest_rows", F.max("invoice_rows").over(origin))
     )
 
+    currency_share = F.col("invoice_rows") / F.col("commonest_rows")
     surprises = {
         "unit_value": F.when(F.col("valueless"), UNUSABLE_AMOUNT).otherwise(
             F.zeroifnull(_distance(codes, "unit_value"))
@@ -63,7 +64,7 @@ def anomaly_scores(rated: DataFrame) -> DataFrame:
         "weight": F.coalesce(_distance(codes, "weight"), F.lit(UNUSABLE_AMOUNT)),
         "code": _rarity(codes, "code_rows", "code_rows"),
         "origin": _rarity(invoices, "origin_rows", "invoice_rows"),
-        "currency": -F.log(F.greatest(F.col("invoice_rows") / F.col("commonest_rows"), F.lit(RAREST_SHARE))),
+        "currency": -F.log(F.greatest(currency_share, F.lit(RAREST_SHARE))),
     }
     parts = {reason: f"{reason}_surprise" for reason in surprises}
     described = join_stored(rows, codes, ["code_ngp"], "left")
@@ -71,7 +72,7 @@ def anomaly_scores(rated: DataFrame) -> DataFrame:
         "id", *(surprises[reason].alias(part) for reason, part in parts.items())
     )
     largest = F.greatest(
-        *(F.struct(F.col(part).alias("size"), F.lit(r).alias("reason")) for r, part in parts.items())
+        *(F.struct(F.col(p).alias("size"), F.lit(r).alias("reason")) for r, p in parts.items())
     )
     total = sum(F.col(part) for part in parts.values())
     return scored.select(

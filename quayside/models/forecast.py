@@ -44,9 +44,10 @@ def daily_volume_forecast(
     rhythm = totals.groupBy("weekday").agg(trimmed_mean.alias("usual_total"))
     volumes = history.groupBy("famille").agg(F.sum("n_actual").alias("volume"))
     share = F.zeroifnull(F.try_divide("volume", history.agg(F.sum("n_actual")).scalar()))
+    forecast = (share * F.col("usual_total")).alias("forecast")
     return (
         series.where(F.col("filing_day") >= first_day)
         .join(rhythm, "weekday")
         .join(volumes, "famille")
-        .select("famille", "filing_day", "n_actual", (share * F.col("usual_total")).alias("forecast"))
+        .select("famille", "filing_day", "n_actual", forecast)
     )

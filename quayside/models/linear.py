@@ -52,7 +52,7 @@ class LinearScore:
         cls, estimator: Estimator, rows: DataFrame, features: Mapping[str, Column], label: Column
     ) -> "LinearScore":
         """Learn the weights. Without any row to learn from, every score is zero."""
-        values = F.array(*(F.zeroifnull(value.cast("double")) for value in features.values()))
+        values = F.array(*map(_number, features.values()))
         examples = rows.select(
             array_to_vector(values).alias("features"), label.cast("double").alias("label")
         ).persist()
@@ -62,7 +62,8 @@ class LinearScore:
             model = estimator.fit(examples)
         finally:
             examples.unpersist()
-        return cls({INTERCEPT: model.intercept, **dict(zip(features, map(float, model.coefficients)))})
+        weights = dict(zip(features, map(float, model.coefficients), strict=True))
+        return cls({INTERCEPT: model.intercept, **weights})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LinearScore":
@@ -75,5 +76,9 @@ class LinearScore:
 
     def of(self, features: Mapping[str, Column]) -> Column:
         """The score of a row with these features."""
-        terms = (self.weights[n] * F.zeroifnull(value.cast("double")) for n, value in features.items())
+        terms = (self.weights[name] * _number(value) for name, value in features.items())
         return sum(terms, F.lit(self.weights[INTERCEPT]))
+
+
+def _number(feature: Column) -> Column:
+    return F.zeroifnull(feature.cast("double"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quayside.functions.casts import positive
 from quayside.lake import Lake
 from quayside.models.linear import CUTOFF, LinearScore, clamp, least_squares, logistic, probability
-from quayside.operators.groups import spread
+from quayside.operators.groups import first_rows, spread
 from quayside.operators.joins import join_stored
 from quayside.operators.quantiles import exact_quantiles
 from quayside.plans.staging import raised, read_declarations, with_rate
@@ -32,6 +32,9 @@ GAP_KNOTS = (-2.0, -1.1, -0.7, -0.4, -0.25, -0.1, 0.1, 0.25, 0.45, 0.8, 2.0)
 PRIOR_ROWS = 30
 MIN_CODE_ROWS = 4
 
+# A value that customs more than tripled teaches no more than a tripled one.
+MAX_UPLIFT = 2.0
+
 CODE = "code_ngp_initial"
 
 
@@ -115,6 +118,27 @@ def revaluation_risk_scores(spark: SparkSession, data_dir: str, *, lake: Lake) -
     return scored.select("id", probability(F.col("score")).alias("risk"))
 
 
+def inspection_queue(
+    spark: SparkSession, data_dir: str, *, per_day: int = 5, cutoff: datetime.date = CUTOFF
+) -> DataFrame:
+    """Pick for each filing day from ``cutoff`` on the declarations most worth an inspection.
+
+    They are ranked by the dirhams that an inspection is expected to add to the declared value.
+    """
+    history, recent = _inspections(spark, data_dir, cutoff)
+    declared = positive(F.col("valeur_initiale"))
+    uplift = clamp(F.greatest(F.col("valeur") / declared - 1, F.lit(0.0)), MAX_UPLIFT)
+    scored = (
+        InspectionModel.train(history, uplift, least_squares())
+        .score(recent)
+        .withColumn("declared_mad", declared * positive(F.col("mad_rate")))
+        .withColumn("expected_gain_mad", F.col("declared_mad") * F.greatest("score", F.lit(0.0)))
+        .dropna(subset=["declared_mad"])
+    )
+    queue = first_rows(scored, ["date_depot"], [F.desc("expected_gain_mad"), "id"], per_day)
+    return queue.select("date_depot", "place", "id", "declared_mad", "expected_gain_mad")
+
+
 def assessed_value_model(
     spark: SparkSession, data_dir: str, *, cutoff: datetime.date = CUTOFF
 ) -> DataFrame:
@@ -131,7 +155,9 @@ def _risk_model_path(lake: Lake) -> str:
     return lake.path("models", "revaluation_risk")
 
 
-def _inspections(spark: SparkSession, data_dir: str, cutoff: datetime.date):
+def _inspections(
+    spark: SparkSession, data_dir: str, cutoff: datetime.date
+) -> tuple[DataFrame, DataFrame]:
     """The usable declarations filed before the cutoff, and those filed from then on."""
     usable = read_declarations(spark, data_dir).where(
         (F.col("valeur_initiale") > 0) & (F.col("valeur") > 0) & (F.col("poids_initial") > 0)
@@ -152,11 +178,14 @@ def _with_context(rows: DataFrame, codes: DataFrame, origins: DataFrame) -> Data
     return join_stored(join_stored(rows, codes, [CODE], "left"), origins, ["pays"], "left")
 
 
-def _features(declared: Column, own_rows: int = 0, own_outcome: Column | int = 0) -> dict[str, Column]:
+def _features(
+    declared: Column, own_rows: int = 0, own_outcome: Column | int = 0
+) -> dict[str, Column]:
     gap = F.log(declared / F.col("typical")) - F.zeroifnull("origin_level")
     features = {"gap_unknown": gap.isNull()}
     for low, high in zip(GAP_KNOTS, GAP_KNOTS[1:]):
-        features[f"gap_{low}_to_{high}"] = F.least(F.greatest(F.zeroifnull(gap), F.lit(low)), F.lit(high))
+        stretch = F.least(F.greatest(F.zeroifnull(gap), F.lit(low)), F.lit(high))
+        features[f"gap_{low}_to_{high}"] = stretch
     for subject in ("code", "origin"):
         evidence = F.zeroifnull(f"{subject}_rows") - own_rows + PRIOR_ROWS
         features[f"{subject}_record"] = (F.col(f"{subject}_outcomes") - own_outcome) / evidence

@@ -16,11 +16,12 @@ def lane_risk_segments(
 
     Segments are numbered from 1 by how often their values are raised, lowest first.
     """
-    shares = {f"share_{name}": F.count_if(made) / F.count("*") for name, made in corrections().items()}
+    n = F.count("*")
+    shares = {f"share_{name}": F.count_if(made) / n for name, made in corrections().items()}
     lanes = materialize(
         read_declarations(spark, data_dir)
         .groupBy("code_ngp", "pays")
-        .agg(F.count("*").alias("n_declarations"), *(s.alias(name) for name, s in shares.items()))
+        .agg(n.alias("n_declarations"), *(share.alias(name) for name, share in shares.items()))
         .where(F.col("n_declarations") >= min_rows)
     )
     if lanes.isEmpty():

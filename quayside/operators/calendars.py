@@ -1,43 +1,42 @@
-"""Tables laid out along the calendar. Their size depends on the dates covered, not on the facts."""
+"""Tables laid out along the calendar, whose size follows the dates covered and not the facts."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.operators.joins import dimension
+from quayside.sources.scratch import materialize
 
 
 def as_of_join(rows: DataFrame, quotes: DataFrame, key: str, day: str, quoted_on: str) -> DataFrame:
     """Add to each row the latest quote of its key on or before its day, or nulls if none exists.
 
-    Each quote is listed under every month in which it is in force. That turns the search into an
-    equi-join that tests one month's quotes, so the rows are neither sorted nor shuffled. Days
-    after the last quoted month look under that month. Works on streams too.
+    Each quote is listed under every week in which it is in force. That turns the search into an
+    equi-join that tests one week's quotes, so the rows are neither sorted nor shuffled. Days
+    after the last quoted week look under that week. Works on streams too.
     """
     following = F.lead(quoted_on).over(Window.partitionBy(key).orderBy(quoted_on))
-    last_month = quotes.agg(month_number(F.max(quoted_on))).scalar()
-    in_force = F.sequence(month_number(F.col(quoted_on)), F.col("_until_month"))
+    last_week = quotes.agg(_week(F.max(quoted_on))).scalar()
     listed = (
         quotes.withColumn("_until", following)
-        .withColumn("_until_month", F.coalesce(month_number(F.col("_until")), last_month))
-        .withColumn("_listed_month", F.explode(in_force))
+        .withColumn("_until_week", F.coalesce(_week("_until"), last_week))
+        .withColumn("_listed_week", F.explode(F.sequence(_week(quoted_on), "_until_week")))
         .withColumnRenamed(key, "_quoted_key")
     )
     matches = [
         F.col(key) == F.col("_quoted_key"),
-        F.col("_month") == F.col("_listed_month"),
+        F.col("_week") == F.col("_listed_week"),
         F.col(quoted_on) <= F.col(day),
         F.col("_until").isNull() | (F.col(day) < F.col("_until")),
     ]
     return (
-        rows.withColumn("_month", F.least(month_number(F.col(day)), last_month))
+        rows.withColumn("_week", F.least(_week(day), last_week))
         .join(dimension(listed, sized_like=quotes), matches, "left")
-        .drop("_month", "_until", "_until_month", "_listed_month", "_quoted_key")
+        .drop("_week", "_until", "_until_week", "_listed_week", "_quoted_key")
     )
 
 
-def month_number(day: Column) -> Column:
-    """Months since year zero, so that neighbouring months differ by one."""
-    return F.year(day) * 12 + F.month(day)
+def _week(day: Column | str) -> Column:
+    return F.floor(F.unix_date(day) / 7)
 
 
 def fill_calendar(counts: DataFrame, members: DataFrame, day: str, step: str) -> DataFrame:
@@ -45,6 +44,7 @@ def fill_calendar(counts: DataFrame, members: DataFrame, day: str, step: str) ->
 
     ``step`` is 'DAY' or 'MONTH'. The added rows hold zeros.
     """
+    counts = materialize(counts)
     span = counts.agg(F.sequence(F.min(day), F.max(day), F.expr(f"INTERVAL 1 {step}"))).scalar()
     return zero_filled(counts, members.withColumn(day, span).withColumn(day, F.explode(day)))
 

@@ -1,18 +1,20 @@
 """Work on groups of rows, any one of which may hold much of the table."""
 
-import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.operators.joins import estimated_bytes, join_stored, lookup
-from quayside.session import task_rows
+from quayside.operators.joins import join_stored, lookup
+from quayside.session import input_bytes, task_rows
 from quayside.sources.scratch import materialize
 
 SPLIT_BYTES = 64 << 20
 
+# How often a group at the limit appears in the sample that looks for crowded ones.
+PROBE_HITS = 1000
+
 # How each running aggregate combines its results on two stretches of rows, either maybe null.
 _COMBINE = {
     F.sum: lambda left, right: F.coalesce(left + right, left, right),
@@ -29,18 +31,21 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 def spread(rows: DataFrame) -> DataFrame:
     """Share a small input among all cores before costly per-row work; a large one stays put."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if estimated_bytes(rows) < cores * SPLIT_BYTES else rows
+    return rows.repartition(cores) if input_bytes(rows) < cores * SPLIT_BYTES else rows
 
 
 def split_crowded(
     rows: DataFrame, keys: Sequence[str], limit: int | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of groups with at most ``limit`` rows, and those of larger groups or None.
+    """The rows of groups with up to about ``limit`` rows, and those of larger groups or None.
 
-    The limit defaults to what one task may hold.
+    The limit defaults to what one task may hold. Sizes are estimated from a sample, so a group
+    within a tenth of the limit may go either way, but every group goes one way as a whole.
     """
     limit = limit or task_rows(rows.sparkSession)
-    crowded = rows.groupBy(*keys).count().where(F.col("count") > limit).select(*keys)
+    hits = min(limit, PROBE_HITS)
+    sizes = rows.select(*keys).sample(hits / limit, seed=0).groupBy(*keys).count()
+    crowded = sizes.where(F.col("count") > hits).select(*keys)
     if crowded.isEmpty():
         return rows, None
     crowded = materialize(crowded)
@@ -50,6 +55,16 @@ def split_crowded(
     )
 
 
+def without_loners(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Spare a costly step the rows that are alone in their group; a rare one may slip through.
+
+    Only a hash of the keys is counted.
+    """
+    hashed = rows.withColumn("_group", F.xxhash64(*keys))
+    shared = hashed.groupBy("_group").count().where(F.col("count") > 1).drop("count")
+    return lookup(hashed, shared, ["_group"], "left_semi").drop("_group")
+
+
 def first_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int
 ) -> DataFrame:
@@ -99,7 +114,7 @@ def over_earlier_rows(
         return whole
 
     # Range bounds are sampled anew on every evaluation, so the slice numbers must be stored.
-    slices = math.ceil(crowded.count() / task_rows(rows.sparkSession))
+    slices = crowded.count() // task_rows(rows.sparkSession) + 1
     ranged = crowded.repartitionByRange(slices, *keys, *order)
     sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
     slice_keys = [*keys, "_slice"]

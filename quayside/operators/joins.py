@@ -8,32 +8,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.session import broadcast_bytes
+from quayside.session import broadcast_threshold, estimated_bytes
 from quayside.sources.scratch import materialize
 
+DIMENSION_BYTES = 16 << 20
 HOT_KEYS = 2_000
 PROBE_FRACTION = 0.01
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's size estimate for a plan, which for a scan is the size of the files. Runs no job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a stored table is small enough to copy to every executor."""
-    return estimated_bytes(table) <= broadcast_bytes(table.sparkSession)
-
-
 def dimension(table: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
-    """Mark a lookup table for broadcast if it is small; a large one is left to a shuffle join.
+    """Mark a table that does not grow with the facts for broadcast, unless it turns out large.
 
     Spark cannot size a derived table. ``sized_like`` names a stored one that bounds its rows.
     """
-    return F.broadcast(table) if fits_broadcast(table if sized_like is None else sized_like) else table
+    size = estimated_bytes(table if sized_like is None else sized_like)
+    return F.broadcast(table) if size <= DIMENSION_BYTES else table
 
 
-def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
     """Join computed facts, of unknown total size but few per key, to the rows they describe.
 
     The facts are stored first, which tells their true size before the rows are moved.
@@ -44,14 +38,15 @@ def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
 def join_stored(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join in which no key's rows pile up in one task.
 
-    A small table is broadcast. Of a large one, only the entries of the ``HOT_KEYS`` most frequent
-    keys are, and the other rows are shuffled. A sample finds those keys; it decides a row's
-    route and never its result. Null keys match each other, as they do in ``groupBy``.
+    A table within Spark's broadcast threshold is broadcast. Of a larger one, only the entries of
+    the ``HOT_KEYS`` most frequent keys are, and the other rows are shuffled. A sample finds those
+    keys; it decides a row's route and never its result. Null keys match each other, as they do
+    in ``groupBy``.
     """
-    if fits_broadcast(table):
+    if estimated_bytes(table) <= broadcast_threshold(rows.sparkSession):
         return _join(rows, F.broadcast(table), keys, how)
     frequencies = rows.select(*keys).sample(PROBE_FRACTION, seed=0).groupBy(*keys).count()
-    hot = F.broadcast(materialize(frequencies.orderBy(F.desc("count")).limit(HOT_KEYS)))
+    hot = dimension(materialize(frequencies.orderBy(F.desc("count")).limit(HOT_KEYS)))
     hot_entries = dimension(materialize(_join(table, hot, keys, "left_semi")))
     in_place = _join(_join(rows, hot, keys, "left_semi"), hot_entries, keys, how)
     shuffled = _join(_join(rows, hot, keys, "left_anti"), table, keys, how)

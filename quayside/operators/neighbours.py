@@ -59,7 +59,8 @@ def earlier_neighbours(
     probes = probes.withColumn("day_cell", F.explode(days))
     probes = probes.withColumn("amount_cell", F.explode(amounts))
 
-    sparse, crowded = split_crowded(filed, cell, min(SPARSE_CELL_ROWS, task_rows(rows.sparkSession)))
+    limit = min(SPARSE_CELL_ROWS, task_rows(rows.sparkSession))
+    sparse, crowded = split_crowded(filed, cell, limit)
     found = (
         probes.join(sparse, cell)
         .where(_day_is_near() & F.col("other_amount").between(F.col("low"), F.col("high")))

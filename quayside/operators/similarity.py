@@ -2,16 +2,16 @@
 
 A set is given as its sorted tokens joined by spaces (see ``functions.text.token_set``).
 
-* Short sets meet on the subsets they could share. The catalogue is aggregated per subset before
-  the join, so a vague query that ties with a million entries still costs a few rows.
-* Long sets have too many subsets. They meet on their rarest tokens instead: the prefix and
+* Two short sets meet on the subsets that would be enough for a match, so every meeting is one.
+* A long set has too many subsets. It meets others on its rarest tokens instead: the prefix and
   position filters of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008.
+
+Spark sizes exploded rows like their source, so joins on subsets are hinted against a broadcast.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.text import digest
 from quayside.operators.groups import first_row, spread
 from quayside.operators.joins import lookup
 from quayside.sources.scratch import materialize
@@ -24,32 +24,39 @@ def best_matches(queries: DataFrame, catalogue: DataFrame, threshold: float) ->
     """For each query set, the most similar catalogue set, if it scores at least ``threshold``.
 
     Both inputs hold distinct ``tokens``. Among catalogue entries tied for the best ``score``, the
-    smallest ``choice`` is returned, and ``n_best`` counts them.
+    smallest ``choice`` is returned, and ``n_best`` counts them. The catalogue is aggregated
+    before each join, so a vague query that ties with a million entries still costs a few rows.
     """
     _require_threshold(threshold)
-    sets = materialize(
-        _sized(queries.select("tokens", F.lit(True).alias("is_query")))
-        .unionByName(_sized(catalogue.withColumn("is_query", F.lit(False))), True)
-    )
-    hits = _subset_hits(sets.where(F.col("size") <= SHORT_SET), threshold)
-    hits = hits.unionByName(_prefix_hits(sets, threshold))
-    per_score = hits.groupBy("tokens", "score").agg(
-        F.min("choice").alias("choice"), F.sum("n").alias("n_best")
-    )
-    return first_row(per_score, ["tokens"], [F.desc("score")])
+    asked = queries.select("tokens", F.lit(True).alias("is_query"))
+    offered = catalogue.select("tokens", "choice", F.lit(False).alias("is_query"))
+    sets = _numbered(asked.unionByName(offered, allowMissingColumns=True))
+    hits = _short_hits(sets, threshold)
+    on_both_sides = F.bool_or("is_query") & ~F.bool_and("is_query")
+    cores = _with_cores(sets, threshold, shareable=on_both_sides)
+    if not cores.isEmpty():
+        hits = hits.unionByName(_long_hits(cores, threshold))
+    best = first_row(_tally(hits, "set_id", "score"), ["set_id"], [F.desc("score")])
+    named = best.join(sets.select("set_id", "tokens"), "set_id")
+    return named.select("tokens", "score", "choice", F.col("n").alias("n_best"))
 
 
 def similar_pairs(sets: DataFrame, threshold: float) -> DataFrame:
     """Every pair of distinct ``tokens`` scoring at least ``threshold``, the smaller one first."""
     _require_threshold(threshold)
-    sets = materialize(_sized(sets.select("tokens")))
-    prefixes = _prefixes(sets, threshold)
-    candidates = _candidates(prefixes, prefixes, threshold, F.col("a.set_id") < F.col("b.set_id"))
-    return _scored(candidates, sets, sets, threshold).select(
-        F.least("a.tokens", "b.tokens").alias("first"),
-        F.greatest("a.tokens", "b.tokens").alias("second"),
-        "score",
-    )
+    sets = _numbered(sets.select("tokens"))
+    short = _short_pairs(sets, threshold)
+    cores = _with_cores(sets, threshold, shareable=F.count("*") > 1)
+    if cores.isEmpty():
+        return short
+    long = _long_pairs(cores, cores, threshold).select("a.tokens", "b.tokens", "score")
+    long = long.toDF("first", "second", "score").where(F.col("first") < F.col("second"))
+    return short.unionByName(long)
+
+
+def jaccard(left: Column, right: Column) -> Column:
+    """The members that two arrays share over those in either; null if both are empty."""
+    return _score(F.size(F.array_intersect(left, right)), F.size(left), F.size(right))
 
 
 def _require_threshold(threshold: float) -> None:
@@ -57,99 +64,154 @@ def _require_threshold(threshold: float) -> None:
         raise ValueError(f"a similarity threshold must be above 0 and at most 1, not {threshold}")
 
 
-def _members(tokens: str = "tokens") -> Column:
-    return F.split(tokens, " ")
+def _score(shared: Column, size_a: Column, size_b: Column) -> Column:
+    return F.try_divide(shared, size_a + size_b - shared)
 
 
-def _sized(sets: DataFrame) -> DataFrame:
-    return sets.where(F.col("tokens") != "").withColumn("size", F.size(_members()))
+def _fewest_shared(threshold: float) -> Column:
+    """The least number of tokens that a set shares with any partner that reaches the threshold."""
+    return F.greatest(F.ceil(F.col("size") * threshold - _SLACK), F.lit(1))
 
 
-def _jaccard(shared: Column, size_a: Column, size_b: Column) -> Column:
-    return shared / (size_a + size_b - shared)
+def _numbered(sets: DataFrame) -> DataFrame:
+    """The non-empty sets, stored so that each keeps its ``set_id``. Each counts as ``n`` = 1."""
+    added = {
+        "set_id": F.monotonically_increasing_id(),
+        "size": F.size(F.split("tokens", " ")),
+        "n": F.lit(1),
+    }
+    return materialize(sets.withColumns(added)).where(F.col("tokens") != "")
 
 
-def _fewest_shared(threshold: float) -> Column:
-    """The least number of tokens that a set shares with any partner that reaches the threshold."""
-    return F.greatest(F.ceil(F.col("size") * threshold - _SLACK), F.lit(1))
+def _tally(entries: DataFrame, *keys: Column | str) -> DataFrame:
+    """Catalogue entries that are equal in the keys, reduced to their first and their number."""
+    return entries.groupBy(*keys).agg(F.min("choice").alias("choice"), F.sum("n").alias("n"))
 
 
 def _subsets(sets: DataFrame, threshold: float) -> DataFrame:
-    """Each set once per ``subset`` large enough to be its overlap with a partner."""
-    chosen = F.filter("members", lambda _, index: F.getbit("mask", index) == 1)
+    """Each short set once per ``subset`` large enough to be its overlap with a partner."""
+    chosen = [
+        F.when(F.getbit("mask", F.lit(at)) == 1, F.get("members", at)) for at in range(SHORT_SET)
+    ]
     return (
-        spread(sets)
-        .withColumn("members", _members())
+        spread(sets.where(F.col("size") <= SHORT_SET))
+        .withColumn("members", F.split("tokens", " "))
         .withColumn("mask", F.explode(F.expr("sequence(1, shiftleft(1, size) - 1)")))
         .withColumn("shared", F.bit_count("mask"))
         .where(F.col("shared") >= _fewest_shared(threshold))
-        .withColumn("subset", F.array_join(chosen, " "))
+        .withColumn("subset", F.concat_ws(" ", *chosen))
     )
 
 
-def _subset_hits(sets: DataFrame, threshold: float) -> DataFrame:
-    """Matches between two short sets.
+def _short_hits(sets: DataFrame, threshold: float) -> DataFrame:
+    """The matches of short queries among short catalogue sets.
 
     A pair also meets on parts of its overlap, but those score lower than the whole overlap. At a
     query's best score, every catalogue entry is therefore counted exactly once.
     """
-    offered = (
-        _subsets(sets.where(~F.col("is_query")), threshold)
-        .groupBy("subset", F.col("size").alias("offered_size"))
-        .agg(F.min("choice").alias("choice"), F.count("*").alias("n"))
+    asked = _subsets(sets.where("is_query"), threshold).drop("choice", "n")
+    offered = _subsets(sets.where("NOT is_query"), threshold)
+    offered = _tally(offered, "subset", F.col("size").alias("offered_size"))
+    score = _score(F.col("shared"), F.col("size"), F.col("offered_size"))
+    hits = asked.join(offered.hint("merge"), "subset").where(score >= threshold)
+    return hits.select("set_id", score.alias("score"), "choice", "n")
+
+
+def _short_pairs(sets: DataFrame, threshold: float) -> DataFrame:
+    """The similar pairs of short sets. They meet on the least overlap that their sizes allow."""
+    shared, sizes = F.col("shared"), (F.col("size"), F.col("partner_size"))
+    just_enough = (_score(shared, *sizes) >= threshold) & (_score(shared - 1, *sizes) < threshold)
+    offers = (
+        _subsets(sets, threshold)
+        .withColumn("partner_size", F.explode(F.sequence(shared, F.lit(SHORT_SET))))
+        .where(just_enough)
+        .select("tokens", "subset", *sizes)
     )
-    score = _jaccard(F.col("shared"), F.col("size"), F.col("offered_size"))
+    meeting = ["subset", "first_size", "second_size"]
     return (
-        _subsets(sets.where("is_query").drop("choice"), threshold)
-        .join(offered, "subset")
-        .select("tokens", score.alias("score"), "choice", "n")
-        .where(F.col("score") >= threshold)
+        offers.toDF("first", *meeting)
+        .hint("merge")
+        .join(offers.toDF("second", "subset", "second_size", "first_size"), meeting)
+        .where(F.col("first") < F.col("second"))
+        .select("first", "second")
+        .distinct()
+        .withColumn("score", jaccard(F.split("first", " "), F.split("second", " ")))
     )
 
 
-def _prefix_hits(sets: DataFrame, threshold: float) -> DataFrame:
-    """Matches in which at least one set is long."""
-    sets = sets.where(F.col("size") >= (SHORT_SET + 1) * threshold - _SLACK)
-    prefixes, is_query = _prefixes(sets, threshold, "is_query"), F.col("is_query")
-    has_long = F.greatest("a.size", "b.size") > SHORT_SET
-    candidates = _candidates(prefixes.where(is_query), prefixes.where(~is_query), threshold, has_long)
-    scored = _scored(candidates, sets.where(is_query), sets.where(~is_query), threshold)
-    return scored.select("a.tokens", "score", "b.choice", F.lit(1).alias("n"))
+def _with_cores(sets: DataFrame, threshold: float, shareable: Column) -> DataFrame:
+    """The sets that could be in a pair with a long one, each with its ``core``.
 
+    A core lists, rarest first, the tokens that are ``shareable``: an aggregate over the sets
+    that hold the token. Most long texts have too few of those to match anything, and end here.
+    """
+    size = F.col("size")
+    shortest_long = sets.where(size > SHORT_SET).agg(F.min(size)).scalar()
+    members = sets.where(size >= shortest_long * threshold - _SLACK)
+    members = members.withColumn("token", F.explode(F.split("tokens", " ")))
+    vocabulary = members.groupBy("token").agg(F.when(shareable, F.count("*")).alias("holders"))
+    rarest_first = F.sort_array(F.collect_list(F.struct("holders", "token")))["token"]
+    cores = (
+        lookup(members, vocabulary.dropna(), ["token"], "inner")
+        .groupBy("set_id")
+        .agg(rarest_first.alias("core"))
+    )
+    viable = F.size("core") >= _fewest_shared(threshold)
+    return materialize(sets.join(cores, "set_id").where(viable))
 
-def _prefixes(sets: DataFrame, threshold: float, *side: str) -> DataFrame:
-    """Each set's rarest tokens, enough of them that any partner must share one.
 
-    ``remaining`` counts the set's tokens from this one on, which bounds an overlap starting here.
+def _long_hits(cores: DataFrame, threshold: float) -> DataFrame:
+    """The matches in which a set is long.
+
+    Sets of one size and core, such as a family that differs in serial numbers only, score alike
+    against everything. One of them is searched for on behalf of all.
     """
-    members = sets.withColumn("set_id", digest("tokens")).select(
-        *side, "set_id", "size", F.explode(_members()).alias("token")
+    families = cores.groupBy("is_query", "size", "core").agg(
+        F.min("set_id").alias("set_id"), F.min("choice").alias("choice"), F.sum("n").alias("n")
     )
-    repeated = members.groupBy("token").count().where(F.col("count") > 1)
-    rarest_first = Window.partitionBy(*side, "set_id").orderBy(F.asc_nulls_first("count"), "token")
-    return (
-        lookup(members, repeated, ["token"])
-        .withColumn("remaining", F.col("size") - F.row_number().over(rarest_first) + 1)
-        .where(F.col("count").isNotNull() & (F.col("remaining") >= _fewest_shared(threshold)))
+    asked = families.where("is_query").drop("choice", "n")
+    pairs = _long_pairs(asked, families.where("NOT is_query"), threshold)
+    hits = _tally(pairs, "a.size", "a.core", "score")
+    members = cores.where("is_query").select("set_id", "size", "core")
+    return members.join(hits, ["size", "core"]).drop("size", "core")
+
+
+def _long_pairs(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
+    """The similar pairs with a long set: left as ``a``, right as ``b``, and their ``score``."""
+    meeting = ["token", "long_a", "long_b"]
+    sizes = F.col("size_a"), F.col("size_b")
+    probes, postings = _prefixes(left, threshold, "a", "b"), _prefixes(right, threshold, "b", "a")
+    candidates = (
+        lookup(probes, postings, meeting, "inner")
+        .where(_score(F.least("remaining_a", "remaining_b"), *sizes) >= threshold)
+        .select("id_a", "id_b", *sizes)
+        .distinct()
     )
-
-
-def _candidates(left: DataFrame, right: DataFrame, threshold: float, wanted: Column) -> DataFrame:
-    at_best = _jaccard(F.least("a.remaining", "b.remaining"), F.col("a.size"), F.col("b.size"))
     return (
-        left.alias("a")
-        .join(right.alias("b"), "token")
-        .where(wanted & (at_best >= threshold))
-        .select(F.col("a.set_id").alias("id_a"), F.col("b.set_id").alias("id_b"))
-        .distinct()
+        candidates.join(left.withColumnRenamed("set_id", "id_a").alias("a"), "id_a")
+        .join(right.withColumnRenamed("set_id", "id_b").alias("b"), "id_b")
+        .withColumn("score", _score(F.size(F.array_intersect("a.core", "b.core")), *sizes))
+        .where(F.col("score") >= threshold)
     )
 
 
-def _scored(candidates: DataFrame, left: DataFrame, right: DataFrame, threshold: float):
-    shared = F.size(F.array_intersect(_members("a.tokens"), _members("b.tokens")))
+def _prefixes(cores: DataFrame, threshold: float, own: str, other: str) -> DataFrame:
+    """Each set's rarest tokens, enough of them that any partner must share one.
+
+    ``remaining`` counts the core from this token on, which bounds an overlap that starts here. A
+    short set asks for long partners only.
+    """
+    is_long = F.col("size") > SHORT_SET
     return (
-        candidates.join(left.withColumn("id_a", digest("tokens")).alias("a"), "id_a")
-        .join(right.withColumn("id_b", digest("tokens")).alias("b"), "id_b")
-        .withColumn("score", _jaccard(shared, F.col("a.size"), F.col("b.size")))
-        .where(F.col("score") >= threshold)
+        spread(cores)
+        .select("set_id", "size", F.posexplode(F.reverse("core")).alias("after", "token"))
+        .where(F.col("after") + 1 >= _fewest_shared(threshold))
+        .select(
+            "token",
+            F.col("set_id").alias(f"id_{own}"),
+            F.col("size").alias(f"size_{own}"),
+            (F.col("after") + 1).alias(f"remaining_{own}"),
+            is_long.alias(f"long_{own}"),
+            F.explode(F.array_distinct(F.array(F.lit(True), ~is_long))).alias(f"long_{other}"),
+        )
     )

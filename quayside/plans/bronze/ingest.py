@@ -11,9 +11,10 @@ from quayside.lake import Lake
 from quayside.session import run_together
 from quayside.sources import files
 from quayside.sources.csv_files import field_value, read_csv_texts, split_files
+from quayside.sources.jdbc import read_jdbc
 from quayside.sources.parquet import CopyReport, overwrite_parquet, verify_copy
 from quayside.sources.sqlite import read_sqlite
-from quayside.sources.tables import from_records, read_table, table_path
+from quayside.sources.tables import TableScan, from_records, read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -22,7 +23,7 @@ REPORT_SCHEMA = """dataset string, source_rows bigint, bronze_rows bigint, n_col
 
 
 def price_rows(records: DataFrame) -> DataFrame:
-    """The loadable records of ``split_files`` in the Bronze schema: text as it is, a numeric price."""
+    """The loadable records of ``split_files`` as Bronze rows: text as it is, a numeric price."""
     fields = [field_value(F.col("fields")[at]).alias(name) for at, name in enumerate(PRICE_COLUMNS)]
     loadable = records.where(F.col("refusal").isNull())
     return loadable.select(fields).withColumn("prix", to_number(F.col("prix")))
@@ -30,8 +31,16 @@ def price_rows(records: DataFrame) -> DataFrame:
 
 def refused_records(records: DataFrame) -> DataFrame:
     """The files and records of ``split_files`` that cannot be loaded, with the text as it came."""
-    text = F.array_join("fields", ",").alias("record")
-    return records.where(F.col("refusal").isNotNull()).select("file_id", "record_no", "refusal", text)
+    return records.where(F.col("refusal").isNotNull()).select(
+        "file_id", "record_no", "refusal", F.array_join("fields", ",").alias("record")
+    )
+
+
+def scan_declarations(spark: SparkSession, source: str, table: str) -> TableScan:
+    """Open the declarations in a SQLite file, in a folder of such files, or behind a JDBC URL."""
+    if source.startswith("jdbc:"):
+        return read_jdbc(spark, source, table, key="id")
+    return read_sqlite(spark, source, table)
 
 
 def load_rows(rows: DataFrame, source_rows: int, lake: Lake, name: str) -> CopyReport:
@@ -43,8 +52,8 @@ def load_rows(rows: DataFrame, source_rows: int, lake: Lake, name: str) -> CopyR
 def load_declarations(
     spark: SparkSession, source: str, lake: Lake, table: str = DECLARATIONS.name
 ) -> CopyReport:
-    """Copy the declarations table of a SQLite source to Bronze, unchanged."""
-    scan = read_sqlite(spark, source, table)
+    """Copy the declarations table of a relational source to Bronze, unchanged."""
+    scan = scan_declarations(spark, source, table)
     return load_rows(scan.rows, scan.source_rows, lake, DECLARATIONS.name)
 
 
@@ -77,16 +86,20 @@ def ingest_sources(
     lake: Lake,
     declarations_table: str = DECLARATIONS.name,
 ) -> DataFrame:
-    """Load a SQLite source and a CSV source into Bronze, and prove both copies by reading back.
+    """Load the declarations and the CSV files into Bronze, and prove both copies by reading back.
 
-    The lake root and both sources must exist; otherwise nothing is written.
+    ``declarations_source`` is a SQLite file, a folder of them, or a JDBC URL. The lake root and
+    both sources must exist; otherwise nothing is written to the lake.
     """
     files.require(spark, lake.root, "lake root")
-    files.require(spark, declarations_source, "SQLite source")
-    csv_files = read_csv_texts(spark, prices_source)
+    csv_files, scan = run_together(
+        spark,
+        lambda: read_csv_texts(spark, prices_source),
+        lambda: scan_declarations(spark, declarations_source, declarations_table),
+    )
     reports = run_together(
         spark,
-        lambda: load_declarations(spark, declarations_source, lake, declarations_table),
+        lambda: load_rows(scan.rows, scan.source_rows, lake, DECLARATIONS.name),
         lambda: load_prices(csv_files, lake),
     )
     return from_records(spark, reports, REPORT_SCHEMA)

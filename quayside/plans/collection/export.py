@@ -12,11 +12,17 @@ from quayside.sources.parquet import verify_copy
 from quayside.sources.tables import read_table
 
 
+def export_path(output_dir: str) -> str:
+    """The export's own folder within ``output_dir``. Nothing else in there is ever replaced."""
+    return f"{output_dir.rstrip('/')}/web_prices.csv"
+
+
 def write_price_csv(prices: DataFrame, output_dir: str) -> None:
     """Replace an export with the nine price columns; without any row, fail and leave it be."""
+    path = export_path(output_dir)
     if prices.isEmpty():
-        raise EmptyResultError(f"no price rows to write; {output_dir} is left as it was")
-    write_csv(prices.select(*PRICE_COLUMNS).withColumn("prix", finite(F.col("prix"))), output_dir)
+        raise EmptyResultError(f"no price rows to write; {path} is left as it was")
+    write_csv(prices.select(*PRICE_COLUMNS).withColumn("prix", finite(F.col("prix"))), path)
 
 
 def price_csv_export(
@@ -26,9 +32,9 @@ def price_csv_export(
 
     All text survives as it is. Only empty text and non-finite prices come back as null.
     """
-    output_dir = output_dir or Lake.scratch(spark).path("exports", "web_prices")
+    output_dir = output_dir or Lake.scratch(spark).path("exports")
     prices = read_table(spark, data_dir, "web_prices")
     write_price_csv(prices, output_dir)
-    exported = read_written_csv(spark, output_dir, prices.schema)
-    verify_copy("price export", exported, output_dir, prices.count(), prices.columns)
+    exported = read_written_csv(spark, export_path(output_dir), prices.schema)
+    verify_copy("price export", exported, export_path(output_dir), prices.count(), prices.columns)
     return exported

@@ -6,7 +6,7 @@ and only then are repeated links dropped: a repeat uses up a place under the cap
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.datasets import HOME_CURRENCY, PRICE_COLUMNS, PRICE_TYPE, SHOP_NAME, SHOP_URL
@@ -25,6 +25,7 @@ from quayside.sources.tables import read_table
 log = logging.getLogger(__name__)
 
 MAX_PER_CATEGORY = 20
+LOGGED_CATEGORIES = 1000
 _READING_ORDER = ("seq", "card_no")
 
 
@@ -50,7 +51,7 @@ def read_offers(pages: DataFrame, shop_url: str = SHOP_URL) -> DataFrame:
 
 
 def cap_offers(offers: DataFrame, max_per_category: int) -> DataFrame:
-    """Each run's first accepted offers per category; ``repeated`` if the run had the link before."""
+    """Each run's first accepted offers per category; ``repeated`` marks a link seen before."""
     capped = first_rows(
         offers.where("accepted"), ["run_id", "categorie"], _READING_ORDER, max_per_category
     )
@@ -70,10 +71,9 @@ def collect_prices(
     prices = capped.where(~repeated).withColumns(labels).select("run_id", *PRICE_COLUMNS)
     write_price_csv(prices, output_dir)
 
-    tally = capped.groupBy("categorie").agg(*_kept_counts())
-    per_category = F.map_from_entries(F.collect_list(F.struct("categorie", "n_products")))
-    summary = tally.agg(F.sum("n_products"), F.sum("n_duplicates"), per_category).first()
-    log.info("wrote %d prices, skipped %d duplicates; per category: %s", *summary)
+    tally = capped.rollup("categorie").agg(*_kept_counts()).fillna("all categories")
+    for line in tally.orderBy(F.desc("n_products"), "categorie").take(LOGGED_CATEGORIES):
+        log.info("%s: wrote %d prices, skipped %d duplicates", *line)
     return prices
 
 
@@ -108,7 +108,7 @@ def scrape_price_rows(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Turn crawled pages into capped, de-duplicated price rows, and write them as CSV."""
-    output_dir = output_dir or Lake.scratch(spark).path("landing", "web_prices")
+    output_dir = output_dir or Lake.scratch(spark).path("landing")
     offers = read_offers(read_table(spark, data_dir, "listing_pages"))
     return collect_prices(offers, output_dir, max_per_category)
 
@@ -123,6 +123,33 @@ def scrape_run_report(
     return report_runs(pages, materialize(offers), categories, max_per_category)
 
 
-def _kept_counts() -> list:
+def crawl_markup_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per fetch day the used pages without a card, and the cards that lack a field.
+
+    When the shop changes its markup nothing fails; the collection just dries up. A jump in one of
+    these counts shows the day on which that happened, and which selector to repair.
+    """
+    pages = read_table(spark, data_dir, "listing_pages")
+    fetched = (
+        with_outcome(pages)
+        .where(F.col("outcome") == "USED")
+        .groupBy(utc_day(F.col("fetched_at")).alias("fetch_day"))
+        .agg(F.count("*").alias("n_pages"))
+    )
+    lacking = {"n_without_link": "url", "n_without_name": "modele", "n_without_price": "prix"}
+    cards = (
+        read_offers(pages)
+        .groupBy(F.col("date_scraping").cast("date").alias("fetch_day"))
+        .agg(
+            F.count_if(F.col("card_no") == 1).alias("n_with_cards"),
+            F.count("*").alias("n_cards"),
+            *(F.count_if(F.isnull(field)).alias(name) for name, field in lacking.items()),
+        )
+    )
+    n_empty = (F.col("n_pages") - F.col("n_with_cards")).alias("n_empty_pages")
+    return zero_filled(cards, fetched).select("fetch_day", "n_pages", n_empty, "n_cards", *lacking)
+
+
+def _kept_counts() -> list[Column]:
     repeated = F.col("repeated")
     return [F.count_if(~repeated).alias("n_products"), F.count_if(repeated).alias("n_duplicates")]

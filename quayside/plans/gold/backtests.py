@@ -1,10 +1,11 @@
 """How far the valuation reaches, and how it would have performed at the time."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.casts import positive
 from quayside.operators.joins import dimension, lookup
+from quayside.operators.thresholds import backtest
 from quayside.plans.gold.valuation import Bounds, read_valued, with_ratio
 from quayside.plans.market.levels import median_prices
 from quayside.plans.staging import market_prices, raised, read_declarations, read_prices, with_rate
@@ -26,16 +27,17 @@ def rolling_medians(prices: DataFrame, window_days: int) -> DataFrame:
     enters_and_leaves = F.array("date_scraping", F.date_add("date_scraping", window_days))
     changes = counts.select("categorie", F.explode(enters_and_leaves).alias("since")).distinct()
     timeline = Window.partitionBy("categorie").orderBy(F.unix_date("since"))
-    in_view = F.collect_list(F.struct("since", "until")).over(timeline.rangeBetween(0, window_days - 1))
+    while_recent = timeline.rangeBetween(0, window_days - 1)
+    in_view = F.collect_list(F.struct("since", "until")).over(while_recent)
     periods = changes.withColumn("until", F.date_sub(F.lead("since").over(timeline), 1)).select(
         "categorie", F.col("since").alias("date_scraping"), in_view.alias("periods")
     )
 
     copies = lookup(counts, periods, ["categorie", "date_scraping"], "inner")
     copies = copies.select("categorie", F.inline("periods"), "prix", "count")
-    return median_prices(copies, ["categorie", "since", "until"], "count").select(
-        "categorie", F.explode(F.sequence("since", "until")).alias("day"), "n_prices", "prix_reference"
-    )
+    medians = median_prices(copies, ["categorie", "since", "until"], "count")
+    day = F.explode(F.sequence("since", "until")).alias("day")
+    return medians.select("categorie", day, "n_prices", "prix_reference")
 
 
 def point_in_time_valuation(
@@ -48,33 +50,15 @@ def point_in_time_valuation(
     keys = ["categorie", "date_depot"]
     priced = lookup(declarations, known.withColumnRenamed("day", "date_depot"), keys)
     valued = with_ratio(with_rate(priced, read_table(spark, data_dir, "fx_rates")), Bounds())
-    return valued.select("id", "n_prices", "prix_reference", "ratio", "classe").fillna(0, "n_prices")
+    n_prices = F.zeroifnull("n_prices").alias("n_prices")
+    return valued.select("id", n_prices, "prix_reference", "ratio", "classe")
 
 
 def valuation_threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how well each under-valuation threshold foretells that inspectors raise the value.
-
-    All thresholds are counted in the same scan.
-    """
+    """Measure how well each under-valuation threshold foretells that inspectors raise the value."""
     used = read_valued(spark, data_dir).dropna(subset=["ratio", "valeur"])
-    outcomes = []
-    for threshold in THRESHOLDS_PCT:
-        flagged = F.col("ratio") < threshold / 100
-        outcomes.append(
-            F.struct(
-                F.lit(threshold).alias("threshold_pct"),
-                F.count_if(flagged).alias("n_flagged"),
-                F.count_if(flagged & F.col("raised")).alias("n_hits"),
-            )
-        )
-    return (
-        used.select("ratio", raised().alias("raised"))
-        .agg(F.array(*outcomes).alias("outcomes"), F.count_if("raised").alias("n_raised"))
-        .select(F.inline("outcomes"), "n_raised")
-        .withColumn("hit_rate", F.try_divide("n_hits", "n_flagged"))
-        .withColumn("recall_rate", F.try_divide("n_hits", "n_raised"))
-        .drop("n_raised")
-    )
+    flags = {threshold: F.col("ratio") < threshold / 100 for threshold in THRESHOLDS_PCT}
+    return backtest(used.withColumn("raised", raised()), flags, F.col("raised"))
 
 
 def market_reference_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +67,7 @@ def market_reference_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     on_sale = market_prices(read_prices(spark, data_dir)).select("categorie").distinct()
     codes = tariffs.join(on_sale.withColumn("priced", F.lit(True)), "categorie", "left")
 
-    def lacks(name: str):
+    def lacks(name: str) -> Column:
         return positive(F.col(name)).isNull()
 
     reason = (

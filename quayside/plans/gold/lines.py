@@ -1,4 +1,4 @@
-"""Valuing single invoice lines, which name their goods and quantity, against single products."""
+"""Holding single invoice lines, which name their goods and quantity, against single products."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from quayside.functions.casts import positive
 from quayside.functions.text import token_set
 from quayside.lake import Lake
-from quayside.operators.joins import join_stored
+from quayside.operators.groups import spread
+from quayside.operators.joins import dimension, join_stored
 from quayside.plans.gold.valuation import LOWER_BOUND, UPPER_BOUND, Bounds
 from quayside.plans.market.levels import median_prices
 from quayside.plans.market.matching import MIN_SCORE, with_best_match
@@ -25,14 +26,13 @@ def value_lines(
     bounds: Bounds = Bounds(),
 ) -> DataFrame:
     """Each line against its best match. Among equal matches the cheapest favours the importer."""
-    counts = market_prices(prices).groupBy("marque", "modele", "prix").count()
+    counts = spread(market_prices(prices).groupBy("marque", "modele", "prix").count())
     counts = counts.select(token_set("marque", "modele").alias("tokens"), "prix", "count")
     medians = median_prices(materialize(counts), ["tokens"], "count")
     catalogue = medians.select("tokens", F.col("prix_reference").alias("choice"))
 
-    matched = with_best_match(goods, catalogue, min_score).withColumnsRenamed(
-        {"score": "match_score", "choice": "prix_reference"}
-    )
+    matched = materialize(with_best_match(goods, catalogue, min_score).drop("designation"))
+    matched = matched.withColumnsRenamed({"score": "match_score", "choice": "prix_reference"})
     filed = join_stored(matched, declarations.select("id", "date_depot", "devise"), ["id"], "left")
     amount, rate, units, reference = (
         positive(F.col(name)) for name in ("montant", "mad_rate", "quantite", "prix_reference")
@@ -51,7 +51,7 @@ def goods_line_valuation(
     lower_bound: float = LOWER_BOUND,
     upper_bound: float = UPPER_BOUND,
 ) -> DataFrame:
-    """Publish each invoice line's unit price relative to the median of its best-matching product."""
+    """Publish each invoice line's unit price relative to its best-matching product's median."""
     valued = value_lines(
         read_table(spark, data_dir, "declared_goods"),
         read_declarations(spark, data_dir),
@@ -61,3 +61,40 @@ def goods_line_valuation(
         Bounds(lower_bound, upper_bound),
     )
     return replace_table(valued, lake or Lake.scratch(spark), "gold", "goods_line_valuation")
+
+
+def misclassified_goods(
+    spark: SparkSession, data_dir: str, *, min_score: float = MIN_SCORE
+) -> DataFrame:
+    """List the lines that name a product of another category than their declared code stands for.
+
+    A phone declared under the code for cables escapes the comparison with phone prices. A product
+    belongs to the category it is listed under most. ``corrected`` says that customs has moved the
+    declaration to that category already; the other lines are still open.
+    """
+    shelves = read_table(spark, data_dir, "tariff_codes").select("code_ngp", "categorie")
+    listed = read_prices(spark, data_dir).join(dimension(shelves), "categorie", "left_semi")
+    catalogue = (
+        spread(listed.groupBy("marque", "modele", "categorie").count())
+        .groupBy(token_set("marque", "modele").alias("tokens"), "categorie")
+        .agg(F.sum("count").alias("n"))
+        .groupBy("tokens")
+        .agg(F.min_by("categorie", F.struct(-F.col("n"), "categorie")).alias("choice"))
+    )
+    goods = read_table(spark, data_dir, "declared_goods")
+    matched = with_best_match(goods, catalogue, min_score).dropna(subset=["score"])
+    codes = read_declarations(spark, data_dir).select("id", "code_ngp_initial", "code_ngp")
+    market = F.col("choice")
+    return (
+        join_stored(materialize(matched.drop("designation")), codes, ["id"], "inner")
+        .join(dimension(shelves.toDF("code_ngp_initial", "declared")), "code_ngp_initial", "left")
+        .join(dimension(shelves.toDF("code_ngp", "assessed")), "code_ngp", "left")
+        .where(~market.eqNullSafe(F.col("declared")))
+        .select(
+            *("line_id", "id", "code_ngp_initial"),
+            F.col("declared").alias("declared_categorie"),
+            market.alias("market_categorie"),
+            F.col("score").alias("match_score"),
+            market.eqNullSafe(F.col("assessed")).alias("corrected"),
+        )
+    )

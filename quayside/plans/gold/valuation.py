@@ -51,7 +51,8 @@ class Market:
     def build(cls, prices: DataFrame, tariffs: DataFrame, rates: DataFrame) -> "Market":
         """Reduce all prices to one stored row per tariff code."""
         counts = market_prices(prices, "categorie").groupBy("categorie", "prix").count()
-        priced = tariffs.join(median_prices(counts, ["categorie"], "count"), "categorie", "left")
+        medians = median_prices(materialize(counts), ["categorie"], "count")
+        priced = tariffs.join(medians, "categorie", "left")
         kept = ("code_ngp", "famille", "categorie", "unit_kg", "prix_reference")
         return cls(materialize(priced.select(*kept)), rates)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.casts import from_cents, to_cents
-from quayside.functions.text import product_key
+from quayside.functions.text import has_words, product_key
 from quayside.lake import Lake
 from quayside.operators.clipping import sigma_clip
 from quayside.operators.joins import lookup
@@ -29,8 +29,9 @@ def median_prices(prices: DataFrame, keys: Sequence[str], weight: str | None = N
 
 def with_product_key(prices: DataFrame) -> DataFrame:
     """The rows that name a product, with its key in place of brand and title."""
-    keyed = prices.withColumn("product_key", product_key(F.col("marque"), F.col("modele")))
-    return keyed.where(F.col("product_key").isNotNull()).drop("marque", "modele")
+    brand, title = F.col("marque"), F.col("modele")
+    keyed = prices.where(has_words(title)).withColumn("product_key", product_key(brand, title))
+    return keyed.drop("marque", "modele")
 
 
 def product_references(prices: DataFrame) -> DataFrame:

@@ -3,17 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.text import token_set
+from quayside.functions.text import token_set, tokens
 from quayside.lake import Lake
 from quayside.operators.groups import spread
 from quayside.operators.joins import lookup
-from quayside.operators.similarity import best_matches
+from quayside.operators.similarity import best_matches, jaccard
+from quayside.operators.thresholds import backtest
 from quayside.plans.market.products import product_names
 from quayside.plans.staging import read_prices
 from quayside.sources.catalog import publish_view, replace_table
 from quayside.sources.tables import read_table
 
 MIN_SCORE = 0.6
+THRESHOLDS_PCT = range(10, 101, 10)
 
 
 def with_best_match(goods: DataFrame, catalogue: DataFrame, min_score: float) -> DataFrame:
@@ -51,3 +53,11 @@ def product_matching(
     """
     goods, prices = read_table(spark, data_dir, "declared_goods"), read_prices(spark, data_dir)
     return publish_matches(goods, prices, lake or Lake.scratch(spark), min_score)
+
+
+def match_threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure each minimum match score against the pairs judged by hand, in order to choose one."""
+    judged = read_table(spark, data_dir, "match_reviews").dropna(subset=["same_product"])
+    scored = judged.withColumn("score", jaccard(tokens("designation"), tokens("marque", "modele")))
+    flags = {threshold: F.col("score") >= threshold / 100 for threshold in THRESHOLDS_PCT}
+    return backtest(scored, flags, F.col("same_product"))

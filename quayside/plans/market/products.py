@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.text import match_key, token_set
 from quayside.operators.components import connected_components
+from quayside.operators.groups import spread
 from quayside.operators.joins import lookup
 from quayside.operators.similarity import similar_pairs
 from quayside.plans.market.levels import with_product_key
@@ -13,8 +14,11 @@ from quayside.sources.scratch import materialize
 
 
 def product_names(prices: DataFrame) -> DataFrame:
-    """The distinct token sets of brand and title, as ``tokens``. Each title is tokenised once."""
-    titles = prices.select("marque", "modele").distinct()
+    """The distinct token sets of brand and title, as ``tokens``.
+
+    The titles are stored first; otherwise Spark merges both steps and tokenises every price row.
+    """
+    titles = spread(materialize(prices.select("marque", "modele").distinct()))
     return titles.select(token_set("marque", "modele").alias("tokens")).distinct()
 
 
@@ -44,7 +48,7 @@ def cluster_listings(prices: DataFrame) -> DataFrame:
     their pairs would, with one link per listing.
     """
     titles = prices.where(F.col("url") != "").select("url", "marque", "modele").distinct()
-    names = materialize(with_product_key(titles).distinct())
+    names = materialize(with_product_key(materialize(titles)).distinct())
     anchors = names.groupBy("product_key").agg(F.min("url").alias("anchor"))
     links = lookup(names, anchors, ["product_key"], "inner").select("url", "anchor")
 

@@ -1,4 +1,4 @@
-"""The whole chain, from crawled pages and raw declarations to the Gold marts, for a scheduler to call.
+"""The whole chain from crawled pages and raw declarations to Gold, for a scheduler to call.
 
 A stage reads only what earlier stages stored, and leaves a receipt when it is done. Calling again
 with the same ``run_id`` takes up the work at the first stage without a receipt.
@@ -14,6 +14,7 @@ from quayside.datasets import DECLARATIONS, WEB_PRICES
 from quayside.lake import Lake
 from quayside.operators.groups import union_all
 from quayside.plans.bronze.ingest import load_prices, load_rows
+from quayside.plans.collection.export import export_path
 from quayside.plans.collection.scrape import collect_prices, read_offers, report_runs
 from quayside.plans.gold.marts import build_gold
 from quayside.plans.market.matching import publish_matches
@@ -36,7 +37,7 @@ def _collect(spark: SparkSession, data_dir: str, lake: Lake) -> DataFrame:
     report = report_runs(pages, offers, read_table(spark, data_dir, "price_categories"))
     counts = run_together(
         spark,
-        lambda: collect_prices(offers, lake.path("landing", WEB_PRICES.name)).count(),
+        lambda: collect_prices(offers, lake.path("landing")).count(),
         lambda: overwrite_parquet(report, lake.path("reports", "crawl_runs")).count(),
     )
     return from_records(spark, zip((WEB_PRICES.name, "crawl_runs"), counts), RECEIPT_SCHEMA)
@@ -47,7 +48,7 @@ def _bronze(spark: SparkSession, data_dir: str, lake: Lake) -> DataFrame:
     copies = run_together(
         spark,
         lambda: load_rows(declarations, declarations.count(), lake, DECLARATIONS.name),
-        lambda: load_prices(read_csv_texts(spark, lake.path("landing", WEB_PRICES.name)), lake),
+        lambda: load_prices(read_csv_texts(spark, export_path(lake.path("landing"))), lake),
     )
     return from_records(spark, [(copy.dataset, copy.copy_rows) for copy in copies], RECEIPT_SCHEMA)
 

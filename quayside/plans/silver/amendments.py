@@ -1,4 +1,4 @@
-"""The audit trail of the declaration feed: what each amendment changed."""
+"""The audit trail of the declaration feed: each declaration's versions, and what changed."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,28 +6,33 @@ from pyspark.sql import functions as F
 from quayside.datasets import BUSINESS_COLUMNS, DECLARATION_CONSTRAINTS, DECLARATIONS
 from quayside.operators.checks import meets_all
 from quayside.operators.groups import first_row, over_earlier_rows
-from quayside.operators.joins import dimension
 from quayside.operators.standardize import standardize
 from quayside.sources.scratch import materialize
 from quayside.sources.tables import read_table
 
 
-def correction_log(declarations: DataFrame, messages: DataFrame) -> DataFrame:
-    """Each valid raw message against the version before it, both as Silver would hold them.
+def read_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid message once, and the stored declarations they amend, as Silver would hold them.
 
     A stored declaration takes part as a version without a sending time, which sorts first.
     """
-    valid = messages.where(meets_all(DECLARATION_CONSTRAINTS)).drop("received_at")
-    amendments = materialize(first_row(valid, ["message_id"], ["id"]))
-    amended = declarations.join(dimension(amendments.select("id").distinct()), "id", "left_semi")
-    versions = standardize(amendments.unionByName(amended, allowMissingColumns=True), DECLARATIONS)
+    messages = read_table(spark, data_dir, "declaration_feed").drop("received_at")
+    valid = messages.where(meets_all(DECLARATION_CONSTRAINTS))
+    stored = read_table(spark, data_dir, DECLARATIONS.name)
+    amended = stored.join(valid.select("id").distinct(), "id", "left_semi")
+    amendments = first_row(valid, ["message_id"], ["id"])
+    versions = amendments.unionByName(amended, allowMissingColumns=True)
+    return materialize(standardize(versions, DECLARATIONS))
 
+
+def declaration_correction_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List, for every correction in the feed, the columns it changed and the change in value."""
     order = ["sent_at", "message_id"]
     latest = {"previous": (F.max, F.struct(*order, *BUSINESS_COLUMNS))}
     previous = F.col("previous")
     changed = [F.when(~F.col(name).eqNullSafe(previous[name]), name) for name in BUSINESS_COLUMNS]
     return (
-        over_earlier_rows(versions, ["id"], order, latest)
+        over_earlier_rows(read_versions(spark, data_dir), ["id"], order, latest)
         .where(previous.isNotNull())
         .select(
             "message_id",
@@ -38,9 +43,16 @@ def correction_log(declarations: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
-def declaration_correction_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List, for every correction in the feed, the columns it changed and the change in value."""
-    return correction_log(
-        read_table(spark, data_dir, DECLARATIONS.name),
-        read_table(spark, data_dir, "declaration_feed"),
+def declaration_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every version of the declarations in the feed, with the time during which it held.
+
+    ``valid_from`` is null for the stored original, and ``valid_to``, which is exclusive, for the
+    current version. Filtering on both shows a declaration as it stood at any moment.
+    """
+    newest_first = F.struct(F.isnull("sent_at"), -F.unix_micros("sent_at"), -F.col("message_id"))
+    versions = read_versions(spark, data_dir).withColumn("recency", newest_first)
+    closed = over_earlier_rows(
+        versions, ["id"], ["recency"], {"valid_to": (F.min, F.col("sent_at"))}
     )
+    valid_from = F.col("sent_at").alias("valid_from")
+    return closed.select("id", "message_id", valid_from, "valid_to", *BUSINESS_COLUMNS)

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from quayside.datasets import DECLARATIONS
 from quayside.lake import Lake
 from quayside.operators.calendars import time_slice
-from quayside.operators.joins import dimension
 from quayside.operators.standardize import standardize
 from quayside.plans.staging import (
     latest_valid_messages,
@@ -49,9 +48,9 @@ def newer_versions(table: KeyedTable, batch: int, latest: DataFrame) -> DataFram
     filtered by the batch's ids first, so only their rows are shuffled.
     """
     latest = materialize(latest)
-    stored = table.read(before=batch, among=dimension(latest.select("id")))
+    stored = table.read(before=batch, among=latest.select("id"))
     previous = stored.select("id", F.struct(*latest.columns).alias("previous"))
-    is_newer = F.struct("sent_at", "message_id") > F.struct("previous.sent_at", "previous.message_id")
+    is_newer = F.expr("(sent_at, message_id) > (previous.sent_at, previous.message_id)")
     return latest.join(previous, "id", "left").where(F.isnull("previous.sent_at") | is_newer)
 
 
@@ -103,7 +102,7 @@ def merge_prices(table: KeyedTable, prices: DataFrame) -> None:
         {"first_seen": day, "last_seen": day, "prix_min": F.col("prix")}
     )
     batch, arrived = table.next_batch(), materialize(_summarise(sightings))
-    stored = table.read(before=batch, among=dimension(arrived.select("url")))
+    stored = table.read(before=batch, among=arrived.select("url"))
     table.write(batch, _summarise(arrived.unionByName(stored)))
 
 

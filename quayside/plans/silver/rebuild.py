@@ -5,6 +5,7 @@ of the written files yields both the duplicate count and the proof that no row w
 """
 
 import logging
+from collections.abc import Iterator
 from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
@@ -123,7 +124,9 @@ def bronze_to_silver_run(
     return from_records(spark, summaries, SUMMARY_SCHEMA)
 
 
-def _report(bronze: DataFrame, silver: DataFrame, summary: SilverSummary, counts: dict[str, int]):
+def _report(
+    bronze: DataFrame, silver: DataFrame, summary: SilverSummary, counts: dict[str, int]
+) -> Iterator[str]:
     yield f"{summary.dataset}: {summary.bronze_rows} Bronze rows, {summary.silver_rows} Silver rows"
     if summary.volume_note:
         yield f"NOTE: {summary.expected_rows} rows were expected"
@@ -131,7 +134,6 @@ def _report(bronze: DataFrame, silver: DataFrame, summary: SilverSummary, counts
     yield f"Silver schema: {silver.schema.simpleString()}"
     for label, n in counts.items():
         yield f"{label} {n} ({n / max(summary.bronze_rows, 1):.1%})"
-    for row in silver.select([silver[name].cast("string") for name in silver.columns]).take(
-        SAMPLE_ROWS
-    ):
+    as_text = silver.select([silver[name].cast("string") for name in silver.columns])
+    for row in as_text.take(SAMPLE_ROWS):
         yield f"sample: {tuple(row)}"

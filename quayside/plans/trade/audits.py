@@ -1,16 +1,26 @@
-"""Choosing declarations for a second look."""
+"""Choosing declarations and origins for a second look."""
+
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.casts import to_cents
-from quayside.operators.groups import first_rows
+from quayside.operators.groups import first_rows, without_loners
 from quayside.operators.neighbours import earlier_neighbours
 from quayside.plans.staging import read_declarations
 from quayside.sources.scratch import materialize
 
 SHIPMENT = ("code_ngp_initial", "pays", "devise", "poids_initial")
 
+# Benford's law: how often each digit leads an amount that nobody has tampered with.
+BENFORD = {digit: math.log10(1 + 1 / digit) for digit in range(1, 10)}
+
+# Chance exceeds this chi-square once in a thousand times. As any large group passes it sooner or
+# later, the shares must also be off by more than the mean deviation customary in audits.
+CHI_SQUARE_LIMIT = 26.12
+DEVIATION_LIMIT = 0.015
+
 
 def near_duplicate_declarations(
     spark: SparkSession, data_dir: str, *, max_days: int = 3, max_percent: int = 1
@@ -19,9 +29,10 @@ def near_duplicate_declarations(
 
     Each is listed with the number of earlier look-alikes and the first of them.
     """
-    day, amount = F.unix_date("date_depot"), to_cents(F.col("valeur_initiale"))
-    declarations = read_declarations(spark, data_dir)
-    filings = materialize(declarations.select("id", *SHIPMENT, day.alias("day"), amount.alias("amount")))
+    day = F.unix_date("date_depot").alias("day")
+    amount = to_cents(F.col("valeur_initiale")).alias("amount")
+    repeated = without_loners(read_declarations(spark, data_dir), SHIPMENT)
+    filings = materialize(repeated.select("id", *SHIPMENT, day, amount))
     usable = F.isnotnull("day") & (F.col("amount") > 0) & (F.col("poids_initial") > 0)
     return earlier_neighbours(filings.where(usable), SHIPMENT, max_days, max_percent)
 
@@ -39,6 +50,37 @@ def stratified_sample(declarations: DataFrame, size: int, seed: int) -> DataFram
     return sized.select("id", "pays", "stratum_size", weight)
 
 
-def audit_sample(spark: SparkSession, data_dir: str, *, size: int = 50, seed: int = 42) -> DataFrame:
+def audit_sample(
+    spark: SparkSession, data_dir: str, *, size: int = 50, seed: int = 42
+) -> DataFrame:
     """Draw a repeatable sample from every origin, weighted to stand for all declarations."""
     return stratified_sample(read_declarations(spark, data_dir), size, seed)
+
+
+def first_digit_screening(spark: SparkSession, data_dir: str, *, min_rows: int = 110) -> DataFrame:
+    """Test each origin's declared values against Benford's law, which invented amounts break.
+
+    ``excess_digit`` is the most over-represented first digit; values held just under a control
+    threshold show there. Below ``min_rows``, a nine is expected too rarely for the test to hold.
+    """
+    n, declared = F.col("n_declarations"), F.col("valeur_initiale")
+    counters = [F.count_if(F.col("digit") == str(digit)).alias(f"n_{digit}") for digit in BENFORD]
+    counts = (
+        read_declarations(spark, data_dir)
+        .where(declared > 0)
+        .withColumn("digit", F.substring(to_cents(declared).cast("string"), 1, 1))
+        .groupBy("pays")
+        .agg(F.count("*").alias("n_declarations"), *counters)
+        .where(n >= min_rows)
+    )
+    excess = {digit: F.col(f"n_{digit}") / n - share for digit, share in BENFORD.items()}
+    excesses = F.array(*excess.values())
+    tested = counts.select(
+        "pays",
+        n,
+        (n * sum(excess[digit] ** 2 / BENFORD[digit] for digit in BENFORD)).alias("chi_square"),
+        (sum(map(F.abs, excess.values())) / len(BENFORD)).alias("mean_deviation"),
+        F.array_position(excesses, F.array_max(excesses)).cast("int").alias("excess_digit"),
+    )
+    suspect = (F.col("chi_square") > CHI_SQUARE_LIMIT) & (F.col("mean_deviation") > DEVIATION_LIMIT)
+    return tested.withColumn("suspect", suspect)

@@ -5,16 +5,16 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 TASK_ROWS = "spark.quayside.taskRows"
-BROADCAST_BYTES = "spark.quayside.broadcastBytes"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -30,9 +30,20 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS, "200000"))
 
 
-def broadcast_bytes(spark: SparkSession) -> int:
-    """The largest stored size at which a table is still broadcast."""
-    return int(spark.conf.get(BROADCAST_BYTES, str(16 << 20)))
+def broadcast_threshold(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes, in whichever unit it was set."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's size estimate for a plan, which for a scan is the size of the files. Runs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the largest table that a plan reads. Runs no job."""
+    scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return max(int(scans.apply(at).stats().sizeInBytes()) for at in range(scans.size()))
 
 
 @contextmanager

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.sources import files
+from quayside.sources.twins import TwinFolders
 
 
 class AppendTable:
@@ -53,7 +54,8 @@ class KeyedTable(AppendTable):
     """One row per key, where a batch's rows update or insert. Keys are never null.
 
     A batch writes only the rows it changes. Every ``compact_every`` batches these are folded
-    into a snapshot, so a reader merges one snapshot with a bounded number of small batches.
+    into a snapshot, so a reader merges one snapshot with a bounded number of small batches. A
+    snapshot is numbered like the first batch that it lacks.
     """
 
     def __init__(
@@ -67,15 +69,17 @@ class KeyedTable(AppendTable):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
         self.compact_every = compact_every
+        self._snapshots = TwinFolders(spark, f"{path}/snapshot")
 
     def seed(self, rows: DataFrame) -> None:
         """Give a new table its first content. A table that has some keeps it."""
-        if self._snapshot()[1] is None:
+        if self._snapshots.live() is None:
             self._write_snapshot(rows, first_uncovered=0)
 
     def write(self, batch: int, rows: DataFrame) -> DataFrame:
         """Update or insert the rows, at most one per key, and return them as read back."""
-        if batch - self._snapshot()[0] >= self.compact_every:
+        first, _ = self._snapshots.live() or (0, None)
+        if batch - first >= self.compact_every:
             self._write_snapshot(self.read(before=batch), first_uncovered=batch)
         return super().write(batch, rows)
 
@@ -85,7 +89,7 @@ class KeyedTable(AppendTable):
         ``among`` holds some or all key columns and restricts the result to its keys, before
         anything is merged.
         """
-        first, snapshot = self._snapshot()
+        first, snapshot = self._snapshots.live() or (0, None)
         pending = [n for n in self.batches() if n >= first and (before is None or n < before)]
 
         def wanted(rows: DataFrame) -> DataFrame:
@@ -101,17 +105,10 @@ class KeyedTable(AppendTable):
         settled = wanted(self.spark.read.schema(self.schema).parquet(snapshot))
         return changed.unionByName(settled.join(self._scan(pending), self.keys, "left_anti"))
 
-    def _snapshot(self) -> tuple[int, str | None]:
-        """The first batch that the newest complete snapshot lacks, and that snapshot's folder."""
-        markers = files.matching(self.spark, f"{self.path}/snapshot-*/_BEFORE_*")
-        found = [marker.rpartition("/_BEFORE_") for marker in markers]
-        return max(((int(batch), folder) for folder, _, batch in found), default=(0, None))
-
     def _write_snapshot(self, rows: DataFrame, first_uncovered: int) -> None:
-        live = self._snapshot()[1] or ""
-        folder = f"{self.path}/snapshot-{'green' if live.endswith('blue') else 'blue'}"
+        folder = self._snapshots.idle()
         rows.select(self.schema.names).write.mode("overwrite").parquet(folder)
-        files.touch(self.spark, f"{folder}/_BEFORE_{first_uncovered}")
+        self._snapshots.promote(folder, first_uncovered)
 
 
 class RevisedTable:

@@ -70,7 +70,7 @@ def extract_cards(pages: DataFrame) -> DataFrame:
 
 def page_cards(html: str) -> list[dict]:
     """The cards of one page in document order. No markup, however broken, raises an error."""
-    cards = []
+    cards, known = [], {}
     # For each open element: its tag, and (is a product, enclosing card, texts being collected).
     tags, scopes = [""], [(False, None, ())]
     pieces = _MARKUP.split(html)
@@ -82,11 +82,11 @@ def page_cards(html: str) -> list[dict]:
                     pass
                 del scopes[len(tags) :]
         elif tag and tag not in _VOID:
-            scope = _enter(tag, attributes, scopes[-1], cards)
+            scope = _enter(tag, attributes, scopes[-1], cards, known)
             if attributes != "/" and not attributes.endswith((" /", '"/', "'/")):
                 tags.append(tag)
                 scopes.append(scope)
-        if text:
+        if text and scopes[-1][2]:
             for collected in scopes[-1][2]:
                 collected.append(_decode(text).strip())
     for card in cards:
@@ -95,18 +95,18 @@ def page_cards(html: str) -> list[dict]:
     return cards
 
 
-def _enter(tag: str, source: str, parent: tuple, cards: list[dict]) -> tuple:
+def _enter(tag: str, source: str, parent: tuple, cards: list[dict], known: dict) -> tuple:
     """The scope of a newly opened element; a new card is also added to ``cards``."""
     in_product, card, texts = parent
     if tag == "article":
-        return "prd" in _classes(_attributes(source)), card, texts
+        return "prd" in _classes(source, known), card, texts
     if tag == "a" and in_product:
         attributes = _attributes(source)
-        if "core" in _classes(attributes):
+        if "core" in _CLASS_TOKEN.findall(attributes.get("class", "")):
             card = {field: attributes.get(name) for field, name in ATTRIBUTE_FIELDS.items()}
             cards.append(card)
     elif tag == "div" and card is not None:
-        classes = _classes(_attributes(source))
+        classes = _classes(source, known)
         for field, token in TEXT_FIELDS.items():
             if token in classes and field not in card:
                 card[field] = []
@@ -122,8 +122,11 @@ def _attributes(source: str) -> dict[str, str]:
     return found
 
 
-def _classes(attributes: dict[str, str]) -> list[str]:
-    return _CLASS_TOKEN.findall(attributes.get("class", ""))
+def _classes(source: str, known: dict[str, list[str]]) -> list[str]:
+    """An element's class tokens. A page repeats the same few tags, so they are remembered."""
+    if source not in known:
+        known[source] = _CLASS_TOKEN.findall(_attributes(source).get("class", ""))
+    return known[source]
 
 
 def _entity(match: re.Match) -> str:

@@ -4,16 +4,18 @@ import datetime
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.errors import SourceError
 from quayside.lake import Lake
 from quayside.sources.scratch import materialize
+from quayside.sources.twins import TwinFolders
 
 log = logging.getLogger(__name__)
 
 # Formats that are plain files, with no transaction log of their own.
-FILE_FORMATS = ("parquet", "orc", "json", "avro")
+FILE_FORMATS = ("parquet", "orc", "avro")
 
 
 def publish_view(rows: DataFrame, name: str) -> DataFrame:
@@ -36,21 +38,35 @@ def replace_table(
     The rows are written aside and shown to ``audit`` before the name moves to them. If the
     write or the audit fails, readers keep the earlier table.
     """
-    spark, table = rows.sparkSession, lake.table(name)
+    spark, table, kind = rows.sparkSession, lake.table(name), lake.table_format
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {lake.schema} LOCATION {_quoted(lake.path('catalog'))}")
-    if lake.table_format in FILE_FORMATS:
-        location = _idle_location(rows, table, lake.path(layer, name))
-        _replace_files(rows, table, lake.table_format, location, partition_by, audit)
+    if kind in FILE_FORMATS:
+        twins = TwinFolders(spark, lake.path(layer, name))
+        folder = twins.idle()
+        rows.write.save(folder, kind, "overwrite", partition_by, partitionOverwriteMode="static")
+        if audit:
+            audit(spark.read.load(folder, kind, rows.schema))
+        twins.promote(folder)
+        _register(rows, table, kind, folder, partition_by)
     else:
         if audit:
             rows = materialize(rows)
             audit(rows)
-        writer = rows.writeTo(table).using(lake.table_format)
+        writer = rows.writeTo(table).using(kind)
         (writer.partitionedBy(F.col(partition_by)) if partition_by else writer).createOrReplace()
     log.info("published table %s", table)
     return spark.table(table)
 
 
+def open_table(spark: SparkSession, lake: Lake, layer: str, name: str) -> DataFrame:
+    """A published table, also from a session whose catalog has never heard of it."""
+    if spark.catalog.tableExists(lake.table(name)):
+        return spark.table(lake.table(name))
+    if live := TwinFolders(spark, lake.path(layer, name)).live():
+        return spark.read.load(live.folder, lake.table_format)
+    raise SourceError(f"table {name} has not been published in {lake.path(layer)}")
+
+
 def replace_partition(rows: DataFrame, table: str, column: str, day: datetime.date | None) -> None:
     """Rewrite one date partition from the rows that belong in it; other files are not touched."""
     literal = f"DATE '{day.isoformat()}'" if day else "NULL"
@@ -64,27 +80,12 @@ def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _idle_location(rows: DataFrame, table: str, folder: str) -> str:
-    """Of a table's two alternating folders, the one that its name does not point to."""
+def _register(rows: DataFrame, table: str, kind: str, folder: str, partition_by: str | None):
+    """Point a name at a folder. The table is external, so dropping its name removes no file."""
     spark = rows.sparkSession
-    if spark.catalog.tableExists(table):
-        details = spark.sql(f"DESCRIBE TABLE EXTENDED {table}")
-        live = details.where(F.col("col_name") == "Location").first()
-        if live and live["data_type"].rstrip("/").endswith("/blue"):
-            return f"{folder}/green"
-    return f"{folder}/blue"
-
-
-def _replace_files(rows, table, file_format, location, partition_by, audit) -> None:
-    spark = rows.sparkSession
-    rows.write.save(location, file_format, "overwrite", partition_by, partitionOverwriteMode="static")
-    if audit:
-        audit(spark.read.load(location, file_format, rows.schema))
-    columns = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
+    columns = ", ".join(f"`{name}` {data_type}" for name, data_type in rows.dtypes)
     split = f"PARTITIONED BY ({partition_by})" if partition_by else ""
     spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.sql(
-        f"CREATE TABLE {table} ({columns}) USING {file_format} {split} LOCATION {_quoted(location)}"
-    )
+    spark.sql(f"CREATE TABLE {table} ({columns}) USING {kind} {split} LOCATION {_quoted(folder)}")
     if partition_by:
         spark.catalog.recoverPartitions(table)

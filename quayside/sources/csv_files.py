@@ -11,10 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quayside.session import estimated_bytes
 from quayside.sources import files
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 ROWS_PER_FILE = 100_000
+BYTES_PER_TASK = 32 << 20
 
 # The fields that mean "no value": the empty one and the usual spreadsheet and pandas spellings.
 NULL_WORDS = (
@@ -78,9 +80,14 @@ def split_files(csv_files: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def read_csv_texts(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV file or a folder of them as rows of ``file_id`` (the path) and ``csv_text``."""
+    """A CSV file or a folder of them as rows of ``file_id`` (the path) and ``csv_text``.
+
+    Tasks are sized by bytes, so that many small files in do not become many small files out.
+    """
     files.require(spark, path, "CSV source")
-    return spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
+    texts = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    tasks = max(spark.sparkContext.defaultParallelism, estimated_bytes(texts) // BYTES_PER_TASK)
+    return texts.coalesce(tasks).select(
         F.col("_metadata.file_path").alias("file_id"), F.col("value").alias("csv_text")
     )
 

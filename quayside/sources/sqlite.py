@@ -6,7 +6,6 @@ import sys
 from collections.abc import Iterator
 from contextlib import closing
 from pathlib import Path
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -17,6 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from quayside.errors import SourceError
 from quayside.sources import files
 from quayside.sources.scratch import materialize
+from quayside.sources.tables import TableScan
 
 # Tasks carry this module's code with them, so executors need no installed copy.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -34,13 +34,6 @@ _AFFINITIES = {
 }
 
 
-class TableScan(NamedTuple):
-    """A table's rows, and their number as the database itself counts it."""
-
-    rows: DataFrame
-    source_rows: int
-
-
 def read_sqlite(
     spark: SparkSession, source: str, table: str, rows_per_range: int = ROWS_PER_RANGE
 ) -> TableScan:

@@ -1,6 +1,7 @@
 """The raw input tables. A data folder holds each as ``<name>.parquet``, a file or a folder."""
 
 from collections.abc import Iterable
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,13 @@ SCHEMAS = {
 }
 
 
+class TableScan(NamedTuple):
+    """A database table's rows, and their number as the database itself counts it."""
+
+    rows: DataFrame
+    source_rows: int
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"

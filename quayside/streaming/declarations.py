@@ -15,7 +15,14 @@ from quayside.plans.gold.valuation import LOWER_BOUND, UPPER_BOUND, Bounds, Mark
 from quayside.plans.silver.merge import newer_versions
 from quayside.plans.staging import latest_valid_messages, raised, stage_declarations
 from quayside.sources.batches import KeyedTable
-from quayside.streaming.runner import BATCHES, for_each_batch, replay, run_stream, store_apart
+from quayside.streaming.runner import (
+    BATCHES,
+    first_deliveries,
+    for_each_batch,
+    replay,
+    run_stream,
+    store_apart,
+)
 
 VERSION = """id bigint, message_id bigint, sent_at timestamp, date_depot date, devise string,
     valeur_initiale decimal(12,2), valeur decimal(12,2)"""
@@ -40,7 +47,7 @@ def follow_silver(messages: DataFrame, lake: Lake, every: str | None = None) ->
     def refused(rows: DataFrame) -> DataFrame:
         return refused_rows(rows, DECLARATION_CONSTRAINTS)
 
-    distinct = messages.dropDuplicates(["message_id"])
+    distinct = first_deliveries(messages, "message_id")
     return store_apart(distinct, typed, refused, lake, "declaration_messages", every)
 
 
@@ -73,7 +80,7 @@ def follow_daily_totals(messages: DataFrame, lake: Lake, every: str | None = Non
         totals.write(batch, opening.unionByName(entries).groupBy("day").agg(*sums))
 
     for_each_batch(messages, store, lake, "daily_totals", every)
-    return totals.read().where(F.col("n_declarations") > 0).select("day.*", *totals.schema.names[1:])
+    return totals.read().where(F.col("n_declarations") > 0).select("day.*", "*").drop("day")
 
 
 def _ledger_entries(versions: DataFrame, sign: int) -> DataFrame:
@@ -107,9 +114,8 @@ def follow_valuation_alerts(
         market.value(stage_declarations(standardize(messages, DECLARATIONS)), bounds)
         .where(F.col("classe") != "NORMAL")
         .select("message_id", "id", "prix_reference", "ratio", "classe")
-        .dropDuplicates(["message_id"])
     )
-    writer = alerts.writeStream.format("parquet").option("path", path)
+    writer = first_deliveries(alerts, "message_id").writeStream.format("parquet").options(path=path)
     run_stream(writer, spark, lake, "valuation_alerts", every)
     return spark.read.schema(alerts.schema).parquet(path)
 

@@ -1,16 +1,15 @@
 """Watching the declaration feed itself: its health, and bursts of amendments."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.datasets import DECLARATION_CONSTRAINTS
 from quayside.lake import Lake
 from quayside.operators.checks import meets_all
-from quayside.operators.joins import dimension
 from quayside.sources.batches import KeyedTable, RevisedTable
 from quayside.sources.scratch import materialize
 from quayside.streaming.declarations import replay_feed
-from quayside.streaming.runner import BATCHES, for_each_batch
+from quayside.streaming.runner import BATCHES, first_deliveries, for_each_batch
 
 HEALTH_WINDOW = ("1 hour", "15 minutes")
 LATE_MINUTES = 10
@@ -22,7 +21,7 @@ _MICROS_PER_MINUTE = 60_000_000
 
 
 def follow_feed_health(messages: DataFrame, lake: Lake, every: str | None = None) -> DataFrame:
-    """Keep counts per sliding window of sending time; a batch rewrites only the windows it touches.
+    """Keep counts per sliding window of sending time; a batch rewrites only those it touches.
 
     Streams cannot count distinct values. Each row is instead counted once as a delivery and, if
     its message is new, once more as a message.
@@ -37,7 +36,7 @@ def follow_feed_health(messages: DataFrame, lake: Lake, every: str | None = None
     new = F.col("new")
     windows = (
         deliveries.withColumn("new", F.lit(False))
-        .unionByName(deliveries.dropDuplicates(["message_id"]).withColumn("new", F.lit(True)))
+        .unionByName(first_deliveries(deliveries, "message_id").withColumn("new", F.lit(True)))
         .groupBy(F.window("sent_at", *HEALTH_WINDOW)["start"].alias("window_start"))
         .agg(
             F.count_if(~new).alias("n_deliveries"),
@@ -73,18 +72,19 @@ def follow_amendment_sessions(
 
     def store(rows: DataFrame, batch: int) -> None:
         # Messages within one gap-long slot share a session, so a hot id shrinks to a row per slot.
-        slots = rows.groupBy("id", F.expr(f"unix_micros(sent_at) - pmod(unix_micros(sent_at), {gap})"))
+        sent = F.unix_micros("sent_at")
+        slots = rows.groupBy("id", sent - F.pmod(sent, gap))
         spans = slots.agg(*_session_totals("sent_at", "sent_at", F.lit(1)))
         spans = materialize(spans.select("id", "first_sent", "last_sent", "n_messages"))
-        ids = dimension(spans.select("id"))
+        ids = spans.select("id")
         sessions.revise(batch, ids, _join_spans(sessions.read(batch, ids).unionByName(spans), gap))
 
-    distinct = messages.select("message_id", "id", "sent_at").dropDuplicates(["message_id"])
+    distinct = first_deliveries(messages.select("message_id", "id", "sent_at"), "message_id")
     for_each_batch(distinct, store, lake, "amendment_sessions", every)
     return sessions.read()
 
 
-def _session_totals(first: str, last: str, n) -> list:
+def _session_totals(first: str, last: str, n: Column | str) -> list[Column]:
     return [
         F.min(first).alias("first_sent"),
         F.max(last).alias("last_sent"),

@@ -7,14 +7,13 @@ from quayside.datasets import PRICE_COLUMNS, WEB_PRICES
 from quayside.functions.casts import to_date
 from quayside.functions.text import digest
 from quayside.lake import Lake
-from quayside.operators.joins import dimension
 from quayside.operators.standardize import standardize
 from quayside.plans.bronze.ingest import price_rows, refused_records
 from quayside.plans.market.movements import listing_history
 from quayside.plans.staging import daily_prices
 from quayside.sources.batches import KeyedTable, RevisedTable
 from quayside.sources.csv_files import split_files
-from quayside.streaming.runner import BATCHES, for_each_batch, replay, store_apart
+from quayside.streaming.runner import BATCHES, first_deliveries, for_each_batch, replay, store_apart
 
 MOVE_PERCENT = 20
 ALERTS = """url string, date_scraping date, previous_day date, old_prix decimal(10,2),
@@ -23,7 +22,7 @@ ALERTS = """url string, date_scraping date, previous_day date, old_prix decimal(
 
 def follow_price_files(csv_files: DataFrame, lake: Lake, every: str | None = None) -> DataFrame:
     """Append the typed rows of each distinct file to Silver. State is one digest per file."""
-    distinct = csv_files.withColumn("content", digest("csv_text")).dropDuplicates(["content"])
+    distinct = first_deliveries(csv_files.withColumn("content", digest("csv_text")), "content")
 
     def typed(records: DataFrame) -> DataFrame:
         return standardize(price_rows(records), WEB_PRICES)
@@ -63,7 +62,7 @@ def follow_price_alerts(
     alerts = RevisedTable(spark, lake.path("gold", "price_alerts"), ALERTS, keys)
 
     def store(rows: DataFrame, batch: int) -> None:
-        listings = dimension(history.write(batch, rows).select("url"))
+        listings = history.write(batch, rows).select("url")
         alerts.revise(batch, listings, sharp_moves(history.read(among=listings), percent))
 
     for_each_batch(lowest, store, lake, "price_alerts", every)

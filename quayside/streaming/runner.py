@@ -6,8 +6,10 @@ in RocksDB, on the executors' disks, and checkpointed in the lake.
 
 import logging
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -53,10 +55,27 @@ def replay(
         dated = history.withColumn("period", time_slice(history, arrival, batches))
         dated.write.save(inbox, "parquet", "overwrite", "period", partitionOverwriteMode="static")
     n_files = files.count_matching(spark, f"{inbox}/period=*/*.parquet")
-    return watch_folder(spark, inbox, table, min(math.ceil(n_files / batches) or 1, FILES_PER_BATCH))
+    files_per_batch = min(math.ceil(n_files / batches) or 1, FILES_PER_BATCH)
+    return watch_folder(spark, inbox, table, files_per_batch)
 
 
-def run_stream(writer: DataStreamWriter, spark: SparkSession, lake: Lake, name: str, every: str | None):
+def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
+    """One row per ``key`` over the stream's whole life, where rows with one key are copies.
+
+    On a stream, ``dropDuplicates`` shuffles every row, so a message redelivered millions of times
+    would land in one task. Each task therefore drops the copies among its own rows first.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
+
+
+def run_stream(
+    writer: DataStreamWriter, spark: SparkSession, lake: Lake, name: str, every: str | None
+) -> None:
     """Process all waiting input and stop, or with ``every`` (say '1 minute') go on for good."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = writer.option("checkpointLocation", lake.path("checkpoints", name)).trigger(**trigger)
@@ -98,7 +117,7 @@ def store_apart(
         try:
             silver.write(batch, accepted(rows))
             if n_refused := quarantine.write(batch, refused(rows)).count():
-                log.warning("%s, batch %d: %d refused; see %s", name, batch, n_refused, quarantine.path)
+                log.warning("batch %d: %d refused; see %s", batch, n_refused, quarantine.path)
         finally:
             rows.unpersist()
 
