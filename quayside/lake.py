@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from quayside.errors import SourceError
 from quayside.sources import files
 from quayside.sources.scratch import scratch_folder
 
@@ -23,6 +24,10 @@ class Lake:
     table_format: str = "parquet"
     bronze_dir: str | None = None
 
+    def __post_init__(self) -> None:
+        if set(self.root) & set("*?[]{}\\"):
+            raise SourceError(f"Spark would read the lake root {self.root} as a glob pattern")
+
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lake":
         """A new, empty lake in the cluster's shared folder, for runs that name none."""

@@ -27,7 +27,7 @@ MEASURES = ("unit_value", "weight")
 
 
 def anomaly_scores(rated: DataFrame) -> DataFrame:
-    """Per declaration with a ``mad_rate`` column: ``anomaly_score``, ``main_reason``, and its parts.
+    """Per declaration with a ``mad_rate``: ``anomaly_score``, ``main_reason``, and the parts.
 
     * ``unit_value`` and ``weight``: the distance from the median of the same code, in robust
       standard deviations, under a heavy-tailed law. Rare codes are compared with all goods.

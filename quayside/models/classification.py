@@ -28,8 +28,9 @@ def tariff_code_suggestions(
     tariffs = read_table(spark, data_dir, "tariff_codes")
     codes = tariffs.select("code_ngp")
     assessed = read_declarations(spark, data_dir).select("id", "code_ngp", "date_depot")
+    goods = spread(read_table(spark, data_dir, "declared_goods"))
     lines = materialize(
-        join_stored(spread(read_table(spark, data_dir, "declared_goods")), assessed, ["id"], "inner")
+        join_stored(goods, assessed, ["id"], "inner")
         .join(dimension(codes), "code_ngp", "left_semi")
         .select("line_id", "code_ngp", "date_depot", tokens("designation").alias("words"))
     )

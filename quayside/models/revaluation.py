@@ -71,7 +71,8 @@ class InspectionModel:
         # An example's own outcome is taken out of the track records that it is shown.
         features = _features(F.col("declared"), own_rows=1, own_outcome=F.col("outcome"))
         described = _with_context(spread(examples), codes, origins)
-        return cls(codes, origins, LinearScore.fit(estimator, described, features, F.col("outcome")))
+        linear = LinearScore.fit(estimator, described, features, F.col("outcome"))
+        return cls(codes, origins, linear)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "InspectionModel":

@@ -58,10 +58,13 @@ def exact_quantiles(
     )
 
 
-def _thin(points: DataFrame, keys: Sequence[str], fractions: list[float], resolution: float):
+def _thin(
+    points: DataFrame, keys: Sequence[str], fractions: list[float], resolution: float
+) -> DataFrame:
     """Fewer weighted points with the same count and the same quantiles."""
     binned = points.withColumn("_bin", F.floor(F.log2("_value") * resolution))
-    bins = binned.groupBy(*keys, "_bin").agg(F.min("_value").alias("_value"), F.sum("_n").alias("_n"))
+    weight = F.sum("_n").alias("_n")
+    bins = binned.groupBy(*keys, "_bin").agg(F.min("_value").alias("_value"), weight)
 
     group = Window.partitionBy(*keys)
     last_rank = F.sum("_n").over(group) - 1
@@ -73,5 +76,5 @@ def _thin(points: DataFrame, keys: Sequence[str], fractions: list[float], resolu
     bins = materialize(bins.withColumn("_wanted", reduce(or_, holds_rank)))
 
     kept = join_stored(binned, bins.where("_wanted"), [*keys, "_bin"], "left_semi")
-    distinct = kept.groupBy(*keys, "_value").agg(F.sum("_n").alias("_n"))
+    distinct = kept.groupBy(*keys, "_value").agg(weight)
     return distinct.unionByName(bins.where(~F.col("_wanted")).select(distinct.columns))

@@ -71,8 +71,8 @@ def extract_cards(pages: DataFrame) -> DataFrame:
 def page_cards(html: str) -> list[dict]:
     """The cards of one page in document order. No markup, however broken, raises an error."""
     cards, known = [], {}
-    # For each open element: its tag, and (is a product, enclosing card, texts being collected).
-    tags, scopes = [""], [(False, None, ())]
+    # For each open element: its tag, and (is a product, enclosing cards, texts being collected).
+    tags, scopes = [""], [(False, (), ())]
     pieces = _MARKUP.split(html)
     for tag, attributes, text in zip(pieces[2::4], pieces[3::4], pieces[4::4]):
         tag = tag.lower() if tag else ""
@@ -97,21 +97,20 @@ def page_cards(html: str) -> list[dict]:
 
 def _enter(tag: str, source: str, parent: tuple, cards: list[dict], known: dict) -> tuple:
     """The scope of a newly opened element; a new card is also added to ``cards``."""
-    in_product, card, texts = parent
+    in_product, enclosing, texts = parent
     if tag == "article":
-        return "prd" in _classes(source, known), card, texts
+        return "prd" in _classes(source, known), enclosing, texts
     if tag == "a" and in_product:
         attributes = _attributes(source)
         if "core" in _CLASS_TOKEN.findall(attributes.get("class", "")):
-            card = {field: attributes.get(name) for field, name in ATTRIBUTE_FIELDS.items()}
-            cards.append(card)
-    elif tag == "div" and card is not None:
+            cards.append({field: attributes.get(name) for field, name in ATTRIBUTE_FIELDS.items()})
+            enclosing += (cards[-1],)
+    elif tag == "div" and enclosing:
         classes = _classes(source, known)
         for field, token in TEXT_FIELDS.items():
-            if token in classes and field not in card:
-                card[field] = []
-                texts += (card[field],)
-    return False, card, texts
+            if token in classes:
+                texts += tuple(c.setdefault(field, []) for c in enclosing if field not in c)
+    return False, enclosing, texts
 
 
 def _attributes(source: str) -> dict[str, str]:

@@ -38,7 +38,7 @@ def replay_feed(spark: SparkSession, data_dir: str, lake: Lake, batches: int) ->
 
 
 def follow_silver(messages: DataFrame, lake: Lake, every: str | None = None) -> DataFrame:
-    """Append each message once: typed to Silver if valid, else to the quarantine with its faults."""
+    """Append each message once: typed to Silver if valid, else with its faults to quarantine."""
 
     def typed(rows: DataFrame) -> DataFrame:
         valid = rows.where(meets_all(DECLARATION_CONSTRAINTS))

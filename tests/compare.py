@@ -1,6 +1,9 @@
 """Comparing a job's result with its SQL definition or with rows computed by hand."""
 
+import contextlib
+import io
 import math
+import re
 from pathlib import Path
 
 import duckdb
@@ -38,13 +41,13 @@ def in_order(rows) -> list[tuple]:
     return sorted(map(tuple, rows), key=key)
 
 
-def assert_same_rows(actual, expected) -> None:
+def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     """Fail unless both hold the same rows, as many times each; floats may differ by noise."""
     actual, expected = (
         rows_of(rows) if isinstance(rows, DataFrame | pa.Table) else in_order(rows)
         for rows in (actual, expected)
     )
-    differing = [(a, e) for a, e in zip(actual, expected) if a != e and not _close(a, e)]
+    differing = [(a, e) for a, e in zip(actual, expected) if a != e and not _close(a, e, tolerance)]
     assert not differing, f"{len(differing)} rows differ, first: {differing[0]}"
     assert len(actual) == len(expected)
 
@@ -56,14 +59,28 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     assert_same_rows(actual, expected)
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
+def assert_distributed(result: DataFrame) -> None:
+    """Fail on a cross join, a row-at-a-time Python function, or a sort in a single task."""
+    plan = plan_of(result)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan), plan
+    assert not re.search(r"- Sort .*\n.*Exchange SinglePartition", plan), plan
+
+
 def _signature(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 
 
-def _close(left: tuple, right: tuple) -> bool:
+def _close(left: tuple, right: tuple, tolerance: float) -> bool:
     def same(a, b) -> bool:
         if isinstance(a, float) and isinstance(b, float):
-            return math.isclose(a, b, rel_tol=1e-9) or (math.isnan(a) and math.isnan(b))
+            return math.isclose(a, b, rel_tol=tolerance) or (math.isnan(a) and math.isnan(b))
         return a == b
 
     return len(left) == len(right) and all(map(same, left, right))
