@@ -49,17 +49,17 @@ class LinearScore:
 
     @classmethod
     def fit(
-        cls, estimator: Estimator, rows: DataFrame, features: Mapping[str, Column], label: Column
+        cls, estimator: Estimator, rows: DataFrame, features: Mapping[str, Column]
     ) -> "LinearScore":
-        """Learn the weights. Without any row to learn from, every score is zero."""
+        """Learn ``label`` from rows that stand for ``n`` examples each; without any, score zero."""
         values = F.array(*map(_number, features.values()))
         examples = rows.select(
-            array_to_vector(values).alias("features"), label.cast("double").alias("label")
+            array_to_vector(values).alias("features"), F.col("label").cast("double"), "n"
         ).persist()
         try:
             if examples.count() == 0:
                 return cls(dict.fromkeys([INTERCEPT, *features], 0.0))
-            model = estimator.fit(examples)
+            model = estimator.setWeightCol("n").fit(examples)
         finally:
             examples.unpersist()
         weights = dict(zip(features, map(float, model.coefficients), strict=True))

@@ -50,6 +50,7 @@ def match_score_model(
     reviews, features = with_overlaps(spread(read_table(spark, data_dir, "match_reviews")))
     verdict = F.col("same_product")
     decided = reviews.where((F.col("reviewed_on") < cutoff) & verdict.isNotNull())
-    score = probability(LinearScore.fit(logistic(), decided, features, verdict).of(features))
+    examples = decided.withColumns({"label": verdict, "n": F.lit(1)})
+    score = probability(LinearScore.fit(logistic(), examples, features).of(features))
     recent = reviews.where(F.col("reviewed_on") >= cutoff)
     return recent.select("review_id", verdict, score.alias("match_score"))

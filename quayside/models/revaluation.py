@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quayside.functions.casts import positive
 from quayside.lake import Lake
 from quayside.models.linear import CUTOFF, LinearScore, clamp, least_squares, logistic, probability
-from quayside.operators.groups import first_rows, spread
+from quayside.operators.groups import first_rows
 from quayside.operators.joins import join_stored
 from quayside.operators.quantiles import exact_quantiles
 from quayside.plans.staging import raised, read_declarations, with_rate
@@ -28,6 +28,9 @@ from quayside.sources.tables import read_table
 # Where the curve over the logarithm of the gap may bend; it is flat beyond both ends.
 GAP_KNOTS = (-2.0, -1.1, -0.7, -0.4, -0.25, -0.1, 0.1, 0.25, 0.45, 0.8, 2.0)
 
+# For training, declared prices per kilogram within this fraction of each other are one price.
+PRICE_STEP = 0.04
+
 # A track record is blended with this many average declarations, so that a short one says little.
 PRIOR_ROWS = 30
 MIN_CODE_ROWS = 4
@@ -49,30 +52,21 @@ class InspectionModel:
     @classmethod
     def train(cls, history: DataFrame, outcome: Column, estimator: Estimator) -> "InspectionModel":
         """Learn ``outcome`` from inspected declarations that carry their ``mad_rate``."""
-        examples = materialize(
-            history.select(
-                CODE,
-                "pays",
-                _mad_per_kg("valeur_initiale").alias("declared"),
-                _mad_per_kg("valeur").alias("assessed"),
-                outcome.cast("double").alias("outcome"),
-            )
-        )
-        typical = exact_quantiles(examples, [CODE], F.col("assessed"), {"typical": 0.5})
+        cells, n = materialize(_cells(history, outcome)), F.col("n")
+        typical = exact_quantiles(cells, [CODE], F.col("assessed"), {"typical": 0.5}, n)
         typical = typical.where(F.col("n_values") >= MIN_CODE_ROWS).drop("n_values")
-        codes = examples.groupBy(CODE).agg(*_track_record("code")).join(typical, CODE, "left")
+        codes = cells.groupBy(CODE).agg(*_track_record("code")).join(typical, CODE, "left")
         codes = materialize(codes)
 
         excess = clamp(F.log(F.col("assessed") / F.col("typical")), 0.5)
-        level = (F.sum(excess) / (F.count(excess) + PRIOR_ROWS)).alias("origin_level")
-        by_origin = join_stored(examples, codes, [CODE], "left").groupBy("pays")
-        origins = materialize(by_origin.agg(*_track_record("origin"), level))
+        level = F.sum(n * excess) / (F.sum(F.when(excess.isNotNull(), n)) + PRIOR_ROWS)
+        by_origin = join_stored(cells, codes, [CODE], "left").groupBy("pays")
+        origins = materialize(by_origin.agg(*_track_record("origin"), level.alias("origin_level")))
 
         # An example's own outcome is taken out of the track records that it is shown.
-        features = _features(F.col("declared"), own_rows=1, own_outcome=F.col("outcome"))
-        described = _with_context(spread(examples), codes, origins)
-        linear = LinearScore.fit(estimator, described, features, F.col("outcome"))
-        return cls(codes, origins, linear)
+        features = _features(F.col("declared"), own_rows=1, own_outcome=F.col("label"))
+        described = _with_context(cells, codes, origins)
+        return cls(codes, origins, LinearScore.fit(estimator, described, features))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "InspectionModel":
@@ -171,8 +165,27 @@ def _mad_per_kg(value: str) -> Column:
     return positive(F.col(value)) * positive(F.col("mad_rate")) / positive(F.col("poids_initial"))
 
 
+def _cells(history: DataFrame, outcome: Column) -> DataFrame:
+    """Inspections merged by code, origin, declared price step and direction of the correction.
+
+    History is read once. The passes of the fit run over cells, whose number stops growing.
+    """
+    step = F.rint(F.log(_mad_per_kg("valeur_initiale")) / PRICE_STEP).alias("step")
+    direction = F.signum(F.col("valeur") - F.col("valeur_initiale")).alias("direction")
+    return (
+        history.groupBy(CODE, "pays", step, direction)
+        .agg(
+            F.count("*").alias("n"),
+            F.avg(outcome.cast("double")).alias("label"),
+            F.exp(F.avg(F.log(_mad_per_kg("valeur")))).alias("assessed"),
+        )
+        .withColumn("declared", F.exp(F.col("step") * PRICE_STEP))
+    )
+
+
 def _track_record(subject: str) -> list[Column]:
-    return [F.count("*").alias(f"{subject}_rows"), F.sum("outcome").alias(f"{subject}_outcomes")]
+    outcomes = F.sum(F.col("n") * F.col("label"))
+    return [F.sum("n").alias(f"{subject}_rows"), outcomes.alias(f"{subject}_outcomes")]
 
 
 def _with_context(rows: DataFrame, codes: DataFrame, origins: DataFrame) -> DataFrame:

@@ -45,10 +45,9 @@ def split_crowded(
     limit = limit or task_rows(rows.sparkSession)
     hits = min(limit, PROBE_HITS)
     sizes = rows.select(*keys).sample(hits / limit, seed=0).groupBy(*keys).count()
-    crowded = sizes.where(F.col("count") > hits).select(*keys)
+    crowded = materialize(sizes.where(F.col("count") > hits).select(*keys))
     if crowded.isEmpty():
         return rows, None
-    crowded = materialize(crowded)
     return (
         join_stored(rows, crowded, keys, "left_anti"),
         join_stored(rows, crowded, keys, "left_semi"),

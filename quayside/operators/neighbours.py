@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.groups import over_earlier_rows, split_crowded
-from quayside.operators.joins import join_stored
+from quayside.operators.joins import join_stored, lookup
 from quayside.session import task_rows
 from quayside.sources.scratch import materialize
 
@@ -62,7 +62,7 @@ def earlier_neighbours(
     limit = min(SPARSE_CELL_ROWS, task_rows(rows.sparkSession))
     sparse, crowded = split_crowded(filed, cell, limit)
     found = (
-        probes.join(sparse, cell)
+        lookup(probes, sparse, cell, "inner")
         .where(_day_is_near() & F.col("other_amount").between(F.col("low"), F.col("high")))
         .where(F.col("other_id") < F.col("id"))
         .select("id", F.col("other_id").alias("first_id"), F.lit(1).alias("n_earlier"))

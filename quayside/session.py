@@ -25,6 +25,11 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs all its tasks on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def task_rows(spark: SparkSession) -> int:
     """The most rows of one group that a single task may hold; larger groups are split."""
     return int(spark.conf.get(TASK_ROWS, "200000"))

@@ -1,16 +1,17 @@
 """Parquet tables that change batch by batch and survive a stop at any point.
 
-Every batch has its own folder and counts only once Spark has put ``_SUCCESS`` in it. A batch that
-is written again replaces itself, so a retried micro-batch or a restarted job adds nothing twice.
+Batches are numbered from 0 without gaps. Each has its own folder, and counts only once Spark has
+put ``_SUCCESS`` in it. A batch that is written again replaces itself, so a retried micro-batch or
+a restarted job adds nothing twice.
 """
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quayside.errors import DataCheckError
 from quayside.sources import files
 from quayside.sources.twins import TwinFolders
 
@@ -23,24 +24,33 @@ class AppendTable:
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
-    def batches(self) -> list[int]:
-        """The numbers of the complete batches, in order."""
-        markers = files.matching(self.spark, f"{self.path}/batch=*/_SUCCESS")
-        return sorted(int(re.search(r"(\d+)/_SUCCESS$", marker)[1]) for marker in markers)
-
     def next_batch(self) -> int:
         """The number after the last complete batch."""
-        return max(self.batches(), default=-1) + 1
+        return self._first_missing(0)
 
     def write(self, batch: int, rows: DataFrame) -> DataFrame:
-        """Store the rows as one batch, and return them as read back."""
+        """Store the rows as the next batch, or as the last again, and return them as read back."""
+        self._require_turn(batch)
         folder = f"{self.path}/batch={batch}"
         rows.select(self.schema.names).write.mode("overwrite").parquet(folder)
         return self.spark.read.schema(self.schema).parquet(folder)
 
     def read(self) -> DataFrame:
         """The table's content."""
-        return self._scan(self.batches()).drop("batch")
+        return self._scan(range(self.next_batch())).drop("batch")
+
+    def _is_complete(self, batch: int) -> bool:
+        return files.exists(self.spark, f"{self.path}/batch={batch}/_SUCCESS")
+
+    def _first_missing(self, batch: int) -> int:
+        while self._is_complete(batch):
+            batch += 1
+        return batch
+
+    def _require_turn(self, batch: int) -> None:
+        """A stream that lost its checkpoint counts from 0 again, and would overwrite history."""
+        if self._is_complete(batch + 1) or (batch and not self._is_complete(batch - 1)):
+            raise DataCheckError(f"batch {batch} is out of turn for the table at {self.path}")
 
     def _scan(self, batches: Sequence[int]) -> DataFrame:
         schema = StructType(list(self.schema)).add("batch", "long")
@@ -76,10 +86,16 @@ class KeyedTable(AppendTable):
         if self._snapshots.live() is None:
             self._write_snapshot(rows, first_uncovered=0)
 
+    def next_batch(self) -> int:
+        """The number after the last complete batch."""
+        first, _ = self._snapshots.live() or (0, None)
+        return self._first_missing(first)
+
     def write(self, batch: int, rows: DataFrame) -> DataFrame:
         """Update or insert the rows, at most one per key, and return them as read back."""
         first, _ = self._snapshots.live() or (0, None)
         if batch - first >= self.compact_every:
+            self._require_turn(batch)
             self._write_snapshot(self.read(before=batch), first_uncovered=batch)
         return super().write(batch, rows)
 
@@ -90,7 +106,7 @@ class KeyedTable(AppendTable):
         anything is merged.
         """
         first, snapshot = self._snapshots.live() or (0, None)
-        pending = [n for n in self.batches() if n >= first and (before is None or n < before)]
+        pending = range(first, self._first_missing(first) if before is None else before)
 
         def wanted(rows: DataFrame) -> DataFrame:
             return rows if among is None else rows.join(among, among.columns, "left_semi")

@@ -7,16 +7,19 @@ which file had a wrong header, and both must be reported here.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quayside.operators.joins import lookup
 from quayside.session import estimated_bytes
 from quayside.sources import files
+from quayside.sources.scratch import materialize
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 ROWS_PER_FILE = 100_000
 BYTES_PER_TASK = 32 << 20
+LINES_PER_PIECE = 1000
 
 # The fields that mean "no value": the empty one and the usual spreadsheet and pandas spellings.
 NULL_WORDS = (
@@ -52,7 +55,7 @@ def field_value(field: Column) -> Column:
 
 def header_verdict(csv_text: Column, columns: Sequence[str]) -> Column:
     """EMPTY, OK, REORDERED or BAD_HEADER: how a file's first record compares with ``columns``."""
-    header = F.regexp_extract(csv_text, _RECORD, 1)
+    header = _header(csv_text)
     names = F.transform(raw_fields(header), unquote)
     return (
         F.when(csv_text.isNull() | (header == ""), "EMPTY")
@@ -82,14 +85,57 @@ def split_files(csv_files: DataFrame, columns: Sequence[str]) -> DataFrame:
 def read_csv_texts(spark: SparkSession, path: str) -> DataFrame:
     """A CSV file or a folder of them as rows of ``file_id`` (the path) and ``csv_text``.
 
-    Tasks are sized by bytes, so that many small files in do not become many small files out.
+    Small files share a task, so that they do not become as many small output files. A large one
+    comes as pieces ``path#0``, ``path#1`` and so on, each of whole records under its header.
     """
     files.require(spark, path, "CSV source")
+    file_id, is_large = F.col("_metadata.file_path"), F.col("_metadata.file_size") > BYTES_PER_TASK
     texts = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    tasks = max(spark.sparkContext.defaultParallelism, estimated_bytes(texts) // BYTES_PER_TASK)
-    return texts.coalesce(tasks).select(
-        F.col("_metadata.file_path").alias("file_id"), F.col("value").alias("csv_text")
+    full_tasks = estimated_bytes(texts) // BYTES_PER_TASK
+    small = texts.where(~is_large).select(file_id, "value").toDF("file_id", "csv_text")
+    small = small.coalesce(max(full_tasks, spark.sparkContext.defaultParallelism))
+    if not full_tasks:
+        return small
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(is_large)
+    lines = lines.select(
+        file_id.alias("file_id"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+        F.col("value").alias("csv_text"),
     )
+    return small.unionByName(_pieces(lines))
+
+
+def _pieces(lines: DataFrame) -> DataFrame:
+    """Regroup lines read in parallel. A piece ends only where the quotes so far are all closed."""
+
+    def in_order(*position: str) -> Column:
+        texts = F.sort_array(F.collect_list(F.struct(*position, "csv_text")))["csv_text"]
+        return F.array_join(texts, "\n").alias("csv_text")
+
+    place, text, piece = ["file_id", "block", "run"], F.col("csv_text"), F.col("piece")
+    runs = materialize(
+        lines.withColumn("run", F.expr(f"line div {LINES_PER_PIECE}"))
+        .groupBy(*place)
+        .agg(in_order("line"))
+        .withColumn("quotes", F.regexp_count(text, F.lit('"')))
+    )
+    so_far = Window.partitionBy("file_id").orderBy("block", "run")
+    starts_record = (F.sum("quotes").over(so_far) - F.col("quotes")) % 2 == 0
+    numbered = runs.withColumn("starts_record", starts_record).select(
+        *place, (F.count_if("starts_record").over(so_far) - 1).alias("piece")
+    )
+    pieces = runs.join(numbered, place).groupBy("file_id", piece).agg(in_order("block", "run"))
+    pieces = materialize(pieces)
+    headers = pieces.where(piece == 0).select("file_id", _header(text).alias("header"))
+    return lookup(pieces, headers, ["file_id"]).select(
+        F.concat_ws("#", "file_id", piece).alias("file_id"),
+        F.concat_ws("\n", F.when(piece > 0, F.col("header")), text).alias("csv_text"),
+    )
+
+
+def _header(csv_text: Column) -> Column:
+    return F.regexp_extract(csv_text, _RECORD, 1)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

@@ -1,4 +1,4 @@
-"""A parallel scan of a table in any database that has a JDBC driver on Spark's class path."""
+"""A parallel scan of a table in any database that Spark can reach over JDBC."""
 
 import math
 from collections.abc import Mapping

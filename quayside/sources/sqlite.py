@@ -1,5 +1,6 @@
 """A parallel scan of a SQLite table held in one or more files on a shared mount."""
 
+import heapq
 import os
 import sqlite3
 import sys
@@ -16,13 +17,17 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from quayside.errors import SourceError
 from quayside.sources import files
 from quayside.sources.scratch import materialize
-from quayside.sources.tables import TableScan
+from quayside.sources.tables import TableScan, from_records
 
 # Tasks carry this module's code with them, so executors need no installed copy.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SUFFIXES = (".db", ".sqlite", ".sqlite3")
 ROWS_PER_RANGE = 25_000
+BYTES_PER_STRETCH = 256 << 20
+
+_ALL_KEYS = (-(2**63), 2**63 - 1)
+_BOUNDS = "path string, low long, high long"
 
 # SQLite's type affinities, by the first fragment found in a column's declared type.
 _AFFINITIES = {
@@ -39,8 +44,8 @@ def read_sqlite(
 ) -> TableScan:
     """Scan ``table`` in a database file, or in every database file of a folder.
 
-    Executors first cut each file into ranges of equally many rows, so gaps between keys cause no
-    skew, and then read the ranges independently.
+    Executors first cut stretches of keys into ranges of equally many rows, so gaps between keys
+    cause no skew, and then read the ranges independently.
     """
     paths = _database_files(spark, source)
     name = '"' + table.replace('"', '""') + '"'
@@ -49,10 +54,10 @@ def read_sqlite(
         raise SourceError(f"table {table} not found in {paths[0]}")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for path in (path for batch in batches for path in batch["path"].to_pylist()):
-            if _arrow_schema(path, name) != schema:
-                raise ValueError(f"table {table} is missing or has other columns in {path}")
-            if ranges := list(_ranges(path, name, rows_per_range)):
+        for part in (part for batch in batches for part in batch.to_pylist()):
+            if _arrow_schema(part["path"], name) != schema:
+                raise ValueError(f"table {table} is missing or has other columns in {part['path']}")
+            if ranges := list(_ranges(name, rows_per_range, **part)):
                 yield pa.RecordBatch.from_pylist(ranges)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,8 +68,9 @@ def read_sqlite(
             if columns:
                 yield pa.RecordBatch.from_arrays(columns, schema=schema)
 
-    listed = spark.createDataFrame(pa.table({"path": paths}))
-    ranges = materialize(listed.mapInArrow(cut, "path string, low long, high long, n long"))
+    stretches = [(path, *bounds) for path in paths for bounds in _stretches(path, name)]
+    listed = from_records(spark, stretches, _BOUNDS)
+    ranges = materialize(listed.mapInArrow(cut, f"{_BOUNDS}, n long"))
     n_ranges, n_rows = ranges.agg(F.count("*"), F.sum("n")).first()
     tasks = max(min(n_ranges, spark.sparkContext.defaultParallelism), n_ranges // 100, 1)
     rows = ranges.repartition(tasks).mapInArrow(fetch, from_arrow_schema(schema))
@@ -96,14 +102,37 @@ def _arrow_schema(path: str, name: str) -> pa.Schema:
     return pa.schema(fields)
 
 
-def _ranges(path: str, name: str, size: int) -> Iterator[dict]:
-    """Walk the table's keys, without decoding any row, in steps of ``size``."""
-    query = f"""SELECT min(k), max(k), count(*)
-        FROM (SELECT rowid AS k FROM {name} WHERE rowid > ? ORDER BY rowid LIMIT ?)"""
-    high = float("-inf")
+def _stretches(path: str, name: str) -> list[tuple[int, int]]:
+    """Bounds that cover a file's keys, one pair per ``BYTES_PER_STRETCH``.
+
+    The widest stretch is halved until there are enough, which takes index look-ups only.
+    """
+    wanted = os.path.getsize(path) // BYTES_PER_STRETCH + 1
+    if wanted == 1:
+        return [_ALL_KEYS]
+    within = f"FROM {name} WHERE rowid BETWEEN :low AND :high"
+    query = f"SELECT (SELECT min(rowid) {within}), (SELECT max(rowid) {within})"
+    found, halves = [], [_ALL_KEYS]
     with closing(_connect(path)) as database:
         while True:
-            low, high, n = database.execute(query, (high, size)).fetchone()
+            for low, high in halves:
+                low, high = database.execute(query, {"low": low, "high": high}).fetchone()
+                if low is not None:
+                    heapq.heappush(found, (low - high, low, high))
+            if not found or len(found) >= wanted or found[0][0] == 0:
+                return [(low, high) for _, low, high in found]
+            _, low, high = heapq.heappop(found)
+            halves = [(low, (low + high) // 2), ((low + high) // 2 + 1, high)]
+
+
+def _ranges(name: str, size: int, path: str, low: int, high: int) -> Iterator[dict]:
+    """Walk a stretch of keys, without decoding any row, in steps of ``size``."""
+    query = f"""SELECT min(k), max(k), count(*)
+        FROM (SELECT rowid AS k FROM {name} WHERE rowid BETWEEN ? AND ? ORDER BY rowid LIMIT ?)"""
+    with closing(_connect(path)) as database:
+        while low <= high:
+            first, last, n = database.execute(query, (low, high, size)).fetchone()
             if n == 0:
                 return
-            yield {"path": path, "low": low, "high": high, "n": n}
+            yield {"path": path, "low": first, "high": last, "n": n}
+            low = last + 1

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from quayside.lake import Lake
 from quayside.operators.calendars import time_slice
-from quayside.session import overriding
+from quayside.session import is_local, overriding
 from quayside.sources import files
 from quayside.sources.batches import AppendTable
 from quayside.sources.tables import SCHEMAS, read_table
@@ -79,7 +79,11 @@ def run_stream(
     """Process all waiting input and stop, or with ``every`` (say '1 minute') go on for good."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = writer.option("checkpointLocation", lake.path("checkpoints", name)).trigger(**trigger)
-    with overriding(spark, STATE_SETTINGS):
+    settings = dict(STATE_SETTINGS)
+    if is_local(spark):
+        # Every shuffle partition opens a state store, and Spark never merges the small ones.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with overriding(spark, settings):
         query = writer.start()
     try:
         query.awaitTermination()

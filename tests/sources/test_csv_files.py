@@ -6,6 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from quayside.session import overriding
 from quayside.sources import csv_files
 from quayside.sources.tables import from_records
 from tests.compare import assert_same_rows
@@ -61,3 +62,20 @@ def test_written_files_are_read_back_exactly_by_python_and_by_spark(spark, tmp_p
         csv_files.read_written_csv(spark, str(folder), rows.schema),
         [[field or None for field in record] for record in records],
     )
+
+
+def test_a_large_file_is_read_in_parallel_without_cutting_a_record(spark, tmp_path, monkeypatch):
+    content = {"large.csv": awkward_records(8, 3000, [3]), "small.csv": awkward_records(9, 5, [3])}
+    for name, records in content.items():
+        with (tmp_path / name).open("w", newline="", encoding="utf-8-sig") as file:
+            csv.writer(file).writerows(["abc", *records])
+    monkeypatch.setattr(csv_files, "BYTES_PER_TASK", 5000)
+    monkeypatch.setattr(csv_files, "LINES_PER_PIECE", 20)
+
+    with overriding(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        texts = csv_files.read_csv_texts(spark, str(tmp_path))
+    assert texts.where(F.length("csv_text") > 5000).isEmpty()
+    assert_same_rows(
+        csv_files.split_files(texts, "abc").select(F.transform("fields", csv_files.unquote)),
+        [(record,) for records in content.values() for record in records],
+    )

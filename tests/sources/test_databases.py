@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.errors import SourceError
+from quayside.sources import sqlite
 from quayside.sources.jdbc import read_jdbc
 from quayside.sources.sqlite import read_sqlite
 from quayside.sources.tables import from_records
@@ -32,6 +33,14 @@ def test_sqlite_is_read_in_even_parts_despite_gaps_between_keys(spark, tmp_path)
     assert largest_task(scan.rows) <= len(ROWS) / 2
 
 
+@pytest.mark.parametrize("rows", [ROWS, ROWS[:3], []], ids=["many", "few", "none"])
+def test_a_large_sqlite_file_is_cut_up_by_several_tasks(spark, tmp_path, monkeypatch, rows):
+    monkeypatch.setattr(sqlite, "BYTES_PER_STRETCH", 1000)
+    scan = read_sqlite(spark, make_database(tmp_path / "a.db", rows), "filings")
+    assert_same_rows(scan.rows, rows)
+    assert not rows or largest_task(scan.rows) < len(rows)
+
+
 def test_a_folder_of_sqlite_files_is_one_table(spark, tmp_path):
     for number, part in enumerate((ROWS[:5], [], ROWS[5:])):
         make_database(tmp_path / f"part {number}.db", part)
@@ -49,9 +58,9 @@ def test_a_missing_database_or_table_is_named(spark, tmp_path):
 
 def test_jdbc_is_read_in_even_parts_despite_gaps_between_keys(spark):
     # Derby ships with Spark. It runs inside the test's own process, without a server.
-    url, driver = "jdbc:derby:memory:filings", {"create": "true"}
+    url = "jdbc:derby:memory:filings"
     rows = from_records(spark, ROWS, "ID long, CODE string, AMOUNT double")
-    rows.coalesce(1).write.jdbc(url, "filings", properties=driver)
+    rows.coalesce(1).write.jdbc(url, "filings", properties={"create": "true"})
 
     scan = read_jdbc(spark, url, "filings", "id", rows_per_query=50)
     assert scan.source_rows == len(ROWS)

@@ -78,6 +78,15 @@ def test_a_batch_counts_once_and_only_when_complete(spark, pairs, tmp_path):
     assert table.next_batch() == 1
 
 
+def test_a_batch_out_of_turn_is_refused(spark, pairs, tmp_path):
+    table = AppendTable(spark, str(tmp_path), PAIRS)
+    for batch in (0, 1):
+        table.write(batch, pairs((batch, "history")))
+    for batch in (0, 3):
+        with pytest.raises(DataCheckError, match="out of turn"):
+            table.write(batch, pairs())
+
+
 def test_a_keyed_table_keeps_the_newest_row_across_compactions(spark, pairs, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], compact_every=2)
     state = {0: "seeded", 99: "untouched"}
