@@ -12,7 +12,7 @@ from quayside.models import (
 from quayside.plans import platform, staging
 from quayside.plans.bronze import ingest, refresh
 from quayside.plans.collection import export, pages, scrape
-from quayside.plans.gold import backtests, exposure, lines, marts, valuation
+from quayside.plans.gold import backtests, exposure, lines, marts, tariffs, valuation
 from quayside.plans.market import levels, matching, movements, products
 from quayside.plans.quality import assertions, invoices, price_files, profiles
 from quayside.plans.silver import amendments, merge, monthly, rebuild
@@ -78,7 +78,9 @@ GROUPS = {
         marts.mart_risk_by_hs_code,
         marts.mart_daily_kpis,
         lines.goods_line_valuation,
-        lines.misclassified_goods,
+        tariffs.misclassified_goods,
+        tariffs.tariff_category_evidence,
+        tariffs.unit_weight_evidence,
         valuation.declarations_in_mad,
         backtests.point_in_time_valuation,
         backtests.valuation_threshold_backtest,
@@ -115,6 +117,7 @@ GROUPS = {
         revaluation.revaluation_risk_scores,
         revaluation.assessed_value_model,
         revaluation.inspection_queue,
+        revaluation.risk_model_calibration,
         classification.tariff_code_suggestions,
         classification.listing_category_model,
         pairs.match_score_model,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quayside.functions.text import tokens
 from quayside.models.linear import CUTOFF
 from quayside.models.words import rank_labels
-from quayside.operators.groups import spread
+from quayside.operators.groups import commonest, spread
 from quayside.operators.joins import dimension, join_stored
 from quayside.plans.staging import read_declarations, read_prices
 from quayside.sources.scratch import materialize
@@ -65,7 +65,7 @@ def listing_category_model(
         .agg(F.sum("n").alias("n"), F.min("first_seen").alias("first_seen"))
         .groupBy("url")
         .agg(
-            F.min_by("categorie", F.struct(-F.col("n"), "categorie")).alias("label"),
+            commonest("categorie", "n").alias("label"),
             (F.min("first_seen") >= cutoff).alias("is_new"),
         )
     )

@@ -113,6 +113,30 @@ def revaluation_risk_scores(spark: SparkSession, data_dir: str, *, lake: Lake) -
     return scored.select("id", probability(F.col("score")).alias("risk"))
 
 
+def risk_model_calibration(
+    spark: SparkSession, data_dir: str, *, cutoff: datetime.date = CUTOFF
+) -> DataFrame:
+    """Compare the predicted with the actual share of raised values, by month and band of risk.
+
+    ``z_score`` is their difference in standard errors. When recent months stray much further
+    than earlier ones, practice has moved away from what the model learned.
+    """
+    history, recent = _inspections(spark, data_dir, cutoff)
+    scored = InspectionModel.train(history, raised(), logistic()).score(recent)
+    risk, outcome = F.col("risk"), raised().cast("double")
+    band = F.least(F.floor(risk * 10), F.lit(9)).cast("int") * 10
+    return (
+        scored.withColumn("risk", probability(F.col("score")))
+        .groupBy(F.trunc("date_depot", "month").alias("filing_month"), band.alias("risk_from_pct"))
+        .agg(
+            F.count("*").alias("n_declarations"),
+            F.avg(risk).alias("mean_risk"),
+            F.avg(outcome).alias("share_raised"),
+            F.try_divide(F.sum(outcome - risk), F.sqrt(F.sum(risk * (1 - risk)))).alias("z_score"),
+        )
+    )
+
+
 def inspection_queue(
     spark: SparkSession, data_dir: str, *, per_day: int = 5, cutoff: datetime.date = CUTOFF
 ) -> DataFrame:

@@ -28,6 +28,11 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), parts)
 
 
+def commonest(value: str, count: str) -> Column:
+    """Aggregate: the value with the highest count. A tie goes to the smallest value."""
+    return F.min_by(value, F.struct(-F.col(count), value))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Share a small input among all cores before costly per-row work; a large one stays put."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

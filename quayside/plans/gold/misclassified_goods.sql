@@ -1,17 +1,7 @@
--- uses: line_scores, stg_declarations
-WITH shelves AS (
-    SELECT name, categorie
-    FROM price_tokens WHERE categorie IN (SELECT categorie FROM tariff_codes)
-    GROUP BY name, categorie
-    QUALIFY row_number() OVER (PARTITION BY name ORDER BY count(*) DESC, categorie) = 1
-), best AS (
-    SELECT line_id, score, categorie FROM line_scores JOIN shelves USING (name)
-    QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY score DESC, categorie) = 1
-)
-SELECT line_id, id, code_ngp_initial, declared.categorie AS declared_categorie,
-       best.categorie AS market_categorie, score AS match_score,
-       assessed.categorie IS NOT DISTINCT FROM best.categorie AS corrected
-FROM declared_goods JOIN best USING (line_id) JOIN stg_declarations AS d USING (id)
-LEFT JOIN tariff_codes AS declared ON declared.code_ngp = d.code_ngp_initial
-LEFT JOIN tariff_codes AS assessed ON assessed.code_ngp = d.code_ngp
-WHERE declared.categorie IS DISTINCT FROM best.categorie
+-- uses: shelved_lines
+SELECT line_id, id, code_ngp_initial, declared.categorie AS declared_categorie, market_categorie,
+       score AS match_score, assessed.categorie IS NOT DISTINCT FROM market_categorie AS corrected
+FROM shelved_lines AS l
+LEFT JOIN tariff_codes AS declared ON declared.code_ngp = l.code_ngp_initial
+LEFT JOIN tariff_codes AS assessed ON assessed.code_ngp = l.code_ngp
+WHERE declared.categorie IS DISTINCT FROM market_categorie

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.text import match_key, token_set
 from quayside.operators.components import connected_components
-from quayside.operators.groups import spread
+from quayside.operators.groups import commonest, spread
 from quayside.operators.joins import lookup
 from quayside.operators.similarity import similar_pairs
 from quayside.plans.market.levels import with_product_key
@@ -36,8 +36,8 @@ def brand_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("n_rows"))
         .withColumn("brand_key", match_key(F.col("marque")))
     ).dropna(subset=["brand_key"])
-    commonest = F.min_by("marque", F.struct(-F.col("n_rows"), "marque")).alias("canonical")
-    mapped = lookup(spellings, spellings.groupBy("brand_key").agg(commonest), ["brand_key"])
+    canonical = commonest("marque", "n_rows").alias("canonical")
+    mapped = lookup(spellings, spellings.groupBy("brand_key").agg(canonical), ["brand_key"])
     return mapped.select("marque", "brand_key", "canonical", "n_rows")
 
 

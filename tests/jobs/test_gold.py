@@ -1,10 +1,12 @@
 import pytest
 
 from quayside.errors import DataCheckError
+from quayside.lake import Lake
 from quayside.plans import platform
 from quayside.plans.gold import marts
-from quayside.plans.gold.lines import misclassified_goods
+from quayside.plans.gold.tariffs import misclassified_goods
 from quayside.plans.market.matching import product_matching
+from quayside.session import overriding
 from tests.compare import assert_same_rows
 from tests.faults import Crash, crashing
 from tests.samples import declaration, goods_line, price, rate, tariff
@@ -13,6 +15,7 @@ from tests.samples import declaration, goods_line, price, rate, tariff
 MARKET = {
     "web_prices": [price(prix=90.0), price(prix=110.0), price(prix=5.0, devise="EUR")],
     "tariff_codes": [tariff(), tariff("76543210", categorie=None)],
+    "price_categories": [{"categorie": "Phones", "url": "/phones/"}],
     "fx_rates": [rate("2026-02-27", mad=10.0), rate("2026-03-03", mad=99.0)],
 }
 
@@ -61,7 +64,17 @@ def test_a_phone_under_another_code_is_misclassified(spark, tables):
     assert_same_rows(found.select("id", "corrected"), [(2, True), (3, False)])
 
 
-def test_the_platform_resumes_at_the_stage_that_failed(spark, small_dir, lake):
+@pytest.fixture
+def remote_lake(spark, tmp_path):
+    """A lake that, like one in an object store, can be reached only through Hadoop."""
+    mount = {"fs.viewfs.mounttable.store.link./lake": tmp_path.as_uri()}
+    with overriding(spark, mount):
+        spark.range(1).write.parquet("viewfs://store/lake/mounted")
+        yield Lake("viewfs://store/lake")
+
+
+def test_the_platform_resumes_at_the_stage_that_failed(spark, small_dir, remote_lake):
+    lake = remote_lake
     with crashing(platform, "publish_matches", after_calls=1), pytest.raises(Crash):
         platform.scheduled_platform_run(spark, small_dir, lake=lake, run_id="nightly")
     receipts = platform.scheduled_platform_run(spark, small_dir, lake=lake, run_id="nightly")

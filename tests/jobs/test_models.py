@@ -53,6 +53,13 @@ def test_revaluation_risk_ranks_well_and_scores_alike_once_saved(spark, medium_d
     assert_same_rows(again.join(scored, "id", "left_semi"), scored.drop("raised"), tolerance=1e-7)
 
 
+def test_calibration_exposes_a_change_of_practice(spark, altered):
+    lenient = altered("declarations", lambda row: "2026-12" in row["date_depot"], valeur=0.01)
+    bands = revaluation.risk_model_calibration(spark, lenient).toPandas()
+    strayed = bands[bands["z_score"].abs() > 5]
+    assert set(strayed["filing_month"]) == {datetime.date(2026, 12, 1)}
+
+
 def test_predicted_values_beat_trusting_the_declaration(spark, medium_dir, altered):
     scored = revaluation.assessed_value_model(spark, medium_dir)
     filed = pd.DataFrame(read_rows(medium_dir, "declarations"))
