@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quayside.datasets import DECLARATIONS, PRICE_COLUMNS, WEB_PRICES
 from quayside.functions.casts import to_number
 from quayside.lake import Lake
+from quayside.operators.groups import spread
 from quayside.session import run_together
 from quayside.sources import files
 from quayside.sources.csv_files import field_value, read_csv_texts, split_files
@@ -108,7 +109,7 @@ def ingest_sources(
 def bronze_prices(spark: SparkSession, data_dir: str, *, lake: Lake | None = None) -> DataFrame:
     """Load the table of landed CSV files into Bronze, and return Bronze as read back."""
     lake = lake or Lake.scratch(spark)
-    load_prices(read_table(spark, data_dir, "price_files"), lake)
+    load_prices(spread(read_table(spark, data_dir, "price_files")), lake)
     return read_table(spark, lake.bronze, WEB_PRICES.name)
 
 

@@ -5,7 +5,7 @@ Each table is tested before it is published, so a failed test leaves the earlier
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.datasets import DECLARATIONS
@@ -114,25 +114,33 @@ def build_gold(
         lambda: publish_gold(risk_by_code(facts), lake, RISK_MART),
         lambda: publish_gold(daily_kpis(facts), lake, DAILY_MART),
     )
-
-    mart_totals = [F.zeroifnull(F.sum(name)) for name in ("n_minore", "n_majore")]
-    tables = union_all(
-        table.agg(F.lit(name), F.lit("table"), F.count("*"), *totals).toDF(*"abcde")
-        for name, table, totals in (
-            (FACTS, facts, [_in_class("MINORE"), _in_class("MAJORE")]),
-            (RISK_MART, risk, mart_totals),
-            (DAILY_MART, daily, mart_totals),
-        )
-    ).take(len(TABLE_KEYS))
-    if len({table[-2:] for table in tables}) != 1:
-        raise DataCheckError(f"the Gold tables disagree on the valuation classes: {tables}")
     views = [
         ("stg_declarations", "view", n_declarations, None, None),
         ("stg_market_prices", "view", n_prices, None, None),
     ]
+    tables = reconcile(facts, {RISK_MART: risk, DAILY_MART: daily})
     return from_records(spark, [*views, *tables], SUMMARY_SCHEMA)
 
 
+def reconcile(facts: DataFrame, marts: dict[str, DataFrame]) -> list[Row]:
+    """One summary line per table. Fails unless all count the same under- and over-valuations."""
+    counted = {"n_minore": "MINORE", "n_majore": "MAJORE"}
+    flags = {name: (F.col("classe") == classe).cast("int") for name, classe in counted.items()}
+    tables = {FACTS: facts.withColumns(flags), **marts}
+    lines = union_all(
+        table.agg(
+            F.lit(name).alias("model_name"),
+            F.lit("table").alias("model_kind"),
+            F.count("*").alias("n_rows"),
+            *(F.zeroifnull(F.sum(total)).alias(total) for total in counted),
+        )
+        for name, table in tables.items()
+    ).take(len(tables))
+    if len({(line.n_minore, line.n_majore) for line in lines}) != 1:
+        raise DataCheckError(f"the Gold tables disagree on the valuation classes: {lines}")
+    return lines
+
+
 def fct_declarations_valuation(
     spark: SparkSession,
     data_dir: str,

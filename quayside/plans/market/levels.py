@@ -9,6 +9,7 @@ from quayside.functions.casts import from_cents, to_cents
 from quayside.functions.text import has_words, product_key
 from quayside.lake import Lake
 from quayside.operators.clipping import sigma_clip
+from quayside.operators.groups import spread
 from quayside.operators.joins import lookup
 from quayside.operators.quantiles import exact_quantiles
 from quayside.plans.staging import market_prices, read_prices
@@ -66,7 +67,7 @@ def listing_price_outliers(
 
     Most are misread decimal commas. Products with fewer than ``min_prices`` are not examined.
     """
-    prices = with_product_key(market_prices(read_prices(spark, data_dir)))
+    prices = with_product_key(spread(market_prices(read_prices(spark, data_dir))))
     prices = materialize(prices.select("product_key", "url", "date_scraping", "prix"))
     medians = median_prices(prices, ["product_key"]).where(F.col("n_prices") >= min_prices)
     cents, median = to_cents(F.col("prix")), F.col("median_cents")

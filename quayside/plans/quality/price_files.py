@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quayside.datasets import PRICE_COLUMNS
 from quayside.functions.text import digest
+from quayside.operators.groups import spread
 from quayside.operators.joins import lookup
 from quayside.sources.csv_files import header_verdict, raw_fields, records
 from quayside.sources.scratch import materialize
@@ -38,4 +39,4 @@ def audit_files(csv_files: DataFrame) -> DataFrame:
 
 def price_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each landed file for a drifted header, ragged records and repeated delivery."""
-    return audit_files(read_table(spark, data_dir, "price_files"))
+    return audit_files(spread(read_table(spark, data_dir, "price_files")))

@@ -23,6 +23,7 @@ from quayside.operators.standardize import (
     standardize,
 )
 from quayside.session import run_together
+from quayside.sources import files
 from quayside.sources.parquet import overwrite_parquet
 from quayside.sources.tables import from_records, read_table
 
@@ -48,9 +49,10 @@ class SilverSummary(NamedTuple):
 def build_silver(
     bronze: DataFrame, dataset: Dataset, lake: Lake, single_file: bool = False
 ) -> tuple[DataFrame, SilverSummary]:
-    """Replace a dataset's Silver folder, log its quality report, and return it as read back.
+    """Replace a dataset's Silver folder, and return it as read back.
 
-    ``single_file`` is meant for small hand-overs: one task then does all the writing.
+    The quality report is logged, and kept under ``reports``. ``single_file`` is meant for small
+    hand-overs: one task then does all the writing.
     """
     typed, seen = standardize(bronze, dataset), Observation()
     if single_file:
@@ -71,8 +73,9 @@ def build_silver(
     )
     if summary.silver_rows != summary.bronze_rows:
         raise DataCheckError(f"Silver does not hold every Bronze row: {summary}")
-    if log.isEnabledFor(logging.INFO):
-        log.info("%s", "\n  ".join(_report(bronze, silver, summary, counts)))
+    report = "\n  ".join(_report(bronze, silver, summary, counts))
+    files.write_text(bronze.sparkSession, lake.path("reports", f"{dataset.name}.txt"), report)
+    log.info("%s", report)
     return silver, summary
 
 

@@ -1,5 +1,7 @@
 """Folder and marker-file calls on whichever Hadoop file system a path names."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 from quayside.errors import SourceError
@@ -49,10 +51,11 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file."""
+def write_text(spark: SparkSession, path: str, text: str = "") -> None:
+    """Store a short report, or an empty marker file."""
     system, location = _open(spark, path)
-    system.create(location).close()
+    with closing(system.create(location)) as file:
+        file.write(text.encode())
 
 
 def count_matching(spark: SparkSession, pattern: str) -> int:

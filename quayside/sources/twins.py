@@ -42,4 +42,4 @@ class TwinFolders:
         """Make a fully written folder the live one, by default under the next number."""
         if number is None:
             number = live.number + 1 if (live := self.live()) else 1
-        files.touch(self.spark, f"{folder}{_MARKER}{number}")
+        files.write_text(self.spark, f"{folder}{_MARKER}{number}")

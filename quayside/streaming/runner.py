@@ -1,7 +1,7 @@
 """Opening streams, and running them so that they resume where they stopped.
 
-No job sets a watermark, because a message counts however late it comes. State is therefore kept
-in RocksDB, on the executors' disks, and checkpointed in the lake.
+No job sets a watermark on event time, because a message counts however late it comes. State is
+therefore kept in RocksDB, on the executors' disks, and checkpointed in the lake.
 """
 
 import logging
@@ -11,11 +11,12 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from quayside.lake import Lake
 from quayside.operators.calendars import time_slice
-from quayside.session import is_local, overriding
+from quayside.session import REDELIVERY_HORIZON, is_local, overriding
 from quayside.sources import files
 from quayside.sources.batches import AppendTable
 from quayside.sources.tables import SCHEMAS, read_table
@@ -64,13 +65,20 @@ def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
 
     On a stream, ``dropDuplicates`` shuffles every row, so a message redelivered millions of times
     would land in one task. Each task therefore drops the copies among its own rows first.
+
+    Where the source redelivers only within some time, say '7 days', ``REDELIVERY_HORIZON`` lets
+    keys be forgotten that long after they were processed. Late rows are still never dropped.
     """
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
+    thinned = stream.mapInArrow(thin, stream.schema)
+    if horizon := stream.sparkSession.conf.get(REDELIVERY_HORIZON, None):
+        timed = thinned.withColumn("_seen", F.current_timestamp()).withWatermark("_seen", horizon)
+        return timed.dropDuplicatesWithinWatermark([key]).drop("_seen")
+    return thinned.dropDuplicates([key])
 
 
 def run_stream(

@@ -43,6 +43,12 @@ def test_gold_is_replaced_by_a_rerun_and_kept_when_a_test_fails(spark, tables, l
     assert_same_rows(spark.table(lake.table(marts.FACTS)).select("id"), [(3,)])
 
 
+def test_a_mart_that_disagrees_with_the_facts_is_refused(spark):
+    facts, mart = spark.sql("SELECT 'MINORE' classe"), spark.sql("SELECT 2 n_minore, 0 n_majore")
+    with pytest.raises(DataCheckError, match="disagree"):
+        marts.reconcile(facts, {"mart": mart})
+
+
 def test_the_minimum_match_score_is_an_option(spark, tables):
     goods = [goods_line(1, 1, "X1 (ACME)"), goods_line(2, 1, "phone"), goods_line(3, None, None)]
     data = tables(declared_goods=goods, web_prices=[price(), price(modele="Phone X2")])

@@ -1,5 +1,6 @@
 import datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -32,6 +33,7 @@ def test_silver_reports_bad_rows_and_keeps_them(spark, tables, lake, logged):
         "sample: ('Acme', 'Phone X1', '0.00'",
     ):
         assert line in logged.text
+        assert line in Path(lake.path("reports", "web_prices.txt")).read_text("utf-8")
 
 
 def test_empty_tables_give_zeros(spark, tables):

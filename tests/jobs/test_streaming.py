@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from quayside import definitions
 from quayside.jobs import JOBS
 from quayside.plans.gold.valuation import Market
+from quayside.session import REDELIVERY_HORIZON, overriding
 from quayside.sources.batches import AppendTable
 from quayside.streaming import declarations, monitoring, prices
 from quayside.streaming.runner import watch_folder
@@ -85,6 +86,14 @@ def test_a_redelivered_message_raises_no_second_alert(spark, tables, deliver, la
     )
 
 
+def test_a_redelivery_horizon_drops_copies_but_no_late_message(spark, deliver, lake):
+    recent, year_late = message(1, 1, 0), message(2, 1, -525_600, received=1)
+    with overriding(spark, {REDELIVERY_HORIZON: "1 hour"}):
+        monitoring.follow_feed_health(deliver(recent), lake)
+        health = monitoring.follow_feed_health(deliver(recent, year_late), lake)
+    assert_same_rows(health.drop("window_start"), [(2, 1, 0, 0), (1, 1, 0, 1)] * 4)
+
+
 def test_a_late_message_joins_two_sessions(deliver, lake):
     first = deliver(message(1, 1, 0), message(2, 1, 60), message(3, 1, 90.001), message(4, 2, 30))
     assert monitoring.follow_amendment_sessions(first, lake).count() == 4
