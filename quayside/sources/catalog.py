@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quayside.errors import SourceError
 from quayside.lake import Lake
+from quayside.sources import files
 from quayside.sources.scratch import materialize
 from quayside.sources.twins import TwinFolders
 
@@ -39,7 +40,7 @@ def replace_table(
     write or the audit fails, readers keep the earlier table.
     """
     spark, table, kind = rows.sparkSession, lake.table(name), lake.table_format
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {lake.schema} LOCATION {_quoted(lake.path('catalog'))}")
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {lake.schema} {_location(spark, lake.path('catalog'))}")
     if kind in FILE_FORMATS:
         twins = TwinFolders(spark, lake.path(layer, name))
         folder = twins.idle()
@@ -76,16 +77,20 @@ def replace_partition(rows: DataFrame, table: str, column: str, day: datetime.da
     )
 
 
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _location(spark: SparkSession, path: str) -> str:
+    """A LOCATION clause. The catalog would look for a relative path under its own warehouse."""
+    escaped = files.qualified(spark, path).replace("'", "\\'")
+    return f"LOCATION '{escaped}'"
 
 
-def _register(rows: DataFrame, table: str, kind: str, folder: str, partition_by: str | None):
+def _register(
+    rows: DataFrame, table: str, kind: str, folder: str, partition_by: str | None
+) -> None:
     """Point a name at a folder. The table is external, so dropping its name removes no file."""
     spark = rows.sparkSession
     columns = ", ".join(f"`{name}` {data_type}" for name, data_type in rows.dtypes)
     split = f"PARTITIONED BY ({partition_by})" if partition_by else ""
     spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.sql(f"CREATE TABLE {table} ({columns}) USING {kind} {split} LOCATION {_quoted(folder)}")
+    spark.sql(f"CREATE TABLE {table} ({columns}) USING {kind} {split} {_location(spark, folder)}")
     if partition_by:
         spark.catalog.recoverPartitions(table)

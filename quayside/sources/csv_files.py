@@ -19,6 +19,7 @@ from quayside.sources.scratch import materialize
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 ROWS_PER_FILE = 100_000
 BYTES_PER_TASK = 32 << 20
+LARGE_FILE_BYTES = 4 << 20
 LINES_PER_PIECE = 1000
 
 # The fields that mean "no value": the empty one and the usual spreadsheet and pandas spellings.
@@ -89,16 +90,19 @@ def read_csv_texts(spark: SparkSession, path: str) -> DataFrame:
     comes as pieces ``path#0``, ``path#1`` and so on, each of whole records under its header.
     """
     files.require(spark, path, "CSV source")
-    file_id, is_large = F.col("_metadata.file_path"), F.col("_metadata.file_size") > BYTES_PER_TASK
+    file_id = F.col("_metadata.file_path").alias("file_id")
+    is_large = F.col("_metadata.file_size") > LARGE_FILE_BYTES
     texts = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    full_tasks = estimated_bytes(texts) // BYTES_PER_TASK
-    small = texts.where(~is_large).select(file_id, "value").toDF("file_id", "csv_text")
-    small = small.coalesce(max(full_tasks, spark.sparkContext.defaultParallelism))
-    if not full_tasks:
+    n_bytes = estimated_bytes(texts)
+    small = texts.where(~is_large).select(file_id, F.col("value").alias("csv_text"))
+    small = small.coalesce(max(n_bytes // BYTES_PER_TASK, spark.sparkContext.defaultParallelism))
+    if n_bytes <= LARGE_FILE_BYTES:
         return small
     lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(is_large)
+    if lines.isEmpty():
+        return small
     lines = lines.select(
-        file_id.alias("file_id"),
+        file_id,
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line"),
         F.col("value").alias("csv_text"),
@@ -108,25 +112,21 @@ def read_csv_texts(spark: SparkSession, path: str) -> DataFrame:
 
 def _pieces(lines: DataFrame) -> DataFrame:
     """Regroup lines read in parallel. A piece ends only where the quotes so far are all closed."""
-
-    def in_order(*position: str) -> Column:
-        texts = F.sort_array(F.collect_list(F.struct(*position, "csv_text")))["csv_text"]
-        return F.array_join(texts, "\n").alias("csv_text")
-
     place, text, piece = ["file_id", "block", "run"], F.col("csv_text"), F.col("piece")
-    runs = materialize(
-        lines.withColumn("run", F.expr(f"line div {LINES_PER_PIECE}"))
-        .groupBy(*place)
-        .agg(in_order("line"))
-        .withColumn("quotes", F.regexp_count(text, F.lit('"')))
-    )
+    lines = materialize(lines.withColumn("run", F.expr(f"line div {LINES_PER_PIECE}")))
     so_far = Window.partitionBy("file_id").orderBy("block", "run")
-    starts_record = (F.sum("quotes").over(so_far) - F.col("quotes")) % 2 == 0
-    numbered = runs.withColumn("starts_record", starts_record).select(
-        *place, (F.count_if("starts_record").over(so_far) - 1).alias("piece")
+    runs = (
+        lines.groupBy(*place)
+        .agg(F.sum(F.regexp_count(text, F.lit('"'))).alias("quotes"))
+        .withColumn("starts_record", (F.sum("quotes").over(so_far) - F.col("quotes")) % 2 == 0)
+        .select(*place, (F.count_if("starts_record").over(so_far) - 1).alias("piece"))
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("block", "line", text)))["csv_text"]
+    pieces = (
+        lookup(lines, runs, place, "inner")
+        .groupBy("file_id", piece)
+        .agg(F.array_join(in_order, "\n").alias("csv_text"))
     )
-    pieces = runs.join(numbered, place).groupBy("file_id", piece).agg(in_order("block", "run"))
-    pieces = materialize(pieces)
     headers = pieces.where(piece == 0).select("file_id", _header(text).alias("header"))
     return lookup(pieces, headers, ["file_id"]).select(
         F.concat_ws("#", "file_id", piece).alias("file_id"),

@@ -12,6 +12,12 @@ def _open(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its scheme, and made absolute."""
+    system, location = _open(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def mounted_path(spark: SparkSession, path: str) -> str:
     """The operating system's name for a path, for libraries that cannot use Hadoop's."""
     system, location = _open(spark, path)
@@ -27,6 +33,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether an existing path is a folder rather than a file."""
+    system, location = _open(spark, path)
+    return system.getFileStatus(location).isDirectory()
+
+
 def require(spark: SparkSession, path: str, what: str) -> None:
     """Fail with a message that names ``what`` is missing and where it was looked for."""
     if not exists(spark, path):
@@ -58,7 +70,7 @@ def write_text(spark: SparkSession, path: str, text: str = "") -> None:
         file.write(text.encode())
 
 
-def count_matching(spark: SparkSession, pattern: str) -> int:
-    """How many paths match a glob pattern."""
-    system, location = _open(spark, pattern)
-    return len(system.globStatus(location) or ())
+def count_files(spark: SparkSession, path: str) -> int:
+    """How many files lie under a path."""
+    system, location = _open(spark, path)
+    return system.getContentSummary(location).getFileCount()

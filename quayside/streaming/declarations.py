@@ -1,7 +1,7 @@
 """Live processing of the declaration feed: Silver, daily totals and valuation alerts.
 
-Each ``follow_`` function takes any stream of raw messages. The ``stream_`` jobs feed it the stored
-history. None depends on how messages are batched, ordered or redelivered.
+Each ``follow_`` function takes any stream of raw messages. The ``stream_`` jobs hand it the feed
+table. None depends on how messages are batched, ordered or redelivered.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +19,9 @@ from quayside.streaming.runner import (
     BATCHES,
     first_deliveries,
     for_each_batch,
-    replay,
     run_stream,
     store_apart,
+    stream_table,
 )
 
 VERSION = """id bigint, message_id bigint, sent_at timestamp, date_depot date, devise string,
@@ -32,9 +32,9 @@ TOTALS = """day struct<date_depot date, devise string>, n_declarations bigint,
     declared_sum decimal(22,2), assessed_sum decimal(22,2), n_raised bigint"""
 
 
-def replay_feed(spark: SparkSession, data_dir: str, lake: Lake, batches: int) -> DataFrame:
-    """The stored feed as a stream."""
-    return replay(spark, data_dir, "declaration_feed", F.col("received_at"), lake, batches)
+def open_feed(spark: SparkSession, data_dir: str, lake: Lake, batches: int) -> DataFrame:
+    """The feed table as a stream."""
+    return stream_table(spark, data_dir, "declaration_feed", F.col("received_at"), lake, batches)
 
 
 def follow_silver(messages: DataFrame, lake: Lake, every: str | None = None) -> DataFrame:
@@ -56,7 +56,7 @@ def stream_silver_declarations(
 ) -> DataFrame:
     """Validate, de-duplicate and type the feed's messages into Silver as they arrive."""
     lake = lake or Lake.scratch(spark)
-    return follow_silver(replay_feed(spark, data_dir, lake, batches), lake)
+    return follow_silver(open_feed(spark, data_dir, lake, batches), lake)
 
 
 def follow_daily_totals(messages: DataFrame, lake: Lake, every: str | None = None) -> DataFrame:
@@ -98,7 +98,7 @@ def stream_daily_totals(
 ) -> DataFrame:
     """Keep live daily totals, in which a correction replaces its declaration's earlier version."""
     lake = lake or Lake.scratch(spark)
-    return follow_daily_totals(replay_feed(spark, data_dir, lake, batches), lake)
+    return follow_daily_totals(open_feed(spark, data_dir, lake, batches), lake)
 
 
 def follow_valuation_alerts(
@@ -131,5 +131,5 @@ def stream_valuation_alerts(
 ) -> DataFrame:
     """Raise an alert as soon as an incoming declaration looks under- or over-valued."""
     lake, bounds = lake or Lake.scratch(spark), Bounds(lower_bound, upper_bound)
-    messages = replay_feed(spark, data_dir, lake, batches)
+    messages = open_feed(spark, data_dir, lake, batches)
     return follow_valuation_alerts(messages, Market.read(spark, data_dir), lake, bounds)

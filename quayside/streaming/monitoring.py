@@ -8,7 +8,7 @@ from quayside.lake import Lake
 from quayside.operators.checks import meets_all
 from quayside.sources.batches import KeyedTable, RevisedTable
 from quayside.sources.scratch import materialize
-from quayside.streaming.declarations import replay_feed
+from quayside.streaming.declarations import open_feed
 from quayside.streaming.runner import BATCHES, first_deliveries, for_each_batch
 
 HEALTH_WINDOW = ("1 hour", "15 minutes")
@@ -56,7 +56,7 @@ def stream_feed_health(
 ) -> DataFrame:
     """Count the feed's deliveries and its distinct, invalid and late messages per sliding hour."""
     lake = lake or Lake.scratch(spark)
-    return follow_feed_health(replay_feed(spark, data_dir, lake, batches), lake)
+    return follow_feed_health(open_feed(spark, data_dir, lake, batches), lake)
 
 
 def follow_amendment_sessions(
@@ -114,5 +114,5 @@ def stream_amendment_sessions(
 ) -> DataFrame:
     """Detect bursts of amendments to one declaration; a late message may join two of them."""
     lake = lake or Lake.scratch(spark)
-    sessions = follow_amendment_sessions(replay_feed(spark, data_dir, lake, batches), lake)
+    sessions = follow_amendment_sessions(open_feed(spark, data_dir, lake, batches), lake)
     return sessions.where(F.col("n_messages") >= min_messages)

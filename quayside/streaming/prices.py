@@ -13,7 +13,13 @@ from quayside.plans.market.movements import listing_history
 from quayside.plans.staging import daily_prices
 from quayside.sources.batches import KeyedTable, RevisedTable
 from quayside.sources.csv_files import split_files
-from quayside.streaming.runner import BATCHES, first_deliveries, for_each_batch, replay, store_apart
+from quayside.streaming.runner import (
+    BATCHES,
+    first_deliveries,
+    for_each_batch,
+    store_apart,
+    stream_table,
+)
 
 MOVE_PERCENT = 20
 ALERTS = """url string, date_scraping date, previous_day date, old_prix decimal(10,2),
@@ -36,7 +42,7 @@ def stream_price_files(
 ) -> DataFrame:
     """Carry CSV files to Silver as they land, loading a file that is delivered twice only once."""
     lake = lake or Lake.scratch(spark)
-    landed = replay(spark, data_dir, "price_files", F.col("landed_at"), lake, batches)
+    landed = stream_table(spark, data_dir, "price_files", F.col("landed_at"), lake, batches)
     return follow_price_files(landed, lake)
 
 
@@ -79,5 +85,6 @@ def stream_price_alerts(
 ) -> DataFrame:
     """Keep a live list of sharp price moves; late observations add, change or withdraw them."""
     lake = lake or Lake.scratch(spark)
-    prices = replay(spark, data_dir, "web_prices", to_date(F.col("date_scraping")), lake, batches)
+    collected = to_date(F.col("date_scraping"))
+    prices = stream_table(spark, data_dir, "web_prices", collected, lake, batches)
     return follow_price_alerts(prices, lake, percent)

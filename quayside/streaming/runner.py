@@ -5,7 +5,6 @@ therefore kept in RocksDB, on the executors' disks, and checkpointed in the lake
 """
 
 import logging
-import math
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -13,13 +12,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from quayside.lake import Lake
 from quayside.operators.calendars import time_slice
 from quayside.session import REDELIVERY_HORIZON, is_local, overriding
 from quayside.sources import files
 from quayside.sources.batches import AppendTable
-from quayside.sources.tables import SCHEMAS, read_table
+from quayside.sources.tables import SCHEMAS, read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -38,26 +38,30 @@ def watch_folder(
     spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Stream the Parquet files that land in a folder, with the declared schema of ``table``."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder, recursiveFileLookup=True)
+    schema = StructType.fromDDL(SCHEMAS[table])
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    # By default Spark overlooks a file that is dated a week before the newest one it has seen.
+    return reader.option("maxFileAge", "36500d").parquet(folder).select(schema.names)
 
 
-def replay(
+def stream_table(
     spark: SparkSession, data_dir: str, table: str, arrival: Column, lake: Lake, batches: int
 ) -> DataFrame:
-    """Stream a stored table, to backfill a streaming job from history.
+    """Stream a raw table, so that what it holds now takes about ``batches`` micro-batches.
 
-    The rows are laid in the lake's inbox once, in files by period of arrival. Later calls find the
-    same files there, so that a restarted job recognises those it has processed.
+    A folder is watched where it lies, and a later run takes in only the files added since. A
+    single file is history that does not change. As a batch cannot be part of a file, it is first
+    laid out in the lake's inbox by period of ``arrival``, once.
     """
-    inbox = lake.path("inbox", table)
-    if not files.exists(spark, f"{inbox}/_SUCCESS"):
-        history = read_table(spark, data_dir, table)
-        dated = history.withColumn("period", time_slice(history, arrival, batches))
-        dated.write.save(inbox, "parquet", "overwrite", "period", partitionOverwriteMode="static")
-    n_files = files.count_matching(spark, f"{inbox}/period=*/*.parquet")
-    files_per_batch = min(math.ceil(n_files / batches) or 1, FILES_PER_BATCH)
-    return watch_folder(spark, inbox, table, files_per_batch)
+    history, folder = read_table(spark, data_dir, table), table_path(data_dir, table)
+    if not files.is_folder(spark, folder):
+        folder = lake.path("inbox", table)
+        if not files.exists(spark, f"{folder}/_SUCCESS"):
+            dated = history.withColumn("period", time_slice(history, arrival, batches))
+            writer = dated.write.mode("overwrite").option("partitionOverwriteMode", "static")
+            writer.parquet(folder, partitionBy="period")
+    share = max(files.count_files(spark, folder) // batches, 1)
+    return watch_folder(spark, folder, table, min(share, FILES_PER_BATCH))
 
 
 def first_deliveries(stream: DataFrame, key: str) -> DataFrame:

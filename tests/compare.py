@@ -1,7 +1,5 @@
 """Comparing a job's result with its SQL definition or with rows computed by hand."""
 
-import contextlib
-import io
 import math
 import re
 from pathlib import Path
@@ -61,9 +59,7 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
 
 def plan_of(result: DataFrame) -> str:
     """The physical plan as ``explain`` prints it."""
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        result.explain()
-    return printed.getvalue()
+    return result._jdf.queryExecution().executedPlan().toString()
 
 
 def assert_distributed(result: DataFrame) -> None:

@@ -12,8 +12,11 @@ from quayside.session import TASK_ROWS, build_session, overriding
 from tests.awkward import write_awkward_tables
 from tests.samples import write_tables
 
-# With these settings a few rows take the routes that are meant for billions.
-AS_IF_HUGE = {TASK_ROWS: "20", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+# With the second settings, a few rows take the routes that are meant for billions.
+SIZES = {
+    "ordinary": {},
+    "as_if_huge": {TASK_ROWS: "20", "spark.sql.autoBroadcastJoinThreshold": "-1"},
+}
 
 
 @pytest.fixture(scope="session")
@@ -25,10 +28,10 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.log.level": "ERROR",
-        # Tasks this short are over before the JVM's optimising compiler would pay off.
-        "spark.driver.extraJavaOptions": (
-            f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={scratch}"
-        ),
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Dderby.system.home={scratch}",
     }
     return build_session("quayside tests", settings)
 
@@ -69,12 +72,12 @@ def logged(caplog) -> pytest.LogCaptureFixture:
 
 @pytest.fixture
 def as_if_huge(spark) -> Iterator[None]:
-    with overriding(spark, AS_IF_HUGE):
+    with overriding(spark, SIZES["as_if_huge"]):
         yield
 
 
-@pytest.fixture(params=["ordinary", "as_if_huge"])
+@pytest.fixture(params=SIZES)
 def any_size(request, spark) -> Iterator[None]:
     """Runs a test on the route for ordinary groups, and again on that for crowded ones."""
-    with overriding(spark, AS_IF_HUGE if request.param == "as_if_huge" else {}):
+    with overriding(spark, SIZES[request.param]):
         yield

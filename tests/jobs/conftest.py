@@ -1,17 +1,20 @@
 """Holds every plan that a job writes, intermediate ones included, to the rules for large data."""
 
+from unittest import mock
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.compare import assert_distributed
 
 
-@pytest.fixture(autouse=True)
-def only_distributed_writes(monkeypatch) -> None:
+@pytest.fixture(autouse=True, scope="package")
+def only_distributed_writes():
     start_writing = DataFrameWriter.__init__
 
     def checked(writer, rows):
         assert_distributed(rows)
         start_writing(writer, rows)
 
-    monkeypatch.setattr(DataFrameWriter, "__init__", checked)
+    with mock.patch.object(DataFrameWriter, "__init__", checked):
+        yield

@@ -1,10 +1,14 @@
 """Every job that has a SQL definition returns exactly what that definition states."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from quayside import definitions
 from quayside.jobs import JOBS
+from quayside.session import overriding
 from tests.compare import assert_distributed, assert_matches_sql
+from tests.conftest import SIZES
 
 STATED = {name: statement for name, statement in definitions.load().items() if name in JOBS}
 
@@ -16,15 +20,27 @@ WITH_CROWDED_GROUPS = (
     "product_clusters",
     "unit_value_outliers",
 )
+CASES = [(name, "as_if_huge") for name in WITH_CROWDED_GROUPS]
+CASES += [(name, "ordinary") for name in sorted(STATED)]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_dir):
+    """Runs the selected cases side by side, since one small job leaves most cores idle."""
 
+    def compare(name: str, size: str) -> None:
+        session = spark.newSession()
+        with overriding(session, SIZES[size]):
+            result = JOBS[name](session, awkward_dir)
+            assert_distributed(result)
+            assert_matches_sql(result, STATED[name], awkward_dir)
 
-@pytest.mark.parametrize("name", sorted(STATED))
-def test_job_matches_its_definition(spark, awkward_dir, name):
-    result = JOBS[name](spark, awkward_dir)
-    assert_distributed(result)
-    assert_matches_sql(result, STATED[name], awkward_dir)
+    selected = [item for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(5) as pool:
+        yield {item.name: pool.submit(compare, **item.callspec.params) for item in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", WITH_CROWDED_GROUPS)
-def test_splitting_crowded_groups_changes_no_result(spark, as_if_huge, awkward_dir, name):
-    assert_matches_sql(JOBS[name](spark, awkward_dir), STATED[name], awkward_dir)
+@pytest.mark.parametrize(("name", "size"), CASES)
+def test_job_matches_its_definition(request, comparisons, name, size):
+    comparisons[request.node.name].result()

@@ -1,6 +1,7 @@
 """Models: accuracy on held-out rows, and proof that held-out answers are never looked at."""
 
 import datetime
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -14,6 +15,7 @@ from quayside.models.forecast import FIRST_DAY, daily_volume_forecast
 from quayside.models.linear import CUTOFF
 from quayside.models.segments import lane_risk_segments
 from quayside.plans.gold.valuation import declarations_in_mad
+from quayside.session import run_together
 from quayside.sources.tables import SCHEMAS
 from tests.compare import assert_same_rows
 from tests.samples import declaration, rate, read_rows, tariff
@@ -36,19 +38,26 @@ def altered(tables, medium_dir):
     return altered
 
 
+def on_each(spark, job: str, *data_dirs: str) -> list:
+    return run_together(spark, *(partial(JOBS[job], spark, folder) for folder in data_dirs))
+
+
 def is_recent(row: dict) -> bool:
     return row["date_depot"].strip() >= CUTOFF.isoformat()
 
 
 def test_revaluation_risk_ranks_well_and_scores_alike_once_saved(spark, medium_dir, altered, lake):
-    scored = revaluation.revaluation_risk_model(spark, medium_dir)
+    reassessed = altered("declarations", is_recent, valeur=1.0, poids=1.0, code_ngp="0")
+    scored, _ = run_together(
+        spark,
+        lambda: revaluation.revaluation_risk_model(spark, medium_dir),
+        lambda: revaluation.revaluation_risk_model(spark, reassessed, lake=lake),
+    )
     held_out = scored.toPandas()
     assert held_out["risk"].between(0, 1).all()
     assert area_under_roc(held_out["raised"], held_out["risk"]) >= 0.72
     assert held_out["risk"].mean() == pytest.approx(held_out["raised"].mean(), abs=0.04)
 
-    reassessed = altered("declarations", is_recent, valeur=1.0, poids=1.0, code_ngp="0")
-    revaluation.revaluation_risk_model(spark, reassessed, lake=lake)
     again = revaluation.revaluation_risk_scores(spark, reassessed, lake=lake)
     assert_same_rows(again.join(scored, "id", "left_semi"), scored.drop("raised"), tolerance=1e-7)
 
@@ -61,7 +70,8 @@ def test_calibration_exposes_a_change_of_practice(spark, altered):
 
 
 def test_predicted_values_beat_trusting_the_declaration(spark, medium_dir, altered):
-    scored = revaluation.assessed_value_model(spark, medium_dir)
+    reassessed = altered("declarations", is_recent, valeur=1.0, poids=1.0, code_ngp="0")
+    scored, again = on_each(spark, "assessed_value_model", medium_dir, reassessed)
     filed = pd.DataFrame(read_rows(medium_dir, "declarations"))
     rows = scored.drop("valeur").toPandas().merge(filed)
 
@@ -69,8 +79,7 @@ def test_predicted_values_beat_trusting_the_declaration(spark, medium_dir, alter
         return (np.log(rows[name] / rows["valeur"]) ** 2).clip(upper=1).mean()
 
     assert loss("predicted_valeur") <= 0.8 * loss("valeur_initiale")
-    reassessed = altered("declarations", is_recent, valeur=1.0, poids=1.0, code_ngp="0")
-    again = revaluation.assessed_value_model(spark, reassessed).join(scored, "id", "left_semi")
+    again = again.join(scored, "id", "left_semi")
     assert_same_rows(again.drop("valeur"), scored.drop("valeur"), tolerance=1e-7)
 
 
@@ -115,13 +124,11 @@ def test_new_listings_are_placed_in_their_category(spark, medium_dir, altered):
 
 
 def test_match_scores_rank_well_and_are_calibrated(spark, medium_dir, altered):
-    scored = JOBS["match_score_model"](spark, medium_dir)
+    revised = altered("match_reviews", lambda row: row["reviewed_on"] >= CUTOFF, same_product=True)
+    scored, again = on_each(spark, "match_score_model", medium_dir, revised)
     decided = scored.dropna().toPandas()
     assert area_under_roc(decided["same_product"], decided["match_score"]) >= 0.88
     assert ((decided["match_score"] - decided["same_product"]) ** 2).mean() <= 0.12
-
-    revised = altered("match_reviews", lambda row: row["reviewed_on"] >= CUTOFF, same_product=True)
-    again = JOBS["match_score_model"](spark, revised)
     assert_same_rows(again.drop("same_product"), scored.drop("same_product"), tolerance=1e-7)
 
 

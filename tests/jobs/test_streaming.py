@@ -2,8 +2,10 @@
 
 import datetime
 import itertools
+import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -17,7 +19,17 @@ from quayside.streaming import declarations, monitoring, prices
 from quayside.streaming.runner import watch_folder
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.faults import crashing
-from tests.samples import at, message, price, rate, tariff, write_rows
+from tests.samples import (
+    CSV_HEADER,
+    at,
+    csv_record,
+    message,
+    price,
+    price_file,
+    rate,
+    tariff,
+    write_rows,
+)
 
 # After how many stored batches each job is in the middle of its second micro-batch.
 WRITES_BEFORE_CRASH = {
@@ -37,7 +49,8 @@ def deliver(spark, tmp_path):
 
     def deliver(*rows: dict):
         table = "declaration_feed" if "message_id" in rows[0] else "web_prices"
-        write_rows(Path(tmp_path, f"{next(numbers)}.parquet"), table, list(rows))
+        write_rows(tmp_path / ".landing", table, list(rows))
+        (tmp_path / ".landing").rename(tmp_path / f"{next(numbers)}.parquet")
         return watch_folder(spark, str(tmp_path), table)
 
     return deliver
@@ -53,6 +66,34 @@ def test_a_crash_between_write_and_commit_loses_and_repeats_nothing(
     assert_matches_sql(resumed, definitions.load()[name], small_dir)
 
 
+def test_a_second_run_takes_in_the_files_added_since_however_old(spark, tmp_path, lake):
+    landing = tmp_path / "price_files.parquet"
+    landing.mkdir()
+    for run, titles in enumerate((["first"], ["first", "second"])):
+        path = landing / f"{run}.parquet"
+        landed = [price_file(run + n, CSV_HEADER, csv_record(t)) for n, t in enumerate(titles)]
+        write_rows(path, "price_files", landed)
+        os.utime(path, (0, time.time() - run * 365 * 86_400))
+        silver = prices.stream_price_files(spark, str(tmp_path), lake=lake)
+    assert_same_rows(silver.select("modele"), [("first",), ("second",)])
+
+
+def test_a_live_stream_keeps_its_table_current_until_it_is_stopped(spark, deliver, lake):
+    messages = deliver(message(1, 1, 0))
+    with ThreadPoolExecutor(1) as pool:
+        following = pool.submit(declarations.follow_silver, messages, lake, every="1 second")
+        while not (spark.streams.active or following.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            deliver(message(2, 1, 1))
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_same_rows(following.result().select("message_id"), [(1,), (2,)])
+
+
 def test_each_message_ends_up_once_in_silver_or_in_quarantine(spark, deliver, lake):
     good, bad = message(1, 1, 0), message(2, 1, 0, devise=None)
     declarations.follow_silver(deliver(good, bad, bad), lake)

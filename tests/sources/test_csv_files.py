@@ -69,7 +69,7 @@ def test_a_large_file_is_read_in_parallel_without_cutting_a_record(spark, tmp_pa
     for name, records in content.items():
         with (tmp_path / name).open("w", newline="", encoding="utf-8-sig") as file:
             csv.writer(file).writerows(["abc", *records])
-    monkeypatch.setattr(csv_files, "BYTES_PER_TASK", 5000)
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 5000)
     monkeypatch.setattr(csv_files, "LINES_PER_PIECE", 20)
 
     with overriding(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):

@@ -1,3 +1,4 @@
+import os
 from pathlib import Path
 
 import pytest
@@ -44,6 +45,11 @@ def test_replacing_a_table_replaces_its_definition_too(spark, pairs, tmp_path, t
         assert_same_rows(replace_table(rows, lake, "gold", "things"), rows)
 
 
+def test_a_relative_lake_root_means_the_same_to_the_catalog(spark, pairs, tmp_path):
+    table = replace_table(pairs((1, "a")), Lake(os.path.relpath(tmp_path)), "gold", "things")
+    assert_same_rows(table, [(1, "a")])
+
+
 def test_a_lake_root_that_spark_would_take_for_a_pattern_is_refused():
     with pytest.raises(SourceError, match="glob pattern"):
         Lake("/data/[lake]")
