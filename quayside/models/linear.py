@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.sources.parquet import overwrite_parquet
+from quayside.sources.scratch import materialize
 from quayside.sources.tables import from_records
 
 # Models learn from what is dated before this day, and score the rest.
@@ -51,17 +52,17 @@ class LinearScore:
     def fit(
         cls, estimator: Estimator, rows: DataFrame, features: Mapping[str, Column]
     ) -> "LinearScore":
-        """Learn ``label`` from rows that stand for ``n`` examples each; without any, score zero."""
-        values = F.array(*map(_number, features.values()))
-        examples = rows.select(
-            array_to_vector(values).alias("features"), F.col("label").cast("double"), "n"
-        ).persist()
-        try:
-            if examples.count() == 0:
-                return cls(dict.fromkeys([INTERCEPT, *features], 0.0))
-            model = estimator.setWeightCol("n").fit(examples)
-        finally:
-            examples.unpersist()
+        """Learn ``label`` from rows that stand for ``n`` examples each; without any, score zero.
+
+        Equal examples are merged first, as the fit passes over them many times.
+        """
+        values = {f"x{at}": _number(value) for at, value in enumerate(features.values())}
+        equal = rows.withColumns(values).groupBy(*values, _number(F.col("label")).alias("label"))
+        examples = materialize(equal.agg(F.sum("n").alias("n")))
+        if examples.isEmpty():
+            return cls(dict.fromkeys([INTERCEPT, *features], 0.0))
+        vectors = examples.withColumn("features", array_to_vector(F.array(*values)))
+        model = estimator.setWeightCol("n").fit(vectors)
         weights = dict(zip(features, map(float, model.coefficients), strict=True))
         return cls({INTERCEPT: model.intercept, **weights})
 

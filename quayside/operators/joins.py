@@ -14,6 +14,7 @@ from quayside.sources.scratch import materialize
 DIMENSION_BYTES = 16 << 20
 HOT_KEYS = 2_000
 PROBE_FRACTION = 0.01
+SALTS = 64
 
 
 def dimension(table: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
@@ -47,10 +48,19 @@ def join_stored(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
         return _join(rows, F.broadcast(table), keys, how)
     frequencies = rows.select(*keys).sample(PROBE_FRACTION, seed=0).groupBy(*keys).count()
     hot = dimension(materialize(frequencies.orderBy(F.desc("count")).limit(HOT_KEYS)))
-    hot_entries = dimension(materialize(_join(table, hot, keys, "left_semi")))
-    in_place = _join(_join(rows, hot, keys, "left_semi"), hot_entries, keys, how)
-    shuffled = _join(_join(rows, hot, keys, "left_anti"), table, keys, how)
-    return in_place.unionByName(shuffled)
+    hot_rows, other_rows = (_join(rows, hot, keys, side) for side in ("left_semi", "left_anti"))
+    hot_entries = materialize(_join(table, hot, keys, "left_semi"))
+    shuffled = _join(other_rows, table, keys, how)
+    return _join_hot(hot_rows, hot_entries, keys, how).unionByName(shuffled)
+
+
+def _join_hot(rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Entries that are too many even for the hot keys alone are copied per salt instead."""
+    if estimated_bytes(entries) <= DIMENSION_BYTES:
+        return _join(rows, F.broadcast(entries), keys, how)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
+    copies = entries.withColumn("_salt", F.explode(F.lit(list(range(SALTS)))))
+    return _join(salted, copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

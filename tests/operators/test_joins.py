@@ -31,6 +31,16 @@ def test_lookup_is_a_null_safe_join(spark, any_size, how):
     assert_same_rows(joins.lookup(rows, facts, ["key"], how), EXPECTED[how])
 
 
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_lookup_salts_hot_keys_when_nothing_may_be_broadcast(spark, as_if_huge, monkeypatch, how):
+    monkeypatch.setattr(joins, "DIMENSION_BYTES", 0)
+    rows = from_records(spark, ROWS, "key string, n int")
+    facts = from_records(spark, FACTS.items(), "key string, fact int")
+    joined = joins.lookup(rows, facts, ["key"], how)
+    assert "Broadcast" not in plan_of(joined)
+    assert_same_rows(joined, EXPECTED[how])
+
+
 def test_a_dimension_that_turns_out_large_is_not_broadcast(spark, as_if_huge, monkeypatch):
     table = materialize(spark.range(1000))
     assert "Broadcast" in plan_of(spark.range(10).join(joins.dimension(table), "id"))
