@@ -37,7 +37,10 @@ def anomaly_scores(rated: DataFrame) -> DataFrame:
     value, weight = positive(F.col("valeur_initiale")), positive(F.col("poids"))
     rows = materialize(
         rated.select(
-            *("id", "code_ngp", "pays", "devise"),
+            "id",
+            "code_ngp",
+            "pays",
+            "devise",
             value.isNull().alias("valueless"),
             F.log(value * positive(F.col("mad_rate")) / weight).alias("unit_value"),
             F.log(weight).alias("weight"),

@@ -51,9 +51,14 @@ _MART_INPUTS = ("famille", "assessed_mad", "raised", "reclassified")
 def valuation_facts(valued: DataFrame) -> DataFrame:
     """The fact table's rows, one per valued declaration."""
     return valued.withColumns(in_dirhams() | corrections()).select(
-        *("id", "date_depot", "code_ngp", "categorie"),
+        "id",
+        "date_depot",
+        "code_ngp",
+        "categorie",
         F.col("declared_mad").alias("valeur_mad"),
-        *("prix_reference", "ratio", "classe"),
+        "prix_reference",
+        "ratio",
+        "classe",
         *_MART_INPUTS,
     )
 

@@ -38,7 +38,13 @@ def stage_prices(silver: DataFrame) -> DataFrame:
     return silver.select(
         product_key(F.col("marque"), F.col("modele")).alias("product_key"),
         match_key(F.col("categorie")).alias("categorie_key"),
-        *("marque", "modele", "categorie", "url", "date_scraping", "prix", "devise"),
+        "marque",
+        "modele",
+        "categorie",
+        "url",
+        "date_scraping",
+        "prix",
+        "devise",
     )
 
 

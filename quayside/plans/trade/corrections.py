@@ -45,7 +45,11 @@ def reclassification_flows(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(dimension(families), "code_ngp", "left")
         .join(dimension(families.toDF("code_ngp_initial", "declared")), "code_ngp_initial", "left")
         .select(
-            *("code_ngp_initial", "code_ngp", "n_declarations", "share_of_declared", "n_raised"),
+            "code_ngp_initial",
+            "code_ngp",
+            "n_declarations",
+            "share_of_declared",
+            "n_raised",
             (F.col("famille") == F.col("declared")).alias("same_famille"),
             "flow_no",
         )

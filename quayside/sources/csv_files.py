@@ -29,8 +29,12 @@ NULL_WORDS = (
 )
 
 # Possessive quantifiers keep matching linear and free of recursion on fields of any length.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'
+_OPEN_QUOTE = '"(?:[^"]++|"")*+'
+_FIELD = rf'(?:{_OPEN_QUOTE}")?+[^,\r\n]*+'
 _RECORD = rf"(?:\A{BYTE_ORDER_MARK})?+(?=[^\r\n])({_FIELD}(?:,{_FIELD})*+)"
+_LEFT_OPEN = rf'\A(?:(?:{_OPEN_QUOTE}"|(?!"))[^,]*+,)*+{_OPEN_QUOTE}\z'
+
+_RUN = ("file_id", "block", "run")
 
 
 def records(csv_text: Column) -> Column:
@@ -111,19 +115,12 @@ def read_csv_texts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _pieces(lines: DataFrame) -> DataFrame:
-    """Regroup lines read in parallel. A piece ends only where the quotes so far are all closed."""
-    place, text, piece = ["file_id", "block", "run"], F.col("csv_text"), F.col("piece")
+    """Regroup lines that were read in parallel, never cutting within a quoted field."""
+    text, piece = F.col("csv_text"), F.col("piece")
     lines = materialize(lines.withColumn("run", F.expr(f"line div {LINES_PER_PIECE}")))
-    so_far = Window.partitionBy("file_id").orderBy("block", "run")
-    runs = (
-        lines.groupBy(*place)
-        .agg(F.sum(F.regexp_count(text, F.lit('"'))).alias("quotes"))
-        .withColumn("starts_record", (F.sum("quotes").over(so_far) - F.col("quotes")) % 2 == 0)
-        .select(*place, (F.count_if("starts_record").over(so_far) - 1).alias("piece"))
-    )
     in_order = F.sort_array(F.collect_list(F.struct("block", "line", text)))["csv_text"]
     pieces = (
-        lookup(lines, runs, place, "inner")
+        lookup(lines, _number_pieces(lines), _RUN, "inner")
         .groupBy("file_id", piece)
         .agg(F.array_join(in_order, "\n").alias("csv_text"))
     )
@@ -134,6 +131,30 @@ def _pieces(lines: DataFrame) -> DataFrame:
     )
 
 
+def _number_pieces(lines: DataFrame) -> DataFrame:
+    """The ``piece`` of each run of lines. A run that starts within quotes joins the one before.
+
+    A line that ends in the same state whether it starts within quotes or not settles the matter.
+    From there on, each line that would leave a field open turns the state around.
+    """
+    text, line = F.col("csv_text"), F.col("line")
+    turns = text.contains('"') & text.rlike(_LEFT_OPEN)
+    settles = text.contains('"') & (turns == F.concat(F.lit('"'), text).rlike(_LEFT_OPEN))
+    runs = lines.groupBy(*_RUN).agg(
+        F.max(F.when(settles, line).otherwise(-1)).alias("settled_at"),
+        F.collect_list(F.when(turns, line)).alias("turns"),
+    )
+    in_file = Window.partitionBy("file_id").orderBy("block", "run")
+    since_settled = Window.partitionBy("file_id", "n_settled").orderBy("block", "run")
+    n_turns = F.size(F.filter("turns", lambda at: at >= F.col("settled_at")))
+    before = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        runs.withColumn("n_settled", F.count_if(F.col("settled_at") >= 0).over(in_file))
+        .withColumn("closed", F.sum(n_turns).over(since_settled) % 2 == 0)
+        .select(*_RUN, F.count_if("closed").over(before).alias("piece"))
+    )
+
+
 def _header(csv_text: Column) -> Column:
     return F.regexp_extract(csv_text, _RECORD, 1)
 

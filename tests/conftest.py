@@ -27,6 +27,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+        "spark.stage.maxConsecutiveAttempts": "100",
         "spark.log.level": "ERROR",
         "spark.buffer.pageSize": "1m",
         "spark.sql.artifact.isolation.enabled": "false",

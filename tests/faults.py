@@ -1,8 +1,13 @@
-"""Stopping a job at a chosen point, as a lost machine would."""
+"""Doing to a job what a lost machine would."""
 
 import itertools
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 from unittest import mock
 
+from pyspark.sql import SparkSession
+
 
 class Crash(Exception):
     """The injected failure."""
@@ -19,3 +24,22 @@ def crashing(owner: object, name: str, after_calls: int):
         return result
 
     return mock.patch.object(owner, name, unreliable)
+
+
+@contextmanager
+def losing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """A context in which Spark loses all shuffle output again and again, ever less often."""
+    tracker, finished = spark._jsc.sc().env().mapOutputTracker(), threading.Event()
+
+    def lose() -> None:
+        pauses = (0.2 * 1.15**losses for losses in itertools.count())
+        while not finished.wait(next(pauses)):
+            tracker.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
+
+    thread = threading.Thread(target=lose)
+    thread.start()
+    try:
+        yield
+    finally:
+        finished.set()
+        thread.join()

@@ -4,6 +4,7 @@ import csv
 import io
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from quayside.session import overriding
@@ -64,18 +65,31 @@ def test_written_files_are_read_back_exactly_by_python_and_by_spark(spark, tmp_p
     )
 
 
-def test_a_large_file_is_read_in_parallel_without_cutting_a_record(spark, tmp_path, monkeypatch):
-    content = {"large.csv": awkward_records(8, 3000, [3]), "small.csv": awkward_records(9, 5, [3])}
+@pytest.fixture
+def read_in_pieces(spark, tmp_path, monkeypatch):
+    """Reads the records of the test's folder as if a few kilobytes were too much for a task."""
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 5000)
+    monkeypatch.setattr(csv_files, "LINES_PER_PIECE", 7)
+
+    def read_in_pieces():
+        with overriding(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+            texts = csv_files.read_csv_texts(spark, str(tmp_path))
+        assert texts.where(F.length("csv_text") > 5000).isEmpty()
+        return csv_files.split_files(texts, "abc").select(F.transform("fields", csv_files.unquote))
+
+    return read_in_pieces
+
+
+def test_a_large_file_is_read_in_parallel_without_cutting_a_record(tmp_path, read_in_pieces):
+    tall = [["x", "line\n" * 30, '",' * 3 + "\n" * 20]]
+    content = {"large": awkward_records(8, 3000, [3]) + tall, "small": awkward_records(9, 5, [3])}
     for name, records in content.items():
-        with (tmp_path / name).open("w", newline="", encoding="utf-8-sig") as file:
+        with (tmp_path / f"{name}.csv").open("w", newline="", encoding="utf-8-sig") as file:
             csv.writer(file).writerows(["abc", *records])
-    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 5000)
-    monkeypatch.setattr(csv_files, "LINES_PER_PIECE", 20)
+    assert_same_rows(read_in_pieces(), zip(content["large"] + content["small"]))
 
-    with overriding(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
-        texts = csv_files.read_csv_texts(spark, str(tmp_path))
-    assert texts.where(F.length("csv_text") > 5000).isEmpty()
-    assert_same_rows(
-        csv_files.split_files(texts, "abc").select(F.transform("fields", csv_files.unquote)),
-        [(record,) for records in content.values() for record in records],
-    )
+
+def test_a_stray_quote_does_not_swallow_the_rest_of_a_large_file(tmp_path, read_in_pieces):
+    text = 'a,b,c\n1,55" TV,2\n' + "x,y,z\n" * 2000 + '3,"two\nlines",4\n' * 50
+    (tmp_path / "sloppy.csv").write_text(text)
+    assert_same_rows(read_in_pieces(), zip(list(csv.reader(io.StringIO(text)))[1:]))
