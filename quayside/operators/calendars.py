@@ -58,6 +58,8 @@ def zero_filled(counts: DataFrame, grid: DataFrame) -> DataFrame:
 
 def time_slice(rows: DataFrame, moment: Column, slices: int) -> Column:
     """Numbers from 0 the equally long period that a row's moment falls in; null counts as 0."""
+    if slices < 1:
+        raise ValueError(f"rows cannot be divided into {slices} periods")
     seconds = moment.cast("timestamp").cast("bigint")
     first, last = rows.agg(F.min(seconds), F.max(seconds)).first()
     if first is None:

@@ -7,7 +7,7 @@ from quayside.functions.casts import positive
 from quayside.functions.text import token_set
 from quayside.lake import Lake
 from quayside.operators.groups import spread
-from quayside.operators.joins import join_stored
+from quayside.operators.joins import join_stored, lookup
 from quayside.plans.gold.valuation import LOWER_BOUND, UPPER_BOUND, Bounds
 from quayside.plans.market.levels import median_prices
 from quayside.plans.market.matching import MIN_SCORE, with_best_match
@@ -17,23 +17,35 @@ from quayside.sources.scratch import materialize
 from quayside.sources.tables import read_table
 
 
-def value_lines(
-    goods: DataFrame,
-    declarations: DataFrame,
-    prices: DataFrame,
-    rates: DataFrame,
-    min_score: float = MIN_SCORE,
-    bounds: Bounds = Bounds(),
-) -> DataFrame:
-    """Each line against its best match. Among equal matches the cheapest favours the importer."""
+def product_medians(prices: DataFrame) -> DataFrame:
+    """The ``prix_reference`` of each product, which is named by its ``tokens``."""
     counts = spread(market_prices(prices).groupBy("marque", "modele", "prix").count())
     counts = counts.select(token_set("marque", "modele").alias("tokens"), "prix", "count")
     medians = median_prices(materialize(counts), ["tokens"], "count")
-    catalogue = medians.select("tokens", F.col("prix_reference").alias("choice"))
+    return medians.select("tokens", "prix_reference")
+
+
+def price_by_search(goods: DataFrame, prices: DataFrame, min_score: float) -> DataFrame:
+    """Price each line at its best match. Among equal matches the cheapest favours the importer."""
+    catalogue = product_medians(prices).toDF("tokens", "choice")
+    matched = with_best_match(goods, catalogue, min_score)
+    return matched.withColumnsRenamed({"score": "match_score", "choice": "prix_reference"})
 
-    matched = materialize(with_best_match(goods, catalogue, min_score).drop("designation"))
-    matched = matched.withColumnsRenamed({"score": "match_score", "choice": "prix_reference"})
-    filed = join_stored(matched, declarations.select("id", "date_depot", "devise"), ["id"], "left")
+
+def price_by_matches(goods: DataFrame, prices: DataFrame, matches: DataFrame) -> DataFrame:
+    """Price each line at the product that the stored matches name, without searching again."""
+    matched = goods.join(matches.drop("id"), "line_id", "left")
+    medians = product_medians(prices).withColumnRenamed("tokens", "product_tokens")
+    return lookup(matched, medians, ["product_tokens"])
+
+
+def value_lines(
+    priced: DataFrame, declarations: DataFrame, rates: DataFrame, bounds: Bounds = Bounds()
+) -> DataFrame:
+    """Each priced line's declared dirhams per unit over its reference price, and its class."""
+    lines = priced.select("line_id", "id", "montant", "quantite", "match_score", "prix_reference")
+    headers = declarations.select("id", "date_depot", "devise")
+    filed = join_stored(materialize(lines), headers, ["id"], "left")
     amount, rate, units, reference = (
         positive(F.col(name)) for name in ("montant", "mad_rate", "quantite", "prix_reference")
     )
@@ -52,12 +64,11 @@ def goods_line_valuation(
     upper_bound: float = UPPER_BOUND,
 ) -> DataFrame:
     """Publish each invoice line's unit price relative to its best-matching product's median."""
+    goods, prices = read_table(spark, data_dir, "declared_goods"), read_prices(spark, data_dir)
     valued = value_lines(
-        read_table(spark, data_dir, "declared_goods"),
+        price_by_search(goods, prices, min_score),
         read_declarations(spark, data_dir),
-        read_prices(spark, data_dir),
         read_table(spark, data_dir, "fx_rates"),
-        min_score,
         Bounds(lower_bound, upper_bound),
     )
     return replace_table(valued, lake or Lake.scratch(spark), "gold", "goods_line_valuation")

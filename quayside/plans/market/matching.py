@@ -14,6 +14,7 @@ from quayside.plans.staging import read_prices
 from quayside.sources.catalog import publish_view, replace_table
 from quayside.sources.tables import read_table
 
+MATCHES = "product_matches"
 MIN_SCORE = 0.6
 THRESHOLDS_PCT = range(10, 101, 10)
 
@@ -40,7 +41,7 @@ def publish_matches(
         F.col("score").alias("match_score"),
         F.zeroifnull("n_best").alias("n_best"),
     )
-    stored = replace_table(matches, lake, "silver", "product_matches")
+    stored = replace_table(matches, lake, "silver", MATCHES)
     return publish_view(stored, "stg_product_matches")
 
 

@@ -16,11 +16,14 @@ from quayside.operators.groups import union_all
 from quayside.plans.bronze.ingest import load_prices, load_rows
 from quayside.plans.collection.export import export_path
 from quayside.plans.collection.scrape import collect_prices, read_offers, report_runs
+from quayside.plans.gold.lines import price_by_matches, value_lines
 from quayside.plans.gold.marts import build_gold
-from quayside.plans.market.matching import publish_matches
+from quayside.plans.market.matching import MATCHES, publish_matches
 from quayside.plans.silver.rebuild import bronze_to_silver_run, read_silver
+from quayside.plans.staging import stage_declarations
 from quayside.session import run_together
 from quayside.sources import files
+from quayside.sources.catalog import open_table, replace_table
 from quayside.sources.csv_files import read_csv_texts
 from quayside.sources.parquet import overwrite_parquet
 from quayside.sources.scratch import materialize
@@ -28,6 +31,7 @@ from quayside.sources.tables import from_records, read_table
 
 log = logging.getLogger(__name__)
 
+MATCHED_LINES = "fct_matched_lines"
 RECEIPT_SCHEMA = "dataset string, n_rows bigint"
 
 
@@ -60,13 +64,19 @@ def _silver(spark: SparkSession, data_dir: str, lake: Lake) -> DataFrame:
 def _matching(spark: SparkSession, data_dir: str, lake: Lake) -> DataFrame:
     goods = read_table(spark, data_dir, "declared_goods")
     matches = publish_matches(goods, read_silver(spark, lake, WEB_PRICES), lake)
-    return matches.agg(F.lit("product_matches"), F.count("*"))
+    return matches.agg(F.lit(MATCHES), F.count("*"))
 
 
 def _gold(spark: SparkSession, data_dir: str, lake: Lake) -> DataFrame:
-    silver = [read_silver(spark, lake, dataset) for dataset in (DECLARATIONS, WEB_PRICES)]
-    lookups = [read_table(spark, data_dir, name) for name in ("tariff_codes", "fx_rates")]
-    return build_gold(*silver, *lookups, lake).select("model_name", "n_rows")
+    declarations, prices = (read_silver(spark, lake, each) for each in (DECLARATIONS, WEB_PRICES))
+    goods, tariffs, rates = (
+        read_table(spark, data_dir, name) for name in ("declared_goods", "tariff_codes", "fx_rates")
+    )
+    models = build_gold(declarations, prices, tariffs, rates, lake).select("model_name", "n_rows")
+    priced = price_by_matches(goods, prices, open_table(spark, lake, "silver", MATCHES))
+    lines = value_lines(priced, stage_declarations(declarations), rates)
+    lines = replace_table(lines, lake, "gold", MATCHED_LINES)
+    return models.union(lines.agg(F.lit(MATCHED_LINES), F.count("*")))
 
 
 STAGES = {

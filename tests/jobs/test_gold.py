@@ -3,10 +3,12 @@ import pytest
 from quayside.errors import DataCheckError
 from quayside.lake import Lake
 from quayside.plans import platform
-from quayside.plans.gold import marts
+from quayside.plans.gold import lines, marts
 from quayside.plans.gold.tariffs import misclassified_goods
-from quayside.plans.market.matching import product_matching
+from quayside.plans.market.matching import MATCHES, product_matching
+from quayside.plans.staging import read_declarations, read_prices
 from quayside.session import overriding
+from quayside.sources.tables import read_table
 from tests.compare import assert_same_rows
 from tests.faults import Crash, crashing
 from tests.samples import declaration, goods_line, price, rate, tariff
@@ -59,6 +61,18 @@ def test_the_minimum_match_score_is_an_option(spark, tables):
     )
 
 
+def test_lines_are_valued_from_the_stored_matches(spark, tables):
+    goods = [goods_line(1, 1, "Acme X1", quantite=20), goods_line(2, 1, "cables")]
+    data = tables(declarations=[declaration(1)], declared_goods=goods, **MARKET)
+    invoiced, rates = (read_table(spark, data, name) for name in ("declared_goods", "fx_rates"))
+    matches = product_matching(spark, data)
+    priced = lines.price_by_matches(invoiced, read_prices(spark, data), matches)
+    assert_same_rows(
+        lines.value_lines(priced, read_declarations(spark, data), rates),
+        [(1, 2 / 3, 100.0, 0.5, "MINORE"), (2, None, None, None, None)],
+    )
+
+
 def test_a_phone_under_another_code_is_misclassified(spark, tables):
     filed = [
         declaration(1),
@@ -91,4 +105,6 @@ def test_the_platform_resumes_at_the_stage_that_failed(spark, small_dir, remote_
     rows = {(row.stage, row.dataset): row.n_rows for row in receipts.collect()}
     assert rows["collect", "web_prices"] == rows["gold", "stg_market_prices"] > 0
     assert rows["bronze", "declarations"] == rows["gold", marts.FACTS] > 0
-    assert not spark.table(lake.table(marts.FACTS)).where("classe = 'MINORE'").isEmpty()
+    assert rows["matching", MATCHES] == rows["gold", platform.MATCHED_LINES] > 0
+    for table in (marts.FACTS, platform.MATCHED_LINES):
+        assert not spark.table(lake.table(table)).where("classe = 'MINORE'").isEmpty()

@@ -75,6 +75,11 @@ def test_an_upsert_that_stops_midway_is_simply_started_again(spark, tables, lake
     assert "batch 3: 0 inserted, 0 updated, 0 refused" in logged.text
 
 
+def test_a_merge_in_no_batches_is_refused_rather_than_skipped(spark, tables):
+    with pytest.raises(ValueError, match="0 periods"):
+        merge.current_prices_merge(spark, tables(web_prices=[price()]), batches=0)
+
+
 def test_a_late_older_price_never_replaces_a_newer_one(spark, tables, lake):
     newer = [price(prix=90.0, modele=None), price(prix=90.0, modele="b"), price(prix=95.0)]
     older = [price(prix=50.0, date_scraping="2026-01-05")]

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.errors import SourceError
+from quayside.plans.bronze.ingest import load_declarations
 from quayside.sources import sqlite
 from quayside.sources.jdbc import read_jdbc
 from quayside.sources.sqlite import read_sqlite
@@ -56,7 +57,7 @@ def test_a_missing_database_or_table_is_named(spark, tmp_path):
         read_sqlite(spark, make_database(tmp_path / "a.db", []), "other")
 
 
-def test_jdbc_is_read_in_even_parts_despite_gaps_between_keys(spark):
+def test_jdbc_is_read_in_even_parts_despite_gaps_between_keys(spark, lake):
     # Derby ships with Spark. It runs inside the test's own process, without a server.
     url = "jdbc:derby:memory:filings"
     rows = from_records(spark, ROWS, "ID long, CODE string, AMOUNT double")
@@ -67,3 +68,4 @@ def test_jdbc_is_read_in_even_parts_despite_gaps_between_keys(spark):
     assert_same_rows(scan.rows, ROWS, tolerance=0)
     assert largest_task(scan.rows) <= 60
     assert_same_rows(read_jdbc(spark, url, "filings", "id").rows, ROWS)
+    assert load_declarations(spark, url, lake, "filings").copy_rows == len(ROWS)
