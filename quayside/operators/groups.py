@@ -129,5 +129,7 @@ def over_earlier_rows(
         name: _COMBINE[f](F.col(name), F.col(f"_start_{name}"))
         for name, (f, _) in aggregates.items()
     }
-    stitched = running(lookup(sliced, carried, slice_keys), slice_keys, order, aggregates)
+    # Left to itself, Spark would merge slices that compress well back into one task.
+    apart = lookup(sliced, carried, slice_keys).repartitionById(slices, "_slice")
+    stitched = running(apart, slice_keys, order, aggregates)
     return whole.unionByName(stitched.withColumns(combined).select(whole.columns))

@@ -17,7 +17,8 @@ from quayside.operators.joins import join_stored, lookup
 from quayside.session import task_rows
 from quayside.sources.scratch import materialize
 
-SPARSE_CELL_ROWS = 256
+# Up to about this many rows in a cell, comparing is faster than counting in a tree.
+SPARSE_CELL_ROWS = 2048
 
 
 def earlier_neighbours(

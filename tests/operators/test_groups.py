@@ -60,6 +60,12 @@ def test_over_earlier_rows_equals_one_window_per_group(rows, any_size):
     assert_same_rows(groups.over_earlier_rows(rows, ["key"], ["at"], wanted), expected)
 
 
+def test_the_slices_of_a_crowded_group_stay_in_tasks_of_their_own(rows, as_if_huge):
+    totals = groups.over_earlier_rows(rows, ["key"], ["at"], {"total": (F.sum, F.col("at"))})
+    tasks = totals.groupBy(F.spark_partition_id()).agg(F.count("total").alias("n"))
+    assert max(task.n for task in tasks.collect()) < 60
+
+
 def test_spread_leaves_a_large_input_where_it_is(spark):
     assert "Exchange" in plan_of(groups.spread(spark.range(1000)))
     assert "Exchange" not in plan_of(groups.spread(spark.range(10**12)))
