@@ -20,15 +20,15 @@ from quayside.sources.scratch import materialize
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, jvm_only: bool = False) -> DataFrame:
     """Map each ``node`` of a two-column edge list to ``root``, the smallest node of its component.
 
-    Roots themselves have no row.
+    Roots themselves have no row. ``jvm_only`` skips a first step in Python that saves passes.
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     links = links.where(F.col("node") != F.col("root")).distinct()
-    links = materialize(links.mapInArrow(_shorten_chains, links.schema))
+    links = materialize(links if jvm_only else links.mapInArrow(_shorten_chains, links.schema))
     while not _is_flat(links):
         links = materialize(_small_star(materialize(_large_star(links))))
     return links

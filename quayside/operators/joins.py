@@ -1,20 +1,24 @@
 """Joins of a large, possibly skewed table to one with a row or a few per key.
 
-This is the only module that asks for a broadcast, and it does so only after a size check.
+Nothing here asks for a broadcast without a check of its size.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.session import broadcast_threshold, estimated_bytes
+from quayside.session import broadcast_threshold, estimated_bytes, shuffle_partitions, task_rows
 from quayside.sources.scratch import materialize
 
 DIMENSION_BYTES = 16 << 20
+BROADCAST_ROWS = 2_000_000
+UNCOUNTED_BYTES = 256 << 10
 HOT_KEYS = 2_000
 PROBE_FRACTION = 0.01
-SALTS = 64
+
+# A key seen this rarely in the sample is not worth splitting, whatever its share.
+FEWEST_HITS = 4
 
 
 def dimension(table: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
@@ -22,8 +26,8 @@ def dimension(table: DataFrame, sized_like: DataFrame | None = None) -> DataFram
 
     Spark cannot size a derived table. ``sized_like`` names a stored one that bounds its rows.
     """
-    size = estimated_bytes(table if sized_like is None else sized_like)
-    return F.broadcast(table) if size <= DIMENSION_BYTES else table
+    measured = table if sized_like is None else sized_like
+    return F.broadcast(table) if _fits(measured, DIMENSION_BYTES) else table
 
 
 def lookup(
@@ -37,32 +41,47 @@ def lookup(
 
 
 def join_stored(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An inner, left, semi or anti join in which no key's rows pile up in one task.
+    """One inner, left, semi or anti join in which no key's rows pile up in one task.
 
-    A table within Spark's broadcast threshold is broadcast. Of a larger one, only the entries of
-    the ``HOT_KEYS`` most frequent keys are, and the other rows are shuffled. A sample finds those
-    keys; it decides a row's route and never its result. Null keys match each other, as they do
-    in ``groupBy``.
+    A table within Spark's broadcast threshold is broadcast. A larger one is shuffled, with the
+    rows of hot keys dealt over several salts and their entries copied to each. A sample of the
+    key columns finds those keys; it decides a row's route and never its result. Null keys match
+    each other, as they do in ``groupBy``.
     """
-    if estimated_bytes(table) <= broadcast_threshold(rows.sparkSession):
+    if _fits(table, broadcast_threshold(rows.sparkSession)):
         return _join(rows, F.broadcast(table), keys, how)
-    frequencies = rows.select(*keys).sample(PROBE_FRACTION, seed=0).groupBy(*keys).count()
-    hot = dimension(materialize(frequencies.orderBy(F.desc("count")).limit(HOT_KEYS)))
-    hot_rows, other_rows = (_join(rows, hot, keys, side) for side in ("left_semi", "left_anti"))
-    hot_entries = materialize(_join(table, hot, keys, "left_semi"))
-    shuffled = _join(other_rows, table, keys, how)
-    return _join_hot(hot_rows, hot_entries, keys, how).unionByName(shuffled)
-
-
-def _join_hot(rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Entries that are too many even for the hot keys alone are copied per salt instead."""
-    if estimated_bytes(entries) <= DIMENSION_BYTES:
-        return _join(rows, F.broadcast(entries), keys, how)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
-    copies = entries.withColumn("_salt", F.explode(F.lit(list(range(SALTS)))))
+    hashed = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    salts = _salts_per_key(rows, hashed)
+    if salts is None:
+        return _join(rows, table.hint("merge"), keys, how)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return _join(salted, copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def _fits(table: DataFrame, limit: int) -> bool:
+    """Files can be far smaller than their rows are in memory, so all but tiny ones are counted."""
+    size = estimated_bytes(table)
+    return size <= limit and (size <= UNCOUNTED_BYTES or table.count() <= BROADCAST_ROWS)
+
+
+def _salts_per_key(rows: DataFrame, hashed: Column) -> Column | None:
+    """Over how many tasks to deal each key, a power of four; None if no key needs more than one."""
+    spark = rows.sparkSession
+    sample = rows.select(hashed.alias("key")).sample(PROBE_FRACTION, seed=0)
+    counted = sample.rollup("key").count().where(F.col("count") >= FEWEST_HITS)
+    hits = dict(counted.orderBy(F.desc("count"), "key").limit(1 + HOT_KEYS).collect())
+    share = hits.pop(None, 0) / shuffle_partitions(spark)
+    per_task = max(min(share, task_rows(spark) * PROBE_FRACTION), FEWEST_HITS)
+    salts, level = F.lit(1), 1
+    while hot := [key for key, seen in hits.items() if seen > per_task * level]:
+        level *= 4
+        salts = F.when(hashed.isin(hot), level).otherwise(salts)
+        if level >= shuffle_partitions(spark):
+            break
+    return salts if level > 1 else None
+
+
 def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     renamed = {key: f"_joined_{key}" for key in keys}
     same = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]

@@ -38,6 +38,11 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS, "200000"))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Among how many tasks the session deals a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def broadcast_threshold(spark: SparkSession) -> int:
     """``spark.sql.autoBroadcastJoinThreshold`` in bytes, in whichever unit it was set."""
     return spark._jconf.autoBroadcastJoinThreshold()

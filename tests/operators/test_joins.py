@@ -32,15 +32,28 @@ def test_lookup_is_a_null_safe_join(spark, any_size, how):
 
 
 @pytest.mark.parametrize("how", ["left", "left_anti"])
-def test_lookup_salts_hot_keys_when_nothing_may_be_broadcast(spark, as_if_huge, monkeypatch, how):
-    monkeypatch.setattr(joins, "DIMENSION_BYTES", 0)
+def test_lookup_salts_hot_keys_and_scans_the_rows_once(spark, as_if_huge, how):
     rows = from_records(spark, ROWS, "key string, n int")
     facts = from_records(spark, FACTS.items(), "key string, fact int")
     joined = joins.lookup(rows, facts, ["key"], how)
     assert "Broadcast" not in plan_of(joined)
+    assert "_salt" in plan_of(joined)
+    assert plan_of(joined).count("LocalTableScan") == 1
     assert_same_rows(joined, EXPECTED[how])
 
 
+def test_hot_keys_meet_their_entries_across_integer_types(spark, as_if_huge):
+    rows = spark.range(5000, numPartitions=8).selectExpr("int(if(id < 3000, 7, id)) AS key")
+    facts = spark.range(4000).selectExpr("id AS key", "id AS fact")
+    assert joins.lookup(rows, facts, ["key"], "inner").count() == 4000
+
+
+def test_a_small_file_of_many_rows_is_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 50_000)
+    table = materialize(spark.range(100_000))
+    assert "Broadcast" not in plan_of(joins.join_stored(spark.range(9), table, ["id"], "left"))
+
+
 def test_a_dimension_that_turns_out_large_is_not_broadcast(spark, as_if_huge, monkeypatch):
     table = materialize(spark.range(1000))
     assert "Broadcast" in plan_of(spark.range(10).join(joins.dimension(table), "id"))
