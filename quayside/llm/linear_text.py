@@ -16,9 +16,13 @@ BLOCK_BYTES = 1 << 20
 
 
 class Features(NamedTuple):
-    """Word n-grams of up to ``order`` words, hashed to ``bits`` bits."""
+    """Word n-grams of up to ``order`` words, hashed to ``bits`` bits.
+
+    For each of ``stems``, so many first bytes of a word count too, which ties its forms together.
+    """
 
     order: int
+    stems: tuple[int, ...] = ()
     bits: int = 20
 
     def of(self, texts: pa.Array) -> Terms:
@@ -26,10 +30,10 @@ class Features(NamedTuple):
 
         N-grams of one word said over and over share a term, whichever word it is.
         """
-        words, bounds = hashed_words(texts)
+        words, bounds, *stems = hashed_words(texts, self.stems)
         rows = arrays.owners(bounds)
         grams, stutters = words, np.ones(len(words), bool)
-        hashes, owners = [words], [rows]
+        hashes, owners = [words, *stems], [rows] * (1 + len(stems))
         for n in range(1, self.order):
             grams = arrays.scramble(grams[:-1] * np.uint64(3) + words[n:])
             stutters = stutters[:-1] & (words[:-n] == words[n:])
@@ -90,7 +94,9 @@ def draw(ids: DataFrame, most_rows: int) -> DataFrame:
     return ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
 
 
-def collect_examples(docs: DataFrame, drawn: DataFrame, features: Features) -> tuple[pa.Table, Terms]:
+def collect_examples(
+    docs: DataFrame, drawn: DataFrame, features: Features
+) -> tuple[pa.Table, Terms]:
     """The rows of a sample made by ``draw``, in random order, and their feature vectors.
 
     Of several texts with one id only one is taken, so the sample's bound holds here too.

@@ -1,8 +1,8 @@
-"""A toxicity classifier learned from confirmed toxic texts and unlabelled ones (Kiryo et al., 2017).
+"""Toxicity, learned from confirmed toxic texts and unlabelled ones (Kiryo et al., 2017).
 
 Unlabelled text is a mixture in which toxic documents have a known share, the prior. The risk on
 clean text is therefore the risk on unlabelled text less the prior times that on toxic text. When
-this estimate turns negative the model is memorising, and the step goes against it instead.
+this estimate turns negative the model is memorising, so its gradient is turned around.
 """
 
 import numpy as np
@@ -20,13 +20,18 @@ from quayside.llm.linear_text import (
 )
 from quayside.llm.words import Terms
 
-FEATURES = Features(order=1)
+FEATURES = Features(order=1, stems=(4, 6))
 
-STEPS, RATE, DECAY = 1500, 0.2, 1e-5
+STEPS, RATE = 1000, 0.02
 
-# A term gets a weight if its G statistic reaches this share of the most telling term's.
-TELLING_SHARE = 0.25
-MOST_TERMS = 2_000
+# A single word is a small part of a vector of length 1, so weights are expected to be this large.
+WEIGHT_SCALE = 50.0
+
+# A term gets a weight if toxic texts hold it significantly often (a G-test at the 1% level), and
+# if enough of the texts that hold it seem to be toxic. Such a weight is never negative.
+SIGNIFICANT = 6.635
+LEAST_PRECISION = 0.3
+MOST_TERMS = 5_000
 
 
 def train_toxicity_classifier(
@@ -55,7 +60,7 @@ def train_toxicity_classifier(
     weights = np.zeros(1 << FEATURES.bits, np.float32)
     if not (prior and is_toxic.any() and is_unlabelled.any()):
         return TextClassifier(FEATURES, weights, -np.inf)
-    chosen = _telling_terms(vectors, is_toxic, is_unlabelled)
+    chosen = _telling_terms(vectors, is_toxic, is_unlabelled, prior)
     fitted = minimise_corrected_risk(_narrowed(vectors, chosen), is_toxic, is_unlabelled, prior)
     weights[chosen] = fitted[:-1]
     return TextClassifier(FEATURES, weights, float(fitted[-1]))
@@ -64,29 +69,32 @@ def train_toxicity_classifier(
 def minimise_corrected_risk(
     vectors: Terms, is_toxic: np.ndarray, is_unlabelled: np.ndarray, prior: float
 ) -> np.ndarray:
-    """The weight of each term, and last the bias, by Adam on the non-negative logistic risk."""
+    """The weight of each term, and last the bias, by Adam on the corrected sigmoid loss."""
     n_rows, n_terms = len(is_toxic), vectors.terms.max(initial=-1) + 1
     rows = arrays.owners(vectors.bounds)
     as_toxic = prior * is_toxic / is_toxic.sum()
     as_clean = is_unlabelled / is_unlabelled.sum() - as_toxic
+    decay = prior / is_toxic.sum() / WEIGHT_SCALE**2
+    rates = RATE * np.append(np.full(n_terms, WEIGHT_SCALE), 1)
     weights, momentum, energy = np.zeros((3, n_terms + 1))
     for step in range(1, STEPS + 1):
         margins = np.bincount(rows, weights[vectors.terms] * vectors.values, n_rows) + weights[-1]
         chances = sigmoid(margins)
-        if as_clean @ np.logaddexp(0, margins) >= 0:
-            slopes = as_clean * chances + as_toxic * (chances - 1)
-        else:
-            slopes = -as_clean * chances
+        clean_risk = as_clean @ chances
+        slopes = (np.sign(clean_risk) * as_clean - as_toxic) * chances * (1 - chances)
         of_terms = np.bincount(vectors.terms, slopes[rows] * vectors.values, n_terms)
-        gradient = np.append(of_terms + DECAY * weights[:-1], slopes.sum())
+        gradient = np.append(of_terms + decay * weights[:-1], slopes.sum())
         momentum += 0.1 * (gradient - momentum)
         energy += 0.01 * (gradient**2 - energy)
         direction = momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.99**step)) + 1e-12)
-        weights -= RATE * (1 - step / STEPS) * direction
+        weights -= rates * (1 - step / STEPS) * direction
+        weights[:-1] = np.maximum(weights[:-1], 0)
     return weights
 
 
-def _telling_terms(vectors: Terms, is_toxic: np.ndarray, is_unlabelled: np.ndarray) -> np.ndarray:
+def _telling_terms(
+    vectors: Terms, is_toxic: np.ndarray, is_unlabelled: np.ndarray, prior: float
+) -> np.ndarray:
     """The terms that toxic texts hold far more often than texts at large."""
 
     def holders(among: np.ndarray) -> np.ndarray:
@@ -98,9 +106,9 @@ def _telling_terms(vectors: Terms, is_toxic: np.ndarray, is_unlabelled: np.ndarr
     seen = in_toxic[terms] / (is_toxic.sum() + 1)
     usual = (holders(is_unlabelled)[terms] + 1) / (is_unlabelled.sum() + 2)
     surprise = seen * np.log(seen / usual) + (1 - seen) * np.log((1 - seen) / (1 - usual))
-    surprise *= seen > usual
+    surprise *= 2 * is_toxic.sum() * (prior * seen / usual > max(prior, LEAST_PRECISION))
     best = np.argsort(-surprise, kind="stable")[:MOST_TERMS]
-    return np.sort(terms[best[surprise[best] > TELLING_SHARE * surprise.max(initial=0)]])
+    return np.sort(terms[best[surprise[best] > SIGNIFICANT]])
 
 
 def _narrowed(vectors: Terms, chosen: np.ndarray) -> Terms:

@@ -1,5 +1,6 @@
 """Cutting a block of texts into words, without a Python object per word."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -33,11 +34,12 @@ def spaced_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.filter(filled), bounds - np.searchsorted(np.flatnonzero(~filled), bounds)
 
 
-def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash per word, with A-Z in lower case, and their bounds per text.
+def hashed_words(texts: pa.Array, stems: Sequence[int] = ()) -> tuple[np.ndarray, ...]:
+    """A 64-bit hash per word, their bounds per text, and the hashes of each length of stem.
 
-    A word is a run of letters, digits and non-ASCII characters, or a run of punctuation. It is
-    hashed by its length and its first and last eight bytes.
+    A word is a run of letters, digits and non-ASCII characters, or a run of punctuation, with A-Z
+    in lower case. Its stem is so many of its first bytes. Either is hashed by its length and its
+    first and last eight bytes.
     """
     data, text_bounds = arrays.flat_bytes(pc.ascii_lower(texts))
     kinds = _BYTE_KINDS.take(data)
@@ -46,15 +48,18 @@ def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     opens[text_bounds] = True
     edges = np.flatnonzero(opens)
     runs = np.flatnonzero(kinds[edges[:-1]] != _SPACE)
-    starts, ends = edges[runs], edges[runs + 1]
-
+    starts = edges[runs]
+    whole = edges[runs + 1] - starts
     eights = arrays.read_at_every_byte(np.pad(data, (0, 8)), "<u8")
-    lengths = ends - starts
-    read = np.minimum(lengths, 8)
-    mask = _LOW_BYTES[read]
-    front = arrays.scramble(eights[starts] & mask) + lengths.view(np.uint64)
-    hashes = arrays.scramble(front ^ (eights[ends - read] & mask))
-    return hashes, np.searchsorted(starts, text_bounds)
+
+    def hashed(lengths: np.ndarray) -> np.ndarray:
+        read = np.minimum(lengths, 8)
+        mask = _LOW_BYTES[read]
+        front = arrays.scramble(eights[starts] & mask) + lengths.view(np.uint64)
+        return arrays.scramble(front ^ (eights[starts + lengths - read] & mask))
+
+    of_stems = (hashed(np.minimum(whole, stem)) for stem in stems)
+    return hashed(whole), np.searchsorted(starts, text_bounds), *of_stems
 
 
 def count_terms(hashes: np.ndarray, rows: np.ndarray, n_rows: int, bits: int) -> Terms:
