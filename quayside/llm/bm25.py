@@ -34,8 +34,9 @@ class ShardIndex:
     def __init__(self, texts: pa.Array, corpus: CorpusStatistics):
         self.n_docs = len(texts)
         hashes, word_bounds = hashed_words(texts)
-        terms, counts, bounds = count_terms(hashes, arrays.owners(word_bounds), len(texts), TERM_BITS)
-        del hashes
+        docs = arrays.owners(word_bounds)
+        terms, counts, bounds = count_terms(hashes, docs, self.n_docs, TERM_BITS)
+        del hashes, docs
 
         # A term of one document alone adds nothing to the score of any other.
         holders = np.bincount(terms).astype(np.int32)

@@ -86,7 +86,8 @@ class Merges:
 
     def encode(self, texts: list[str]) -> np.ndarray:
         """The ids of all texts, joined."""
-        words = pa.array(chain.from_iterable(map(regex.compile(PATTERN).findall, texts)), pa.string())
+        matches = map(regex.compile(PATTERN).findall, texts)
+        words = pa.array(chain.from_iterable(matches), pa.string())
         data, bounds = arrays.flat_bytes(words)
         whole = pc.index_in(words.cast(pa.binary()), self.tokens).fill_null(-1).to_numpy()
         lengths = np.where(whole >= 0, 1, np.diff(bounds))
@@ -97,8 +98,8 @@ class Merges:
 
 
 class _Replay:
-    """``cells`` holds the tokens, linked by ``before`` and ``after``. ``pending`` is the rank of the
-    pair that starts at each cell, and ``index`` lists the cells where a rank has been pending."""
+    """``cells`` holds the tokens, linked by ``before`` and ``after``. ``pending`` is the rank of
+    the pair that starts at each cell, and ``index`` lists the cells where a rank was pending."""
 
     def __init__(self, merges: Merges, cells: np.ndarray):
         self.merges, self.cells = merges, cells

@@ -75,8 +75,9 @@ def pack_documents(
     n_shards = int(topic_bytes.sum()) // shard_bytes + 1
     tasks = min(n_shards, max(shuffle_partitions(docs.sparkSession), n_shards // SHARDS_PER_TASK))
     sharded = texts.withColumn("shard", shard_of("text", F.xxhash64("doc_id", "text")))
-    sharded = sharded.repartitionById(tasks, "shard").sortWithinPartitions("shard", "doc_id", "text")
-    return sharded.groupBy("shard").applyInArrow(pack_shard, PIECES)
+    sharded = sharded.repartitionById(tasks, "shard")
+    in_order = sharded.sortWithinPartitions("shard", "doc_id", "text")
+    return in_order.groupBy("shard").applyInArrow(pack_shard, PIECES)
 
 
 def retrieval_order(index: ShardIndex, lengths: list[int], window: int) -> np.ndarray:

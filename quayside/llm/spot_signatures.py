@@ -50,12 +50,15 @@ def spot_signatures(
             links = [F.get(content, at - earlier_anchors + step - 1) for step in steps]
             return F.when(links[0].isNotNull(), F.xxhash64(words[at], *links))
 
-        spots = F.array_compact(F.transform(words, lambda word, at: F.when(word.isin(*anchors), at)))
-        return F.array_compact(F.transform(spots, signature))
+        spots = F.transform(words, lambda word, at: F.when(word.isin(*anchors), at))
+        return F.array_compact(F.transform(F.array_compact(spots), signature))
 
     def signatures(words: Column) -> Column:
+        def from_any_word(word: Column, at: Column) -> Column:
+            return F.xxhash64(word, *(F.get(words, at + step) for step in steps))
+
         content = F.filter(words, lambda word: ~word.isin(*anchors))
-        plain = F.transform(words, lambda w, at: F.xxhash64(w, *(F.get(words, at + s) for s in steps)))
+        plain = F.transform(words, from_any_word)
         fallback = F.when(F.size(words) > 0, plain).otherwise(F.array(F.xxhash64(text)))
         found = _once(content, lambda bound: anchored(words, bound))
         return _once(found, lambda bound: F.when(F.size(bound) > 0, bound).otherwise(fallback))
@@ -128,12 +131,13 @@ def matching_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     signed = texts_of(docs).select("doc_id", spot_signatures(F.col("text")).alias("signatures"))
     signed = stored(signed.withColumn("set_id", F.md5(fingerprint(F.col("signatures")))))
     sets = stored(signed.drop("doc_id").dropDuplicates(["set_id"]))
+    others = sets.selectExpr("set_id AS other", "signatures AS others")
     postings, lists = stored(_postings(sets, threshold)), ["signature", "partition"]
 
     def alike(pairs: DataFrame) -> DataFrame:
         pairs = stored(pairs.select("set_id", "other").where("set_id <> other").distinct())
         pairs = join_stored(pairs, sets, ["set_id"], "inner")
-        pairs = join_stored(pairs, sets.select(sets.set_id.alias("other"), others), ["other"], "inner")
+        pairs = join_stored(pairs, others, ["other"], "inner")
         index = pruned_jaccard(F.col("signatures"), F.col("others"), threshold)
         return stored(pairs.where(index >= threshold).select("set_id", "other"))
 
@@ -142,7 +146,6 @@ def matching_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         rooted = join_stored(rows, roots, ["set_id"], "left")
         return stored(rooted.withColumn("root", F.coalesce("root", "set_id")))
 
-    others = F.col("signatures").alias("others")
     pivots = postings.groupBy(*lists).agg(F.min("set_id").alias("other"))
     links = alike(lookup(postings, pivots, lists))
     postings = with_roots(postings, links)

@@ -1,8 +1,8 @@
 """Judging URLs by explicit rules and, where none fits, by a tree of path templates per host.
 
 The tree grows one path segment at a time. Numbers and long hexadecimal ids become placeholders.
-A branch then joins its parent's wildcard if it is rare, or if its share of bad labels cannot be told
-from that of its siblings. A template is rejected when its smoothed share of bad labels is too high.
+A branch then joins its parent's wildcard if it is rare, or if its share of bad labels cannot be
+told from its siblings'. A template is rejected when its smoothed share of bad labels is too high.
 """
 
 import string
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quayside.llm.corpus import stored
 from quayside.operators.joins import join_stored, lookup
 
-# Words that mark gambling, adult, drug and advertising sites. They label URLs where nobody else has.
+# Words that mark gambling, adult, drug and advertising sites, to label URLs where nobody has.
 SPAM_WORDS = "casino poker bets betting adult porn xxx escort pills viagra spam ads".split()
 
 WILDCARD = "*"
@@ -109,7 +109,7 @@ def _totals(rows: DataFrame, keys: Sequence[str], prefix: str = "") -> DataFrame
 
 
 def _with_templates(shapes: DataFrame, min_support: int) -> DataFrame:
-    """Walk all hosts' trees down together. Merged branches pool their subtrees on the next level."""
+    """Walk all hosts' trees down together. Merged branches pool their subtrees from there on."""
     segments = F.split("shape", "/", LEVELS + 1)
     depth = shapes.agg(F.max(F.size(segments))).first()[0] or 0
     nodes, branch = shapes.withColumn("template", F.col("host")), ["template", "segment"]
@@ -137,7 +137,8 @@ def _differs_from_siblings() -> Column:
 
 def _with_purity(nodes: DataFrame, smoothing: float) -> DataFrame:
     def smoothed(prefix: str, prior: Column) -> Column:
-        return (F.col(f"{prefix}bad") + smoothing * prior) / (F.col(f"{prefix}labelled") + smoothing)
+        bad, labelled = F.col(f"{prefix}bad"), F.col(f"{prefix}labelled")
+        return (bad + smoothing * prior) / (labelled + smoothing)
 
     hosts = stored(_totals(nodes, ["host"], "host_"))
     overall = hosts.agg(F.try_divide(F.sum("host_bad"), F.sum("host_labelled"))).first()[0]

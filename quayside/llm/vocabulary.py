@@ -38,12 +38,13 @@ def read_tokenizer_json(path: str) -> list[bytes]:
     # The file spells a visible Latin-1 byte as itself, and the others as U+0100 onward.
     hidden = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
     spelling = {256 + place: byte for place, byte in enumerate(hidden)}
-    ordinary = {rank: token for token, rank in model["vocab"].items() if rank < 256 + len(merged)}
-    return _by_rank({r: token.translate(spelling).encode("latin-1") for r, token in ordinary.items()})
+    spelled = {rank: token.translate(spelling) for token, rank in model["vocab"].items()}
+    return _by_rank({rank: spelled[rank].encode("latin-1") for rank in range(256 + len(merged))})
 
 
 def _by_rank(tokens: dict[int, bytes]) -> list[bytes]:
-    if sorted(tokens) != list(range(len(tokens))) or sum(len(t) == 1 for t in tokens.values()) < 256:
+    n_bytes = sum(len(token) == 1 for token in tokens.values())
+    if sorted(tokens) != list(range(len(tokens))) or n_bytes < 256:
         raise ValueError("a vocabulary needs ranks without gaps, and a token for every byte")
     return [tokens[rank] for rank in range(len(tokens))]
 

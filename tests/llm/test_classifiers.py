@@ -44,7 +44,9 @@ def test_the_leader_finds_the_true_chances_and_leaves_noise_at_zero():
     assert not weights[2:-1].any()
 
 
-@pytest.mark.parametrize(("job", "label"), [(quality_scores, "quality"), (toxicity_scores, "toxic")])
+@pytest.mark.parametrize(
+    ("job", "label"), [(quality_scores, "quality"), (toxicity_scores, "toxic")]
+)
 def test_held_out_documents_of_both_classes_are_recognised(spark, medium_dir, job, label):
     labels = read_corpus(spark, medium_dir, "labels")
     rows = job(spark, medium_dir).where("held_out").join(labels, "doc_id").toPandas()
@@ -63,7 +65,8 @@ def test_toxicity_needs_no_clean_label(spark):
 def test_odd_rows_and_labels_are_scored_like_single_texts(spark, train):
     rows = ODD_ROWS + [(n, prose(n, 80) if n % 5 else insulting(n)) for n in range(100)]
     labels = [(n, int(n % 5 == 0), int(n % 5 == 0)) for n in range(100)]
-    labels += [(None, 1, 1), (1001, 1, 1), (1002, None, None), (1005, 0, 0), (1005, 1, 1), (-5, 1, 1)]
+    labels += [(None, 1, 1), (1001, 1, 1), (1002, None, None)]
+    labels += [(1005, 0, 0), (1005, 1, 1), (-5, 1, 1)]
     docs = documents(spark, rows)
     model = train(docs, from_records(spark, labels, LABELS))
     alone = [(doc_id, float(model.of(pa.array([text or ""]))[0])) for doc_id, text in rows]

@@ -12,6 +12,7 @@ from tests.llm.groups import smallest_reachable
 from tests.llm.texts import ODD_ROWS, documents, prose, reworded
 
 COMMON = set(spots.COMMON_WORDS)
+MANY = ODD_ROWS + [(3 * n, prose(n, n % 40)) for n in range(200)] + [(7, "x")] * 60
 
 
 def signatures(text: str | None, distance: int = 1, chain: int = 2) -> set:
@@ -48,11 +49,7 @@ def test_other_chain_shapes(spark, distance, chain):
     assert_same_rows(documents(spark, ODD_ROWS).select("doc_id", F.size(signed)), expected)
 
 
-@pytest.mark.parametrize(
-    "rows",
-    [[], ODD_ROWS[5:6], ODD_ROWS + [(3 * n, prose(n, n % 40)) for n in range(200)] + [(7, "x")] * 60],
-    ids=["empty", "single", "many"],
-)
+@pytest.mark.parametrize("rows", [[], ODD_ROWS[5:6], MANY], ids=["empty", "single", "many"])
 def test_each_text_is_edited_with_the_next_one(spark, rows):
     docs = documents(spark, rows)
     ordered = docs.orderBy(row_key()).select("doc_id", "text").fillna("").collect()

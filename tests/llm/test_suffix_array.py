@@ -46,7 +46,9 @@ def test_multikey_quicksort_sorts_and_finds_the_equal_runs(parts, depth):
     assert np.diff(runs).tolist() == [len(list(run)) for _, run in itertools.groupby(expected)]
 
 
-@pytest.mark.parametrize("rows", [[], ODD_ROWS[:3], ODD_ROWS + CROWDED], ids=["empty", "blank", "odd"])
+@pytest.mark.parametrize(
+    "rows", [[], ODD_ROWS[:3], ODD_ROWS + CROWDED], ids=["empty", "blank", "odd"]
+)
 def test_removal_equals_counting_every_window(spark, rows):
     assert_same_rows(remove_repeats(documents(spark, rows)), by_hand(rows, 200))
 

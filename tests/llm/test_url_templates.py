@@ -71,7 +71,8 @@ def test_one_bad_url_does_not_condemn_its_template(spark):
 
 
 def test_spam_words_count_only_as_whole_words(spark):
-    urls = from_records(spark, zip(["x://Casino-7.example", "x://roads.example", None]), "url string")
+    listed = ["x://Casino-7.example", "x://roads.example", None]
+    urls = from_records(spark, zip(listed), "url string")
     assert [row[0] for row in urls.select(has_spam_word(urls.url)).collect()] == [True, False, None]
 
 
