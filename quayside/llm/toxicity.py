@@ -27,9 +27,9 @@ STEPS, RATE = 1000, 0.02
 # A single word is a small part of a vector of length 1, so weights are expected to be this large.
 WEIGHT_SCALE = 50.0
 
-# A term gets a weight if toxic texts hold it significantly often (a G-test at the 1% level), and
+# A term gets a weight if toxic texts hold it significantly often (a G-test at the 5% level), and
 # if enough of the texts that hold it seem to be toxic. Such a weight is never negative.
-SIGNIFICANT = 6.635
+SIGNIFICANT = 3.841
 LEAST_PRECISION = 0.3
 MOST_TERMS = 5_000
 
