@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from quayside.llm import arrays
 from quayside.llm.corpus import stored, summed, texts_of
 from quayside.llm.words import spaced_words
+from quayside.operators.joins import join_stored
 
 # No word is empty, so the empty string can stand for the end of a text.
 END = ""
@@ -71,7 +72,7 @@ class LanguageModel:
             partial.withColumns({"row": F.monotonically_increasing_id(), "n_rare": F.size("rare")})
         )
         rare = partial.select("row", F.explode("rare").alias("token"))
-        known = rare.join(self.counts, "token").groupBy("row")
+        known = join_stored(rare, self.counts, ["token"], "inner").groupBy("row")
         known = known.agg(F.count("*").alias("n"), F.sum(F.log10(F.col("c") + 0.5)).alias("logs"))
 
         def or_zero(name: str) -> Column:
