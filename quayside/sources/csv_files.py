@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayside.operators.joins import lookup
+from quayside.operators.joins import join_stored, lookup
 from quayside.session import estimated_bytes
 from quayside.sources import files
 from quayside.sources.scratch import materialize
@@ -75,14 +75,18 @@ def split_files(csv_files: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     ``refusal`` is null for a loadable record, RAGGED for one with too few or too many
     ``fields``, and the header's verdict for a file refused whole, which has no ``record_no``.
+    A row with ``records_before`` continues its file, so its records are numbered on from there.
     """
+    if "records_before" not in csv_files.columns:
+        csv_files = csv_files.withColumn("records_before", F.lit(None).cast("bigint"))
     text, accepted = F.col("csv_text"), F.col("verdict") == "OK"
     content = F.when(accepted, F.transform(records(text), raw_fields))
     refusal = F.when(~accepted, F.col("verdict")).when(F.size("fields") != len(columns), "RAGGED")
     return (
         csv_files.withColumn("verdict", header_verdict(text, columns))
-        .select("file_id", "verdict", F.posexplode_outer(content).alias("record_no", "fields"))
-        .where(~F.col("record_no").eqNullSafe(0))
+        .select("*", F.posexplode_outer(content).alias("at", "fields"))
+        .where(F.coalesce(F.col("at") > 0, F.isnull("records_before")))
+        .withColumn("record_no", F.col("at") + F.zeroifnull("records_before"))
         .select("file_id", "record_no", "fields", refusal.alias("refusal"))
     )
 
@@ -91,7 +95,7 @@ def read_csv_texts(spark: SparkSession, path: str) -> DataFrame:
     """A CSV file or a folder of them as rows of ``file_id`` (the path) and ``csv_text``.
 
     Small files share a task, so that they do not become as many small output files. A large one
-    comes as pieces ``path#0``, ``path#1`` and so on, each of whole records under its header.
+    comes in pieces of whole records, each under its header, that ``split_files`` reads as one.
     """
     files.require(spark, path, "CSV source")
     file_id = F.col("_metadata.file_path").alias("file_id")
@@ -111,7 +115,7 @@ def read_csv_texts(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("line"),
         F.col("value").alias("csv_text"),
     )
-    return small.unionByName(_pieces(lines))
+    return small.unionByName(_under_their_header(_pieces(lines)), allowMissingColumns=True)
 
 
 def _pieces(lines: DataFrame) -> DataFrame:
@@ -119,15 +123,35 @@ def _pieces(lines: DataFrame) -> DataFrame:
     text, piece = F.col("csv_text"), F.col("piece")
     lines = materialize(lines.withColumn("run", F.expr(f"line div {LINES_PER_PIECE}")))
     in_order = F.sort_array(F.collect_list(F.struct("block", "line", text)))["csv_text"]
-    pieces = (
+    return materialize(
         lookup(lines, _number_pieces(lines), _RUN, "inner")
         .groupBy("file_id", piece)
         .agg(F.array_join(in_order, "\n").alias("csv_text"))
     )
-    headers = pieces.where(piece == 0).select("file_id", _header(text).alias("header"))
-    return lookup(pieces, headers, ["file_id"]).select(
-        F.concat_ws("#", "file_id", piece).alias("file_id"),
-        F.concat_ws("\n", F.when(piece > 0, F.col("header")), text).alias("csv_text"),
+
+
+def _under_their_header(pieces: DataFrame) -> DataFrame:
+    """Copy each file's first record, wherever it stands, to the top of the pieces after it.
+
+    Blank pieces are left out, but a file that is all blank keeps its first.
+    """
+    text, keys, n, before = F.col("csv_text"), ["file_id", "piece"], F.col("n"), F.col("before")
+    # Reading by lines has removed the byte-order mark. A blank line keeps any other one as text.
+    blank = F.lit("")
+    pieces = pieces.withColumn("csv_text", F.concat_ws("\n", blank, text))
+    in_file = Window.partitionBy("file_id")
+    places = materialize(
+        pieces.select(*keys, F.regexp_count(text, F.lit(_RECORD)).alias("n"))
+        .withColumn("before", F.sum(n).over(in_file.orderBy("piece")) - n)
+        .withColumn("total", F.sum(n).over(in_file))
+        .where("n > 0 OR (total = 0 AND piece = 0)")
+    )
+    placed = join_stored(pieces, places, keys, "inner")
+    headers = placed.where(before == 0).select("file_id", _header(text).alias("header"))
+    return lookup(placed, headers, ["file_id"]).select(
+        "file_id",
+        F.concat_ws("\n", blank, F.when(before > 0, F.col("header")), text).alias("csv_text"),
+        F.when(before > 0, before - 1).alias("records_before"),
     )
 
 

@@ -93,3 +93,20 @@ def test_a_stray_quote_does_not_swallow_the_rest_of_a_large_file(tmp_path, read_
     text = 'a,b,c\n1,55" TV,2\n' + "x,y,z\n" * 2000 + '3,"two\nlines",4\n' * 50
     (tmp_path / "sloppy.csv").write_text(text)
     assert_same_rows(read_in_pieces(), zip(list(csv.reader(io.StringIO(text)))[1:]))
+
+
+def test_records_and_refusals_are_the_same_whole_or_in_pieces(spark, tmp_path, monkeypatch):
+    body, mark = '1,2,3\nragged\n\n4,"5\n",6\r\n' * 40, csv_files.BYTE_ORDER_MARK
+    texts = [mark + "\n" * 100 + "a,b,c\n" + body, "\r\n" * 50 + "c,b,a\n" + body, "\n" * 200]
+    texts += ["a,b,c\n" + f"{mark}\n" * 50, mark * 2 + "a,b,c\n" + body, "a,b,c" + "\n" * 99]
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+
+    def split():
+        return csv_files.split_files(csv_files.read_csv_texts(spark, str(tmp_path)), "abc")
+
+    whole = split().collect()
+    assert sum(record.refusal is None for record in whole) == 80
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 50)
+    monkeypatch.setattr(csv_files, "LINES_PER_PIECE", 7)
+    assert_same_rows(split(), whole)
