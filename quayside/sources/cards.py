@@ -32,13 +32,16 @@ CARD_FIELDS = (*ATTRIBUTE_FIELDS, *TEXT_FIELDS)
 
 # HTML elements that never have content.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_MARKUP = re.compile(
-    r"""<(?: !--(?:-?>|.*?(?:--!?>|\Z))
-           | (script|style|textarea|title)(?=[\s/>]) .*? (?:</\1(?=[\s/>])[^>]*+>|\Z)
+_TAGS = r"""<(?: !--(?:-?>|.*?(?:--!?>|\Z))
+           | {} (?=[\s/>]) .*? (?:</\1(?=[\s/>])[^>]*+>|\Z)
            | (/?[a-z][^\s/>]*+) ((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))*+) (?:>|\Z)
-           | [!?][^>]*+>? )""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+           | [!?][^>]*+>? )"""
+# Elements whose content is not markup. In SVG a title is ordinary, and any tag can close itself.
+_MARKUP, _SVG_MARKUP = (
+    re.compile(_TAGS.format(opaque), re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE)
+    for opaque in ("(script|style|textarea|title)", "(script|style)(?![^>]*+(?<=/)>)")
 )
+_SVG = re.compile("<svg", re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ENTITY = re.compile(r"&(#[xX]?[0-9a-fA-F]+;?|[a-zA-Z0-9]+[;=]?)")
 _CLASS_TOKEN = re.compile(r"\S+", re.ASCII)
@@ -73,8 +76,7 @@ def page_cards(html: str) -> list[dict]:
     cards, known = [], {}
     # For each open element: its tag, and (is a product, enclosing cards, texts being collected).
     tags, scopes = [""], [(False, (), ())]
-    pieces = _MARKUP.split(html)
-    for tag, attributes, text in zip(pieces[2::4], pieces[3::4], pieces[4::4]):
+    for tag, attributes, text in _tags_and_texts(html, tags):
         tag = tag.lower() if tag else ""
         if tag.startswith("/"):
             if tags[-1] == tag[1:] or tag[1:] in tags:
@@ -95,6 +97,20 @@ def page_cards(html: str) -> list[dict]:
     return cards
 
 
+def _tags_and_texts(html: str, open_tags: list[str]) -> Iterator[tuple]:
+    """Each tag's name and attributes, and the text after it. The caller updates ``open_tags``."""
+    if not _SVG.search(html):
+        pieces = _MARKUP.split(html)
+        yield from zip(pieces[2::4], pieces[3::4], pieces[4::4])
+        return
+    at = 0
+    while found := (_SVG_MARKUP if "svg" in open_tags else _MARKUP).search(html, at):
+        yield None, None, html[at : found.start()]
+        yield found[2], found[3], None
+        at = found.end()
+    yield None, None, html[at:]
+
+
 def _enter(tag: str, source: str, parent: tuple, cards: list[dict], known: dict) -> tuple:
     """The scope of a newly opened element; a new card is also added to ``cards``."""
     in_product, enclosing, texts = parent

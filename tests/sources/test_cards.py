@@ -9,6 +9,12 @@ from tests.by_hand import cards_of
 from tests.samples import card
 
 LINK = '<a class="core" href="/x"></a>'
+ICONS = [
+    '<svg><title/><path d="M0"/></svg>',
+    '<SVG><style type="text/css"/><g><title>Pro</title></g></SVG>',
+    "<svg><style>.a{fill:red}</style><script /></svg>",
+]
+LEAVES = [" a ", "&lt;", "<br>", "<!-- c -->", card("/y"), *ICONS[:2]]
 FRAGMENTS = ["<", ">", "</", "<!--", "-->", '"', "'", "=", "&#", "9" * 5000, "<script>", " ", "/"]
 FRAGMENTS += ["<article class=prd>", "<a class=core>", "<div class=prc>", "</a>", "</div>", "</>"]
 
@@ -36,6 +42,7 @@ def test_spelling_does_not_hide_a_card(html):
         f'<article class="prd"></article>{LINK}',
         f"<!-- {card('/x')} -->",
         f"<script>'{card('/x')}'</script>",
+        f"<svg></svg><title>{card('/x')}</title>",
         f"<p title='{card('/x')}'></p>",
     ],
 )
@@ -67,8 +74,14 @@ def elements(children):
     return st.builds(element, st.sampled_from(tags), st.lists(children))
 
 
+@pytest.mark.parametrize("icon", ICONS)
+def test_an_icon_hides_no_card_and_keeps_its_title(icon):
+    names = [found["name_text"] for found in page_cards(icon + card("/x", f"A {icon} B") * 3)]
+    assert names == ["AProB" if "Pro" in icon else "AB"] * 3
+
+
 @settings(database=None, deadline=None, derandomize=True)
-@given(st.recursive(st.sampled_from([" a ", "&lt;", "<br>", "<!-- c -->", card("/y")]), elements))
+@given(st.recursive(st.sampled_from(LEAVES), elements))
 def test_well_formed_pages_agree_with_a_document_tree(html):
     assert page_cards(html) == cards_of(html)
 
