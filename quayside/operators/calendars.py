@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.operators.joins import dimension
+from quayside.operators.joins import BROADCAST_ROWS
 from quayside.sources.scratch import materialize
 
 
@@ -15,13 +15,15 @@ def as_of_join(rows: DataFrame, quotes: DataFrame, key: str, day: str, quoted_on
     after the last quoted week look under that week. Works on streams too.
     """
     following = F.lead(quoted_on).over(Window.partitionBy(key).orderBy(quoted_on))
-    last_week = quotes.agg(_week(F.max(quoted_on))).scalar()
+    spans = quotes.groupBy(key).agg(F.count("*"), _week(F.min(quoted_on)), _week(F.max(quoted_on)))
+    n_listed, last_week = _listed_rows(spans.toDF(key, "n", "first", "last"))
     listed = (
         quotes.withColumn("_until", following)
         .withColumn("_until_week", F.coalesce(_week("_until"), last_week))
         .withColumn("_listed_week", F.explode(F.sequence(_week(quoted_on), "_until_week")))
         .withColumnRenamed(key, "_quoted_key")
     )
+    listed = F.broadcast(listed) if n_listed <= BROADCAST_ROWS else listed.hint("merge")
     matches = [
         F.col(key) == F.col("_quoted_key"),
         F.col("_week") == F.col("_listed_week"),
@@ -30,11 +32,18 @@ def as_of_join(rows: DataFrame, quotes: DataFrame, key: str, day: str, quoted_on
     ]
     return (
         rows.withColumn("_week", F.least(_week(day), last_week))
-        .join(dimension(listed, sized_like=quotes), matches, "left")
+        .join(listed, matches, "left")
         .drop("_week", "_until", "_until_week", "_listed_week", "_quoted_key")
     )
 
 
+def _listed_rows(spans: DataFrame) -> tuple[int, Column]:
+    """How many rows the quotes make once listed by week, and the last week."""
+    listed = F.sum(F.col("n") - F.col("first")) + F.count("*") * F.max("last")
+    n_listed, last_week = spans.agg(F.zeroifnull(listed), F.max("last")).first()
+    return n_listed, F.lit(last_week).cast("bigint")
+
+
 def _week(day: Column | str) -> Column:
     return F.floor(F.unix_date(day) / 7)
 

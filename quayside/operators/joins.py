@@ -8,7 +8,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.session import broadcast_threshold, estimated_bytes, shuffle_partitions, task_rows
+from quayside.session import (
+    broadcast_threshold,
+    estimated_bytes,
+    input_bytes,
+    shuffle_partitions,
+    task_rows,
+)
 from quayside.sources.scratch import materialize
 
 DIMENSION_BYTES = 16 << 20
@@ -43,13 +49,19 @@ def lookup(
 def join_stored(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """One inner, left, semi or anti join in which no key's rows pile up in one task.
 
-    A table within Spark's broadcast threshold is broadcast. A larger one is shuffled, with the
-    rows of hot keys dealt over several salts and their entries copied to each. A sample of the
-    key columns finds those keys; it decides a row's route and never its result. Null keys match
-    each other, as they do in ``groupBy``.
+    A table within Spark's broadcast threshold is broadcast, and a larger one goes through
+    ``salted_join``. Null keys match each other, as they do in ``groupBy``.
     """
     if _fits(table, broadcast_threshold(rows.sparkSession)):
         return _join(rows, F.broadcast(table), keys, how)
+    return salted_join(rows, table, keys, how)
+
+
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A shuffled join that deals the rows of hot keys over salts, and copies their entries to each.
+
+    A sample of the key columns finds those keys; it decides a row's route and never its result.
+    """
     hashed = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
     salts = _salts_per_key(rows, hashed)
     if salts is None:
@@ -68,6 +80,8 @@ def _fits(table: DataFrame, limit: int) -> bool:
 def _salts_per_key(rows: DataFrame, hashed: Column) -> Column | None:
     """Over how many tasks to deal each key, a power of four; None if no key needs more than one."""
     spark = rows.sparkSession
+    if input_bytes(rows) <= broadcast_threshold(spark):
+        return None
     sample = rows.select(hashed.alias("key")).sample(PROBE_FRACTION, seed=0)
     counted = sample.rollup("key").count().where(F.col("count") >= FEWEST_HITS)
     hits = dict(counted.orderBy(F.desc("count"), "key").limit(1 + HOT_KEYS).collect())

@@ -1,23 +1,36 @@
 """Exact Jaccard search among token sets, without comparing every set with every other.
 
-A set is given as its sorted tokens joined by spaces (see ``functions.text.token_set``).
+A set is given as its sorted tokens joined by spaces (see ``functions.text.token_set``). Its *core*
+lists, rarest first, the tokens that a partner could share. Sets of one size and core, like titles
+that differ in serial numbers only, score alike against everything and are searched as one *family*.
 
 * Two short sets meet on the subsets that would be enough for a match, so every meeting is one.
-* A long set has too many subsets. It meets others on its rarest tokens instead: the prefix and
-  position filters of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008.
-
-Spark sizes exploded rows like their source, so joins on subsets are hinted against a broadcast.
+* A long set has too many subsets. It meets others on the first few tokens that they share, which
+  lie near the front of both cores: a prefix filter, extended to several tokens as in
+  Wang, Li and Feng, "Can We Beat the Prefix Filtering?", 2012.
 """
 
-from pyspark.sql import Column, DataFrame
+import itertools
+import math
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quayside.operators.groups import first_row, spread
-from quayside.operators.joins import lookup
+from quayside.operators.joins import join_stored, lookup, salted_join
 from quayside.sources.scratch import materialize
 
 SHORT_SET = 10
+
+# Long sets meet on up to DEEPEST tokens: on as many as keep a set within SIGNATURES rows.
+DEEPEST, SIGNATURES = 6, 500
+
+# A token with so few holders is a signature by itself.
+RARE = 16
+
 _SLACK = 1e-9
+_FAMILY = ["size", "core"]
 
 
 def best_matches(queries: DataFrame, catalogue: DataFrame, threshold: float) -> DataFrame:
@@ -30,28 +43,35 @@ def best_matches(queries: DataFrame, catalogue: DataFrame, threshold: float) ->
     _require_threshold(threshold)
     asked = queries.select("tokens", F.lit(True).alias("is_query"))
     offered = catalogue.select("tokens", "choice", F.lit(False).alias("is_query"))
-    sets = _numbered(asked.unionByName(offered, allowMissingColumns=True))
-    hits = _short_hits(sets, threshold)
-    on_both_sides = F.bool_or("is_query") & ~F.bool_and("is_query")
-    cores = _with_cores(sets, threshold, shareable=on_both_sides)
-    if not cores.isEmpty():
-        hits = hits.unionByName(_long_hits(cores, threshold))
-    best = first_row(_tally(hits, "set_id", "score"), ["set_id"], [F.desc("score")])
-    named = best.join(sets.select("set_id", "tokens"), "set_id")
+    sets = asked.unionByName(offered, allowMissingColumns=True)
+    cores, any_long = _with_cores(sets, threshold, F.bool_or("is_query") & ~F.bool_and("is_query"))
+
+    members = cores.where("is_query")
+    asked = members.groupBy(*_FAMILY, "n_rare").agg(_family_id())
+    offered = cores.where("NOT is_query").withColumn("n", F.lit(1))
+    hits = _short_hits(asked, offered, threshold)
+    if any_long:
+        families = offered.groupBy(*_FAMILY, "n_rare").agg(_family_id(), *_tallies())
+        pairs = _long_pairs(materialize(asked), materialize(families), threshold)
+        hits = hits.union(pairs.select("a.size", "a.core", "score", "b.choice", "b.n"))
+    best = first_row(hits.groupBy(*_FAMILY, "score").agg(*_tallies()), _FAMILY, [F.desc("score")])
+    named = salted_join(members.select("tokens", *_FAMILY), best, _FAMILY, "inner")
     return named.select("tokens", "score", "choice", F.col("n").alias("n_best"))
 
 
 def similar_pairs(sets: DataFrame, threshold: float) -> DataFrame:
     """Every pair of distinct ``tokens`` scoring at least ``threshold``, the smaller one first."""
     _require_threshold(threshold)
-    sets = _numbered(sets.select("tokens"))
-    short = _short_pairs(sets, threshold)
-    cores = _with_cores(sets, threshold, shareable=F.count("*") > 1)
-    if cores.isEmpty():
-        return short
-    long = _long_pairs(cores, cores, threshold).select("a.tokens", "b.tokens", "score")
-    long = long.toDF("first", "second", "score").where(F.col("first") < F.col("second"))
-    return short.unionByName(long)
+    cores, any_long = _with_cores(sets.select("tokens"), threshold, F.count("*") > 1)
+    families = materialize(cores.groupBy(*_FAMILY, "n_rare").agg(_family_id()))
+    pairs = _short_pairs(families, threshold)
+    if any_long:
+        pairs = pairs.unionByName(_long_pairs(families, families, threshold))
+    for side, name in (("a", "first"), ("b", "second")):
+        pairs = materialize(pairs).withColumns({key: F.col(side)[key] for key in _FAMILY})
+        members = cores.select(*_FAMILY, F.col("tokens").alias(name))
+        pairs = join_stored(pairs, members, _FAMILY, "inner").drop(side, *_FAMILY)
+    return pairs.where(F.col("first") < F.col("second")).select("first", "second", "score")
 
 
 def jaccard(left: Column, right: Column) -> Column:
@@ -68,150 +88,151 @@ def _score(shared: Column, size_a: Column, size_b: Column) -> Column:
     return F.try_divide(shared, size_a + size_b - shared)
 
 
-def _fewest_shared(threshold: float) -> Column:
-    """The least number of tokens that a set shares with any partner that reaches the threshold."""
-    return F.greatest(F.ceil(F.col("size") * threshold - _SLACK), F.lit(1))
+def _at_least(tokens: Column) -> Column:
+    return F.greatest(F.ceil(tokens - _SLACK), F.lit(1)).cast("int")
 
 
-def _numbered(sets: DataFrame) -> DataFrame:
-    """The non-empty sets, stored so that each keeps its ``set_id``. Each counts as ``n`` = 1."""
-    added = {
-        "set_id": F.monotonically_increasing_id(),
-        "size": F.size(F.split("tokens", " ")),
-        "n": F.lit(1),
-    }
-    return materialize(sets.withColumns(added)).where(F.col("tokens") != "")
+def _family_id() -> Column:
+    return F.min("set_id").alias("set_id")
 
 
-def _tally(entries: DataFrame, *keys: Column | str) -> DataFrame:
-    """Catalogue entries that are equal in the keys, reduced to their first and their number."""
-    return entries.groupBy(*keys).agg(F.min("choice").alias("choice"), F.sum("n").alias("n"))
+def _tallies() -> list[Column]:
+    """Catalogue entries reduced to their first and their number."""
+    return [F.min("choice").alias("choice"), F.sum("n").alias("n")]
+
+
+def _with_cores(sets: DataFrame, threshold: float, shareable: Column) -> tuple[DataFrame, bool]:
+    """The sets whose ``core`` is large enough for a match, stored, and whether any is long.
+
+    ``shareable`` is an aggregate over the sets that hold a token. A core is spelled like a set, and
+    its first ``n_rare`` tokens are rare. Most long texts have too small a core, and end here.
+    """
+    added = {"set_id": F.monotonically_increasing_id(), "size": F.size(F.split("tokens", " "))}
+    sets = materialize(sets.withColumns(added)).where(F.col("tokens") != "")
+    members = sets.withColumn("token", F.explode(F.split("tokens", " ")))
+    vocabulary = members.groupBy("token").agg(F.when(shareable, F.count("*")).alias("holders"))
+    rarest_first = F.sort_array(F.collect_list(F.struct("holders", "token")))["token"]
+    cores = (
+        lookup(members, vocabulary.dropna(), ["token"], "inner")
+        .groupBy("set_id")
+        .agg(
+            F.array_join(rarest_first, " ").alias("core"),
+            F.count_if(F.col("holders") <= RARE).alias("n_rare"),
+        )
+    )
+    viable = F.size(F.split("core", " ")) >= _at_least(F.col("size") * threshold)
+    seen, n_long = Observation(), F.count_if(F.col("size") > SHORT_SET).alias("n_long")
+    stored = materialize(sets.join(cores, "set_id").where(viable).observe(seen, n_long))
+    return stored, seen.get["n_long"] > 0
 
 
 def _subsets(sets: DataFrame, threshold: float) -> DataFrame:
-    """Each short set once per ``subset`` large enough to be its overlap with a partner."""
+    """Each short set once per ``subset`` of its core that could be its overlap with a partner."""
     chosen = [
         F.when(F.getbit("mask", F.lit(at)) == 1, F.get("members", at)) for at in range(SHORT_SET)
     ]
     return (
         spread(sets.where(F.col("size") <= SHORT_SET))
-        .withColumn("members", F.split("tokens", " "))
-        .withColumn("mask", F.explode(F.expr("sequence(1, shiftleft(1, size) - 1)")))
+        .withColumn("members", F.split("core", " "))
+        .withColumn("mask", F.explode(F.expr("sequence(1, shiftleft(1, size(members)) - 1)")))
         .withColumn("shared", F.bit_count("mask"))
-        .where(F.col("shared") >= _fewest_shared(threshold))
+        .where(F.col("shared") >= _at_least(F.col("size") * threshold))
         .withColumn("subset", F.concat_ws(" ", *chosen))
     )
 
 
-def _short_hits(sets: DataFrame, threshold: float) -> DataFrame:
+def _short_hits(asked: DataFrame, offered: DataFrame, threshold: float) -> DataFrame:
     """The matches of short queries among short catalogue sets.
 
     A pair also meets on parts of its overlap, but those score lower than the whole overlap. At a
     query's best score, every catalogue entry is therefore counted exactly once.
     """
-    asked = _subsets(sets.where("is_query"), threshold).drop("choice", "n")
-    offered = _subsets(sets.where("NOT is_query"), threshold)
-    offered = _tally(offered, "subset", F.col("size").alias("offered_size"))
+    offers = _subsets(offered, threshold).groupBy("subset", F.col("size").alias("offered_size"))
+    hits = salted_join(_subsets(asked, threshold), offers.agg(*_tallies()), ["subset"], "inner")
     score = _score(F.col("shared"), F.col("size"), F.col("offered_size"))
-    hits = asked.join(offered.hint("merge"), "subset").where(score >= threshold)
-    return hits.select("set_id", score.alias("score"), "choice", "n")
+    return hits.where(score >= threshold).select(*_FAMILY, score.alias("score"), "choice", "n")
 
 
-def _short_pairs(sets: DataFrame, threshold: float) -> DataFrame:
+def _short_pairs(families: DataFrame, threshold: float) -> DataFrame:
     """The similar pairs of short sets. They meet on the least overlap that their sizes allow."""
     shared, sizes = F.col("shared"), (F.col("size"), F.col("partner_size"))
     just_enough = (_score(shared, *sizes) >= threshold) & (_score(shared - 1, *sizes) < threshold)
     offers = (
-        _subsets(sets, threshold)
+        _subsets(families, threshold)
         .withColumn("partner_size", F.explode(F.sequence(shared, F.lit(SHORT_SET))))
         .where(just_enough)
-        .select("tokens", "subset", *sizes)
-    )
-    meeting = ["subset", "first_size", "second_size"]
-    return (
-        offers.toDF("first", *meeting)
-        .hint("merge")
-        .join(offers.toDF("second", "subset", "second_size", "first_size"), meeting)
-        .where(F.col("first") < F.col("second"))
-        .select("first", "second")
-        .distinct()
-        .withColumn("score", jaccard(F.split("first", " "), F.split("second", " ")))
+        .select(F.struct(*families.columns), "subset", *sizes)
     )
+    meeting = ["subset", "size_a", "size_b"]
+    sides = offers.toDF("a", *meeting), offers.toDF("b", "subset", "size_b", "size_a")
+    return _scored(salted_join(*sides, meeting, "inner").select("a", "b").distinct(), threshold)
 
 
-def _with_cores(sets: DataFrame, threshold: float, shareable: Column) -> DataFrame:
-    """The sets that could be in a pair with a long one, each with its ``core``.
+def _scored(pairs: DataFrame, threshold: float) -> DataFrame:
+    shared = F.size(F.array_intersect(F.split("a.core", " "), F.split("b.core", " ")))
+    score = _score(shared, F.col("a.size"), F.col("b.size"))
+    return pairs.select("a", "b", score.alias("score")).where(F.col("score") >= threshold)
 
-    A core lists, rarest first, the tokens that are ``shareable``: an aggregate over the sets
-    that hold the token. Most long texts have too few of those to match anything, and end here.
-    """
-    size = F.col("size")
-    shortest_long = sets.where(size > SHORT_SET).agg(F.min(size)).scalar()
-    members = sets.where(size >= shortest_long * threshold - _SLACK)
-    members = members.withColumn("token", F.explode(F.split("tokens", " ")))
-    vocabulary = members.groupBy("token").agg(F.when(shareable, F.count("*")).alias("holders"))
-    rarest_first = F.sort_array(F.collect_list(F.struct("holders", "token")))["token"]
-    cores = (
-        lookup(members, vocabulary.dropna(), ["token"], "inner")
-        .groupBy("set_id")
-        .agg(rarest_first.alias("core"))
-    )
-    viable = F.size("core") >= _fewest_shared(threshold)
-    return materialize(sets.join(cores, "set_id").where(viable))
 
+def _long_pairs(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
+    """The similar pairs of stored families with a long one: ``a``, ``b`` and their ``score``."""
+    pairs = _meetings(left, right, threshold).select("id_a", "id_b").distinct()
+    for side, families in (("a", left), ("b", right)):
+        whole = families.select(F.col("set_id").alias(f"id_{side}"), F.struct("*").alias(side))
+        pairs = join_stored(materialize(pairs), whole, [f"id_{side}"], "inner")
+    return _scored(pairs, threshold)
 
-def _long_hits(cores: DataFrame, threshold: float) -> DataFrame:
-    """The matches in which a set is long.
 
-    Sets of one size and core, such as a family that differs in serial numbers only, score alike
-    against everything. One of them is searched for on behalf of all.
-    """
-    families = cores.groupBy("is_query", "size", "core").agg(
-        F.min("set_id").alias("set_id"), F.min("choice").alias("choice"), F.sum("n").alias("n")
-    )
-    asked = families.where("is_query").drop("choice", "n")
-    pairs = _long_pairs(asked, families.where("NOT is_query"), threshold)
-    hits = _tally(pairs, "a.size", "a.core", "score")
-    members = cores.where("is_query").select("set_id", "size", "core")
-    return members.join(hits, ["size", "core"]).drop("size", "core")
+def _meetings(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
+    """A row for each signature that two sets have in common."""
+    sides = _signatures(left, threshold, "a"), _signatures(right, threshold, "b")
+    return salted_join(*sides, ["signature"], "inner")
 
 
-def _long_pairs(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
-    """The similar pairs with a long set: left as ``a``, right as ``b``, and their ``score``."""
-    meeting = ["token", "long_a", "long_b"]
-    sizes = F.col("size_a"), F.col("size_b")
-    probes, postings = _prefixes(left, threshold, "a", "b"), _prefixes(right, threshold, "b", "a")
-    candidates = (
-        lookup(probes, postings, meeting, "inner")
-        .where(_score(F.least("remaining_a", "remaining_b"), *sizes) >= threshold)
-        .select("id_a", "id_b", *sizes)
-        .distinct()
-    )
-    return (
-        candidates.join(left.withColumnRenamed("set_id", "id_a").alias("a"), "id_a")
-        .join(right.withColumnRenamed("set_id", "id_b").alias("b"), "id_b")
-        .withColumn("score", _score(F.size(F.array_intersect("a.core", "b.core")), *sizes))
-        .where(F.col("score") >= threshold)
-    )
+def _size_bands(threshold: float) -> list[tuple[int, int, int]]:
+    """Ranges of long sizes, first and last, each with the number of tokens in its signatures."""
+
+    def depth(size: int) -> int:
+        shared = max(math.ceil(size * threshold - _SLACK), 1)
+        depths = range(2, min(DEEPEST, shared) + 1)
+        return max((k for k in depths if math.comb(size - shared + k, k) <= SIGNATURES), default=1)
+
+    runs = itertools.groupby(range(SHORT_SET + 1, 1000), depth)
+    opening = [(next(sizes), k) for k, sizes in runs] + [(2**31, 1)]
+    return [(first, beyond - 1, k) for (first, k), (beyond, _) in itertools.pairwise(opening)]
 
 
-def _prefixes(cores: DataFrame, threshold: float, own: str, other: str) -> DataFrame:
-    """Each set's rarest tokens, enough of them that any partner must share one.
+def _signatures(families: DataFrame, threshold: float, side: str) -> DataFrame:
+    """A hash of each choice of tokens that could be the first ones shared with a partner.
 
-    ``remaining`` counts the core from this token on, which bounds an overlap that starts here. A
-    short set asks for long partners only.
+    A pair meets in the size band of its larger set, where the smaller one may be a guest. A set can
+    ``spare`` the part of its core that a match does not need, and skips no more tokens than that.
     """
-    is_long = F.col("size") > SHORT_SET
-    return (
-        spread(cores)
-        .select("set_id", "size", F.posexplode(F.reverse("core")).alias("after", "token"))
-        .where(F.col("after") + 1 >= _fewest_shared(threshold))
-        .select(
-            "token",
-            F.col("set_id").alias(f"id_{own}"),
-            F.col("size").alias(f"size_{own}"),
-            (F.col("after") + 1).alias(f"remaining_{own}"),
-            is_long.alias(f"long_{own}"),
-            F.explode(F.array_distinct(F.array(F.lit(True), ~is_long))).alias(f"long_{other}"),
-        )
+    size, bands = F.col("size"), _size_bands(threshold)
+    listed = ", ".join("struct({} AS low, {} AS high, {} AS depth)".format(*band) for band in bands)
+    is_guest = size < F.col("low")
+    needed = F.when(is_guest, (size + F.col("low")) / (1 + threshold)).otherwise(size) * threshold
+    rows = (
+        spread(families)
+        .select("*", F.split("core", " ").alias("members"), F.inline(F.expr(f"array({listed})")))
+        .withColumns({"spare": F.size("members") - _at_least(needed), "at": F.lit(-1)})
+        .where((size <= F.col("high")) & (F.col("spare") >= 0))
+        .withColumn("signature", F.xxhash64("low"))
+    )
+
+    def extend(rows: DataFrame, chosen: int) -> DataFrame:
+        at, goes_on = F.col("at"), F.col("depth") > chosen
+        choices = F.when(goes_on, F.sequence(at + 1, F.col("spare") + chosen))
+        longer = {
+            "signature": F.xxhash64("signature", F.get("members", at)),
+            "depth": F.when(at < F.col("n_rare"), 1).otherwise(F.col("depth")),
+        }
+        return rows.withColumn("at", F.explode_outer(choices)).withColumns(longer)
+
+    # Two guests have no business with each other: a guest on the left asks for hosts only.
+    rows = reduce(extend, range(max(depth for *_, depth in bands)), rows)
+    asks = F.array(is_guest) if side == "a" else F.array_distinct(F.array(F.lit(False), ~is_guest))
+    return rows.withColumn("hosts_only", F.explode(asks)).select(
+        F.xxhash64("signature", "hosts_only").alias("signature"),
+        F.col("set_id").alias(f"id_{side}"),
     )

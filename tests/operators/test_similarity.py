@@ -1,9 +1,11 @@
 import itertools
 import random
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from quayside.operators import similarity
 from quayside.operators.similarity import best_matches, similar_pairs
 from quayside.sources.tables import from_records
 from tests.compare import assert_same_rows
@@ -68,6 +70,18 @@ def test_a_family_of_tied_entries_is_counted_without_being_paired(spark, common)
     )
 
 
+@pytest.mark.parametrize("threshold", [0.6, 0.75])
+def test_long_titles_of_common_words_meet_few_others(spark, threshold):
+    def title(draw: random.Random) -> str:
+        return " ".join(sorted(f"p{n}w{draw.randrange(20)}" for n in range(draw.randint(12, 20))))
+
+    titles = from_records(spark, [(title(random.Random(n)),) for n in range(4000)], "tokens string")
+    with mock.patch.object(similarity, "_meetings", wraps=similarity._meetings) as meetings:
+        similar_pairs(titles, threshold)
+    candidates = similarity._meetings(*meetings.call_args.args).where("id_a < id_b").distinct()
+    assert candidates.count() < 4000
+
+
 def test_a_threshold_of_zero_is_refused(spark):
     with pytest.raises(ValueError, match="above 0"):
         similar_pairs(from_records(spark, [], "tokens string"), 0)
