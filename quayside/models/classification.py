@@ -9,7 +9,7 @@ from quayside.functions.text import tokens
 from quayside.models.linear import CUTOFF
 from quayside.models.words import rank_labels
 from quayside.operators.groups import commonest, spread
-from quayside.operators.joins import dimension, join_stored
+from quayside.operators.joins import dimension, join_stored, lookup
 from quayside.plans.staging import read_declarations, read_prices
 from quayside.sources.scratch import materialize
 from quayside.sources.tables import read_table
@@ -39,7 +39,9 @@ def tariff_code_suggestions(
     examples = examples.unionByName(tariffs.select(label, tokens("libelle").alias("words")))
 
     recent = lines.where(F.col("date_depot") >= cutoff)
-    ranked = recent.join(rank_labels(examples, recent, codes, "line_id", SUGGESTIONS), "line_id")
+    recent = recent.withColumn("text", F.concat_ws(" ", "words"))
+    texts = spread(recent.select("text", "words").distinct())
+    ranked = lookup(recent, rank_labels(examples, texts, codes, "text", SUGGESTIONS), ["text"])
     suggested = [F.get("ranking", at).alias(f"code_{at + 1}") for at in range(SUGGESTIONS)]
     return ranked.select("line_id", "code_ngp", *suggested)
 

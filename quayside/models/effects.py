@@ -2,80 +2,91 @@
 
 The logarithm of the declared dirhams per kilogram is fitted by least squares as the sum of a code
 effect and an origin effect. Spark reduces the declarations to one cell per code and origin, and
-eliminates the code effects. What remains is one equation per origin of the fixed origin table, a
-system that is solved exactly, with no iteration.
+eliminates the code effects. What remains is one equation per origin of the fixed origin table,
+solved by conjugate gradients.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.casts import positive
 from quayside.operators.joins import dimension
 from quayside.plans.staging import read_declarations, with_rate
 from quayside.plans.trade.peers import per_kg
+from quayside.sources.scratch import materialize
 from quayside.sources.tables import from_records, read_table
 
-# Several times the number of countries there are; it bounds the system at 32 MB.
-MAX_ORIGINS = 2000
+# Up to this many origins the coefficients fit in 32 MB, and a step of the solver needs no job.
+DENSE_ORIGINS = 2000
+TOLERANCE = 1e-12
 
+# Multiplies the system's coefficients by one effect per origin.
+Product = Callable[[np.ndarray], np.ndarray]
 
-def origin_effects(observations: DataFrame, origins: list[str]) -> DataFrame:
-    """Fit ``y`` by ``code_ngp`` and ``pays``; a ``price_level`` of 1.1 is 10% above the average."""
-    size, position = len(origins), {origin: at for at, origin in enumerate(origins)}
-    by_code = (
-        observations.groupBy("code_ngp", "pays")
-        .agg(F.count("y").alias("n"), F.sum("y").alias("total"))
-        .where((F.col("n") > 0) & F.col("pays").isin(origins))
-        .groupBy("code_ngp")
-        .agg(F.collect_list(F.struct("pays", "n", "total")).alias("cells"))
-    )
 
-    def partial_equations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Per origin: a coefficient for every origin, the right-hand side, and the row count."""
-        system = np.zeros((size, size + 2))
-        for cells in (cells for batch in batches for cells in batch["cells"].to_pylist()):
-            at = [position[cell["pays"]] for cell in cells]
-            n, total = np.array([(cell["n"], cell["total"]) for cell in cells]).T
-            system[np.ix_(at, at)] += np.diag(n) - np.outer(n, n) / n.sum()
-            system[at, size] += total - n * total.sum() / n.sum()
-            system[at, size + 1] += n
-        filled = np.flatnonzero(system)
-        yield pa.record_batch({"at": filled, "term": system.ravel()[filled]})
-
-    terms = by_code.mapInArrow(partial_equations, "at long, term double")
-    terms = terms.groupBy("at").agg(F.sum("term").alias("term")).toArrow()
-    system = np.zeros((size, size + 2))
-    system.flat[terms["at"].to_numpy()] = terms["term"].to_numpy()
-
-    counts = system[:, size + 1]
-    levels = np.exp(_solve(system[:, :size], system[:, size], counts))
-    used = [(o, int(n), float(level)) for o, n, level in zip(origins, counts, levels) if n]
+def origin_effects(observations: DataFrame) -> DataFrame:
+    """Fit ``y`` by ``code_ngp`` and ``pays``; a ``price_level`` of 1.1 is 10% above the average."""
+    cells = observations.groupBy("code_ngp", "pays").agg(F.count("y").alias("n"), F.avg("y"))
+    cells = materialize(cells.toDF("code_ngp", "pays", "n", "y").where("n > 0"))
+    origins = _deviations(cells, F.col("y")).orderBy("pays").toPandas()
+    names, counts = origins["pays"].tolist(), origins["n"].to_numpy()
+    product = (_dense_product if len(names) <= DENSE_ORIGINS else _spark_product)(cells, names)
+    levels = np.exp(_solve(product, origins["deviation"].to_numpy(), counts))
     schema = "pays string, n_declarations bigint, price_level double"
-    return from_records(observations.sparkSession, used, schema)
+    return from_records(observations.sparkSession, zip(names, counts, levels), schema)
+
+
+def _deviations(cells: DataFrame, value: Column) -> DataFrame:
+    """Per origin, its rows and the sum over them of a value less its code's mean."""
+    code, n = Window.partitionBy("code_ngp"), F.col("n")
+    centred = cells.withColumn("centred", value - F.sum(n * value).over(code) / F.sum(n).over(code))
+    deviation = F.sum(n * F.col("centred")).alias("deviation")
+    return centred.groupBy("pays").agg(F.sum(n).alias("n"), deviation)
+
+
+def _spark_product(cells: DataFrame, names: list[str]) -> Product:
+    def product(effects: np.ndarray) -> np.ndarray:
+        given = from_records(cells.sparkSession, zip(names, effects), "pays string, effect double")
+        sums = _deviations(cells.join(dimension(given), "pays"), F.col("effect")).toPandas()
+        return sums.set_index("pays")["deviation"][names].to_numpy()
+
+    return product
+
+
+def _dense_product(cells: DataFrame, names: list[str]) -> Product:
+    share = F.col("n") / F.sum("n").over(Window.partitionBy("code_ngp"))
+    others = cells.select("code_ngp", F.col("pays").alias("other"), share.alias("share"))
+    links = cells.join(others, "code_ngp").where("pays <> other").groupBy("pays", "other")
+    links = links.agg(F.sum(F.col("n") * F.col("share")).alias("weight")).toPandas()
+    weights = links.pivot(index="pays", columns="other", values="weight")
+    weights = weights.reindex(index=names, columns=names).fillna(0.0).to_numpy()
+    return (np.diag(weights.sum(axis=1)) - weights).dot
 
 
-def _solve(coefficients: np.ndarray, right_side: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Effects are fixed only up to a constant among linked origins; each such set averages zero."""
-    linked = (coefficients != 0) | np.eye(len(counts), dtype=bool)
-    for _ in range(len(counts).bit_length()):
-        linked = linked.astype(float) @ linked > 0
-    centring = linked * np.maximum(counts, 1)
-    return np.linalg.solve(coefficients + centring, right_side)
+def _solve(product: Product, residual: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Effects are fixed only up to a constant among linked origins. Every step is a residual over
+    the row counts, which keeps the average of each such set at zero."""
+    effects, direction = np.zeros(len(counts)), residual / counts
+    error = residual @ direction
+    while np.abs(residual / counts).max(initial=0) > TOLERANCE:
+        image = product(direction)
+        step = error / (direction @ image)
+        effects, residual = effects + step * direction, residual - step * image
+        earlier, error = error, residual @ (residual / counts)
+        direction = residual / counts + error / earlier * direction
+    return effects
 
 
 def origin_price_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each origin's price level per kilogram, for the same goods."""
-    listed = read_table(spark, data_dir, "country_currencies").select("pays").take(MAX_ORIGINS + 1)
-    if len(listed) > MAX_ORIGINS:
-        raise ValueError(f"country_currencies lists more than {MAX_ORIGINS} origins")
+    origins = read_table(spark, data_dir, "country_currencies").select("pays")
     codes = read_table(spark, data_dir, "tariff_codes").select("code_ngp")
-    observations = (
+    return origin_effects(
         with_rate(read_declarations(spark, data_dir), read_table(spark, data_dir, "fx_rates"))
         .join(dimension(codes), "code_ngp", "left_semi")
+        .join(dimension(origins), "pays", "left_semi")
         .withColumn("y", F.log(per_kg("valeur_initiale") * positive(F.col("mad_rate"))))
     )
-    return origin_effects(observations, [row.pays for row in listed])

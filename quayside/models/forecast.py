@@ -2,7 +2,7 @@
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.operators.calendars import zero_filled
@@ -20,9 +20,10 @@ def daily_volume_forecast(
 ) -> DataFrame:
     """Forecast each product family's daily filings from ``first_day`` on, beside the true counts.
 
-    All families share the weekly rhythm, so it is estimated once from their total: the mean of
-    each weekday over recent weeks, without its highest and lowest day, which removes one-off
-    closures and rushes. Each family then gets its recent share of that total.
+    A weekday's usual count is its mean over recent weeks without the highest and lowest day, which
+    removes one-off closures and rushes. A small family has too few filings for that, so its own
+    rhythm is mixed with that of all families: the more its departures from the common rhythm look
+    like noise, the less they count (a James-Stein estimate).
     """
     start = first_day - datetime.timedelta(weeks=HISTORY_WEEKS)
     end = first_day + datetime.timedelta(days=days - 1)
@@ -37,17 +38,24 @@ def daily_volume_forecast(
     calendar = F.explode(F.sequence(F.lit(start), F.lit(end)))
     grid = families.select("famille").distinct().withColumn("filing_day", calendar)
     series = materialize(zero_filled(counts, grid).withColumn("weekday", F.weekday("filing_day")))
-    history = series.where(F.col("filing_day") < first_day)
+    history = series.where(F.col("filing_day") < first_day).withColumnRenamed("n_actual", "n")
 
     trimmed_mean = (F.sum("n") - F.max("n") - F.min("n")) / (HISTORY_WEEKS - 2)
-    totals = history.groupBy("weekday", "filing_day").agg(F.sum("n_actual").alias("n"))
+    totals = history.groupBy("weekday", "filing_day").agg(F.sum("n").alias("n"))
     rhythm = totals.groupBy("weekday").agg(trimmed_mean.alias("usual_total"))
-    volumes = history.groupBy("famille").agg(F.sum("n_actual").alias("volume"))
-    share = F.zeroifnull(F.try_divide("volume", history.agg(F.sum("n_actual")).scalar()))
-    forecast = (share * F.col("usual_total")).alias("forecast")
-    return (
-        series.where(F.col("filing_day") >= first_day)
-        .join(rhythm, "weekday")
-        .join(volumes, "famille")
-        .select("famille", "filing_day", "n_actual", forecast)
+    weekdays = history.groupBy("famille", "weekday").agg(
+        trimmed_mean.alias("own"), F.sum("n").alias("volume"), F.avg("n").alias("mean")
     )
+
+    family, own, common = Window.partitionBy("famille"), F.col("own"), F.col("common")
+    share = F.try_divide(F.sum("volume").over(family), history.agg(F.sum("n")).scalar())
+    # Counts vary at least as a Poisson variable does, whose variance is its mean.
+    noise = F.sum("mean").over(family) / (HISTORY_WEEKS - 2)
+    trust = F.greatest(1 - F.try_divide(noise, F.sum((own - common) ** 2).over(family)), F.lit(0))
+    usual = (
+        weekdays.join(rhythm, "weekday")
+        .withColumn("common", F.zeroifnull(share) * F.col("usual_total"))
+        .withColumn("forecast", common + trust * (own - common))
+    )
+    future = series.where(F.col("filing_day") >= first_day).join(usual, ["famille", "weekday"])
+    return future.select("famille", "filing_day", "n_actual", "forecast")

@@ -144,7 +144,7 @@ def inspection_queue(
 
     They are ranked by the dirhams that an inspection is expected to add to the declared value.
     """
-    history, recent = _inspections(spark, data_dir, cutoff)
+    history, recent = _inspections(spark, data_dir, cutoff, unassessed_too=True)
     declared = positive(F.col("valeur_initiale"))
     uplift = clamp(F.greatest(F.col("valeur") / declared - 1, F.lit(0.0)), MAX_UPLIFT)
     scored = (
@@ -175,11 +175,15 @@ def _risk_model_path(lake: Lake) -> str:
 
 
 def _inspections(
-    spark: SparkSession, data_dir: str, cutoff: datetime.date
+    spark: SparkSession, data_dir: str, cutoff: datetime.date, unassessed_too: bool = False
 ) -> tuple[DataFrame, DataFrame]:
-    """The usable declarations filed before the cutoff, and those filed from then on."""
+    """The usable declarations filed before the cutoff, and those filed from then on.
+
+    The earlier ones always have an assessed value.
+    """
+    assessed = (F.col("valeur") > 0) | (F.lit(unassessed_too) & (F.col("date_depot") >= cutoff))
     usable = read_declarations(spark, data_dir).where(
-        (F.col("valeur_initiale") > 0) & (F.col("valeur") > 0) & (F.col("poids_initial") > 0)
+        (F.col("valeur_initiale") > 0) & assessed & (F.col("poids_initial") > 0)
     )
     rated = with_rate(usable, read_table(spark, data_dir, "fx_rates"))
     return rated.where(F.col("date_depot") < cutoff), rated.where(F.col("date_depot") >= cutoff)

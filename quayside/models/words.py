@@ -10,15 +10,13 @@ from pyspark.sql import functions as F
 from quayside.operators.joins import lookup
 from quayside.sources.scratch import materialize
 
-# A label seen in a smaller share of a word's examples is taken for noise, and is not learned.
-MIN_SHARE = 0.02
-
 
 def word_votes(examples: DataFrame) -> DataFrame:
     """Per ``word`` of the examples, its ``votes`` for labels.
 
     A vote is the label's share of the word's examples. It weighs more the more those examples
-    agree, so filler words hardly count, and less for a word seen only once or twice.
+    agree, so filler words hardly count, and less for a word seen only once or twice. Every vote
+    is kept, so a word has at most as many as there are labels.
     """
     counts = examples.select(F.explode("words").alias("word"), "label").groupBy("word", "label")
     word, share, n = Window.partitionBy("word"), F.col("share"), F.col("n")
@@ -27,7 +25,6 @@ def word_votes(examples: DataFrame) -> DataFrame:
         .withColumn("n", F.sum("count").over(word))
         .withColumn("share", F.col("count") / n)
         .withColumn("vote", share * F.sum(share * share).over(word) * n / (n + 1))
-        .where(share >= MIN_SHARE)
         .groupBy("word")
         .agg(F.collect_list(F.struct("label", "vote")).alias("votes"))
     )

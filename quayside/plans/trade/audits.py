@@ -61,19 +61,19 @@ def first_digit_screening(spark: SparkSession, data_dir: str, *, min_rows: int =
     """Test each origin's declared values against Benford's law, which invented amounts break.
 
     ``excess_digit`` is the most over-represented first digit; values held just under a control
-    threshold show there. Below ``min_rows``, a nine is expected too rarely for the test to hold.
+    threshold show there. Below ``min_rows``, a nine is expected too rarely for the test to hold,
+    and the origin is listed with its count alone.
     """
     n, declared = F.col("n_declarations"), F.col("valeur_initiale")
     counters = [F.count_if(F.col("digit") == str(digit)).alias(f"n_{digit}") for digit in BENFORD]
     counts = (
         read_declarations(spark, data_dir)
-        .where(declared > 0)
         .withColumn("digit", F.substring(to_cents(declared).cast("string"), 1, 1))
         .groupBy("pays")
-        .agg(F.count("*").alias("n_declarations"), *counters)
-        .where(n >= min_rows)
+        .agg(F.count_if(declared > 0).alias("n_declarations"), *counters)
     )
-    excess = {digit: F.col(f"n_{digit}") / n - share for digit, share in BENFORD.items()}
+    enough = F.when(n >= max(min_rows, 1), n)
+    excess = {digit: F.col(f"n_{digit}") / enough - share for digit, share in BENFORD.items()}
     excesses = F.array(*excess.values())
     tested = counts.select(
         "pays",

@@ -1,11 +1,11 @@
 -- uses: stg_declarations
 WITH digits AS (
-    SELECT pays, list(ltrim(valeur_initiale::VARCHAR, '0.')[1]::INTEGER) AS seen
-    FROM stg_declarations WHERE valeur_initiale > 0
-    GROUP BY pays HAVING count(*) >= 110
+    SELECT pays, [ltrim(v::VARCHAR, '0.')[1]::INTEGER FOR v IN list(valeur_initiale) IF v > 0] AS seen
+    FROM stg_declarations
+    GROUP BY pays
 ), shares AS (
     SELECT pays, len(seen) AS n, digit, log10(1 + 1 / digit) AS expected,
-           len([d FOR d IN seen IF d = digit]) / n - expected AS excess
+           len([d FOR d IN seen IF d = digit]) / if(n >= 110, n, NULL) - expected AS excess
     FROM (SELECT *, unnest(range(1, 10))::INTEGER AS digit FROM digits)
 )
 SELECT pays, n AS n_declarations, sum(n * excess ^ 2 / expected) AS chi_square,

@@ -8,15 +8,16 @@ import pandas as pd
 import pytest
 
 from quayside.jobs import JOBS
-from quayside.models import revaluation
+from quayside.models import effects, revaluation
 from quayside.models.anomalies import declaration_anomaly_scores
 from quayside.models.effects import origin_price_effects
 from quayside.models.forecast import FIRST_DAY, daily_volume_forecast
 from quayside.models.linear import CUTOFF
 from quayside.models.segments import lane_risk_segments
+from quayside.models.words import rank_labels
 from quayside.plans.gold.valuation import declarations_in_mad
 from quayside.session import run_together
-from quayside.sources.tables import SCHEMAS
+from quayside.sources.tables import SCHEMAS, from_records
 from tests.compare import assert_same_rows
 from tests.samples import declaration, rate, read_rows, tariff
 
@@ -160,7 +161,43 @@ def test_the_forecast_is_as_good_as_each_familys_weekday_mean(spark, medium_dir,
     assert_same_rows(again.drop("n_actual"), scored.drop("n_actual"))
 
 
-def test_origin_effects_are_recovered_whatever_the_product_mix(spark, tables):
+def test_families_keep_their_own_weekly_rhythm(spark, tables):
+    draw = np.random.default_rng(1)
+    days = [FIRST_DAY + datetime.timedelta(days=n) for n in range(-56, 28)]
+    means = {"office": [60 if day.weekday() < 5 else 3 for day in days], "flat": [40] * len(days)}
+    counts = {family: draw.poisson(mean) for family, mean in means.items()}
+    filed = [
+        declaration(0, code_ngp=family, date_depot=str(day))
+        for family in counts
+        for day in np.repeat(days, counts[family])
+    ]
+    data = tables(declarations=filed, tariff_codes=[tariff(name, famille=name) for name in means])
+    scored = daily_volume_forecast(spark, data).toPandas()
+    weeks = np.array(list(counts.values())).reshape(2, 12, 7)
+    baseline = np.abs(weeks[:, 8:] - weeks[:, :8].mean(axis=1, keepdims=True)).sum()
+    assert (scored["forecast"] - scored["n_actual"]).abs().sum() <= 1.15 * baseline
+
+
+def test_a_filing_not_yet_assessed_can_be_queued(spark, tables):
+    past = [declaration(n, date_depot="2025-06-02", valeur=100.0 + n % 2) for n in range(20)]
+    waiting = declaration(99, date_depot=str(CUTOFF), valeur=None)
+    data = tables(declarations=[*past, waiting], fx_rates=[rate()])
+    assert_same_rows(revaluation.inspection_queue(spark, data).select("id"), [(99,)])
+
+
+def test_a_word_spread_over_many_labels_still_votes(spark):
+    examples = [(f"m{n}", ["spread"]) for n in range(60)] + [("popular", ["other"])] * 9
+    examples = from_records(spark, examples, "label string, words array<string>")
+    texts = from_records(spark, [(1, ["spread"])], "key int, words array<string>")
+    ranked = rank_labels(examples, texts, examples.select("label").distinct(), "key", 1)
+    assert_same_rows(ranked, [(1, ["m0"])])
+
+
+@pytest.mark.parametrize("dense_origins", [2000, 0], ids=["few", "as_if_many"])
+def test_origin_effects_are_recovered_whatever_the_product_mix(
+    spark, tables, monkeypatch, dense_origins
+):
+    monkeypatch.setattr(effects, "DENSE_ORIGINS", dense_origins)
     levels = {"A": 2.0, "B": 0.5, "C": 1.0, "D": 3.0, "E": 1 / 3, "Alone": 1.0}
     trade = {"1": "AAB", "20": "BC", "300": "CAB", "4": "DE", "50": ["Alone"]}
     shipments = [(code, origin) for code, origins in trade.items() for origin in origins]
