@@ -4,6 +4,8 @@ In a declaration, a column ending in ``_initial(e)`` is what the importer declar
 column is what customs assessed.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from quayside.functions.casts import to_date, to_price, to_value, to_weight, tri
 from quayside.operators.checks import Check
 from quayside.operators.standardize import Dataset, DuplicateKey
 
-# The shop whose pages are collected, and how its prices are labelled.
+# The shop whose pages are collected unless another is named, and how its prices are labelled.
 SHOP_URL = "https://www.bazar.example"
 SHOP_NAME = "bazar.example"
 PRICE_TYPE = "RETAIL_TTC"
@@ -51,16 +53,30 @@ DECLARATIONS = Dataset(
     expected_rows=5000,
 )
 
-WEB_PRICES = Dataset(
-    name="web_prices",
-    rules=PRICE_RULES,
-    duplicate_key=DuplicateKey("duplicate_url", ("url",)),
-    expected_rows=58,
-    checks=(
-        Check("invalid_url", "url", lambda url: url.isNull() | ~url.startswith(SHOP_URL)),
-        Check("invalid_price", "prix", lambda prix: prix.isNull() | (prix <= 0)),
-    ),
-)
+
+class Shop(NamedTuple):
+    """Where a shop's links start, and the labels that its prices get."""
+
+    url: str = SHOP_URL
+    name: str = SHOP_NAME
+    price_type: str = PRICE_TYPE
+
+
+def prices_of(shop_url: str) -> Dataset:
+    """The prices of the shop whose links start with ``shop_url``."""
+    return Dataset(
+        name="web_prices",
+        rules=PRICE_RULES,
+        duplicate_key=DuplicateKey("duplicate_url", ("url",)),
+        expected_rows=58,
+        checks=(
+            Check("invalid_url", "url", lambda url: url.isNull() | ~url.startswith(shop_url)),
+            Check("invalid_price", "prix", lambda prix: prix.isNull() | (prix <= 0)),
+        ),
+    )
+
+
+WEB_PRICES = prices_of(SHOP_URL)
 
 
 def _null_or_nan(amount: Column) -> Column:

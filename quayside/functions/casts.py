@@ -43,6 +43,15 @@ def to_number(text: Column) -> Column:
     return finite(F.regexp_extract(text, _DECIMAL_NUMBER, 1).try_cast("double"))
 
 
+def text_to_price(text: Column) -> Column:
+    """A decimal number as a shop price, rounded from its digits rather than from a double.
+
+    The double only settles the sizes for which a decimal cast would fail or take very long.
+    """
+    size, digits = F.abs(to_number(text)), F.regexp_extract(text, _DECIMAL_NUMBER, 1)
+    return to_price(F.when(size < 0.001, "0").when(size < 1e9, digits))
+
+
 def finite(number: Column) -> Column:
     """The number, or null for NaN and the infinities. Spark orders NaN above infinity."""
     return F.when(F.abs(number) < float("inf"), number)

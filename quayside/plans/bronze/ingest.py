@@ -1,8 +1,9 @@
 """Copying the declarations database and the collector's CSV files to Bronze Parquet."""
 
 import logging
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.datasets import DECLARATIONS, PRICE_COLUMNS, WEB_PRICES
@@ -14,6 +15,7 @@ from quayside.sources import files
 from quayside.sources.csv_files import field_value, read_csv_texts, split_files
 from quayside.sources.jdbc import read_jdbc
 from quayside.sources.parquet import CopyReport, overwrite_parquet, verify_copy
+from quayside.sources.scratch import cached
 from quayside.sources.sqlite import read_sqlite
 from quayside.sources.tables import TableScan, from_records, read_table, table_path
 
@@ -23,11 +25,11 @@ REPORT_SCHEMA = """dataset string, source_rows bigint, bronze_rows bigint, n_col
     columns_match boolean, verdict string, bronze_bytes bigint"""
 
 
-def price_rows(records: DataFrame) -> DataFrame:
+def price_rows(records: DataFrame, number: Callable[[Column], Column] = to_number) -> DataFrame:
     """The loadable records of ``split_files`` as Bronze rows: text as it is, a numeric price."""
     fields = [field_value(F.col("fields")[at]).alias(name) for at, name in enumerate(PRICE_COLUMNS)]
     loadable = records.where(F.col("refusal").isNull())
-    return loadable.select(fields).withColumn("prix", to_number(F.col("prix")))
+    return loadable.select(fields).withColumn("prix", number(F.col("prix")))
 
 
 def refused_records(records: DataFrame) -> DataFrame:
@@ -60,19 +62,19 @@ def load_declarations(
 
 def load_prices(csv_files: DataFrame, lake: Lake) -> CopyReport:
     """Load CSV texts into Bronze. What is refused goes to ``quarantine/price_files``."""
-    records, seen = split_files(csv_files, PRICE_COLUMNS), Observation()
-    counted = records.observe(
-        seen,
+    seen, quarantine = Observation(), lake.path("quarantine", "price_files")
+    counters = (
         F.count_if(F.col("refusal").isNull()).alias("loadable"),
         F.count_if(F.col("record_no").isNull()).alias("refused_files"),
         F.count_if(F.col("refusal") == "RAGGED").alias("refused_records"),
     )
-    prices, quarantine = price_rows(counted), lake.path("quarantine", "price_files")
-    run_together(
-        csv_files.sparkSession,
-        lambda: overwrite_parquet(prices, table_path(lake.bronze, WEB_PRICES.name)),
-        lambda: overwrite_parquet(refused_records(records), quarantine),
-    )
+    with cached(split_files(csv_files, PRICE_COLUMNS)) as records:
+        prices = price_rows(records.observe(seen, *counters))
+        run_together(
+            csv_files.sparkSession,
+            lambda: overwrite_parquet(prices, table_path(lake.bronze, WEB_PRICES.name)),
+            lambda: overwrite_parquet(refused_records(records), quarantine),
+        )
     refused = seen.get["refused_files"], seen.get["refused_records"]
     if any(refused):
         log.warning("refused %d price files and %d ragged records; see %s", *refused, quarantine)

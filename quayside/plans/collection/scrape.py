@@ -6,10 +6,10 @@ and only then are repeated links dropped: a repeat uses up a place under the cap
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayside.datasets import HOME_CURRENCY, PRICE_COLUMNS, PRICE_TYPE, SHOP_NAME, SHOP_URL
+from quayside.datasets import HOME_CURRENCY, PRICE_COLUMNS, PRICE_TYPE, SHOP_NAME, SHOP_URL, Shop
 from quayside.functions.casts import utc_day
 from quayside.functions.listings import absolute_url, price_amount, price_currency
 from quayside.functions.text import non_empty, strip
@@ -19,13 +19,13 @@ from quayside.operators.groups import first_rows
 from quayside.plans.collection.export import write_price_csv
 from quayside.plans.collection.pages import BLOCKING_STATUSES, OK_STATUS, with_outcome
 from quayside.sources.cards import extract_cards
+from quayside.sources.parquet import overwrite_parquet
 from quayside.sources.scratch import materialize
 from quayside.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
 MAX_PER_CATEGORY = 20
-LOGGED_CATEGORIES = 1000
 _READING_ORDER = ("seq", "card_no")
 
 
@@ -61,19 +61,26 @@ def cap_offers(offers: DataFrame, max_per_category: int) -> DataFrame:
 
 def collect_prices(
     offers: DataFrame,
-    output_dir: str,
+    lake: Lake,
     max_per_category: int = MAX_PER_CATEGORY,
-    shop_name: str = SHOP_NAME,
+    shop: Shop = Shop(),
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Write the capped, first-seen offers as CSV, and return them with their ``run_id``."""
+    """Write the capped, first-seen offers as CSV, and return them with their ``run_id``.
+
+    The files go to ``output_dir``, or else to the lake's ``landing``. The rows per category are
+    kept under its ``reports``.
+    """
     capped, repeated = materialize(cap_offers(offers, max_per_category)), F.col("repeated")
-    labels = {"type_prix": F.lit(PRICE_TYPE), "site_source": F.lit(shop_name)}
+    labels = {"type_prix": F.lit(shop.price_type), "site_source": F.lit(shop.name)}
     prices = capped.where(~repeated).withColumns(labels).select("run_id", *PRICE_COLUMNS)
-    write_price_csv(prices, output_dir)
+    write_price_csv(prices, output_dir or lake.path("landing"))
 
-    tally = capped.rollup("categorie").agg(*_kept_counts()).fillna("all categories")
-    for line in tally.orderBy(F.desc("n_products"), "categorie").take(LOGGED_CATEGORIES):
-        log.info("%s: wrote %d prices, skipped %d duplicates", *line)
+    seen, report = Observation(), lake.path("reports", "prices_per_category")
+    tally = capped.groupBy("categorie").agg(*_kept_counts())
+    overwrite_parquet(tally.observe(seen, *(F.sum(n).alias(n) for n in tally.columns[1:])), report)
+    totals = seen.get["n_products"], seen.get["n_duplicates"]
+    log.info("all categories: wrote %d prices, skipped %d duplicates; see %s", *totals, report)
     return prices
 
 
@@ -104,21 +111,30 @@ def scrape_price_rows(
     spark: SparkSession,
     data_dir: str,
     *,
+    lake: Lake | None = None,
     max_per_category: int = MAX_PER_CATEGORY,
     output_dir: str | None = None,
+    shop_url: str = SHOP_URL,
+    shop_name: str = SHOP_NAME,
+    price_type: str = PRICE_TYPE,
 ) -> DataFrame:
     """Turn crawled pages into capped, de-duplicated price rows, and write them as CSV."""
-    output_dir = output_dir or Lake.scratch(spark).path("landing")
-    offers = read_offers(read_table(spark, data_dir, "listing_pages"))
-    return collect_prices(offers, output_dir, max_per_category)
+    lake, shop = lake or Lake.scratch(spark), Shop(shop_url, shop_name, price_type)
+    offers = read_offers(read_table(spark, data_dir, "listing_pages"), shop.url)
+    return collect_prices(offers, lake, max_per_category, shop, output_dir)
 
 
 def scrape_run_report(
-    spark: SparkSession, data_dir: str, *, max_per_category: int = MAX_PER_CATEGORY
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    max_per_category: int = MAX_PER_CATEGORY,
+    shop_url: str = SHOP_URL,
 ) -> DataFrame:
     """Count the cards found, accepted, kept and skipped as repeats, per run and category."""
     pages = read_table(spark, data_dir, "listing_pages")
-    offers = read_offers(pages).select("run_id", *_READING_ORDER, "categorie", "url", "accepted")
+    offers = read_offers(pages, shop_url)
+    offers = offers.select("run_id", *_READING_ORDER, "categorie", "url", "accepted")
     categories = read_table(spark, data_dir, "price_categories")
     return report_runs(pages, materialize(offers), categories, max_per_category)
 

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.datasets import DECLARATIONS
+from quayside.datasets import DECLARATIONS, WEB_PRICES
 from quayside.errors import DataCheckError
 from quayside.lake import Lake
 from quayside.operators.checks import require_unique
@@ -23,19 +23,20 @@ from quayside.plans.gold.valuation import (
     read_valued,
 )
 from quayside.plans.quality.assertions import report_test, without_positive_value
+from quayside.plans.silver.merge import current_declarations
 from quayside.plans.staging import (
     corrections,
+    publish_declarations_view,
+    publish_prices_view,
     read_declarations,
-    read_prices,
-    read_typed,
-    stage_declarations,
-    stage_prices,
+    typed_query,
 )
 from quayside.session import run_together
-from quayside.sources.catalog import publish_view, replace_table
+from quayside.sources.catalog import replace_table, scanning
 from quayside.sources.scratch import materialize
 from quayside.sources.tables import from_records, read_table
 
+CORRECTED = "corrected_declarations"
 FACTS = "fct_declarations_valuation"
 RISK_MART = "mart_risk_by_hs_code"
 DAILY_MART = "mart_daily_kpis"
@@ -70,7 +71,8 @@ def risk_by_code(facts: DataFrame) -> DataFrame:
         F.try_divide(_in_class("MINORE"), F.count("classe")).alias("share_minore"),
         F.count_if("raised").alias("n_raised"),
     )
-    medians = exact_quantiles(facts, ["code_ngp"], F.col("ratio"), {"median_ratio": 0.5})
+    ratios = materialize(facts.select("code_ngp", "ratio").dropna(subset="ratio"))
+    medians = exact_quantiles(ratios, ["code_ngp"], F.col("ratio"), {"median_ratio": 0.5})
     *leading, last = counts.columns
     return counts.join(medians, "code_ngp", "left").select(*leading, "median_ratio", last)
 
@@ -94,18 +96,31 @@ def publish_gold(
     return replace_table(rows, lake, "gold", name, audit=audit)
 
 
+def stored_silver(spark: SparkSession, lake: Lake) -> tuple[str, str]:
+    """Queries for a lake's Silver declarations and prices.
+
+    Once corrections have been merged, the corrected declarations are published and used instead.
+    """
+    filed, prices = (lake.path("silver", each.name) for each in (DECLARATIONS, WEB_PRICES))
+    merged = current_declarations(spark, lake)
+    if not merged.next_batch():
+        return scanning(spark, filed), scanning(spark, prices)
+    replace_table(merged.read(), lake, "silver", CORRECTED)
+    return f"SELECT * FROM {lake.table(CORRECTED)}", scanning(spark, prices)
+
+
 def build_gold(
-    declarations: DataFrame,
-    prices: DataFrame,
+    declarations_query: str,
+    prices_query: str,
     tariffs: DataFrame,
     rates: DataFrame,
     lake: Lake,
     bounds: Bounds = Bounds(),
 ) -> DataFrame:
     """From Silver, build the views, then the facts, then the marts, and reconcile the tables."""
-    spark = declarations.sparkSession
-    staged = publish_view(stage_declarations(declarations), "stg_declarations")
-    staged_prices = publish_view(stage_prices(prices), "stg_market_prices")
+    spark = tariffs.sparkSession
+    staged = publish_declarations_view(spark, declarations_query, lake)
+    staged_prices = publish_prices_view(spark, prices_query, lake)
     market, n_declarations, n_prices, _ = run_together(
         spark,
         lambda: Market.build(staged_prices, tariffs, rates),
@@ -167,7 +182,6 @@ def mart_risk_by_hs_code(
 ) -> DataFrame:
     """Publish the mart of valuation risk per tariff code."""
     facts = valuation_facts(read_valued(spark, data_dir))
-    facts = materialize(facts.select("code_ngp", "famille", "ratio", "classe", "raised"))
     return publish_gold(risk_by_code(facts), lake or Lake.scratch(spark), RISK_MART)
 
 
@@ -184,16 +198,18 @@ def silver_to_gold_run(
     lake: Lake | None = None,
     lower_bound: float = LOWER_BOUND,
     upper_bound: float = UPPER_BOUND,
+    from_silver: bool = False,
 ) -> DataFrame:
-    """Build, test and reconcile all staging views and Gold tables; one summary row for each."""
-    return build_gold(
-        read_typed(spark, data_dir, DECLARATIONS),
-        read_prices(spark, data_dir),
-        read_table(spark, data_dir, "tariff_codes"),
-        read_table(spark, data_dir, "fx_rates"),
-        lake or Lake.scratch(spark),
-        Bounds(lower_bound, upper_bound),
-    )
+    """Build, test and reconcile all staging views and Gold tables; one summary row for each.
+
+    With ``from_silver``, declarations and prices come from the lake's Silver, with any merged
+    corrections, and the data folder supplies only the lookup tables.
+    """
+    lake = lake or Lake.scratch(spark)
+    typed = (typed_query(spark, data_dir, each) for each in (DECLARATIONS, WEB_PRICES))
+    silver = stored_silver(spark, lake) if from_silver else typed
+    lookups = (read_table(spark, data_dir, name) for name in ("tariff_codes", "fx_rates"))
+    return build_gold(*silver, *lookups, lake, Bounds(lower_bound, upper_bound))
 
 
 def _in_class(classe: str) -> Column:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.datasets import WEB_PRICES
 from quayside.functions.text import token_set, tokens
 from quayside.lake import Lake
 from quayside.operators.groups import spread
@@ -10,8 +11,10 @@ from quayside.operators.joins import lookup
 from quayside.operators.similarity import best_matches, jaccard
 from quayside.operators.thresholds import backtest
 from quayside.plans.market.products import product_names
+from quayside.plans.silver.rebuild import read_silver
 from quayside.plans.staging import read_prices
 from quayside.sources.catalog import publish_view, replace_table
+from quayside.sources.scratch import materialize
 from quayside.sources.tables import read_table
 
 MATCHES = "product_matches"
@@ -25,6 +28,7 @@ def with_best_match(goods: DataFrame, catalogue: DataFrame, min_score: float) ->
     Lines with the same words are searched for once.
     """
     lines = spread(goods).withColumn("tokens", token_set("designation"))
+    lines = materialize(lines.drop("designation"))
     best = best_matches(lines.select("tokens").distinct(), catalogue, min_score)
     return lookup(lines, best, ["tokens"]).drop("tokens")
 
@@ -41,19 +45,27 @@ def publish_matches(
         F.col("score").alias("match_score"),
         F.zeroifnull("n_best").alias("n_best"),
     )
-    stored = replace_table(matches, lake, "silver", MATCHES)
-    return publish_view(stored, "stg_product_matches")
+    replace_table(matches, lake, "silver", MATCHES)
+    stored = f"SELECT * FROM {lake.table(MATCHES)}"
+    return publish_view(goods.sparkSession, stored, lake, "stg_product_matches")
 
 
 def product_matching(
-    spark: SparkSession, data_dir: str, *, lake: Lake | None = None, min_score: float = MIN_SCORE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    lake: Lake | None = None,
+    min_score: float = MIN_SCORE,
+    from_silver: bool = False,
 ) -> DataFrame:
     """Match every goods line to the product that shares the largest part of their words.
 
     Ties go to the first name, and ``n_best`` above 1 shows that the description is ambiguous.
+    With ``from_silver``, the products are those of the lake's Silver prices.
     """
-    goods, prices = read_table(spark, data_dir, "declared_goods"), read_prices(spark, data_dir)
-    return publish_matches(goods, prices, lake or Lake.scratch(spark), min_score)
+    lake = lake or Lake.scratch(spark)
+    prices = read_silver(spark, lake, WEB_PRICES) if from_silver else read_prices(spark, data_dir)
+    return publish_matches(read_table(spark, data_dir, "declared_goods"), prices, lake, min_score)
 
 
 def match_threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

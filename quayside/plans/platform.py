@@ -6,104 +6,130 @@ with the same ``run_id`` takes up the work at the first stage without a receipt.
 
 import datetime
 import logging
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.datasets import DECLARATIONS, WEB_PRICES
+from quayside.datasets import DECLARATIONS, PRICE_TYPE, SHOP_NAME, SHOP_URL, WEB_PRICES, Shop
 from quayside.lake import Lake
 from quayside.operators.groups import union_all
-from quayside.plans.bronze.ingest import load_prices, load_rows
+from quayside.plans.bronze.ingest import load_declarations, load_prices, load_rows
 from quayside.plans.collection.export import export_path
 from quayside.plans.collection.scrape import collect_prices, read_offers, report_runs
-from quayside.plans.gold.lines import price_by_matches, value_lines
-from quayside.plans.gold.marts import build_gold
-from quayside.plans.market.matching import MATCHES, publish_matches
+from quayside.plans.gold.lines import price_by_search, value_lines
+from quayside.plans.gold.marts import build_gold, stored_silver
+from quayside.plans.market.matching import MATCHES, MIN_SCORE, publish_matches
+from quayside.plans.silver.merge import merge_feed
 from quayside.plans.silver.rebuild import bronze_to_silver_run, read_silver
 from quayside.plans.staging import stage_declarations
 from quayside.session import run_together
 from quayside.sources import files
-from quayside.sources.catalog import open_table, replace_table
+from quayside.sources.catalog import replace_table
 from quayside.sources.csv_files import read_csv_texts
-from quayside.sources.parquet import overwrite_parquet
+from quayside.sources.parquet import CopyReport, overwrite_parquet
 from quayside.sources.scratch import materialize
 from quayside.sources.tables import from_records, read_table
 
 log = logging.getLogger(__name__)
 
+STAGES = ("collect", "bronze", "silver", "corrections", "matching", "gold")
 MATCHED_LINES = "fct_matched_lines"
 RECEIPT_SCHEMA = "dataset string, n_rows bigint"
 
 
-def _collect(spark: SparkSession, data_dir: str, lake: Lake) -> DataFrame:
-    pages = read_table(spark, data_dir, "listing_pages")
-    offers = materialize(read_offers(pages))
-    report = report_runs(pages, offers, read_table(spark, data_dir, "price_categories"))
-    counts = run_together(
-        spark,
-        lambda: collect_prices(offers, lake.path("landing")).count(),
-        lambda: overwrite_parquet(report, lake.path("reports", "crawl_runs")).count(),
-    )
-    return from_records(spark, zip((WEB_PRICES.name, "crawl_runs"), counts), RECEIPT_SCHEMA)
-
-
-def _bronze(spark: SparkSession, data_dir: str, lake: Lake) -> DataFrame:
-    declarations = read_table(spark, data_dir, DECLARATIONS.name)
-    copies = run_together(
-        spark,
-        lambda: load_rows(declarations, declarations.count(), lake, DECLARATIONS.name),
-        lambda: load_prices(read_csv_texts(spark, export_path(lake.path("landing"))), lake),
-    )
-    return from_records(spark, [(copy.dataset, copy.copy_rows) for copy in copies], RECEIPT_SCHEMA)
-
-
-def _silver(spark: SparkSession, data_dir: str, lake: Lake) -> DataFrame:
-    return bronze_to_silver_run(spark, lake=lake).select("dataset", "silver_rows")
-
-
-def _matching(spark: SparkSession, data_dir: str, lake: Lake) -> DataFrame:
-    goods = read_table(spark, data_dir, "declared_goods")
-    matches = publish_matches(goods, read_silver(spark, lake, WEB_PRICES), lake)
-    return matches.agg(F.lit(MATCHES), F.count("*"))
-
-
-def _gold(spark: SparkSession, data_dir: str, lake: Lake) -> DataFrame:
-    declarations, prices = (read_silver(spark, lake, each) for each in (DECLARATIONS, WEB_PRICES))
-    goods, tariffs, rates = (
-        read_table(spark, data_dir, name) for name in ("declared_goods", "tariff_codes", "fx_rates")
-    )
-    models = build_gold(declarations, prices, tariffs, rates, lake).select("model_name", "n_rows")
-    priced = price_by_matches(goods, prices, open_table(spark, lake, "silver", MATCHES))
-    lines = value_lines(priced, stage_declarations(declarations), rates)
-    lines = replace_table(lines, lake, "gold", MATCHED_LINES)
-    return models.union(lines.agg(F.lit(MATCHED_LINES), F.count("*")))
-
-
-STAGES = {
-    "collect": _collect,
-    "bronze": _bronze,
-    "silver": _silver,
-    "matching": _matching,
-    "gold": _gold,
-}
+@dataclass(frozen=True)
+class _Stages:
+    """The stages of one run. Each returns the datasets that it made, with their row counts."""
+
+    spark: SparkSession
+    data_dir: str
+    lake: Lake
+    shop: Shop
+    declarations_source: str | None
+
+    def collect(self) -> DataFrame:
+        pages, lake = self._input("listing_pages"), self.lake
+        offers = materialize(read_offers(pages, self.shop.url))
+        report = report_runs(pages, offers, self._input("price_categories"))
+        counts = run_together(
+            self.spark,
+            lambda: collect_prices(offers, lake, shop=self.shop).count(),
+            lambda: overwrite_parquet(report, lake.path("reports", "crawl_runs")).count(),
+        )
+        made = zip((WEB_PRICES.name, "crawl_runs"), counts)
+        return from_records(self.spark, made, RECEIPT_SCHEMA)
+
+    def bronze(self) -> DataFrame:
+        def copy_declarations() -> CopyReport:
+            if self.declarations_source:
+                return load_declarations(self.spark, self.declarations_source, self.lake)
+            declarations = self._input(DECLARATIONS.name)
+            return load_rows(declarations, declarations.count(), self.lake, DECLARATIONS.name)
+
+        landed = read_csv_texts(self.spark, export_path(self.lake.path("landing")))
+        copies = run_together(self.spark, copy_declarations, lambda: load_prices(landed, self.lake))
+        made = [(copy.dataset, copy.copy_rows) for copy in copies]
+        return from_records(self.spark, made, RECEIPT_SCHEMA)
+
+    def silver(self) -> DataFrame:
+        summary = bronze_to_silver_run(self.spark, lake=self.lake, shop_url=self.shop.url)
+        return summary.select("dataset", "silver_rows")
+
+    def corrections(self) -> DataFrame:
+        merged = merge_feed(self._input("declaration_feed"), self.lake.bronze, self.lake)
+        return merged.agg(F.lit(DECLARATIONS.name), F.count("*"))
+
+    def matching(self) -> DataFrame:
+        prices = read_silver(self.spark, self.lake, WEB_PRICES)
+        matches = publish_matches(self._input("declared_goods"), prices, self.lake)
+        return matches.agg(F.lit(MATCHES), F.count("*"))
+
+    def gold(self) -> DataFrame:
+        spark, lake = self.spark, self.lake
+        goods, tariffs, rates = map(self._input, ("declared_goods", "tariff_codes", "fx_rates"))
+        declarations, prices = stored_silver(spark, lake)
+        models = build_gold(declarations, prices, tariffs, rates, lake)
+        priced = price_by_search(goods, spark.sql(prices), MIN_SCORE)
+        lines = value_lines(priced, stage_declarations(spark.sql(declarations)), rates)
+        lines = replace_table(lines, lake, "gold", MATCHED_LINES)
+        counted = lines.agg(F.lit(MATCHED_LINES), F.count("*"))
+        return models.select("model_name", "n_rows").union(counted)
+
+    def _input(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.data_dir, name)
 
 
 def scheduled_platform_run(
-    spark: SparkSession, data_dir: str, *, lake: Lake | None = None, run_id: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    lake: Lake | None = None,
+    run_id: str | None = None,
+    declarations_source: str | None = None,
+    with_corrections: bool = False,
+    shop_url: str = SHOP_URL,
+    shop_name: str = SHOP_NAME,
+    price_type: str = PRICE_TYPE,
 ) -> DataFrame:
     """Run every stage that this run has not finished yet, and list what each stage produced.
 
     ``run_id`` defaults to today's UTC date: a retry on the same day resumes, the next day starts
     afresh. ``status`` is BUILT, or KEPT for the work of an earlier attempt.
+
+    ``declarations_source``, a SQLite file, a folder of them or a JDBC URL, replaces the data
+    folder's declarations. ``with_corrections`` merges the folder's feed in before Gold is built.
     """
     lake = lake or Lake.scratch(spark)
     run_id = run_id or datetime.datetime.now(datetime.UTC).date().isoformat()
-    receipts = []
-    for step, (stage, build) in enumerate(STAGES.items(), start=1):
+    shop = Shop(shop_url, shop_name, price_type)
+    stages, receipts = _Stages(spark, data_dir, lake, shop, declarations_source), []
+    wanted = [stage for stage in STAGES if with_corrections or stage != "corrections"]
+    for step, stage in enumerate(wanted, start=1):
         path = lake.path("runs", run_id, stage)
         status = "KEPT" if files.exists(spark, f"{path}/_SUCCESS") else "BUILT"
         if status == "BUILT":
-            overwrite_parquet(build(spark, data_dir, lake).toDF("dataset", "n_rows"), path)
+            overwrite_parquet(getattr(stages, stage)().toDF("dataset", "n_rows"), path)
         log.info("run %s, stage %s: %s", run_id, stage, status)
         labels = {"step": F.lit(step), "stage": F.lit(stage), "status": F.lit(status)}
         receipts.append(spark.read.schema(RECEIPT_SCHEMA).parquet(path).withColumns(labels))

@@ -47,7 +47,9 @@ def assert_positive_declared_value(spark: SparkSession, data_dir: str) -> DataFr
     return failing
 
 
-def source_schema_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_schema_tests(
+    spark: SparkSession, data_dir: str, *, price_type: str = PRICE_TYPE
+) -> DataFrame:
     """Run the format, relationship, accepted-value and uniqueness tests, and report every one."""
 
     def table(name: str) -> DataFrame:
@@ -64,7 +66,7 @@ def source_schema_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
     prices = read_prices(spark, data_dir)
     categories = {"categorie_known": ("categorie", table("price_categories").select("categorie"))}
-    price_type = {"type_prix_accepted": F.col("type_prix") == PRICE_TYPE}
+    labelled = {"type_prix_accepted": F.col("type_prix") == price_type}
 
     # Lines and sightings are counted per key first, so a hot key is joined or tested only once.
     lines = table("declared_goods").groupBy("id").count()
@@ -75,7 +77,7 @@ def source_schema_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
     results = [
         _run_tests(declarations, code_format, references),
-        _run_tests(prices, price_type, categories),
+        _run_tests(prices, labelled, categories),
         _run_tests(lines, {"goods_declaration_known": F.col("known")}, weight="count"),
         _run_tests(sightings, {"url_day_unique": unique}, weight="count"),
     ]

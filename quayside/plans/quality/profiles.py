@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.datasets import AMOUNT_COLUMNS, BUSINESS_COLUMNS, DECLARATIONS, WEB_PRICES
+from quayside.datasets import (
+    AMOUNT_COLUMNS,
+    BUSINESS_COLUMNS,
+    DECLARATIONS,
+    SHOP_URL,
+    WEB_PRICES,
+    prices_of,
+)
 from quayside.operators.groups import over_earlier_rows
 from quayside.operators.joins import lookup
 from quayside.operators.standardize import profile
@@ -17,9 +24,11 @@ def declarations_quality_report(spark: SparkSession, data_dir: str) -> DataFrame
     return profile(read_typed(spark, data_dir, DECLARATIONS), DECLARATIONS)
 
 
-def prices_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def prices_quality_report(
+    spark: SparkSession, data_dir: str, *, shop_url: str = SHOP_URL
+) -> DataFrame:
     """Profile the typed prices: volume, nulls, foreign links, bad prices and repeated links."""
-    return profile(read_typed(spark, data_dir, WEB_PRICES), WEB_PRICES)
+    return profile(read_typed(spark, data_dir, WEB_PRICES), prices_of(shop_url))
 
 
 def duplicate_groups(silver: DataFrame) -> DataFrame:

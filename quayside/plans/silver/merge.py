@@ -22,13 +22,17 @@ from quayside.plans.staging import (
     refused_messages,
 )
 from quayside.session import run_together
+from quayside.sources import files
 from quayside.sources.batches import KeyedTable
-from quayside.sources.scratch import materialize
-from quayside.sources.tables import read_table
+from quayside.sources.scratch import cached
+from quayside.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
 
 BATCHES = 3
+CURRENT_DECLARATIONS = """id bigint, date_depot date, valeur_initiale decimal(12,2),
+    valeur decimal(12,2), poids decimal(12,3), poids_initial decimal(12,3), code_ngp string,
+    code_ngp_initial string, pays string, devise string, message_id bigint, sent_at timestamp"""
 CURRENT_PRICES = """url string, first_seen date, last_seen date, prix decimal(10,2), modele string,
     prix_min decimal(10,2)"""
 
@@ -44,10 +48,9 @@ class MergeCounts(NamedTuple):
 def newer_versions(table: KeyedTable, batch: int, latest: DataFrame) -> DataFrame:
     """The rows of ``latest``, one per ``id``, that were sent after the stored version.
 
-    ``previous`` holds that stored version, and is null for a new declaration. The table is
-    filtered by the batch's ids first, so only their rows are shuffled.
+    ``previous`` holds that stored version, and is null for a new declaration. The batch's ids are
+    sent to the table's buckets, so ``latest`` is read several times and should be cached.
     """
-    latest = materialize(latest)
     stored = table.read(before=batch, among=latest.select("id"))
     previous = stored.select("id", F.struct(*latest.columns).alias("previous"))
     is_newer = F.expr("(sent_at, message_id) > (previous.sent_at, previous.message_id)")
@@ -62,9 +65,9 @@ def merge_messages(table: KeyedTable, quarantine_dir: str, messages: DataFrame)
 
     def upsert() -> None:
         latest = standardize(latest_valid_messages(messages), DECLARATIONS)
-        changes = newer_versions(table, batch, latest.select(table.schema.names))
         counters = F.count("*").alias("changed"), F.count("previous").alias("updated")
-        table.write(batch, changes.observe(seen, *counters))
+        with cached(latest.select(table.schema.names)) as arrived:
+            table.write(batch, newer_versions(table, batch, arrived).observe(seen, *counters))
 
     _, n_refused = run_together(
         spark, upsert, lambda: quarantine.write(quarantine.next_batch(), refused).count()
@@ -74,6 +77,29 @@ def merge_messages(table: KeyedTable, quarantine_dir: str, messages: DataFrame)
     return counts
 
 
+def current_declarations(spark: SparkSession, lake: Lake) -> KeyedTable:
+    """The lake's table of declarations with all corrections merged in."""
+    path = lake.path("silver", "current_declarations")
+    return KeyedTable(spark, path, CURRENT_DECLARATIONS, ["id"])
+
+
+def take_in_declarations(table: KeyedTable, data_dir: str) -> None:
+    """Start the table from the declarations, or catch up if their files have changed since.
+
+    A row that a message has amended stays as it is, and no row is ever deleted.
+    """
+    spark = table.spark
+    unamended = {"message_id": F.lit(None).cast("bigint"), "sent_at": F.lit(None).cast("timestamp")}
+    filed = read_typed(spark, data_dir, DECLARATIONS).withColumns(unamended)
+    receipt = f"{table.path}/_SOURCE_{files.stamp(spark, table_path(data_dir, DECLARATIONS.name))}"
+    if not (table.seed(filed) or files.exists(spark, receipt)):
+        row = F.struct(*filed.columns)
+        compared = filed.join(table.read().select("id", row.alias("stored")), "id", "left")
+        differs = F.isnull("stored.message_id") & ~row.eqNullSafe(F.col("stored"))
+        table.write(table.next_batch(), compared.where(differs))
+    files.write_text(spark, receipt)
+
+
 def silver_declarations_upsert(
     spark: SparkSession, data_dir: str, *, lake: Lake | None = None, batches: int = BATCHES
 ) -> DataFrame:
@@ -83,12 +109,13 @@ def silver_declarations_upsert(
     null for a declaration that the feed never touched.
     """
     lake = lake or Lake.scratch(spark)
-    unamended = {"message_id": F.lit(None).cast("bigint"), "sent_at": F.lit(None).cast("timestamp")}
-    initial = read_typed(spark, data_dir, DECLARATIONS).withColumns(unamended)
-    table = KeyedTable(spark, lake.path("silver", "current_declarations"), initial.schema, ["id"])
-    table.seed(initial)
+    return merge_feed(read_table(spark, data_dir, "declaration_feed"), data_dir, lake, batches)
+
 
-    feed = read_table(spark, data_dir, "declaration_feed")
+def merge_feed(feed: DataFrame, data_dir: str, lake: Lake, batches: int = BATCHES) -> DataFrame:
+    """Merge messages into the lake's table of a folder's declarations, and return that table."""
+    table = current_declarations(feed.sparkSession, lake)
+    take_in_declarations(table, data_dir)
     arrival = time_slice(feed, F.col("received_at"), batches)
     for period in range(batches):
         merge_messages(table, lake.path("quarantine", "upsert"), feed.where(arrival == period))
@@ -101,9 +128,10 @@ def merge_prices(table: KeyedTable, prices: DataFrame) -> None:
     sightings = market_prices(prices, "url", "date_scraping").withColumns(
         {"first_seen": day, "last_seen": day, "prix_min": F.col("prix")}
     )
-    batch, arrived = table.next_batch(), materialize(_summarise(sightings))
-    stored = table.read(before=batch, among=arrived.select("url"))
-    table.write(batch, _summarise(arrived.unionByName(stored)))
+    batch = table.next_batch()
+    with cached(_summarise(sightings)) as arrived:
+        stored = table.read(before=batch, among=arrived.select("url"))
+        table.write(batch, _summarise(arrived.unionByName(stored)))
 
 
 def current_prices_merge(

@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
-from quayside.datasets import DECLARATIONS, WEB_PRICES
+from quayside.datasets import DECLARATIONS, SHOP_URL, WEB_PRICES, prices_of
 from quayside.errors import DataCheckError
 from quayside.lake import Lake
 from quayside.operators.standardize import (
@@ -81,7 +81,9 @@ def build_silver(
 
 def read_silver(spark: SparkSession, lake: Lake, dataset: Dataset) -> DataFrame:
     """A dataset as ``build_silver`` last stored it."""
-    return spark.read.parquet(lake.path("silver", dataset.name))
+    path = lake.path("silver", dataset.name)
+    files.require(spark, path, f"Silver dataset {dataset.name}")
+    return spark.read.parquet(path)
 
 
 def silver_declarations(
@@ -93,11 +95,16 @@ def silver_declarations(
 
 
 def silver_prices(
-    spark: SparkSession, data_dir: str, *, lake: Lake | None = None, single_file: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    lake: Lake | None = None,
+    shop_url: str = SHOP_URL,
+    single_file: bool = False,
 ) -> DataFrame:
     """Type and trim the shop prices into Silver, reporting bad links, bad prices and repeats."""
     bronze = read_table(spark, data_dir, WEB_PRICES.name)
-    return build_silver(bronze, WEB_PRICES, lake or Lake.scratch(spark), single_file)[0]
+    return build_silver(bronze, prices_of(shop_url), lake or Lake.scratch(spark), single_file)[0]
 
 
 def bronze_to_silver_run(
@@ -107,6 +114,7 @@ def bronze_to_silver_run(
     lake: Lake | None = None,
     expected_declarations: int = DECLARATIONS.expected_rows,
     expected_prices: int = WEB_PRICES.expected_rows,
+    shop_url: str = SHOP_URL,
     single_file: bool = False,
 ) -> DataFrame:
     """Build both Silver datasets from the lake's Bronze, and summarise each in one row.
@@ -117,7 +125,7 @@ def bronze_to_silver_run(
     lake = replace(lake, bronze_dir=data_dir or lake.bronze_dir)
     datasets = (
         replace(DECLARATIONS, expected_rows=expected_declarations),
-        replace(WEB_PRICES, expected_rows=expected_prices),
+        replace(prices_of(shop_url), expected_rows=expected_prices),
     )
     builds = [
         partial(build_silver, read_table(spark, lake.bronze, each.name), each, lake, single_file)

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from quayside.datasets import DECLARATION_CONSTRAINTS, DECLARATIONS, HOME_CURRENCY, WEB_PRICES
 from quayside.functions.text import match_key, product_key
+from quayside.lake import Lake
 from quayside.operators.calendars import as_of_join
 from quayside.operators.checks import meets_all, refused_rows
 from quayside.operators.groups import first_row
 from quayside.operators.standardize import Dataset, standardize
-from quayside.sources.catalog import publish_view
-from quayside.sources.tables import read_table
+from quayside.sources.catalog import publish_view, scanning, selecting
+from quayside.sources.tables import read_table, table_path
 
 
 def read_typed(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
@@ -33,24 +34,33 @@ def stage_declarations(silver: DataFrame) -> DataFrame:
     return silver.withColumn("devise", F.upper("devise"))
 
 
-def stage_prices(silver: DataFrame) -> DataFrame:
-    """Silver prices with the keys that matching needs, beside the readable values."""
-    return silver.select(
-        product_key(F.col("marque"), F.col("modele")).alias("product_key"),
-        match_key(F.col("categorie")).alias("categorie_key"),
-        "marque",
-        "modele",
-        "categorie",
-        "url",
-        "date_scraping",
-        "prix",
-        "devise",
-    )
+def typed_query(spark: SparkSession, data_dir: str, dataset: Dataset) -> str:
+    """``read_typed`` as SQL, for a view."""
+    columns = {name: rule(F.col(name)) for name, rule in dataset.rules.items()}
+    return selecting(spark, columns, scanning(spark, table_path(data_dir, dataset.name)))
 
 
-def stg_market_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_declarations_view(spark: SparkSession, silver_query: str, lake: Lake) -> DataFrame:
+    """Put the declarations into the catalog as ``stage_declarations`` gives them."""
+    columns = {name: F.col(name) for name in DECLARATIONS.rules} | {"devise": F.upper("devise")}
+    return publish_view(spark, selecting(spark, columns, silver_query), lake, "stg_declarations")
+
+
+def publish_prices_view(spark: SparkSession, silver_query: str, lake: Lake) -> DataFrame:
+    """Put the prices into the catalog, with the keys that matching needs beside the values."""
+    readable = ("marque", "modele", "categorie", "url", "date_scraping", "prix", "devise")
+    columns = {
+        "product_key": product_key(F.col("marque"), F.col("modele")),
+        "categorie_key": match_key(F.col("categorie")),
+        **{name: F.col(name) for name in readable},
+    }
+    return publish_view(spark, selecting(spark, columns, silver_query), lake, "stg_market_prices")
+
+
+def stg_market_prices(spark: SparkSession, data_dir: str, *, lake: Lake | None = None) -> DataFrame:
     """Publish the view of all shop prices with normalised product and category keys."""
-    return publish_view(stage_prices(read_prices(spark, data_dir)), "stg_market_prices")
+    silver = typed_query(spark, data_dir, WEB_PRICES)
+    return publish_prices_view(spark, silver, lake or Lake.scratch(spark))
 
 
 def market_prices(prices: DataFrame, *required: str) -> DataFrame:

@@ -5,10 +5,9 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 TASK_ROWS = "spark.quayside.taskRows"
-REDELIVERY_HORIZON = "spark.quayside.redeliveryHorizon"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -59,6 +58,11 @@ def input_bytes(rows: DataFrame) -> int:
     return max(int(scans.apply(at).stats().sizeInBytes()) for at in range(scans.size()))
 
 
+def column_sql(spark: SparkSession, column: Column) -> str:
+    """A column expression as SQL text."""
+    return spark._jsparkSession.expression(column._jc).sql()
+
+
 @contextmanager
 def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a ``with`` block."""

@@ -5,6 +5,7 @@ put ``_SUCCESS`` in it. A batch that is written again replaces itself, so a retr
 a restarted job adds nothing twice.
 """
 
+from bisect import bisect_left
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from quayside.errors import DataCheckError
 from quayside.sources import files
-from quayside.sources.twins import TwinFolders
+from quayside.sources.buckets import BucketedTable, Layout
 
 
 class AppendTable:
@@ -43,9 +44,12 @@ class AppendTable:
         return files.exists(self.spark, f"{self.path}/batch={batch}/_SUCCESS")
 
     def _first_missing(self, batch: int) -> int:
-        while self._is_complete(batch):
-            batch += 1
-        return batch
+        """Batches have no gaps, so a few probes find their end however many there are."""
+        reach = 1
+        while self._is_complete(batch + reach - 1):
+            reach *= 2
+        unknown = range(batch + reach // 2, batch + reach - 1)
+        return unknown.start + bisect_left(unknown, True, key=lambda n: not self._is_complete(n))
 
     def _require_turn(self, batch: int) -> None:
         """A stream that lost its checkpoint counts from 0 again, and would overwrite history."""
@@ -64,8 +68,9 @@ class KeyedTable(AppendTable):
     """One row per key, where a batch's rows update or insert. Keys are never null.
 
     A batch writes only the rows it changes. Every ``compact_every`` batches these are folded
-    into a snapshot, so a reader merges one snapshot with a bounded number of small batches. A
-    snapshot is numbered like the first batch that it lacks.
+    into a snapshot, so a reader merges one snapshot with a bounded number of small batches. The
+    snapshot is bucketed by the first key and labelled with the first batch that it lacks. Looking
+    keys up never shuffles it, and folding rewrites only the buckets that changed.
     """
 
     def __init__(
@@ -79,53 +84,55 @@ class KeyedTable(AppendTable):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
         self.compact_every = compact_every
-        self._snapshots = TwinFolders(spark, f"{path}/snapshot")
+        self._snapshot = BucketedTable(spark, f"{path}/snapshot", self.schema, self.keys[0])
 
-    def seed(self, rows: DataFrame) -> None:
-        """Give a new table its first content. A table that has some keeps it."""
-        if self._snapshots.live() is None:
-            self._write_snapshot(rows, first_uncovered=0)
+    def seed(self, rows: DataFrame) -> bool:
+        """Give a new table its first content. A table that has some keeps it, and says False."""
+        is_new = not self._snapshot.layout().version
+        if is_new:
+            self._snapshot.write(rows, label=0)
+        return is_new
 
     def next_batch(self) -> int:
         """The number after the last complete batch."""
-        first, _ = self._snapshots.live() or (0, None)
-        return self._first_missing(first)
+        return self._first_missing(self._snapshot.layout().label)
 
     def write(self, batch: int, rows: DataFrame) -> DataFrame:
         """Update or insert the rows, at most one per key, and return them as read back."""
-        first, _ = self._snapshots.live() or (0, None)
-        if batch - first >= self.compact_every:
+        layout = self._snapshot.layout()
+        if batch - layout.label >= self.compact_every:
             self._require_turn(batch)
-            self._write_snapshot(self.read(before=batch), first_uncovered=batch)
+            pending = range(layout.label, batch)
+            near = None if self._snapshot.is_outgrown(layout) else self._scan(pending)
+            self._snapshot.write(self._merged(layout, pending, near), batch, near)
         return super().write(batch, rows)
 
     def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The table now, or as it was ``before`` the batch in progress.
 
-        ``among`` holds some or all key columns and restricts the result to its keys, before
-        anything is merged.
+        ``among`` holds values of the first key, and restricts the result to them before anything
+        is merged.
         """
-        first, snapshot = self._snapshots.live() or (0, None)
-        pending = range(first, self._first_missing(first) if before is None else before)
+        layout = self._snapshot.layout()
+        before = self._first_missing(layout.label) if before is None else before
+        return self._merged(layout, range(layout.label, before), among, among)
 
+    def _merged(
+        self, layout: Layout, pending: range, near: DataFrame | None, among: DataFrame | None = None
+    ) -> DataFrame:
         def wanted(rows: DataFrame) -> DataFrame:
-            return rows if among is None else rows.join(among, among.columns, "left_semi")
+            return rows if among is None else rows.join(among, self.keys[0], "left_semi")
 
         changed = wanted(self._scan(pending))
         if len(pending) > 1:
             newest = F.max_by(F.struct(*self.schema.names), "batch").alias("row")
             changed = changed.groupBy(*self.keys).agg(newest).select("row.*")
         changed = changed.select(self.schema.names)
-        if snapshot is None:
+        if not layout.version:
             return changed
-        settled = wanted(self.spark.read.schema(self.schema).parquet(snapshot))
+        settled = wanted(self._snapshot.read(layout, near))
         return changed.unionByName(settled.join(self._scan(pending), self.keys, "left_anti"))
 
-    def _write_snapshot(self, rows: DataFrame, first_uncovered: int) -> None:
-        folder = self._snapshots.idle()
-        rows.select(self.schema.names).write.mode("overwrite").parquet(folder)
-        self._snapshots.promote(folder, first_uncovered)
-
 
 class RevisedTable:
     """Findings per group, such as a listing's alerts, that later batches may change or withdraw."""

@@ -1,14 +1,16 @@
 """Publishing tables and views by name."""
 
 import datetime
+import json
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.errors import SourceError
 from quayside.lake import Lake
+from quayside.session import column_sql
 from quayside.sources import files
 from quayside.sources.scratch import materialize
 from quayside.sources.twins import TwinFolders
@@ -18,11 +20,27 @@ log = logging.getLogger(__name__)
 # Formats that are plain files, with no transaction log of their own.
 FILE_FORMATS = ("parquet", "orc", "avro")
 
+# Beside a table's files: its columns, format and partitioning, so that it can be registered again.
+DEFINITION = "_DEFINITION"
 
-def publish_view(rows: DataFrame, name: str) -> DataFrame:
-    """Expose a plan to SQL under a name; nothing is stored."""
-    rows.createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)
+
+def publish_view(spark: SparkSession, query: str, lake: Lake, name: str) -> DataFrame:
+    """Put a query into the catalog, beside the lake's tables; no row is stored."""
+    _create_schema(spark, lake)
+    spark.sql(f"CREATE OR REPLACE VIEW {lake.table(name)} AS {query}")
+    return spark.table(lake.table(name))
+
+
+def scanning(spark: SparkSession, path: str) -> str:
+    """The query that reads a Parquet file or folder, for a view."""
+    files.require(spark, path, "table")
+    return f"SELECT * FROM parquet.`{files.qualified(spark, path).replace('`', '``')}`"
+
+
+def selecting(spark: SparkSession, columns: Mapping[str, Column], query: str) -> str:
+    """The query that computes named columns from another, so that views share the jobs' rules."""
+    spelled = (f"{column_sql(spark, column)} AS `{name}`" for name, column in columns.items())
+    return f"SELECT {', '.join(spelled)} FROM ({query})"
 
 
 def replace_table(
@@ -40,15 +58,18 @@ def replace_table(
     write or the audit fails, readers keep the earlier table.
     """
     spark, table, kind = rows.sparkSession, lake.table(name), lake.table_format
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {lake.schema} {_location(spark, lake.path('catalog'))}")
+    _create_schema(spark, lake)
     if kind in FILE_FORMATS:
         twins = TwinFolders(spark, lake.path(layer, name))
+        # A run that stopped while moving the name may have left it on the idle folder.
+        _register_live(spark, table, twins)
         folder = twins.idle()
         rows.write.save(folder, kind, "overwrite", partition_by, partitionOverwriteMode="static")
         if audit:
             audit(spark.read.load(folder, kind, rows.schema))
+        files.write_text(spark, f"{folder}/{DEFINITION}", _definition(rows, kind, partition_by))
         twins.promote(folder)
-        _register(rows, table, kind, folder, partition_by)
+        _register_live(spark, table, twins)
     else:
         if audit:
             rows = materialize(rows)
@@ -77,20 +98,52 @@ def replace_partition(rows: DataFrame, table: str, column: str, day: datetime.da
     )
 
 
-def _location(spark: SparkSession, path: str) -> str:
+def location(spark: SparkSession, path: str) -> str:
     """A LOCATION clause. The catalog would look for a relative path under its own warehouse."""
     escaped = files.qualified(spark, path).replace("'", "\\'")
     return f"LOCATION '{escaped}'"
 
 
-def _register(
-    rows: DataFrame, table: str, kind: str, folder: str, partition_by: str | None
-) -> None:
-    """Point a name at a folder. The table is external, so dropping its name removes no file."""
-    spark = rows.sparkSession
+def _create_schema(spark: SparkSession, lake: Lake) -> None:
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {lake.schema} {location(spark, lake.path('catalog'))}")
+
+
+def _definition(rows: DataFrame, kind: str, partition_by: str | None) -> str:
     columns = ", ".join(f"`{name}` {data_type}" for name, data_type in rows.dtypes)
-    split = f"PARTITIONED BY ({partition_by})" if partition_by else ""
+    split = f" PARTITIONED BY ({partition_by})" if partition_by else ""
+    return f"({columns}) USING {kind}{split}"
+
+
+def _registered_folder(spark: SparkSession, table: str) -> str | None:
+    if not spark.catalog.tableExists(table):
+        return None
+    described = json.loads(spark.sql(f"DESCRIBE EXTENDED {table} AS JSON").collect()[0][0])
+    return files.qualified(spark, described["location"])
+
+
+def _register_live(spark: SparkSession, table: str, twins: TwinFolders) -> None:
+    """Point a name at the live folder. The table is external, so dropping a name removes no file.
+
+    With the same definition and no partitions, that is one atomic step. Otherwise the new table is
+    made complete under another name, and the name is missing only between two catalog calls.
+    """
+
+    def definition(folder: str | None) -> str | None:
+        path = f"{folder}/{DEFINITION}"
+        return files.read_text(spark, path) if folder and files.exists(spark, path) else None
+
+    if not (live := twins.live()):
+        return
+    registered, wanted = _registered_folder(spark, table), definition(live.folder)
+    if not wanted or registered == live.folder:
+        return
+    is_partitioned, place = wanted.endswith(")"), location(spark, live.folder)
+    if wanted == definition(registered) and not is_partitioned:
+        spark.sql(f"ALTER TABLE {table} SET {place}")
+        return
+    spark.sql(f"DROP TABLE IF EXISTS {table}_next")
+    spark.sql(f"CREATE TABLE {table}_next {wanted} {place}")
+    if is_partitioned:
+        spark.catalog.recoverPartitions(f"{table}_next")
     spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.sql(f"CREATE TABLE {table} ({columns}) USING {kind} {split} {_location(spark, folder)}")
-    if partition_by:
-        spark.catalog.recoverPartitions(table)
+    spark.sql(f"ALTER TABLE {table}_next RENAME TO {table}")

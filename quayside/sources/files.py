@@ -18,6 +18,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def is_mounted(spark: SparkSession, path: str) -> bool:
+    """Whether the operating system can open a path too, and not only Hadoop."""
+    return qualified(spark, path).startswith("file:")
+
+
 def mounted_path(spark: SparkSession, path: str) -> str:
     """The operating system's name for a path, for libraries that cannot use Hadoop's."""
     system, location = _open(spark, path)
@@ -70,6 +75,20 @@ def write_text(spark: SparkSession, path: str, text: str = "") -> None:
         file.write(text.encode())
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """What ``write_text`` stored."""
+    system, location = _open(spark, path)
+    with closing(system.open(location)) as file:
+        return bytes(file.readAllBytes()).decode()
+
+
+def stamp(spark: SparkSession, path: str) -> str:
+    """A name that changes whenever a file is rewritten, or a folder's files grow or shrink."""
+    system, location = _open(spark, path)
+    summary, changed = system.getContentSummary(location), system.getFileStatus(location)
+    return f"{summary.getFileCount()}-{summary.getLength()}-{changed.getModificationTime()}"
+
+
 def count_files(spark: SparkSession, path: str) -> int:
     """How many files lie under a path."""
     system, location = _open(spark, path)

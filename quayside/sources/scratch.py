@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +31,18 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/quayside-{application}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for a ``with`` block. Leaves nothing behind, unlike a table.
+
+    What an executor loses is computed again, so the rows must not depend on chance.
+    """
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a scratch table, and return a scan of it.
 

@@ -1,4 +1,4 @@
-"""A parallel scan of a SQLite table held in one or more files on a shared mount."""
+"""A parallel scan of a SQLite table held in one or more files."""
 
 import heapq
 import os
@@ -45,10 +45,14 @@ def read_sqlite(
     """Scan ``table`` in a database file, or in every database file of a folder.
 
     Executors first cut stretches of keys into ranges of equally many rows, so gaps between keys
-    cause no skew, and then read the ranges independently.
+    cause no skew, and then read the ranges independently. That takes a mount which all executors
+    share. Files in any other store are fetched whole, a file to a task.
     """
-    paths = _database_files(spark, source)
+    files.require(spark, source, "SQLite source")
     name = '"' + table.replace('"', '""') + '"'
+    if not files.is_mounted(spark, source):
+        return _read_fetched(spark, source, name)
+    paths = _database_files(spark, source)
     schema = _arrow_schema(paths[0], name)
     if not schema.names:
         raise SourceError(f"table {table} not found in {paths[0]}")
@@ -77,8 +81,35 @@ def read_sqlite(
     return TableScan(rows, n_rows or 0)
 
 
+def _read_fetched(spark: SparkSession, source: str, name: str) -> TableScan:
+    """Open each file from its bytes. Spark refuses a file of more than 2 GB."""
+    reader = spark.read.format("binaryFile")
+    if files.is_folder(spark, source):
+        reader = reader.option("pathGlobFilter", "*{" + ",".join(SUFFIXES) + "}")
+    images = reader.load(source).select("content")
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for image in (image.as_py() for batch in batches for image in batch["content"]):
+            columns = _arrow_schema(image, name)
+            with closing(_connect(image)) as database:
+                n = database.execute(f"SELECT count(*) FROM {name}").fetchone() if columns else [0]
+            yield pa.record_batch({"columns": [columns.serialize().to_pybytes()], "n": n})
+
+    kinds = images.mapInArrow(describe, "columns binary, n long").groupBy("columns").sum().take(2)
+    if len(kinds) != 1 or not (schema := pa.ipc.read_schema(pa.py_buffer(kinds[0][0]))):
+        raise SourceError(f"table {name} is not found with the same columns throughout {source}")
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for image in (image.as_py() for batch in batches for image in batch["content"]):
+            with closing(_connect(image)) as database:
+                cursor = database.execute(f"SELECT * FROM {name}")
+                while rows := cursor.fetchmany(ROWS_PER_RANGE):
+                    yield pa.RecordBatch.from_arrays(list(zip(*rows)), schema=schema)
+
+    return TableScan(images.mapInArrow(fetch, from_arrow_schema(schema)), kinds[0][1])
+
+
 def _database_files(spark: SparkSession, source: str) -> list[str]:
-    files.require(spark, source, "SQLite source")
     path = files.mounted_path(spark, source)
     if os.path.isfile(path):
         return [path]
@@ -88,12 +119,18 @@ def _database_files(spark: SparkSession, source: str) -> list[str]:
     return found
 
 
-def _connect(path: str) -> sqlite3.Connection:
-    return sqlite3.connect(f"{Path(path).as_uri()}?mode=ro", uri=True)
+def _connect(file: str | bytes) -> sqlite3.Connection:
+    """Open a database by its path or from its content."""
+    if isinstance(file, str):
+        return sqlite3.connect(f"{Path(file).as_uri()}?mode=ro", uri=True)
+    # Bytes 18 and 19 name the journal. One in memory cannot be the write-ahead kind.
+    database = sqlite3.connect(":memory:")
+    database.deserialize(file[:18] + b"\1\1" + file[20:])
+    return database
 
 
-def _arrow_schema(path: str, name: str) -> pa.Schema:
-    with closing(_connect(path)) as database:
+def _arrow_schema(file: str | bytes, name: str) -> pa.Schema:
+    with closing(_connect(file)) as database:
         described = database.execute(f"PRAGMA table_info({name})").fetchall()
     fields = []
     for _, column, declared, *_ in described:

@@ -15,6 +15,7 @@ from quayside.plans.gold.valuation import LOWER_BOUND, UPPER_BOUND, Bounds, Mark
 from quayside.plans.silver.merge import newer_versions
 from quayside.plans.staging import latest_valid_messages, raised, stage_declarations
 from quayside.sources.batches import KeyedTable
+from quayside.sources.scratch import cached
 from quayside.streaming.runner import (
     BATCHES,
     first_deliveries,
@@ -72,8 +73,8 @@ def follow_daily_totals(messages: DataFrame, lake: Lake, every: str | None = Non
 
     def store(rows: DataFrame, batch: int) -> None:
         latest = stage_declarations(standardize(latest_valid_messages(rows), DECLARATIONS))
-        changed = newer_versions(versions, batch, latest.select(version_columns))
-        changed = versions.write(batch, changed)
+        with cached(latest.select(version_columns)) as arrived:
+            changed = versions.write(batch, newer_versions(versions, batch, arrived))
         replaced = changed.where(F.isnotnull("previous")).select("previous.*")
         entries = _ledger_entries(changed, +1).unionByName(_ledger_entries(replaced, -1))
         opening = totals.read(before=batch, among=entries.select("day").distinct())

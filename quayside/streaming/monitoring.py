@@ -7,7 +7,7 @@ from quayside.datasets import DECLARATION_CONSTRAINTS
 from quayside.lake import Lake
 from quayside.operators.checks import meets_all
 from quayside.sources.batches import KeyedTable, RevisedTable
-from quayside.sources.scratch import materialize
+from quayside.sources.scratch import cached
 from quayside.streaming.declarations import open_feed
 from quayside.streaming.runner import BATCHES, first_deliveries, for_each_batch
 
@@ -75,9 +75,10 @@ def follow_amendment_sessions(
         sent = F.unix_micros("sent_at")
         slots = rows.groupBy("id", sent - F.pmod(sent, gap))
         spans = slots.agg(*_session_totals("sent_at", "sent_at", F.lit(1)))
-        spans = materialize(spans.select("id", "first_sent", "last_sent", "n_messages"))
-        ids = spans.select("id")
-        sessions.revise(batch, ids, _join_spans(sessions.read(batch, ids).unionByName(spans), gap))
+        with cached(spans.select("id", "first_sent", "last_sent", "n_messages")) as arrived:
+            ids = arrived.select("id")
+            joined = _join_spans(sessions.read(batch, ids).unionByName(arrived), gap)
+            sessions.revise(batch, ids, joined)
 
     distinct = first_deliveries(messages.select("message_id", "id", "sent_at"), "message_id")
     for_each_batch(distinct, store, lake, "amendment_sessions", every)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.datasets import PRICE_COLUMNS, WEB_PRICES
-from quayside.functions.casts import to_date
+from quayside.functions.casts import text_to_price, to_date
 from quayside.functions.text import digest
 from quayside.lake import Lake
 from quayside.operators.standardize import standardize
@@ -13,6 +13,7 @@ from quayside.plans.market.movements import listing_history
 from quayside.plans.staging import daily_prices
 from quayside.sources.batches import KeyedTable, RevisedTable
 from quayside.sources.csv_files import split_files
+from quayside.sources.scratch import cached
 from quayside.streaming.runner import (
     BATCHES,
     first_deliveries,
@@ -22,6 +23,7 @@ from quayside.streaming.runner import (
 )
 
 MOVE_PERCENT = 20
+HISTORY = "url string, date_scraping date, prix decimal(10,2)"
 ALERTS = """url string, date_scraping date, previous_day date, old_prix decimal(10,2),
     new_prix decimal(10,2)"""
 
@@ -31,7 +33,7 @@ def follow_price_files(csv_files: DataFrame, lake: Lake, every: str | None = Non
     distinct = first_deliveries(csv_files.withColumn("content", digest("csv_text")), "content")
 
     def typed(records: DataFrame) -> DataFrame:
-        return standardize(price_rows(records), WEB_PRICES)
+        return standardize(price_rows(records, text_to_price), WEB_PRICES)
 
     records = split_files(distinct, PRICE_COLUMNS)
     return store_apart(records, typed, refused_records, lake, "landed_prices", every)
@@ -61,17 +63,19 @@ def sharp_moves(daily: DataFrame, percent: int) -> DataFrame:
 def follow_price_alerts(
     prices: DataFrame, lake: Lake, percent: int = MOVE_PERCENT, every: str | None = None
 ) -> DataFrame:
-    """Keep the table of sharp moves. A batch re-examines only the listings that it mentions."""
+    """Keep the table of sharp moves. A batch re-examines only the listings that it changes."""
     spark, keys = prices.sparkSession, ["url", "date_scraping"]
-    lowest = daily_prices(standardize(prices, WEB_PRICES))
-    history = KeyedTable(spark, lake.path("state", "price_alerts"), lowest.schema, keys)
+    history = KeyedTable(spark, lake.path("state", "price_alerts"), HISTORY, keys)
     alerts = RevisedTable(spark, lake.path("gold", "price_alerts"), ALERTS, keys)
 
     def store(rows: DataFrame, batch: int) -> None:
-        listings = history.write(batch, rows).select("url")
+        with cached(daily_prices(standardize(rows, WEB_PRICES))) as arrived:
+            stored = history.read(batch, among=arrived.select("url")).toDF(*keys, "stored")
+            lower = arrived.join(stored, keys, "left").where("stored IS NULL OR prix < stored")
+            listings = history.write(batch, lower).select("url")
         alerts.revise(batch, listings, sharp_moves(history.read(among=listings), percent))
 
-    for_each_batch(lowest, store, lake, "price_alerts", every)
+    for_each_batch(prices, store, lake, "price_alerts", every)
     return alerts.read()
 
 

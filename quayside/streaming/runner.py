@@ -10,15 +10,16 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from quayside.errors import SourceError
 from quayside.lake import Lake
 from quayside.operators.calendars import time_slice
-from quayside.session import REDELIVERY_HORIZON, is_local, overriding
+from quayside.session import is_local, overriding
 from quayside.sources import files
 from quayside.sources.batches import AppendTable
+from quayside.sources.scratch import cached
 from quayside.sources.tables import SCHEMAS, read_table, table_path
 
 log = logging.getLogger(__name__)
@@ -49,40 +50,47 @@ def stream_table(
 ) -> DataFrame:
     """Stream a raw table, so that what it holds now takes about ``batches`` micro-batches.
 
-    A folder is watched where it lies, and a later run takes in only the files added since. A
-    single file is history that does not change. As a batch cannot be part of a file, it is first
-    laid out in the lake's inbox by period of ``arrival``, once.
+    A folder is watched where it lies, and a later run takes in only the files added since. As a
+    batch cannot be part of a file, a single file is first laid out in the lake's inbox by period of
+    ``arrival``. If it has grown by the next run, its new rows follow; if it has lost rows that the
+    stream has counted, the run is refused.
     """
     history, folder = read_table(spark, data_dir, table), table_path(data_dir, table)
     if not files.is_folder(spark, folder):
         folder = lake.path("inbox", table)
-        if not files.exists(spark, f"{folder}/_SUCCESS"):
-            dated = history.withColumn("period", time_slice(history, arrival, batches))
+        delivery = f"{folder}/delivery={files.stamp(spark, table_path(data_dir, table))}"
+        if not files.exists(spark, f"{delivery}/_SUCCESS"):
+            fresh = _not_yet_delivered(history, folder, delivery)
+            dated = fresh.withColumn("period", time_slice(fresh, arrival, batches))
             writer = dated.write.mode("overwrite").option("partitionOverwriteMode", "static")
-            writer.parquet(folder, partitionBy="period")
+            writer.parquet(delivery, partitionBy="period")
     share = max(files.count_files(spark, folder) // batches, 1)
     return watch_folder(spark, folder, table, min(share, FILES_PER_BATCH))
 
 
+def _not_yet_delivered(rows: DataFrame, inbox: str, delivery: str) -> DataFrame:
+    spark = rows.sparkSession
+    earlier = set(files.matching(spark, f"{inbox}/delivery=*")) - {files.qualified(spark, delivery)}
+    if not earlier:
+        return rows
+    delivered = spark.read.schema(rows.schema).parquet(*earlier, recursiveFileLookup=True)
+    if not delivered.exceptAll(rows).isEmpty():
+        raise SourceError(f"the source has lost rows that were streamed from {inbox}")
+    return rows.exceptAll(delivered)
+
+
 def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
     """One row per ``key`` over the stream's whole life, where rows with one key are copies.
 
     On a stream, ``dropDuplicates`` shuffles every row, so a message redelivered millions of times
     would land in one task. Each task therefore drops the copies among its own rows first.
-
-    Where the source redelivers only within some time, say '7 days', ``REDELIVERY_HORIZON`` lets
-    keys be forgotten that long after they were processed. Late rows are still never dropped.
     """
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
 
-    thinned = stream.mapInArrow(thin, stream.schema)
-    if horizon := stream.sparkSession.conf.get(REDELIVERY_HORIZON, None):
-        timed = thinned.withColumn("_seen", F.current_timestamp()).withWatermark("_seen", horizon)
-        return timed.dropDuplicatesWithinWatermark([key]).drop("_seen")
-    return thinned.dropDuplicates([key])
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
 
 
 def run_stream(
@@ -129,13 +137,10 @@ def store_apart(
     quarantine = AppendTable(spark, lake.path("quarantine", name), refused(stream).schema)
 
     def store(rows: DataFrame, batch: int) -> None:
-        rows.persist()
-        try:
+        with cached(rows):
             silver.write(batch, accepted(rows))
             if n_refused := quarantine.write(batch, refused(rows)).count():
                 log.warning("batch %d: %d refused; see %s", batch, n_refused, quarantine.path)
-        finally:
-            rows.unpersist()
 
     for_each_batch(stream, store, lake, name, every)
     return silver.read()

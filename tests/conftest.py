@@ -28,6 +28,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.stage.maxConsecutiveAttempts": "100",
+        "spark.hadoop.fs.viewfs.mounttable.store.link./data": scratch.parent.as_uri(),
         "spark.log.level": "ERROR",
         "spark.buffer.pageSize": "1m",
         "spark.sql.artifact.isolation.enabled": "false",
@@ -37,14 +38,20 @@ def spark(tmp_path_factory) -> SparkSession:
     return build_session("quayside tests", settings)
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -64,6 +71,12 @@ def lake(tmp_path_factory) -> Lake:
     return Lake(str(tmp_path_factory.mktemp("lake")))
 
 
+@pytest.fixture
+def remote_path(tmp_path) -> str:
+    """The test's folder by a name that, like one in an object store, only Hadoop can open."""
+    return f"viewfs://store/data/{tmp_path.name}"
+
+
 @pytest.fixture
 def logged(caplog) -> pytest.LogCaptureFixture:
     """What the jobs report."""

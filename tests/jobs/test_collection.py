@@ -74,7 +74,9 @@ def test_the_run_report_agrees_with_a_reading_by_hand(spark, medium_dir, pages,
     assert_same_rows(scrape_run_report(spark, medium_dir), expected)
 
 
-def test_a_repeat_uses_up_a_place_under_the_cap_but_a_bad_card_does_not(spark, tables, logged):
+def test_a_repeat_uses_up_a_place_under_the_cap_but_a_bad_card_does_not(
+    spark, tables, lake, logged
+):
     unusable = card("") + card("/nameless", name=" ") + card("/range", label="1 - 2 Dhs")
     crawl = [
         page(1, 1, unusable + card("/a") + card("/a") + card("/over-the-cap")),
@@ -84,13 +86,15 @@ def test_a_repeat_uses_up_a_place_under_the_cap_but_a_bad_card_does_not(spark, t
         page(1, 5, card("/too-late"), categorie="Cameras"),
         page(2, 9, card("/a")),
     ]
-    rows = scrape_price_rows(spark, tables(listing_pages=crawl), max_per_category=2).collect()
+    data = tables(listing_pages=crawl)
+    rows = scrape_price_rows(spark, data, lake=lake, max_per_category=2).collect()
     assert_same_rows(
         [(row.run_id, row.categorie, row.url.rpartition("/")[2], row.prix) for row in rows],
         [(1, "Phones", "a", 1299.0), (1, "Tablets", "free", 0.0), (2, "Phones", "a", 1299.0)],
     )
     assert "all categories: wrote 3 prices, skipped 2 duplicates" in logged.text
-    assert "Tablets: wrote 1 prices" in logged.text
+    tally = spark.read.parquet(lake.path("reports", "prices_per_category"))
+    assert_same_rows(tally, [("Phones", 2, 1), ("Tablets", 1, 1)])
 
 
 def test_a_change_of_markup_shows_in_the_daily_health(spark, tables):

@@ -1,17 +1,21 @@
+import sqlite3
+from contextlib import closing
+from pathlib import Path
+
+import pandas as pd
 import pytest
 
+from quayside.datasets import WEB_PRICES
 from quayside.errors import DataCheckError
 from quayside.lake import Lake
 from quayside.plans import platform
 from quayside.plans.gold import lines, marts
 from quayside.plans.gold.tariffs import misclassified_goods
 from quayside.plans.market.matching import MATCHES, product_matching
-from quayside.plans.staging import read_declarations, read_prices
-from quayside.session import overriding
-from quayside.sources.tables import read_table
+from quayside.plans.silver.rebuild import read_silver
 from tests.compare import assert_same_rows
 from tests.faults import Crash, crashing
-from tests.samples import declaration, goods_line, price, rate, tariff
+from tests.samples import card, declaration, goods_line, message, page, price, rate, tariff
 
 # Ten units of a product that sells for 100 dirhams, at 10 dirhams to the euro: 100 euros is par.
 MARKET = {
@@ -37,7 +41,9 @@ def test_gold_is_replaced_by_a_rerun_and_kept_when_a_test_fails(spark, tables, l
     for filed in ([declaration(1), declaration(2)], [declaration(3, valeur_initiale=0.004)]):
         marts.silver_to_gold_run(spark, tables(declarations=filed, **MARKET), lake=lake)
     assert "positive declared value: FAIL, 1 failing rows" in logged.text
-    assert spark.catalog.getTable("stg_declarations").isTemporary
+    view = lake.table("stg_declarations")
+    assert spark.catalog.getTable(view).tableType == "VIEW"
+    assert_same_rows(spark.newSession().table(view).select("id"), [(3,)])
 
     twice = tables(declarations=[declaration(4)] * 2, **MARKET)
     with pytest.raises(DataCheckError, match="share 1 values of id"):
@@ -51,24 +57,21 @@ def test_a_mart_that_disagrees_with_the_facts_is_refused(spark):
         marts.reconcile(facts, {"mart": mart})
 
 
-def test_the_minimum_match_score_is_an_option(spark, tables):
+def test_the_minimum_match_score_is_an_option(spark, tables, lake):
     goods = [goods_line(1, 1, "X1 (ACME)"), goods_line(2, 1, "phone"), goods_line(3, None, None)]
     data = tables(declared_goods=goods, web_prices=[price(), price(modele="Phone X2")])
-    product_matching(spark, data, min_score=0.3)
+    product_matching(spark, data, lake=lake, min_score=0.3)
     assert_same_rows(
-        spark.table("stg_product_matches").drop("id"),
+        spark.table(lake.table("stg_product_matches")).drop("id"),
         [(1, "acme phone x1", 2 / 3, 1), (2, "acme phone x1", 1 / 3, 2), (3, None, None, 0)],
     )
 
 
-def test_lines_are_valued_from_the_stored_matches(spark, tables):
+def test_lines_are_valued_at_their_best_match(spark, tables):
     goods = [goods_line(1, 1, "Acme X1", quantite=20), goods_line(2, 1, "cables")]
     data = tables(declarations=[declaration(1)], declared_goods=goods, **MARKET)
-    invoiced, rates = (read_table(spark, data, name) for name in ("declared_goods", "fx_rates"))
-    matches = product_matching(spark, data)
-    priced = lines.price_by_matches(invoiced, read_prices(spark, data), matches)
     assert_same_rows(
-        lines.value_lines(priced, read_declarations(spark, data), rates),
+        lines.goods_line_valuation(spark, data),
         [(1, 2 / 3, 100.0, 0.5, "MINORE"), (2, None, None, None, None)],
     )
 
@@ -84,17 +87,8 @@ def test_a_phone_under_another_code_is_misclassified(spark, tables):
     assert_same_rows(found.select("id", "corrected"), [(2, True), (3, False)])
 
 
-@pytest.fixture
-def remote_lake(spark, tmp_path):
-    """A lake that, like one in an object store, can be reached only through Hadoop."""
-    mount = {"fs.viewfs.mounttable.store.link./lake": tmp_path.as_uri()}
-    with overriding(spark, mount):
-        spark.range(1).write.parquet("viewfs://store/lake/mounted")
-        yield Lake("viewfs://store/lake")
-
-
-def test_the_platform_resumes_at_the_stage_that_failed(spark, small_dir, remote_lake):
-    lake = remote_lake
+def test_the_platform_resumes_at_the_stage_that_failed(spark, small_dir, remote_path):
+    lake = Lake(remote_path)
     with crashing(platform, "publish_matches", after_calls=1), pytest.raises(Crash):
         platform.scheduled_platform_run(spark, small_dir, lake=lake, run_id="nightly")
     receipts = platform.scheduled_platform_run(spark, small_dir, lake=lake, run_id="nightly")
@@ -108,3 +102,34 @@ def test_the_platform_resumes_at_the_stage_that_failed(spark, small_dir, remote_
     assert rows["matching", MATCHES] == rows["gold", platform.MATCHED_LINES] > 0
     for table in (marts.FACTS, platform.MATCHED_LINES):
         assert not spark.table(lake.table(table)).where("classe = 'MINORE'").isEmpty()
+
+
+def test_another_shop_a_database_and_a_correction_reach_the_marts(spark, tables, lake, tmp_path):
+    database = tmp_path / "customs.db"
+    with closing(sqlite3.connect(database)) as connection:
+        filed = pd.DataFrame([declaration(1), declaration(2)])
+        filed.to_sql("declarations", connection, index=False)
+    # Both titles match the line equally well. The first by name is the dearer one.
+    shelf = card("/a", "Phone A", "110 Dhs") + card("/b", "Phone B", "90 Dhs")
+    data = tables(
+        listing_pages=[page(1, 1, shelf)],
+        declaration_feed=[message(1, 2, 0, valeur_initiale=50.0)],
+        declared_goods=[goods_line(1, 1, "Acme phone")],
+        **{name: rows for name, rows in MARKET.items() if name != "web_prices"},
+    )
+    shop = {"shop_url": "https://souk.example", "shop_name": "souk", "price_type": "WHOLESALE"}
+    platform.scheduled_platform_run(
+        spark, data, lake=lake, declarations_source=str(database), with_corrections=True, **shop
+    )
+
+    assert_same_rows(
+        read_silver(spark, lake, WEB_PRICES).select("url", "site_source", "type_prix"),
+        [(f"https://souk.example/{name}", "souk", "WHOLESALE") for name in "ab"],
+    )
+    assert "invalid_url:url 0" in Path(lake.path("reports", "web_prices.txt")).read_text("utf-8")
+    assert spark.table(lake.table(platform.MATCHED_LINES)).first().prix_reference == 90.0
+    risk = spark.table(lake.table(marts.RISK_MART))
+    assert_same_rows(risk.select("n_minore", "n_normal", "median_ratio"), [(1, 1, 0.75)])
+
+    alone = marts.silver_to_gold_run(spark, data, lake=lake, from_silver=True, upper_bound=0.9)
+    assert_same_rows(alone.select("n_minore", "n_majore").dropna(), [(1, 1)] * 3)

@@ -75,6 +75,15 @@ def test_an_upsert_that_stops_midway_is_simply_started_again(spark, tables, lake
     assert "batch 3: 0 inserted, 0 updated, 0 refused" in logged.text
 
 
+def test_an_upsert_takes_in_declarations_that_have_grown(spark, tables, lake):
+    feed = [message(1, 1, sent=5, pays="amended")]
+    grown = [declaration(n, pays="new") for n in (1, 2, 3)]
+    for filed in ([declaration(1), declaration(2)], grown):
+        data = tables(declarations=filed, declaration_feed=feed)
+        table = merge.silver_declarations_upsert(spark, data, lake=lake, batches=1)
+    assert_same_rows(table.select("id", "pays"), [(1, "amended"), (2, "new"), (3, "new")])
+
+
 def test_a_merge_in_no_batches_is_refused_rather_than_skipped(spark, tables):
     with pytest.raises(ValueError, match="0 periods"):
         merge.current_prices_merge(spark, tables(web_prices=[price()]), batches=0)

@@ -11,9 +11,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from quayside import definitions
+from quayside.errors import SourceError
 from quayside.jobs import JOBS
 from quayside.plans.gold.valuation import Market
-from quayside.session import REDELIVERY_HORIZON, overriding
+from quayside.sources import scratch
 from quayside.sources.batches import AppendTable
 from quayside.streaming import declarations, monitoring, prices
 from quayside.streaming.runner import watch_folder
@@ -78,6 +79,26 @@ def test_a_second_run_takes_in_the_files_added_since_however_old(spark, tmp_path
     assert_same_rows(silver.select("modele"), [("first",), ("second",)])
 
 
+def test_a_single_file_may_grow_but_not_shrink(spark, tmp_path, lake):
+    amounts = ["1.00499999999999999999", " +1005e-3", "1e-999999999", "1e999999999", "5D"]
+    landed = [price_file(n, CSV_HEADER, csv_record("X", text)) for n, text in enumerate(amounts)]
+    for rows in (landed[:1], landed):
+        write_rows(tmp_path / "price_files.parquet", "price_files", rows)
+        silver = prices.stream_price_files(spark, str(tmp_path), lake=lake, batches=1)
+    expected = [Decimal("1.00"), Decimal("1.01"), Decimal("0.00"), None, None]
+    assert_same_rows(silver.select("prix"), zip(expected))
+
+    write_rows(tmp_path / "price_files.parquet", "price_files", landed[1:])
+    with pytest.raises(SourceError, match="lost rows"):
+        prices.stream_price_files(spark, str(tmp_path), lake=lake)
+
+
+def test_micro_batches_leave_no_scratch_folder(deliver, lake):
+    with crashing(scratch, "scratch_folder", after_calls=1):
+        declarations.follow_daily_totals(deliver(message(1, 1, 0)), lake)
+        monitoring.follow_amendment_sessions(deliver(message(2, 1, 0)), lake)
+
+
 def test_a_live_stream_keeps_its_table_current_until_it_is_stopped(spark, deliver, lake):
     messages = deliver(message(1, 1, 0))
     with ThreadPoolExecutor(1) as pool:
@@ -127,11 +148,10 @@ def test_a_redelivered_message_raises_no_second_alert(spark, tables, deliver, la
     )
 
 
-def test_a_redelivery_horizon_drops_copies_but_no_late_message(spark, deliver, lake):
+def test_copies_count_once_and_no_message_is_too_late(spark, deliver, lake):
     recent, year_late = message(1, 1, 0), message(2, 1, -525_600, received=1)
-    with overriding(spark, {REDELIVERY_HORIZON: "1 hour"}):
-        monitoring.follow_feed_health(deliver(recent), lake)
-        health = monitoring.follow_feed_health(deliver(recent, year_late), lake)
+    monitoring.follow_feed_health(deliver(recent), lake)
+    health = monitoring.follow_feed_health(deliver(recent, year_late), lake)
     assert_same_rows(health.drop("window_start"), [(2, 1, 0, 0), (1, 1, 0, 1)] * 4)
 
 

@@ -42,6 +42,17 @@ def test_a_large_sqlite_file_is_cut_up_by_several_tasks(spark, tmp_path, monkeyp
     assert not rows or largest_task(scan.rows) < len(rows)
 
 
+def test_sqlite_files_in_a_store_without_a_mount(spark, tmp_path, remote_path):
+    make_database(tmp_path / "a.db", ROWS[:100])
+    make_database(tmp_path / "b.sqlite", ROWS[100:])
+    (tmp_path / "notes.txt").write_text("no database")
+    scan = read_sqlite(spark, remote_path, "filings")
+    assert scan.source_rows == len(ROWS)
+    assert_same_rows(scan.rows, ROWS, tolerance=0)
+    with pytest.raises(SourceError, match="not found"):
+        read_sqlite(spark, f"{remote_path}/a.db", "absent")
+
+
 def test_a_folder_of_sqlite_files_is_one_table(spark, tmp_path):
     for number, part in enumerate((ROWS[:5], [], ROWS[5:])):
         make_database(tmp_path / f"part {number}.db", part)

@@ -1,19 +1,25 @@
 import os
+import re
+from functools import partial
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from quayside.errors import DataCheckError, SourceError
 from quayside.lake import Lake
 from quayside.operators.checks import require_unique
+from quayside.sources import buckets, files
 from quayside.sources.batches import AppendTable, KeyedTable, RevisedTable
 from quayside.sources.catalog import open_table, replace_table
 from quayside.sources.parquet import verify_copy
 from quayside.sources.scratch import materialize, shared_folder
 from quayside.sources.tables import from_records
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, plan_of
+from tests.faults import Crash
 
 PAIRS = "key int, value string"
 
@@ -65,6 +71,28 @@ def test_a_failed_write_or_audit_leaves_the_earlier_table(spark, pairs, lake):
     assert_same_rows(spark.table(lake.table("things")), [(1, "kept")])
 
 
+@pytest.mark.parametrize(
+    ("partition_by", "stop_at"),
+    [(None, "SET LOCATION"), ("value", "CREATE TABLE"), ("value", "RENAME")],
+)
+def test_a_refused_load_after_a_crash_never_goes_live(spark, pairs, lake, partition_by, stop_at):
+    def load(*rows):
+        audit = partial(require_unique, key="key", what="things")
+        replace_table(pairs(*rows), lake, "gold", "things", partition_by=partition_by, audit=audit)
+
+    def unreliable(statement: str, run=spark.sql):
+        if stop_at in statement:
+            raise Crash(statement)
+        return run(statement)
+
+    load((1, "first"))
+    with mock.patch.object(SparkSession, "sql", staticmethod(unreliable)), pytest.raises(Crash):
+        load((2, "audited"))
+    with pytest.raises(DataCheckError):
+        load((3, "refused"), (3, "refused"))
+    assert_same_rows(spark.table(lake.table("things")), [(2, "audited")])
+
+
 def test_a_table_is_found_again_without_its_catalog_entry(spark, pairs, lake):
     with pytest.raises(SourceError, match="not been published"):
         open_table(spark, lake, "gold", "things")
@@ -109,6 +137,36 @@ def test_a_keyed_table_keeps_the_newest_row_across_compactions(spark, pairs, tmp
     assert not any("batch=5" in path for path in table.read().inputFiles())
 
 
+def test_a_batch_shuffles_reads_and_rewrites_only_its_buckets(spark, pairs, tmp_path, as_if_huge):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], compact_every=1)
+    table.seed(pairs(*((key, "seeded") for key in range(100))))
+    change = pairs((7, "changed"))
+    found = table.read(among=change.select("key"))
+    assert_same_rows(found, [(7, "seeded")])
+    assert "Exchange" not in plan_of(found).partition("Bucketed: true")[0]
+    assert re.search(r"PartitionFilters: [^\]]*slot#\d+ = ", plan_of(found))
+
+    seeded = set(tmp_path.glob("snapshot/*/*/*.parquet"))
+    table.write(0, change)
+    table.write(1, pairs())
+    folded = set(tmp_path.glob("snapshot/*/*/*.parquet"))
+    assert len(seeded) == 4 and seeded < folded and len(folded - seeded) == 1
+    assert_same_rows(table.read().groupBy("value").count(), [("seeded", 99), ("changed", 1)])
+
+
+def test_a_snapshot_survives_a_crash_and_grows_more_buckets(spark, pairs, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], compact_every=1)
+    table.seed(pairs((1, "a"), (2, "a")))
+    table.write(0, pairs((2, "b")))
+    with mock.patch.object(files, "write_text", side_effect=Crash), pytest.raises(Crash):
+        table.write(1, pairs((3, "lost")))
+    (tmp_path / "snapshot" / "_LAYOUT_0").write_text("[2, 1")
+    monkeypatch.setattr(buckets, "BUCKET_BYTES", 100)
+    table.write(1, pairs((3, "c")))
+    assert_same_rows(table.read(), [(1, "a"), (2, "b"), (3, "c")])
+    assert len(list(tmp_path.glob("snapshot/in_*"))) == 2
+
+
 def test_revising_a_group_adds_changes_and_withdraws_its_rows(spark, tmp_path):
     schema = "owner string, key int, value int"
     table = RevisedTable(spark, str(tmp_path), schema, ["owner", "key"])
