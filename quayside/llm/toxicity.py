@@ -25,7 +25,8 @@ FEATURES = Features(order=1, stems=(4, 6))
 STEPS, RATE = 1000, 0.02
 
 # A single word is a small part of a vector of length 1, so weights are expected to be this large.
-WEIGHT_SCALE = 50.0
+# Some of the many terms reach any G statistic below CERTAIN by chance, and are given less room.
+WEIGHT_SCALE, CERTAIN = 100.0, 20.0
 
 # A term gets a weight if toxic texts hold it significantly often (a G-test at the 5% level), and
 # if enough of the texts that hold it seem to be toxic. Such a weight is never negative.
@@ -60,22 +61,30 @@ def train_toxicity_classifier(
     weights = np.zeros(1 << FEATURES.bits, np.float32)
     if not (prior and is_toxic.any() and is_unlabelled.any()):
         return TextClassifier(FEATURES, weights, -np.inf)
-    chosen = _telling_terms(vectors, is_toxic, is_unlabelled, prior)
-    fitted = minimise_corrected_risk(_narrowed(vectors, chosen), is_toxic, is_unlabelled, prior)
+    chosen, evidence = _telling_terms(vectors, is_toxic, is_unlabelled, prior)
+    narrowed, scales = _narrowed(vectors, chosen), WEIGHT_SCALE * np.minimum(evidence / CERTAIN, 1)
+    fitted = minimise_corrected_risk(narrowed, scales, is_toxic, is_unlabelled, prior)
     weights[chosen] = fitted[:-1]
     return TextClassifier(FEATURES, weights, float(fitted[-1]))
 
 
 def minimise_corrected_risk(
-    vectors: Terms, is_toxic: np.ndarray, is_unlabelled: np.ndarray, prior: float
+    vectors: Terms,
+    scales: np.ndarray,
+    is_toxic: np.ndarray,
+    is_unlabelled: np.ndarray,
+    prior: float,
 ) -> np.ndarray:
-    """The weight of each term, and last the bias, by Adam on the corrected sigmoid loss."""
-    n_rows, n_terms = len(is_toxic), vectors.terms.max(initial=-1) + 1
+    """The weight of each term, and last the bias, by Adam on the corrected sigmoid loss.
+
+    ``scales`` is the size expected of each weight. The smaller it is, the more the weight decays.
+    """
+    n_rows, n_terms = len(is_toxic), len(scales)
     rows = arrays.owners(vectors.bounds)
     as_toxic = prior * is_toxic / is_toxic.sum()
     as_clean = is_unlabelled / is_unlabelled.sum() - as_toxic
-    decay = prior / is_toxic.sum() / WEIGHT_SCALE**2
-    rates = RATE * np.append(np.full(n_terms, WEIGHT_SCALE), 1)
+    decay = prior / is_toxic.sum() / scales**2
+    rates = RATE * np.append(scales, 1)
     weights, momentum, energy = np.zeros((3, n_terms + 1))
     for step in range(1, STEPS + 1):
         margins = np.bincount(rows, weights[vectors.terms] * vectors.values, n_rows) + weights[-1]
@@ -94,8 +103,8 @@ def minimise_corrected_risk(
 
 def _telling_terms(
     vectors: Terms, is_toxic: np.ndarray, is_unlabelled: np.ndarray, prior: float
-) -> np.ndarray:
-    """The terms that toxic texts hold far more often than texts at large."""
+) -> tuple[np.ndarray, np.ndarray]:
+    """The terms that toxic texts hold more often than texts at large, and their G statistics."""
 
     def holders(among: np.ndarray) -> np.ndarray:
         held = vectors.terms[np.repeat(among, np.diff(vectors.bounds))]
@@ -108,7 +117,8 @@ def _telling_terms(
     surprise = seen * np.log(seen / usual) + (1 - seen) * np.log((1 - seen) / (1 - usual))
     surprise *= 2 * is_toxic.sum() * (prior * seen / usual > max(prior, LEAST_PRECISION))
     best = np.argsort(-surprise, kind="stable")[:MOST_TERMS]
-    return np.sort(terms[best[surprise[best] > SIGNIFICANT]])
+    best = np.sort(best[surprise[best] > SIGNIFICANT])
+    return terms[best], surprise[best]
 
 
 def _narrowed(vectors: Terms, chosen: np.ndarray) -> Terms:

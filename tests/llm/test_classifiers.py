@@ -12,6 +12,7 @@ from quayside.llm.toxicity import train_toxicity_classifier
 from quayside.llm.words import Terms
 from quayside.sources.tables import from_records
 from tests.compare import assert_same_rows
+from tests.conftest import sample_folder
 from tests.llm.texts import ODD_ROWS, documents, prose
 
 LABELS = "doc_id long, quality int, toxic int"
@@ -47,9 +48,11 @@ def test_the_leader_finds_the_true_chances_and_leaves_noise_at_zero():
 @pytest.mark.parametrize(
     ("job", "label"), [(quality_scores, "quality"), (toxicity_scores, "toxic")]
 )
-def test_held_out_documents_of_both_classes_are_recognised(spark, medium_dir, job, label):
-    labels = read_corpus(spark, medium_dir, "labels")
-    rows = job(spark, medium_dir).where("held_out").join(labels, "doc_id").toPandas()
+def test_held_out_documents_of_both_classes_are_recognised(spark, job, label):
+    # The smaller samples have only three or four toxic examples of most languages.
+    large_dir = sample_folder("sf0.1")
+    labels = read_corpus(spark, large_dir, "labels")
+    rows = job(spark, large_dir).where("held_out").join(labels, "doc_id").toPandas()
     assert (rows.predicted == rows[label]).mean() > 0.96
     assert (rows.predicted == rows[label]).groupby(rows[label]).mean().min() > 0.85
 
