@@ -14,7 +14,7 @@ from quayside.llm.linear_text import TextClassifier
 from quayside.llm.packing import pack_documents
 from quayside.llm.quality import train_quality_classifier
 from quayside.llm.simhash import near_duplicate_groups
-from quayside.llm.spot_signatures import edit_sensitivity, fingerprint
+from quayside.llm.spot_signatures import edit_sensitivity, fingerprint, matching_classes
 from quayside.llm.suffix_array import remove_repeats
 from quayside.llm.toxicity import train_toxicity_classifier
 from quayside.llm.url_templates import Rule, has_spam_word, judge_urls
@@ -54,6 +54,11 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fingerprint_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the smallest id that a chain of alike fingerprints leads to."""
+    return matching_classes(read_corpus(spark, data_dir))
+
+
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one with an equal text that stays."""
     verdicts = exact_duplicates(read_corpus(spark, data_dir))
