@@ -90,8 +90,12 @@ def known_labels(labels: DataFrame, column: str) -> DataFrame:
 
 
 def draw(ids: DataFrame, most_rows: int) -> DataFrame:
-    """A repeatable random sample of at most so many rows."""
-    return ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
+    """A repeatable random sample of at most so many rows: those whose id hashes lowest.
+
+    Only about twice that many reach the task that picks them, however many partitions there are.
+    """
+    dice, share = F.xxhash64("doc_id"), 2 * (most_rows + 50) / max(ids.count(), 1)
+    return ids.where(dice / 2.0**64 + 0.5 <= share).orderBy(dice, "doc_id").limit(most_rows)
 
 
 def collect_examples(
