@@ -126,7 +126,7 @@ def exact_duplicates(docs: DataFrame, batches: int = 2) -> DataFrame:
     """
     number = F.col("doc_id")
     shares = [i / batches for i in range(1, batches)]
-    cuts = shares and docs.agg(F.percentile_approx(number, shares)).first()[0]
+    cuts = shares and docs.agg(F.percentile_approx(number, shares, 100 * batches)).first()[0]
     rest, snapshots, verdicts = docs, [], []
     for cut in sorted(set(cuts or ())):
         batch, rest = rest.where(number <= cut), docs.where((number > cut) | number.isNull())
