@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.operators.joins import BROADCAST_ROWS
+from quayside.operators.joins import BROADCAST_ROWS, gathered
 from quayside.sources.scratch import materialize
 
 
@@ -14,6 +14,7 @@ def as_of_join(rows: DataFrame, quotes: DataFrame, key: str, day: str, quoted_on
     equi-join that tests one week's quotes, so the rows are neither sorted nor shuffled. Days
     after the last quoted week look under that week. Works on streams too.
     """
+    quotes = gathered(quotes)
     following = F.lead(quoted_on).over(Window.partitionBy(key).orderBy(quoted_on))
     spans = quotes.groupBy(key).agg(F.count("*"), _week(F.min(quoted_on)), _week(F.max(quoted_on)))
     n_listed, last_week = _listed_rows(spans.toDF(key, "n", "first", "last"))

@@ -36,6 +36,12 @@ def dimension(table: DataFrame, sized_like: DataFrame | None = None) -> DataFram
     return F.broadcast(table) if _fits(measured, DIMENSION_BYTES) else table
 
 
+def gathered(rows: DataFrame) -> DataFrame:
+    """Keep what comes from a tiny stored table in one task, where grouping needs no shuffle."""
+    limit = min(UNCOUNTED_BYTES, broadcast_threshold(rows.sparkSession))
+    return rows.coalesce(1) if input_bytes(rows) <= limit else rows
+
+
 def lookup(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:

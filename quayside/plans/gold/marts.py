@@ -13,6 +13,7 @@ from quayside.errors import DataCheckError
 from quayside.lake import Lake
 from quayside.operators.checks import require_unique
 from quayside.operators.groups import union_all
+from quayside.operators.joins import gathered
 from quayside.operators.quantiles import exact_quantiles
 from quayside.plans.gold.valuation import (
     LOWER_BOUND,
@@ -72,7 +73,7 @@ def risk_by_code(facts: DataFrame) -> DataFrame:
         F.count_if("raised").alias("n_raised"),
     )
     ratios = materialize(facts.select("code_ngp", "ratio").dropna(subset="ratio"))
-    medians = exact_quantiles(ratios, ["code_ngp"], F.col("ratio"), {"median_ratio": 0.5})
+    medians = exact_quantiles(gathered(ratios), ["code_ngp"], F.col("ratio"), {"median_ratio": 0.5})
     *leading, last = counts.columns
     return counts.join(medians, "code_ngp", "left").select(*leading, "median_ratio", last)
 

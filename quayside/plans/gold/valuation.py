@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.casts import positive
-from quayside.operators.joins import dimension
+from quayside.operators.joins import dimension, gathered
 from quayside.plans.market.levels import median_prices
 from quayside.plans.staging import market_prices, read_declarations, read_prices, with_rate
 from quayside.sources.scratch import materialize
@@ -51,7 +51,7 @@ class Market:
     def build(cls, prices: DataFrame, tariffs: DataFrame, rates: DataFrame) -> "Market":
         """Reduce all prices to one stored row per tariff code."""
         counts = market_prices(prices, "categorie").groupBy("categorie", "prix").count()
-        medians = median_prices(materialize(counts), ["categorie"], "count")
+        medians = median_prices(gathered(materialize(counts)), ["categorie"], "count")
         priced = tariffs.join(medians, "categorie", "left")
         kept = ("code_ngp", "famille", "categorie", "unit_kg", "prix_reference")
         return cls(materialize(priced.select(*kept)), rates)
