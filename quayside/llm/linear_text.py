@@ -54,19 +54,18 @@ class TextClassifier(NamedTuple):
 
     def probability(self) -> Column:
         """The chance of label 1 for the whole of column ``text``, from a sparse dot product."""
+        parts = tuple(self)
 
         @F.arrow_udf("double")
         def score(texts: pa.Array) -> pa.Array:
             blocks = arrays.blocks([pa.record_batch({"text": texts})], BLOCK_BYTES)
-            return pa.array(np.concatenate([self.of(block["text"]) for block in blocks]))
+            return pa.array(np.concatenate([_chances(block["text"], *parts) for block in blocks]))
 
         return score(whole_text())
 
     def of(self, texts: pa.Array) -> np.ndarray:
         """The same chances for a block of texts."""
-        terms, values, bounds = self.features.of(texts)
-        margins = np.bincount(arrays.owners(bounds), self.weights[terms] * values, len(texts))
-        return sigmoid(margins + self.bias)
+        return _chances(texts, *self)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, ``score`` and ``predicted`` (1 from a score of 0.5 on) for each row.
@@ -78,6 +77,11 @@ class TextClassifier(NamedTuple):
         return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def _chances(texts: pa.Array, features: Features, weights: np.ndarray, bias: float) -> np.ndarray:
+    terms, values, bounds = features.of(texts)
+    return sigmoid(np.bincount(arrays.owners(bounds), weights[terms] * values, len(texts)) + bias)
+
+
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     """The logistic function, without overflow."""
     return np.exp(-np.logaddexp(0, -margins))
