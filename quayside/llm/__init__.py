@@ -1,6 +1,8 @@
 """Operators that prepare a text corpus for training language models.
 
-Nothing else in the library depends on this package.
+Every operator takes each text whole, however long, so a task needs memory in proportion to its
+longest text. An empty table gives an empty result. What becomes of nulls, empty texts, ties and
+repeated rows is stated with each operator. Nothing else in the library depends on this package.
 """
 
 import sys

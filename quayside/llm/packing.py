@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm import arrays
 from quayside.llm.bm25 import TERM_BITS, CorpusStatistics, ShardIndex
+from quayside.llm.byte_pairs import Merges
 from quayside.llm.corpus import summed, texts_of
 from quayside.llm.vocabulary import PATTERN, encode_distinct
 from quayside.llm.words import count_terms, hashed_words
@@ -123,12 +124,16 @@ def _measure_corpus(texts: DataFrame) -> tuple[CorpusStatistics, np.ndarray]:
     return CorpusStatistics.of(frequencies, *totals[:2]), topic_bytes
 
 
-def _encode(texts: pa.Array, tokens: list[bytes], end_id: int) -> tuple[np.ndarray, np.ndarray]:
+def _encode(texts: pa.Array, tokens: Sequence[bytes], end_id: int) -> tuple[np.ndarray, np.ndarray]:
     ranks = dict(zip(tokens, range(len(tokens))))
     encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def encode(strings: list[str]) -> np.ndarray:
-        return np.concatenate([encoding.encode_to_numpy(each) for each in strings])
+        try:
+            return np.concatenate([encoding.encode_to_numpy(each) for each in strings])
+        except ValueError:
+            # tiktoken gives up on a million spaces in a row. The slower replay has no such limit.
+            return Merges(tokens).encode(strings)
 
     ids, bounds = encode_distinct(texts, encode, np.fromiter(map(len, tokens), np.int32))
     return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))

@@ -92,6 +92,11 @@ def test_copies_of_one_text_are_spread_over_shards(spark, tokens):
     assert max(Counter(piece.sequence_id >> 32 for piece in pieces.collect()).values()) < 300
 
 
+def test_a_million_spaces_in_a_row(spark, tokens):
+    pieces = pack_documents(documents(spark, [(1, " " * 1_200_000 + "x")]), tokens)
+    assert pieces.groupBy().sum("length").first()[0] == 1_200_001
+
+
 def test_an_empty_table(spark, tokens):
     assert pack_documents(documents(spark, []), tokens).isEmpty()
 
