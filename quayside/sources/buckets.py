@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import sys
 from contextlib import suppress
 from typing import NamedTuple
 
@@ -59,8 +60,7 @@ class BucketedTable:
         """Replace what ``read`` gives for ``near``. Without it, the buckets are chosen anew."""
         old = self.layout()
         if near is None:
-            wanted = 1 << (input_bytes(rows) // BUCKET_BYTES).bit_length()
-            n_buckets = min(max(wanted, old.n_buckets, FEWEST_BUCKETS), MOST_BUCKETS)
+            n_buckets = max(_buckets_for(rows), old.n_buckets)
             replaced = range(n_buckets)
         else:
             n_buckets, replaced = old.n_buckets, self._buckets(near, old)
@@ -106,6 +106,13 @@ class BucketedTable:
         return name
 
 
+def _buckets_for(rows: DataFrame) -> int:
+    """A power of two. Rows that come from no file have no known size, and start with the fewest."""
+    size = input_bytes(rows)
+    wanted = 1 << (size // BUCKET_BYTES).bit_length() if size < sys.maxsize else 0
+    return min(max(wanted, FEWEST_BUCKETS), MOST_BUCKETS)
+
+
 def _is_among(column: str, numbers: list[int]) -> Column:
     """As ``isin``, which would make a call to the JVM for each number."""
     return F.expr(f"{column} IN ({', '.join(map(str, numbers))})") if numbers else F.lit(False)
