@@ -14,7 +14,7 @@ from quayside.llm.linear_text import TextClassifier
 from quayside.llm.packing import pack_documents
 from quayside.llm.quality import train_quality_classifier
 from quayside.llm.simhash import near_duplicate_groups
-from quayside.llm.spot_signatures import edit_sensitivity, fingerprint, matching_classes
+from quayside.llm.spot_signatures import matching_classes
 from quayside.llm.suffix_array import remove_repeats
 from quayside.llm.toxicity import train_toxicity_classifier
 from quayside.llm.url_templates import Rule, has_spam_word, judge_urls
@@ -40,20 +40,6 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
 
-def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's fingerprint, and how near it is to an edited copy and to the next text."""
-    return edit_sensitivity(read_corpus(spark, data_dir)).select(
-        "doc_id",
-        "n_chars",
-        F.sha2("edited_text", 256).alias("edited_sha256"),
-        fingerprint(F.col("signatures")).alias("fingerprint"),
-        fingerprint(F.col("edited_signatures")).alias("edited_fingerprint"),
-        "near_edited",
-        "near_next",
-        "length_partition",
-    )
-
-
 def fingerprint_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the smallest id that a chain of alike fingerprints leads to."""
     return matching_classes(read_corpus(spark, data_dir))

@@ -85,37 +85,42 @@ def pruned_jaccard(left: Column, right: Column, threshold: float = 0.0) -> Colum
     return F.when(F.least(*sizes) >= (threshold - SLACK) * F.greatest(*sizes), index).otherwise(0.0)
 
 
-def edit_sensitivity(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """Show how fingerprints respond to a known edit and to an unrelated text.
+def compare_with_next(docs: DataFrame) -> DataFrame:
+    """Sign each document and compare it with the one that follows.
 
-    Each text's last quarter is replaced by the start of the next document. Documents follow each
-    other by ``doc_id``, the first after the last; null ids come last, and rows that share an id are
-    ordered by a hash of the text. A null text is empty. Other columns are ignored.
-
-    Returns a row per input row: ``doc_id``, ``n_chars``, ``edited_text``, ``signatures``,
-    ``edited_signatures``, the likenesses ``near_edited`` and ``near_next``, and the
-    ``length_partition`` in which a search at ``threshold`` would look for the text.
+    Documents follow each other by ``doc_id``, the first after the last; null ids come last, and
+    rows that share an id are ordered by a hash of the text. A null text is empty. Other columns
+    are ignored. Returns a row per input row: ``doc_id``, ``text``, ``signatures``, ``next_text``
+    and the likeness ``near_next``.
     """
     signed = _in_slices(docs).withColumn("signatures", spot_signatures(F.col("text")))
     in_order = Window.partitionBy("slice").orderBy("is_guest", "row_key")
-    paired = signed.withColumns(
-        {f"next_{name}": F.lead(name).over(in_order) for name in ("text", "signatures")}
-    )
-    paired = paired.where(~F.col("is_guest")).withColumn("n_chars", F.length("text").cast("long"))
-    quarter = F.floor(F.col("n_chars") / 4)
-    edited = F.concat(F.left("text", F.col("n_chars") - quarter), F.left("next_text", quarter))
-    paired = paired.withColumn("edited_text", edited)
-    paired = paired.withColumn("edited_signatures", spot_signatures(F.col("edited_text")))
-    return paired.select(
-        "doc_id",
-        "n_chars",
-        "edited_text",
-        "signatures",
-        "edited_signatures",
-        pruned_jaccard(F.col("signatures"), F.col("edited_signatures")).alias("near_edited"),
-        pruned_jaccard(F.col("signatures"), F.col("next_signatures")).alias("near_next"),
-        length_partition(F.size("signatures"), threshold).alias("length_partition"),
+    following = {f"next_{name}": F.lead(name).over(in_order) for name in ("text", "signatures")}
+    paired = signed.withColumns(following).where(~F.col("is_guest"))
+    near_next = pruned_jaccard(F.col("signatures"), F.col("next_signatures")).alias("near_next")
+    return paired.select("doc_id", "text", "signatures", "next_text", near_next)
+
+
+def compare_versions(rows: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """Compare each row's ``signatures`` with those of its ``edited_text``, where null is empty.
+
+    Adds, in place of any columns so named: ``fingerprint`` and ``edited_fingerprint``, their
+    likeness ``near_edited``, the first one's ``length_partition``, and whether a search at
+    ``threshold`` ``still_matches`` the two.
+    """
+    old, new = F.col("signatures"), F.col("edited_signatures")
+    home, other = (length_partition(F.size(each), threshold) for each in (old, new))
+    compared = rows.withColumn("edited_signatures", spot_signatures(F.col("edited_text")))
+    compared = compared.withColumns(
+        {
+            "fingerprint": fingerprint(old),
+            "edited_fingerprint": fingerprint(new),
+            "near_edited": pruned_jaccard(old, new),
+            "length_partition": home,
+        }
     )
+    matches = (F.abs(home - other) <= 1) & (F.col("near_edited") >= threshold)
+    return compared.withColumn("still_matches", matches).drop("edited_signatures")
 
 
 def matching_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:

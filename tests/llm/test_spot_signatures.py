@@ -5,8 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.llm import spot_signatures as spots
-from quayside.llm.corpus import row_key
-from quayside.llm.queries import document_fingerprints
+from quayside.llm.corpus import read_corpus, row_key
 from tests.compare import assert_distributed, assert_same_rows, plan_of
 from tests.llm.groups import smallest_reachable
 from tests.llm.texts import ODD_ROWS, documents, prose, reworded
@@ -50,16 +49,16 @@ def test_other_chain_shapes(spark, distance, chain):
 
 
 @pytest.mark.parametrize("rows", [[], ODD_ROWS[5:6], MANY], ids=["empty", "single", "many"])
-def test_each_text_is_edited_with_the_next_one(spark, rows):
+def test_each_text_is_compared_with_the_next_and_with_a_version_of_itself(spark, rows):
     docs = documents(spark, rows)
     ordered = docs.orderBy(row_key()).select("doc_id", "text").fillna("").collect()
     expected = []
     for (doc_id, text), (_, following) in zip(ordered, ordered[1:] + ordered[:1]):
-        edited = text[: len(text) - len(text) // 4] + following[: len(text) // 4]
-        near = (jaccard(signatures(text), signatures(other)) for other in (edited, following))
-        expected.append((doc_id, len(text), edited, *near))
-    columns = "doc_id", "n_chars", "edited_text", "near_edited", "near_next"
-    assert_same_rows(spots.edit_sensitivity(docs).select(*columns), expected)
+        near = [jaccard(signatures(text), signatures(other)) for other in (following, text[:200])]
+        expected.append((doc_id, following, *near, near[1] >= 0.8))
+    paired = spots.compare_with_next(docs).withColumn("edited_text", F.left("text", F.lit(200)))
+    columns = "doc_id", "next_text", "near_next", "near_edited", "still_matches"
+    assert_same_rows(spots.compare_versions(paired).select(*columns), expected)
 
 
 def test_matching_finds_the_classes_that_all_pairs_give(spark):
@@ -75,8 +74,8 @@ def test_matching_nothing(spark):
     assert spots.matching_classes(documents(spark, [])).isEmpty()
 
 
-def test_fingerprints_take_one_shuffle_and_no_python(spark, small_dir):
-    result = document_fingerprints(spark, small_dir)
+def test_comparing_takes_one_shuffle_and_no_python(spark, small_dir):
+    result = spots.compare_with_next(read_corpus(spark, small_dir))
     assert_distributed(result)
     assert plan_of(result).count("Exchange") == 1
     assert not re.search("Python|Arrow|Pandas", plan_of(result))
