@@ -157,8 +157,11 @@ def matching_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     tallies = postings.groupBy(*lists, "root").count().groupBy(*lists)
     main = tallies.agg(F.max_by("root", F.struct("count", "root")).alias("main"))
     outsiders = lookup(postings, main, lists).where("root <> main")
-    outsiders = outsiders.selectExpr(*lists, "set_id AS other", "root AS other_root")
-    links = links.union(alike(lookup(postings, outsiders, lists).where("root <> other_root")))
+    outsiders = outsiders.select(*lists, F.struct("set_id", "root", "size", "rest").alias("o"))
+    most = F.least("rest", "o.rest")
+    possible = most / (F.col("size") + F.col("o.size") - most) >= threshold
+    pairs = lookup(postings, outsiders, lists, "inner").where("root <> o.root").where(possible)
+    links = links.union(alike(pairs.withColumn("other", F.col("o.set_id"))))
 
     members = with_roots(signed.drop("signatures"), links)
     classes = members.groupBy("root").agg(F.min("doc_id").alias("class_id"))
@@ -171,7 +174,10 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _postings(sets: DataFrame, threshold: float) -> DataFrame:
-    """Each set under so many of its rarest signatures that a match must share one of them."""
+    """Each set under so many of its rarest signatures that a match must share one of them.
+
+    ``rest`` counts the signatures from this one on, which bounds an overlap that starts here.
+    """
     size = F.size("signatures").alias("size")
     members = sets.select("set_id", size, F.explode("signatures").alias("signature"))
     counted = lookup(members, members.groupBy("signature").count(), ["signature"])
@@ -179,7 +185,9 @@ def _postings(sets: DataFrame, threshold: float) -> DataFrame:
     spare = F.col("size") - F.ceil(F.col("size") * (threshold - SLACK))
     rarest = counted.withColumn("rank", rank).where(F.col("rank") <= spare + 1).where("count > 1")
     own = length_partition(F.col("size"), threshold)
-    return rarest.select("set_id", "signature", F.explode(F.array(own, own + 1)).alias("partition"))
+    partitions = F.explode(F.array(own, own + 1)).alias("partition")
+    rest = (F.col("size") - F.col("rank") + 1).alias("rest")
+    return rarest.select("set_id", "size", "rest", "signature", partitions)
 
 
 def _in_slices(docs: DataFrame) -> DataFrame:
