@@ -187,7 +187,7 @@ def _postings(sets: DataFrame, threshold: float) -> DataFrame:
     own = length_partition(F.col("size"), threshold)
     partitions = F.explode(F.array(own, own + 1)).alias("partition")
     rest = (F.col("size") - F.col("rank") + 1).alias("rest")
-    return rarest.select("set_id", "size", "rest", "signature", partitions)
+    return rarest.select("set_id", "size", rest, "signature", partitions)
 
 
 def _in_slices(docs: DataFrame) -> DataFrame:
