@@ -14,10 +14,10 @@ import itertools
 import math
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from quayside.operators.groups import first_row, spread
+from quayside.operators.groups import spread
 from quayside.operators.joins import join_stored, lookup, salted_join
 from quayside.sources.scratch import materialize
 
@@ -54,7 +54,9 @@ def best_matches(queries: DataFrame, catalogue: DataFrame, threshold: float) ->
         families = offered.groupBy(*_FAMILY, "n_rare").agg(_family_id(), *_tallies())
         pairs = _long_pairs(materialize(asked), materialize(families), threshold)
         hits = hits.union(pairs.select("a.size", "a.core", "score", "b.choice", "b.n"))
-    best = first_row(hits.groupBy(*_FAMILY, "score").agg(*_tallies()), _FAMILY, [F.desc("score")])
+    by_score = Window.partitionBy(*_FAMILY).orderBy(F.desc("score"))
+    tied = hits.withColumn("place", F.rank().over(by_score)).where("place = 1")
+    best = tied.groupBy(*_FAMILY, "score").agg(*_tallies())
     named = salted_join(members.select("tokens", *_FAMILY), best, _FAMILY, "inner")
     return named.select("tokens", "score", "choice", F.col("n").alias("n_best"))
 
@@ -128,16 +130,14 @@ def _with_cores(sets: DataFrame, threshold: float, shareable: Column) -> tuple[D
 
 def _subsets(sets: DataFrame, threshold: float) -> DataFrame:
     """Each short set once per ``subset`` of its core that could be its overlap with a partner."""
-    chosen = [
-        F.when(F.getbit("mask", F.lit(at)) == 1, F.get("members", at)) for at in range(SHORT_SET)
-    ]
+    chosen = (f"if(getbit(mask, {at}) = 1, get(members, {at}), NULL)" for at in range(SHORT_SET))
     return (
         spread(sets.where(F.col("size") <= SHORT_SET))
         .withColumn("members", F.split("core", " "))
         .withColumn("mask", F.explode(F.expr("sequence(1, shiftleft(1, size(members)) - 1)")))
         .withColumn("shared", F.bit_count("mask"))
         .where(F.col("shared") >= _at_least(F.col("size") * threshold))
-        .withColumn("subset", F.concat_ws(" ", *chosen))
+        .withColumn("subset", F.expr(f"concat_ws(' ', {', '.join(chosen)})"))
     )
 
 

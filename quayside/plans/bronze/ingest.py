@@ -27,7 +27,7 @@ REPORT_SCHEMA = """dataset string, source_rows bigint, bronze_rows bigint, n_col
 
 def price_rows(records: DataFrame, number: Callable[[Column], Column] = to_number) -> DataFrame:
     """The loadable records of ``split_files`` as Bronze rows: text as it is, a numeric price."""
-    fields = [field_value(F.col("fields")[at]).alias(name) for at, name in enumerate(PRICE_COLUMNS)]
+    fields = [field_value(at).alias(name) for at, name in enumerate(PRICE_COLUMNS)]
     loadable = records.where(F.col("refusal").isNull())
     return loadable.select(fields).withColumn("prix", number(F.col("prix")))
 

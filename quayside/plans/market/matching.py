@@ -7,7 +7,7 @@ from quayside.datasets import WEB_PRICES
 from quayside.functions.text import token_set, tokens
 from quayside.lake import Lake
 from quayside.operators.groups import spread
-from quayside.operators.joins import lookup
+from quayside.operators.joins import salted_join
 from quayside.operators.similarity import best_matches, jaccard
 from quayside.operators.thresholds import backtest
 from quayside.plans.market.products import product_names
@@ -30,7 +30,7 @@ def with_best_match(goods: DataFrame, catalogue: DataFrame, min_score: float) ->
     lines = spread(goods).withColumn("tokens", token_set("designation"))
     lines = materialize(lines.drop("designation"))
     best = best_matches(lines.select("tokens").distinct(), catalogue, min_score)
-    return lookup(lines, best, ["tokens"]).drop("tokens")
+    return salted_join(lines, best, ["tokens"], "left").drop("tokens")
 
 
 def publish_matches(

@@ -53,9 +53,10 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
 
 
-def field_value(field: Column) -> Column:
-    """The text of a raw field, or null if it is a null word, quoted or not."""
-    return F.when(~field.isin(*NULL_WORDS, *(f'"{word}"' for word in NULL_WORDS)), unquote(field))
+def field_value(at: int) -> Column:
+    """The text of one of a record's raw ``fields``, or null if it is a null word, quoted or not."""
+    null_words = (*NULL_WORDS, *(f'"{word}"' for word in NULL_WORDS))
+    return F.when(F.expr(f"fields[{at}] NOT IN {null_words}"), unquote(F.col("fields")[at]))
 
 
 def header_verdict(csv_text: Column, columns: Sequence[str]) -> Column:
