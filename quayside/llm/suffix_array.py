@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quayside.llm import arrays, stretches
 from quayside.llm.corpus import row_key, stored, texts_of
@@ -82,15 +83,18 @@ def remove_repeats(
     per_text = spans.groupBy(F.struct("id", "tie").alias("row_key"))
     per_text = per_text.agg(F.array_sort(F.collect_set(F.struct("start", "length"))).alias("spans"))
 
-    @F.arrow_udf("removed array<struct<start: long, length: long>>, kept binary")
-    def cut_out(text: pa.Array, spans: pa.Array) -> pa.Array:
-        return _cut(text, spans, whole_characters)
+    def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in arrays.blocks(batches, BLOCK_BYTES):
+            removed, kept = _cut(block["text"], block["spans"], whole_characters)
+            others = block.drop_columns(["text", "spans"])
+            yield others.append_column("removed", removed).append_column("kept", kept)
 
-    cut = cut_out("text", F.coalesce("spans", F.array()))
-    joined = texts.join(per_text, "row_key", "left")
-    n_bytes = F.octet_length("text").cast("long").alias("n_bytes")
-    joined = joined.select("doc_id", *carry, n_bytes, cut.alias("cut"))
-    return joined.select("doc_id", *carry, "n_bytes", "cut.*")
+    joined = texts.join(per_text, "row_key", "left").drop("row_key")
+    joined = joined.withColumns(
+        {"spans": F.coalesce("spans", F.array()), "n_bytes": F.octet_length("text").cast("long")}
+    )
+    added = StructType.fromDDL("removed array<struct<start: long, length: long>>, kept binary")
+    return joined.mapInArrow(cut_out, StructType([*joined.drop("text", "spans").schema, *added]))
 
 
 def _repeated_spans(texts: DataFrame, window: int, bucket_rows: int, waves: int) -> DataFrame:
@@ -196,7 +200,7 @@ def _sort_bucket(
         yield stretches.repeated_spans(distinct.filter(~onward), window, lead)
 
 
-def _cut(texts: pa.Array, spans: pa.Array, whole_characters: bool) -> pa.Array:
+def _cut(texts: pa.Array, spans: pa.Array, whole_characters: bool) -> tuple[pa.Array, pa.Array]:
     """Join each text's sorted spans into maximal runs, and cut those out."""
     data, bounds = arrays.flat_bytes(texts)
     row = np.repeat(np.arange(len(texts)), spans.value_lengths().to_numpy())
@@ -218,5 +222,4 @@ def _cut(texts: pa.Array, spans: pa.Array, whole_characters: bool) -> pa.Array:
     edges = np.concatenate([[0], np.column_stack([starts, ends]).ravel(), [len(data)]])
     stays = np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))
     kept = arrays.binaries(data[stays], bounds - arrays.bounds_of(ends - starts)[per_text])
-    removed = pa.ListArray.from_arrays(per_text, removed)
-    return pa.StructArray.from_arrays([removed, kept], ["removed", "kept"])
+    return pa.ListArray.from_arrays(per_text, removed), kept
