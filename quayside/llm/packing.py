@@ -74,7 +74,7 @@ def pack_documents(
             sequence += -(-len(ids) // window)
 
     n_shards = int(topic_bytes.sum()) // shard_bytes + 1
-    tasks = min(n_shards, max(shuffle_partitions(docs.sparkSession), n_shards // SHARDS_PER_TASK))
+    tasks = max(shuffle_partitions(docs.sparkSession), n_shards // SHARDS_PER_TASK)
     sharded = texts.withColumn("shard", shard_of("text", F.xxhash64("doc_id", "text")))
     sharded = sharded.repartitionById(tasks, "shard")
     in_order = sharded.sortWithinPartitions("shard", "doc_id", "text")
