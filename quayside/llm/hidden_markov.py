@@ -27,7 +27,7 @@ from quayside.operators.joins import join_stored
 END = ""
 BLOCK_BYTES = 2 << 20
 BLOCK_TOKENS = 1 << 19
-TASK_TOKENS = 1 << 25
+TASK_TOKENS = 1 << 23
 
 # A symbol's lifts count as if it had been seen this many more times, in no state in particular.
 LIFT_SMOOTHING = 16.0
@@ -103,7 +103,7 @@ def train_language_model(
     partial = texts.select("text").mapInArrow(_count_tokens, "token string, c long")
     counts = stored(partial.groupBy("token").agg(F.sum("c").alias("c")))
     n_tokens, n_distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
-    common = counts.orderBy(F.desc("c"), "token").limit(symbols - 1).toArrow().combine_chunks()
+    common = _commonest(counts, symbols - 1)
     shares = (common["c"].to_numpy() + 0.5) / _mass(n_tokens, n_distinct)
     shares = np.append(shares, 1 - shares.sum())
 
@@ -116,13 +116,24 @@ def train_language_model(
     # A block takes as many steps as its longest text has tokens, so texts are kept by length.
     encoded = texts.select("text").mapInArrow(encode, "text binary")
     encoded = stored(encoded.sortWithinPartitions(F.length("text")))
-    encoded = encoded.coalesce(max(cores, n_tokens // TASK_TOKENS))
+    encoded = encoded.coalesce(cores * (n_tokens // (cores * TASK_TOKENS) + 1))
     chain = _random_chain(shares, states, seed)
     for _ in range(passes):
         chain = _maximise(_expect(encoded, chain), shares)
     return LanguageModel(counts, common, n_tokens, n_distinct, chain)
 
 
+def _commonest(counts: DataFrame, n: int) -> pa.Table:
+    """The top tokens. The least count among them is found first, so that few rows are ranked.
+
+    ``N`` tokens can have no more than the root of ``2 N`` different counts.
+    """
+    sizes = counts.groupBy("c").count().toPandas().sort_values("c", ascending=False)
+    reaching = sizes["c"][sizes["count"].cumsum() >= n]
+    contenders = counts.where(F.col("c") >= int(max(reaching, default=0)))
+    return contenders.orderBy(F.desc("c"), "token").limit(n).toArrow().combine_chunks()
+
+
 def _mass(n_tokens: int, n_distinct: int) -> float:
     return n_tokens + 0.5 * (n_distinct + 1)
 
