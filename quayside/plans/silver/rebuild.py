@@ -79,6 +79,11 @@ def build_silver(
     return silver, summary
 
 
+def has_silver(spark: SparkSession, lake: Lake, dataset: Dataset) -> bool:
+    """Whether the lake holds a completely written Silver dataset."""
+    return files.exists(spark, lake.path("silver", dataset.name, "_SUCCESS"))
+
+
 def read_silver(spark: SparkSession, lake: Lake, dataset: Dataset) -> DataFrame:
     """A dataset as ``build_silver`` last stored it."""
     path = lake.path("silver", dataset.name)
