@@ -3,8 +3,6 @@
 Each table is tested before it is published, so a failed test leaves the earlier table in place.
 """
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,10 +88,17 @@ def daily_kpis(facts: DataFrame) -> DataFrame:
 
 
 def publish_gold(
-    rows: DataFrame, lake: Lake, name: str, expected_rows: int | None = None
+    rows: DataFrame, lake: Lake, name: str, n_declarations: int | None = None
 ) -> DataFrame:
-    """Replace a Gold table, provided that its key is unique and its size as expected."""
-    audit = partial(require_unique, key=TABLE_KEYS[name], what=name, expected_rows=expected_rows)
+    """Replace a Gold table, provided that its key is unique and it covers ``n_declarations``."""
+
+    def audit(written: DataFrame) -> None:
+        require_unique(written, TABLE_KEYS[name], name, n_declarations if name == FACTS else None)
+        if name != FACTS and n_declarations is not None:
+            covered = written.agg(F.zeroifnull(F.sum("n_declarations"))).first()[0]
+            if covered != n_declarations:
+                raise DataCheckError(f"{name} covers {covered} of {n_declarations} declarations")
+
     return replace_table(rows, lake, "gold", name, audit=audit)
 
 
@@ -132,8 +137,8 @@ def build_gold(
     facts = publish_gold(valuation_facts(market.value(staged, bounds)), lake, FACTS, n_declarations)
     risk, daily = run_together(
         spark,
-        lambda: publish_gold(risk_by_code(facts), lake, RISK_MART),
-        lambda: publish_gold(daily_kpis(facts), lake, DAILY_MART),
+        lambda: publish_gold(risk_by_code(facts), lake, RISK_MART, n_declarations),
+        lambda: publish_gold(daily_kpis(facts), lake, DAILY_MART, n_declarations),
     )
     views = [
         ("stg_declarations", "view", n_declarations, None, None),

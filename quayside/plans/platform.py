@@ -20,7 +20,7 @@ from quayside.plans.collection.scrape import collect_prices, read_offers, report
 from quayside.plans.gold.lines import price_by_search, value_lines
 from quayside.plans.gold.marts import build_gold, stored_silver
 from quayside.plans.market.matching import MATCHES, MIN_SCORE, publish_matches
-from quayside.plans.silver.merge import merge_feed
+from quayside.plans.silver.merge import correct_silver
 from quayside.plans.silver.rebuild import bronze_to_silver_run, read_silver
 from quayside.plans.staging import stage_declarations
 from quayside.session import run_together
@@ -77,7 +77,7 @@ class _Stages:
         return summary.select("dataset", "silver_rows")
 
     def corrections(self) -> DataFrame:
-        merged = merge_feed(self._input("declaration_feed"), self.lake.bronze, self.lake)
+        merged = correct_silver(self._input("declaration_feed"), self.lake)
         return merged.agg(F.lit(DECLARATIONS.name), F.count("*"))
 
     def matching(self) -> DataFrame:

@@ -14,6 +14,7 @@ from quayside.datasets import DECLARATIONS
 from quayside.lake import Lake
 from quayside.operators.calendars import time_slice
 from quayside.operators.standardize import standardize
+from quayside.plans.silver.rebuild import read_silver
 from quayside.plans.staging import (
     latest_valid_messages,
     market_prices,
@@ -83,15 +84,15 @@ def current_declarations(spark: SparkSession, lake: Lake) -> KeyedTable:
     return KeyedTable(spark, path, CURRENT_DECLARATIONS, ["id"])
 
 
-def take_in_declarations(table: KeyedTable, data_dir: str) -> None:
-    """Start the table from the declarations, or catch up if their files have changed since.
+def take_in_declarations(table: KeyedTable, typed: DataFrame, path: str) -> None:
+    """Start the table from the declarations, or catch up if their files at ``path`` have changed.
 
     A row that a message has amended stays as it is, and no row is ever deleted.
     """
     spark = table.spark
     unamended = {"message_id": F.lit(None).cast("bigint"), "sent_at": F.lit(None).cast("timestamp")}
-    filed = read_typed(spark, data_dir, DECLARATIONS).withColumns(unamended)
-    receipt = f"{table.path}/_SOURCE_{files.stamp(spark, table_path(data_dir, DECLARATIONS.name))}"
+    filed = typed.withColumns(unamended)
+    receipt = f"{table.path}/_SOURCE_{files.stamp(spark, path)}"
     if not (table.seed(filed) or files.exists(spark, receipt)):
         row = F.struct(*filed.columns)
         compared = filed.join(table.read().select("id", row.alias("stored")), "id", "left")
@@ -109,19 +110,24 @@ def silver_declarations_upsert(
     null for a declaration that the feed never touched.
     """
     lake = lake or Lake.scratch(spark)
-    return merge_feed(read_table(spark, data_dir, "declaration_feed"), data_dir, lake, batches)
-
-
-def merge_feed(feed: DataFrame, data_dir: str, lake: Lake, batches: int = BATCHES) -> DataFrame:
-    """Merge messages into the lake's table of a folder's declarations, and return that table."""
-    table = current_declarations(feed.sparkSession, lake)
-    take_in_declarations(table, data_dir)
+    feed, table = read_table(spark, data_dir, "declaration_feed"), current_declarations(spark, lake)
+    filed = read_typed(spark, data_dir, DECLARATIONS)
+    take_in_declarations(table, filed, table_path(data_dir, DECLARATIONS.name))
     arrival = time_slice(feed, F.col("received_at"), batches)
     for period in range(batches):
         merge_messages(table, lake.path("quarantine", "upsert"), feed.where(arrival == period))
     return table.read().drop("sent_at")
 
 
+def correct_silver(feed: DataFrame, lake: Lake) -> DataFrame:
+    """Merge messages, as one batch, into the declarations of the lake's own Silver."""
+    spark = feed.sparkSession
+    table, filed = current_declarations(spark, lake), read_silver(spark, lake, DECLARATIONS)
+    take_in_declarations(table, filed, lake.path("silver", DECLARATIONS.name))
+    merge_messages(table, lake.path("quarantine", "upsert"), feed)
+    return table.read().drop("sent_at")
+
+
 def merge_prices(table: KeyedTable, prices: DataFrame) -> None:
     """Fold one batch of typed prices into the table of each listing's current price."""
     day = F.col("date_scraping")

@@ -32,9 +32,12 @@ class AppendTable:
     def write(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store the rows as the next batch, or as the last again, and return them as read back."""
         self._require_turn(batch)
-        folder = f"{self.path}/batch={batch}"
-        rows.select(self.schema.names).write.mode("overwrite").parquet(folder)
-        return self.spark.read.schema(self.schema).parquet(folder)
+        rows.select(self.schema.names).write.mode("overwrite").parquet(f"{self.path}/batch={batch}")
+        return self.read_batch(batch)
+
+    def read_batch(self, batch: int) -> DataFrame:
+        """The rows that one batch stored."""
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/batch={batch}")
 
     def read(self) -> DataFrame:
         """The table's content."""
