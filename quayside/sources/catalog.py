@@ -23,14 +23,37 @@ FILE_FORMATS = ("parquet", "orc", "avro")
 # Beside a table's files: its columns, format and partitioning, so that it can be registered again.
 DEFINITION = "_DEFINITION"
 
+# The lake's folder of view queries, and the file in it that names the schema they were put in.
+VIEWS, NAMESPACE = "views", "_NAMESPACE"
+
 
 def publish_view(spark: SparkSession, query: str, lake: Lake, name: str) -> DataFrame:
-    """Put a query into the catalog, beside the lake's tables; no row is stored."""
+    """Put a query into the catalog, and into the lake for ``attach_lake``; no row is stored."""
     _create_schema(spark, lake)
     spark.sql(f"CREATE OR REPLACE VIEW {lake.table(name)} AS {query}")
+    files.write_text(spark, lake.path(VIEWS, NAMESPACE), lake.schema)
+    files.write_text(spark, lake.path(VIEWS, f"{name}.sql"), query)
     return spark.table(lake.table(name))
 
 
+def attach_lake(spark: SparkSession, root: str) -> Lake:
+    """Register a lake's published tables and views in a catalog that lacks them. No row is copied.
+
+    This is how an application without a shared metastore comes to query a lake by name.
+    """
+    files.require(spark, root, "lake root")
+    note = Lake(root).path(VIEWS, NAMESPACE)
+    lake = Lake(root, files.read_text(spark, note) if files.exists(spark, note) else None)
+    _create_schema(spark, lake)
+    versions = files.matching(spark, lake.path("*", "*", "{blue,green}", DEFINITION))
+    for layer, name in {tuple(path.split("/")[-4:-2]) for path in versions}:
+        _register_live(spark, lake.table(name), TwinFolders(spark, lake.path(layer, name)))
+    for path in files.matching(spark, lake.path(VIEWS, "*.sql")):
+        view = lake.table(path.rpartition("/")[2].removesuffix(".sql"))
+        spark.sql(f"CREATE VIEW IF NOT EXISTS {view} AS {files.read_text(spark, path)}")
+    return lake
+
+
 def scanning(spark: SparkSession, path: str) -> str:
     """The query that reads a Parquet file or folder, for a view."""
     files.require(spark, path, "table")
