@@ -8,19 +8,20 @@ from quayside.models import (
     pairs,
     revaluation,
     segments,
+    unlisted,
 )
-from quayside.plans import platform, staging
+from quayside.plans import platform, publishing, staging
 from quayside.plans.bronze import ingest, refresh
-from quayside.plans.collection import export, pages, scrape
-from quayside.plans.gold import backtests, exposure, lines, marts, tariffs, valuation
+from quayside.plans.collection import export, onboarding, pages, scrape
+from quayside.plans.gold import backtests, exposure, lines, marts, restatement, tariffs, valuation
 from quayside.plans.market import levels, matching, movements, products
 from quayside.plans.quality import assertions, invoices, price_files, profiles
-from quayside.plans.silver import amendments, merge, monthly, rebuild
-from quayside.plans.trade import audits, corrections, peers, volumes
+from quayside.plans.silver import amendments, merge, monthly, rebuild, sync
+from quayside.plans.trade import audits, corrections, peers, precedents, volumes
 from quayside.streaming import declarations, monitoring, prices
 
 GROUPS = {
-    "Platform": (platform.scheduled_platform_run,),
+    "Platform": (platform.scheduled_platform_run, publishing.lake_catalog_publish),
     "Collection": (
         scrape.scrape_price_rows,
         scrape.scrape_run_report,
@@ -29,6 +30,7 @@ GROUPS = {
         pages.price_text_parse,
         scrape.crawl_markup_health,
         export.price_csv_export,
+        onboarding.shop_onboarding_run,
     ),
     "Bronze": (
         ingest.ingest_sources,
@@ -41,6 +43,7 @@ GROUPS = {
         rebuild.silver_prices,
         merge.silver_declarations_upsert,
         merge.current_prices_merge,
+        sync.sync_declarations,
         monthly.silver_monthly_table,
         amendments.declaration_correction_log,
         amendments.declaration_history,
@@ -74,6 +77,7 @@ GROUPS = {
     ),
     "Gold": (
         marts.silver_to_gold_run,
+        restatement.gold_restatement_run,
         marts.fct_declarations_valuation,
         marts.mart_risk_by_hs_code,
         marts.mart_daily_kpis,
@@ -99,6 +103,7 @@ GROUPS = {
         peers.unit_value_outliers,
         peers.approx_unit_value_quantiles,
         peers.trailing_unit_value_benchmark,
+        precedents.valuation_precedents,
         audits.near_duplicate_declarations,
         audits.audit_sample,
         audits.first_digit_screening,
@@ -121,6 +126,7 @@ GROUPS = {
         classification.tariff_code_suggestions,
         classification.listing_category_model,
         pairs.match_score_model,
+        unlisted.unlisted_price_model,
         effects.origin_price_effects,
         segments.lane_risk_segments,
         forecast.daily_volume_forecast,
