@@ -128,6 +128,18 @@ def correct_silver(feed: DataFrame, lake: Lake) -> DataFrame:
     return table.read().drop("sent_at")
 
 
+def rebase_corrections(spark: SparkSession, lake: Lake) -> None:
+    """Lay the corrections merged so far, if any, over the lake's Silver as it is now.
+
+    Unlike ``take_in_declarations``, this drops the unamended rows that Silver no longer has.
+    """
+    table = current_declarations(spark, lake)
+    if table.next_batch():
+        amended = table.read().where(F.isnotnull("message_id"))
+        others = read_silver(spark, lake, DECLARATIONS).join(amended, "id", "left_anti")
+        table.replace(amended.unionByName(others, allowMissingColumns=True))
+
+
 def merge_prices(table: KeyedTable, prices: DataFrame) -> None:
     """Fold one batch of typed prices into the table of each listing's current price."""
     day = F.col("date_scraping")

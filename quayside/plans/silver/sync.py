@@ -15,6 +15,7 @@ from quayside.lake import Lake
 from quayside.operators.checks import require_unique
 from quayside.operators.standardize import standardize
 from quayside.plans.bronze.ingest import load_declarations
+from quayside.plans.silver.merge import rebase_corrections
 from quayside.plans.silver.rebuild import build_silver, has_silver, read_silver
 from quayside.session import run_together
 from quayside.sources.parquet import overwrite_parquet
@@ -52,7 +53,8 @@ def sync_declarations(
 
     ``declarations_source`` is a SQLite file, a folder of them, or a JDBC URL. If it is missing or
     repeats an id, Silver stays as it was. Each run's list is kept under
-    ``silver/declaration_changes``; the first compares with whatever Silver the lake has.
+    ``silver/declaration_changes``; the first compares with whatever Silver the lake has. Where
+    feed corrections have been merged, Gold keeps them and follows the source for all other rows.
     """
     load_declarations(spark, declarations_source, lake, declarations_table)
     bronze = read_table(spark, lake.bronze, DECLARATIONS.name)
@@ -71,10 +73,11 @@ def sync_declarations(
     silver, _ = build_silver(bronze, DECLARATIONS, lake)
     counters = (F.count_if(F.col("change_kind") == kind).alias(kind) for kind in CHANGE_KINDS)
     changes = row_changes(spark.read.parquet(last.folder), silver).observe(seen, *counters)
-    logged, _ = run_together(
+    logged, *_ = run_together(
         spark,
         lambda: overwrite_parquet(changes, lake.path("silver", CHANGES, f"run={run}")),
         lambda: overwrite_parquet(silver, baselines.idle()),
+        lambda: rebase_corrections(spark, lake),
     )
     baselines.promote(baselines.idle(), run)
     log.info("run %d: %d inserted, %d updated, %d deleted", run, *map(seen.get.get, CHANGE_KINDS))

@@ -96,6 +96,10 @@ class KeyedTable(AppendTable):
             self._snapshot.write(rows, label=0)
         return is_new
 
+    def replace(self, rows: DataFrame) -> None:
+        """Make the rows the table's whole content, in one step. They may derive from the table."""
+        self._snapshot.write(rows, label=self.next_batch())
+
     def next_batch(self) -> int:
         """The number after the last complete batch."""
         return self._first_missing(self._snapshot.layout().label)

@@ -17,8 +17,10 @@ from quayside.plans.gold import marts
 from quayside.plans.gold.restatement import gold_restatement_run
 from quayside.plans.publishing import lake_catalog_publish
 from quayside.plans.silver import sync
+from quayside.plans.silver.merge import correct_silver, current_declarations
 from quayside.plans.silver.rebuild import read_silver
 from quayside.sources.catalog import attach_lake
+from quayside.sources.tables import read_table
 from tests.compare import assert_same_rows
 from tests.faults import Crash, crashing
 from tests.samples import at, card, declaration, message, page, price, rate, tariff
@@ -88,6 +90,20 @@ def test_a_sync_logs_each_change_once_even_after_a_stop(spark, lake, database, t
     assert_same_rows(logs.groupBy("run").count(), [(1, 4), (2, 3)])
 
 
+def test_a_sync_reaches_the_corrected_declarations(spark, tables, lake, database):
+    source = database(declaration(1), declaration(2), declaration(3))
+    sync.sync_declarations(spark, declarations_source=source, lake=lake)
+    data = tables(declaration_feed=[message(1, 1, 0, pays="Amended")])
+    correct_silver(read_table(spark, data, "declaration_feed"), lake)
+
+    source = database(declaration(1), declaration(2, pays="Updated"), declaration(4))
+    sync.sync_declarations(spark, declarations_source=source, lake=lake)
+    assert_same_rows(
+        current_declarations(spark, lake).read().select("id", "pays"),
+        [(1, "Amended"), (2, "Updated"), (4, "Norland")],
+    )
+
+
 def test_a_stopped_restatement_still_compares_with_the_earlier_marts(spark, tables, lake, logged):
     moved = {"valeur_initiale": 50.0, "valeur": 70.0, "date_depot": "2026-03-03"}
     data = tables(
