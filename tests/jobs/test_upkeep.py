@@ -9,7 +9,7 @@ from pathlib import Path
 import pandas as pd
 import pytest
 
-from quayside.datasets import DECLARATIONS, WEB_PRICES
+from quayside.datasets import DECLARATIONS, SHOP_URL, WEB_PRICES
 from quayside.errors import DataCheckError, EmptyResultError, SourceError
 from quayside.lake import Lake
 from quayside.plans.collection.onboarding import shop_onboarding_run
@@ -21,9 +21,10 @@ from quayside.plans.silver.merge import correct_silver, current_declarations
 from quayside.plans.silver.rebuild import read_silver
 from quayside.sources.catalog import attach_lake
 from quayside.sources.tables import read_table
+from tests.by_hand import offers_of
 from tests.compare import assert_same_rows
 from tests.faults import Crash, crashing
-from tests.samples import at, card, declaration, message, page, price, rate, tariff
+from tests.samples import at, card, declaration, message, page, price, rate, read_rows, tariff
 
 
 @pytest.fixture
@@ -59,6 +60,13 @@ def test_another_shop_reaches_silver_by_its_settings(spark, tables, lake):
     assert_same_rows(read_silver(spark, lake, WEB_PRICES).select("url"), [("http://souk.test/c",)])
 
 
+def test_onboarding_lists_the_links_that_a_plain_parser_keeps(spark, medium_dir):
+    kept = offers_of(read_rows(medium_dir, "listing_pages")).query("kept and not repeated")
+    expected = kept.groupby(kept["url"].str.strip(" "))["day"].agg(["size", "max"])
+    listings = shop_onboarding_run(spark, medium_dir, shop_url=SHOP_URL)
+    assert_same_rows(listings.select("url", "n_rows", "last_seen"), expected.itertuples())
+
+
 def test_a_sync_logs_each_change_once_even_after_a_stop(spark, lake, database, tmp_path):
     def follow(source: str):
         return sync.sync_declarations(spark, declarations_source=source, lake=lake)
