@@ -160,7 +160,8 @@ def _number_pieces(lines: DataFrame) -> DataFrame:
     """The ``piece`` of each run of lines. A run that starts within quotes joins the one before.
 
     A line that ends in the same state whether it starts within quotes or not settles the matter.
-    From there on, each line that would leave a field open turns the state around.
+    From there on, each line that would leave a field open turns the state around. A quote that
+    nothing closes is ordinary text, so a file can be cut anywhere after its last unpaired quote.
     """
     text, line = F.col("csv_text"), F.col("line")
     turns = text.contains('"') & text.rlike(_LEFT_OPEN)
@@ -168,14 +169,17 @@ def _number_pieces(lines: DataFrame) -> DataFrame:
     runs = lines.groupBy(*_RUN).agg(
         F.max(F.when(settles, line).otherwise(-1)).alias("settled_at"),
         F.collect_list(F.when(turns, line)).alias("turns"),
+        F.bool_or(F.replace(text, F.lit('""')).contains('"')).alias("unpaired"),
     )
     in_file = Window.partitionBy("file_id").orderBy("block", "run")
     since_settled = Window.partitionBy("file_id", "n_settled").orderBy("block", "run")
     n_turns = F.size(F.filter("turns", lambda at: at >= F.col("settled_at")))
     before = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    n_unpaired = F.count_if("unpaired")
+    past_last_quote = n_unpaired.over(in_file) == n_unpaired.over(Window.partitionBy("file_id"))
     return (
         runs.withColumn("n_settled", F.count_if(F.col("settled_at") >= 0).over(in_file))
-        .withColumn("closed", F.sum(n_turns).over(since_settled) % 2 == 0)
+        .withColumn("closed", (F.sum(n_turns).over(since_settled) % 2 == 0) | past_last_quote)
         .select(*_RUN, F.count_if("closed").over(before).alias("piece"))
     )
 

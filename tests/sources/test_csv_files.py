@@ -95,6 +95,27 @@ def test_a_stray_quote_does_not_swallow_the_rest_of_a_large_file(tmp_path, read_
     assert_same_rows(read_in_pieces(), zip(list(csv.reader(io.StringIO(text)))[1:]))
 
 
+def test_a_quote_that_never_closes_leaves_a_large_file_in_pieces(tmp_path, read_in_pieces):
+    text = 'a,b,c\n1,"two\nlines",2\n3,"never closed,4\n' + 'x,"",z\n' * 2000
+    (tmp_path / "torn.csv").write_text(text)
+    records = [["1", "two\nlines", "2"], ["3", '"never closed', "4"], *[["x", "", "z"]] * 2000]
+    assert_same_rows(read_in_pieces(), zip(records))
+
+
+def test_any_jumble_of_quotes_is_split_alike_whole_or_in_pieces(spark, tmp_path, monkeypatch):
+    for seed in range(30):
+        jumble = random.Random(seed).choices(['"', '""', ",", "\n", "x"], [1, 3, 9, 9, 9], k=200)
+        (tmp_path / f"{seed}.csv").write_text("a,b,c\n" + "".join(jumble))
+
+    def split():
+        return csv_files.split_files(csv_files.read_csv_texts(spark, str(tmp_path)), "abc")
+
+    whole = split().collect()
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 50)
+    monkeypatch.setattr(csv_files, "LINES_PER_PIECE", 2)
+    assert_same_rows(split(), whole)
+
+
 def test_records_and_refusals_are_the_same_whole_or_in_pieces(spark, tmp_path, monkeypatch):
     body, mark = '1,2,3\nragged\n\n4,"5\n",6\r\n' * 40, csv_files.BYTE_ORDER_MARK
     texts = [mark + "\n" * 100 + "a,b,c\n" + body, "\r\n" * 50 + "c,b,a\n" + body, "\n" * 200]
