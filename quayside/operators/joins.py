@@ -18,6 +18,7 @@ from quayside.session import (
 from quayside.sources.scratch import materialize
 
 DIMENSION_BYTES = 16 << 20
+HASHED_BYTES = 4 << 20
 BROADCAST_ROWS = 2_000_000
 UNCOUNTED_BYTES = 256 << 10
 HOT_KEYS = 2_000
@@ -52,18 +53,28 @@ def lookup(
     return join_stored(rows, materialize(per_key), keys, how)
 
 
-def join_stored(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def join_stored(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, *, unique: bool = False
+) -> DataFrame:
     """One inner, left, semi or anti join in which no key's rows pile up in one task.
 
     A table within Spark's broadcast threshold is broadcast, and a larger one goes through
     ``salted_join``. Null keys match each other, as they do in ``groupBy``.
+
+    A table with ``unique`` keys spreads evenly. If a task's share of it is small, that share is
+    hashed, which spares sorting the rows.
     """
-    if _fits(table, broadcast_threshold(rows.sparkSession)):
+    spark = rows.sparkSession
+    if _fits(table, broadcast_threshold(spark)):
         return _join(rows, F.broadcast(table), keys, how)
+    if unique and _fits(table, HASHED_BYTES, shares=shuffle_partitions(spark)):
+        return salted_join(rows, table, keys, how, "shuffle_hash")
     return salted_join(rows, table, keys, how)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, strategy: str = "merge"
+) -> DataFrame:
     """A shuffled join that deals the rows of hot keys over salts, and copies their entries to each.
 
     A sample of the key columns finds those keys; it decides a row's route and never its result.
@@ -71,16 +82,16 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     hashed = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
     salts = _salts_per_key(rows, hashed)
     if salts is None:
-        return _join(rows, table.hint("merge"), keys, how)
+        return _join(rows, table.hint(strategy), keys, how)
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return _join(salted, copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return _join(salted, copies.hint(strategy), [*keys, "_salt"], how).drop("_salt")
 
 
-def _fits(table: DataFrame, limit: int) -> bool:
+def _fits(table: DataFrame, limit: int, shares: int = 1) -> bool:
     """Files can be far smaller than their rows are in memory, so all but tiny ones are counted."""
-    size = estimated_bytes(table)
-    return size <= limit and (size <= UNCOUNTED_BYTES or table.count() <= BROADCAST_ROWS)
+    size = estimated_bytes(table) // shares
+    return size <= limit and (size <= UNCOUNTED_BYTES or table.count() <= shares * BROADCAST_ROWS)
 
 
 def _salts_per_key(rows: DataFrame, hashed: Column) -> Column | None:

@@ -42,6 +42,17 @@ def test_lookup_salts_hot_keys_and_scans_the_rows_once(spark, as_if_huge, how):
     assert_same_rows(joined, EXPECTED[how])
 
 
+@pytest.mark.parametrize(("limit", "join"), [(1 << 20, "ShuffledHashJoin"), (1, "SortMergeJoin")])
+def test_unique_keys_are_hashed_only_in_small_shares(spark, as_if_huge, monkeypatch, limit, join):
+    monkeypatch.setattr(joins, "HASHED_BYTES", limit)
+    rows = from_records(spark, ROWS, "key string, n int")
+    facts = materialize(from_records(spark, FACTS.items(), "key string, fact int"))
+    joined = joins.join_stored(rows, facts, ["key"], "left", unique=True)
+    assert join in plan_of(joined)
+    assert "_salt" in plan_of(joined)
+    assert_same_rows(joined, EXPECTED["left"])
+
+
 def test_hot_keys_meet_their_entries_across_integer_types(spark, as_if_huge):
     rows = spark.range(5000, numPartitions=8).selectExpr("int(if(id < 3000, 7, id)) AS key")
     facts = spark.range(4000).selectExpr("id AS key", "id AS fact")
