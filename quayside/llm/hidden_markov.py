@@ -29,6 +29,9 @@ BLOCK_BYTES = 2 << 20
 BLOCK_TOKENS = 1 << 19
 TASK_TOKENS = 1 << 23
 
+# The state chances of so many tokens fit a processor's cache.
+CACHED_TOKENS = 1 << 12
+
 # A symbol's lifts count as if it had been seen this many more times, in no state in particular.
 LIFT_SMOOTHING = 16.0
 
@@ -204,47 +207,61 @@ def _by_step(bounds: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int]]]:
     return positions, list(pairwise(steps.tolist()))
 
 
-def _forward(symbols: np.ndarray, steps: list, chain: Chain) -> tuple[np.ndarray, np.ndarray]:
-    """Each token's state chances given the tokens so far, and the factor that scaled them to 1."""
-    chances = chain.lifts.take(symbols, axis=0)
-    scales = np.empty((len(symbols), 1), chances.dtype)
-    ones = np.ones((len(chain.initial), 1), chances.dtype)
-    expected = chain.initial[None]
+def _forward(
+    symbols: np.ndarray, steps: list, chain: Chain
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Per step: its tokens, their state chances given the text so far, and what scaled those to 1.
+
+    The factor is repeated for every state, since numpy divides equal shapes much faster.
+    """
+    ones, expected = np.ones_like(chain.transitions), chain.initial[None]
     for first, last in steps:
-        step = chances[first:last]
-        step *= expected[: last - first]
-        step /= np.dot(step, ones, out=scales[first:last])
-        expected = step.dot(chain.transitions)
-    return chances, scales
+        chances = chain.lifts.take(symbols[first:last], axis=0)
+        chances *= expected[: last - first]
+        scales = chances.dot(ones)
+        chances /= scales
+        expected = chances.dot(chain.transitions)
+        yield slice(first, last), chances, scales
 
 
 def log_lifts(symbols: np.ndarray, bounds: np.ndarray, chain: Chain) -> np.ndarray:
     """Per text, log10 of the sum over all state paths of their chance times their lifts."""
     positions, steps = _by_step(bounds)
-    logs = np.empty(len(symbols))
-    logs[positions] = np.log10(_forward(symbols[positions], steps, chain)[1][:, 0])
+    factors, logs = np.empty((2, len(symbols)))
+    for tokens, _, scales in _forward(symbols[positions].astype(np.intp), steps, chain):
+        factors[tokens] = scales[:, 0]
+    logs[positions] = np.log10(factors)
     return np.add.reduceat(logs, bounds[:-1])
 
 
 def expected_counts(symbols: np.ndarray, bounds: np.ndarray, chain: Chain) -> Chain:
-    """The forward-backward counts of a block of texts, in the shapes of the chain's parts."""
+    """The forward-backward counts of a block of texts, in the shapes of the chain's parts.
+
+    The backward pass needs only the forward chances. It weighs each next state by how much
+    likelier the whole text makes it than the text before it did.
+    """
     positions, steps = _by_step(bounds)
-    symbols = symbols[positions].astype(np.intp)
-    chances, scales = _forward(symbols, steps, chain)
-    evidence = chain.lifts.take(symbols, axis=0)
-    evidence /= scales
-    n_texts = len(bounds) - 1
-    future = np.ones((n_texts, len(chain.initial)), chances.dtype)
-    moves = np.zeros(chain.transitions.shape)
+    symbols = symbols[positions]
+    chances = np.empty((len(symbols), len(chain.initial)), chain.lifts.dtype)
+    for tokens, step, _ in _forward(symbols.astype(np.intp), steps, chain):
+        chances[tokens] = step
+    moves, backward = np.zeros(chain.transitions.shape), chain.transitions.T.copy()
     for (first, last), (earlier, _) in pairwise(reversed(steps)):
-        running = future[: last - first]
-        ahead = evidence[first:last] * running
-        chances[first:last] *= running
-        moves += chances[earlier : earlier + last - first].T.dot(ahead)
-        np.dot(ahead, chain.transitions.T, out=running)
-    chances[:n_texts] *= future
-    emitted = [np.bincount(symbols, state, len(chain.lifts)) for state in chances.T]
-    return Chain(chances[:n_texts].sum(axis=0), moves * chain.transitions, np.column_stack(emitted))
+        before = chances[earlier : earlier + last - first]
+        gains = chances[first:last] / before.dot(chain.transitions)
+        moves += before.T.dot(gains)
+        before *= gains.dot(backward)
+    emitted = _sums_by_symbol(symbols, chances, len(chain.lifts))
+    return Chain(chances[: len(bounds) - 1].sum(axis=0), moves * chain.transitions, emitted)
+
+
+def _sums_by_symbol(symbols: np.ndarray, chances: np.ndarray, n_symbols: int) -> np.ndarray:
+    sums, order = np.zeros((n_symbols, chances.shape[1])), np.argsort(symbols, kind="stable")
+    for first in range(0, len(order), CACHED_TOKENS):
+        tokens = order[first : first + CACHED_TOKENS]
+        runs = arrays.run_bounds(symbols[tokens])[:-1]
+        sums[symbols[tokens[runs]]] += np.add.reduceat(chances.take(tokens, axis=0), runs)
+    return sums
 
 
 def _score_block(

@@ -14,7 +14,9 @@ from tests.llm.texts import ODD_ROWS, documents, prose, words_of
 TRAINING = [(n, prose(n, 80)) for n in range(20, 60)] + ODD_ROWS[:9]
 
 
-def test_forward_backward_equals_a_sum_over_all_state_paths():
+@pytest.mark.parametrize("cached_tokens", [2, hidden_markov.CACHED_TOKENS])
+def test_forward_backward_equals_a_sum_over_all_state_paths(monkeypatch, cached_tokens):
+    monkeypatch.setattr(hidden_markov, "CACHED_TOKENS", cached_tokens)
     draw = np.random.default_rng(1)
     chain = Chain(draw.dirichlet([1] * 3), draw.dirichlet([1] * 3, 3), draw.gamma(1, size=(4, 3)))
     texts = [[2], [0, 1, 1, 3, 2], [3, 0], [1, 2, 0, 0, 3]]
