@@ -26,6 +26,7 @@ from quayside.operators.joins import join_stored
 # No word is empty, so the empty string can stand for the end of a text.
 END = ""
 BLOCK_BYTES = 2 << 20
+POOLED_BLOCKS = 6
 BLOCK_TOKENS = 1 << 19
 TASK_TOKENS = 1 << 23
 
@@ -66,7 +67,7 @@ class LanguageModel:
         common, chain = self.common, self.chain
 
         def score_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in arrays.blocks(batches, BLOCK_BYTES):
+            for block in _blocks_by_length(batches):
                 yield _score_block(block, common, chain, mass)
 
         schema = "doc_id long, n_tokens long, common_score double, lift double, rare array<string>"
@@ -264,6 +265,13 @@ def _sums_by_symbol(symbols: np.ndarray, chances: np.ndarray, n_symbols: int) ->
     return sums
 
 
+def _blocks_by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of texts of like length, so that long texts share their many steps."""
+    for pool in arrays.blocks(batches, POOLED_BLOCKS * BLOCK_BYTES):
+        in_order = pool.take(np.argsort(arrays.text_weights(pool), kind="stable"))
+        yield from arrays.blocks([in_order], BLOCK_BYTES)
+
+
 def _score_block(
     block: pa.RecordBatch, common: pa.Table, chain: Chain, mass: float
 ) -> pa.RecordBatch:
