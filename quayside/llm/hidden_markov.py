@@ -76,7 +76,7 @@ class LanguageModel:
             partial.withColumns({"row": F.monotonically_increasing_id(), "n_rare": F.size("rare")})
         )
         rare = partial.select("row", F.explode("rare").alias("token"))
-        known = join_stored(rare, self.counts, ["token"], "inner").groupBy("row")
+        known = join_stored(rare, self.counts, ["token"], "inner", unique=True).groupBy("row")
         known = known.agg(F.count("*").alias("n"), F.sum(F.log10(F.col("c") + 0.5)).alias("logs"))
 
         def or_zero(name: str) -> Column:
