@@ -14,6 +14,8 @@ SESSION_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Text packs much work into few shuffled bytes, so even a small shuffle is worth all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     "spark.sql.codegen.cache.maxEntries": "2000",
