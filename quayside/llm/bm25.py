@@ -1,4 +1,4 @@
-"""One shard of a BM25 inverted index (Robertson and Zaragoza, 2009), queried by its own texts."""
+"""One shard of a BM25 inverted index (Robertson and Zaragoza, 2009), queried by whole texts."""
 
 from typing import NamedTuple
 
@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from quayside.llm import arrays
-from quayside.llm.words import count_terms, hashed_words
+from quayside.llm.words import Terms, count_terms, hashed_words
 
 TERM_BITS = 20
 K1, B = 1.2, 0.75
@@ -28,22 +28,78 @@ class CorpusStatistics(NamedTuple):
         return cls(idf.astype(np.float32), max(n_words, 1) / max(n_docs, 1))
 
 
+def weighted_terms(texts: pa.Array, corpus: CorpusStatistics) -> Terms:
+    """Each text's distinct terms, with their finished BM25 weights."""
+    hashes, word_bounds = hashed_words(texts)
+    terms, counts, bounds = count_terms(hashes, arrays.owners(word_bounds), len(texts), TERM_BITS)
+    damping = K1 * (1 - B + B * np.diff(word_bounds) / corpus.mean_words)
+    weights = corpus.idf[terms] * (K1 + 1) * counts / (counts + damping[arrays.owners(bounds)])
+    return Terms(terms, weights, bounds)
+
+
+class Postings(NamedTuple):
+    """The sorted ``terms`` of some texts, the ``bounds`` of their lists, and the lists' entries."""
+
+    terms: np.ndarray
+    bounds: np.ndarray
+    docs: np.ndarray
+    weights: np.ndarray
+
+
+def inverted(held: Terms) -> Postings:
+    """The same matrix by term instead of by text."""
+    by_term = np.sort((held.terms.astype(np.int64) << 32) | np.arange(len(held.terms))) & 0xFFFFFFFF
+    terms = held.terms[by_term]
+    bounds = arrays.run_bounds(terms)
+    docs = arrays.owners(held.bounds)[by_term]
+    return Postings(terms[bounds[:-1]], bounds, docs, held.values[by_term])
+
+
+def restricted(index: Postings, wanted: np.ndarray) -> Postings:
+    """The lists with only the wanted documents, which are numbered anew from 0."""
+    kept = np.flatnonzero(wanted.take(index.docs))
+    docs = (np.cumsum(wanted) - 1).take(index.docs[kept])
+    return Postings(index.terms, kept.searchsorted(index.bounds), docs, index.weights[kept])
+
+
+def block_scores(queries: Postings, index: Postings, n_queries: int, n_docs: int) -> np.ndarray:
+    """Every document's score for each query. Terms common on both sides go by a matrix product."""
+    starts, ends = (
+        index.bounds[index.terms.searchsorted(queries.terms, side)] for side in ("left", "right")
+    )
+    askers, holders = np.diff(queries.bounds), ends - starts
+    dense = askers * holders > DENSE_SHARE**2 * n_queries * n_docs
+
+    def full_rows(lists: Postings, firsts: np.ndarray, sizes: np.ndarray, width: int) -> np.ndarray:
+        rows, entries = np.zeros((len(sizes), width)), arrays.ranges(firsts, sizes)
+        cells = np.repeat(np.arange(len(sizes)) * width, sizes) + lists.docs[entries]
+        rows.ravel()[cells] = lists.weights[entries]
+        return rows
+
+    asked = full_rows(queries, queries.bounds[:-1][dense], askers[dense], n_queries)
+    scores = asked.T @ full_rows(index, starts[dense], holders[dense], n_docs)
+
+    lists = arrays.owners(queries.bounds)
+    sparse = np.flatnonzero((~dense & (holders > 0))[lists])
+    sizes = holders[lists[sparse]]
+    entries = arrays.ranges(starts[lists[sparse]], sizes)
+    cells = np.repeat(queries.docs[sparse] * n_docs, sizes)
+    cells += index.docs[entries]
+    scores += np.bincount(cells, index.weights[entries], scores.size).reshape(scores.shape)
+    return scores
+
+
 class ShardIndex:
     """Posting lists that hold each term's finished BM25 weight in each document."""
 
     def __init__(self, texts: pa.Array, corpus: CorpusStatistics):
         self.n_docs = len(texts)
-        hashes, word_bounds = hashed_words(texts)
-        docs = arrays.owners(word_bounds)
-        terms, counts, bounds = count_terms(hashes, docs, self.n_docs, TERM_BITS)
-        del hashes, docs
+        terms, weights, bounds = weighted_terms(texts, corpus)
 
         # A term of one document alone adds nothing to the score of any other.
         holders = np.bincount(terms).astype(np.int32)
         shared = np.flatnonzero(holders[terms] > 1)
-        terms, counts, docs = terms[shared], counts[shared], arrays.owners(bounds)[shared]
-        damping = K1 * (1 - B + B * np.diff(word_bounds) / corpus.mean_words)
-        weights = corpus.idf[terms] * (K1 + 1) * counts / (counts + damping[docs])
+        terms, weights, docs = terms[shared], weights[shared], arrays.owners(bounds)[shared]
 
         is_common = holders > max(DENSE_SHARE * self.n_docs, 16)
         dense = is_common[terms]

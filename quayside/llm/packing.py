@@ -1,32 +1,58 @@
 """Packing related documents into the same training sequence (Staniszewski et al., 2023).
 
-The corpus is cut into shards of equal size along a min-hash of each document's words, so documents
-that share many words tend to share a shard. Each shard is indexed for BM25 with the term statistics
-of the whole corpus. A seed document opens a window, and its best unused neighbours fill it. The one
-that overflows goes on in the next window, as that window's seed.
+A seed document opens a window, and its best unused BM25 neighbours in the whole corpus fill it. The
+one that overflows goes on in the next window, as that window's seed, so windows form a chain.
+
+The index is cut into shards, and many chains grow side by side. In each step their seeds are sent
+to every shard, the answers are merged per seed, and the chains take turns to fill a window. The
+search is exact, so its work grows with the square of the corpus.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm import arrays
+from quayside.llm import arrays, bm25
 from quayside.llm.bm25 import TERM_BITS, CorpusStatistics, ShardIndex
 from quayside.llm.byte_pairs import Merges
-from quayside.llm.corpus import summed, texts_of
+from quayside.llm.corpus import FREE_SHUFFLES, stored, summed, texts_of
 from quayside.llm.vocabulary import PATTERN, encode_distinct
-from quayside.llm.words import count_terms, hashed_words
-from quayside.session import shuffle_partitions
+from quayside.llm.words import Terms, count_terms, hashed_words
+from quayside.session import overriding, shuffle_partitions
 
 PIECES = """doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long,
     ids binary"""
 BLOCK_BYTES = 1 << 20
-TOPICS = 1 << 20
 SHARDS_PER_TASK = 6
+BLOCK_SEEDS = 256
+
+# The arrays of a stored shard, with their numpy types.
+SHARD = {
+    "doc_ids": "<i8",
+    "has_id": "?",
+    "ids": "<u4",
+    "id_bounds": "<i8",
+    "queries": "<i4",
+    "query_bounds": "<i8",
+    "terms": "<i4",
+    "bounds": "<i4",
+    "docs": "<i4",
+    "weights": "<f4",
+}
+
+# A chain ends in a short window, so chains of this mean length leave under 1% of the room empty.
+CHAIN_WINDOWS = 100
+
+# How many neighbours a seed asks for at first, and all seeds of a step together at most. A seed
+# whose list runs out asks again, so these bound a step's memory and not the search.
+FIRST_DEPTH, STEP_NEIGHBOURS = 256, 1 << 22
+LAST_RANK = (1 << 32) - 1
 
 # Partial statistics are summed as matrices of this width.
 WIDTH = 32
@@ -42,7 +68,7 @@ def pack_documents(
     """Cut each document's ids, followed by ``end_id``, into pieces that fill sequences.
 
     ``tokens`` is a byte-level vocabulary by rank. Every sequence holds ``window`` ids, but for the
-    last of each shard. Returns a row per piece: ``doc_id``, ``start`` and ``length`` within the
+    last of each chain. Returns a row per piece: ``doc_id``, ``start`` and ``length`` within the
     document's ``doc_tokens`` ids, ``sequence_id`` and ``offset`` there, and the ``ids`` as
     little-endian unsigned 32-bit integers. Sequence ids are unique, with gaps.
 
@@ -51,34 +77,34 @@ def pack_documents(
     depend on how the input is partitioned. Other columns are ignored.
     """
     texts = texts_of(docs).withColumn("text", F.make_valid_utf8("text"))
-    statistics, topic_bytes = _measure_corpus(texts)
-    topic_starts = arrays.bounds_of(topic_bytes.astype(np.int64))
-
-    @F.arrow_udf("int")
-    def shard_of(text: pa.Array, dice: pa.Array) -> pa.Array:
-        # A row takes a random place among its topic's bytes, which splits a topic of any size.
-        blocks = arrays.blocks([pa.record_batch({"text": text})], BLOCK_BYTES)
-        topics = np.concatenate([_topics(*hashed_words(block["text"])) for block in blocks])
-        first, beyond = topic_starts[topics], topic_starts[topics + 1]
-        return pa.array((first + dice.to_numpy() % (beyond - first)) // shard_bytes, pa.int32())
-
-    def pack_shard(
+    statistics, n_bytes = _measure_corpus(texts)
+    n_shards = n_bytes // shard_bytes + 1
+
+    def pack_alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in arrays.blocks(batches, shard_bytes):
+            ids, bounds = _encode(block["text"], tokens, end_id)
+            lengths = np.diff(bounds)
+            order = retrieval_order(ShardIndex(block["text"], statistics), lengths.tolist(), window)
+            chains, starts = np.zeros((2, len(order)), np.int64)
+            starts[order] = arrays.bounds_of(lengths[order])[:-1]
+            yield _pieces(block["doc_id"], ids, bounds, chains, starts, window)
+
+    def index_shard(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        sequence = key[0].as_py() << 32
-        for block in arrays.blocks(batches, 2 * shard_bytes):
-            ids, bounds = _encode(block["text"], tokens, end_id)
-            lengths = np.diff(bounds).tolist()
-            order = retrieval_order(ShardIndex(block["text"], statistics), lengths, window)
-            yield _pieces(block["doc_id"], ids, bounds, order, window, sequence)
-            sequence += -(-len(ids) // window)
+        # Repeated rows hash alike, so a shard that they swell is cut again.
+        blocks = arrays.blocks(batches, 2 * shard_bytes)
+        for number, block in enumerate(blocks, key[0].as_py() << 32):
+            yield _shard_row(number, block, _encode(block["text"], tokens, end_id), statistics)
 
-    n_shards = int(topic_bytes.sum()) // shard_bytes + 1
     tasks = max(shuffle_partitions(docs.sparkSession), n_shards // SHARDS_PER_TASK)
-    sharded = texts.withColumn("shard", shard_of("text", F.xxhash64("doc_id", "text")))
-    sharded = sharded.repartitionById(tasks, "shard")
-    in_order = sharded.sortWithinPartitions("shard", "doc_id", "text")
-    return in_order.groupBy("shard").applyInArrow(pack_shard, PIECES)
+    shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_shards)).cast("int")
+    sharded = texts.withColumn("shard", shard).repartitionById(tasks, "shard")
+    in_order = sharded.sortWithinPartitions("shard", "doc_id", "text").groupBy("shard")
+    if n_shards == 1:
+        return in_order.applyInArrow(pack_alone, PIECES)
+    schema = ", ".join(["shard long", *(f"{name} binary" for name in SHARD)])
+    return _pack_shards(stored(in_order.applyInArrow(index_shard, schema)), window)
 
 
 def retrieval_order(index: ShardIndex, lengths: list[int], window: int) -> np.ndarray:
@@ -97,31 +123,173 @@ def retrieval_order(index: ShardIndex, lengths: list[int], window: int) -> np.nd
     return np.array(order)
 
 
-def _topics(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Two texts share a topic at least as often as the Jaccard index of their words."""
-    topics, worded = np.zeros(len(bounds) - 1, np.int64), np.diff(bounds) > 0
-    topics[worded] = np.minimum.reduceat(hashes, bounds[:-1][worded]) % TOPICS
-    return topics
+def grow_chains(
+    search: Callable[[np.ndarray, np.ndarray, int], np.ndarray],
+    lengths: np.ndarray,
+    window: int,
+    n_chains: int,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each document's chain, and the token of that chain at which it starts.
+
+    ``search(seeds, unused, depth)`` lists so many unused neighbours of each seed, the best first.
+    The first of a list that is still unused is therefore the best that is left anywhere.
+    """
+    chains, starts = np.full(len(lengths), -1, np.int32), np.zeros(len(lengths), np.int64)
+    seeds = np.arange(n_chains) * len(lengths) // n_chains
+    chains[seeds] = np.arange(n_chains)
+    ends, depth = lengths[seeds], FIRST_DEPTH
+    while (unused := chains < 0).any():
+        waiting = 0
+        for chain, neighbours in enumerate(search(seeds, unused, depth)):
+            free = neighbours[chains[neighbours] < 0]
+            places = ends[chain] + arrays.bounds_of(lengths[free])
+            full = (ends[chain] // window + 1) * window
+            taken = free[: places.searchsorted(full)]
+            chains[taken], starts[taken] = chain, places[: len(taken)]
+            ends[chain] = places[len(taken)]
+            if ends[chain] >= full:
+                seeds[chain] = taken[-1]
+            else:
+                waiting += 1
+        if 10 * waiting > n_chains and 2 * depth * n_chains <= STEP_NEIGHBOURS:
+            depth *= 2
+    return chains, starts
+
+
+def _pack_shards(shards: DataFrame, window: int) -> DataFrame:
+    """Documents go by the rank of their id. Texts, token ids and postings stay in the shards."""
+    context = shards.sparkSession.sparkContext
+    ranks, lengths = _rank_documents(shards)
+    n_chains = min(max(len(ranks), int(lengths.sum()) // (window * CHAIN_WINDOWS)), len(lengths))
+    ranks = context.broadcast(ranks)
+    search = partial(_best_neighbours, shards.coalesce(context.defaultParallelism), ranks)
+    with overriding(shards.sparkSession, FREE_SHUFFLES):
+        places = context.broadcast(grow_chains(search, lengths, window, n_chains))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, shard in _shard_arrays(batches):
+            doc_ids = pa.array(shard["doc_ids"], mask=~shard["has_id"])
+            chains, starts = (part[ranks.value[number]] for part in places.value)
+            yield _pieces(doc_ids, shard["ids"], shard["id_bounds"], chains, starts, window)
+
+    return shards.select("shard", "doc_ids", "has_id", "ids", "id_bounds").mapInArrow(cut, PIECES)
+
+
+def _rank_documents(shards: DataFrame) -> tuple[dict[int, np.ndarray], np.ndarray]:
+    """The ranks of each shard's documents, and the number of tokens at each rank."""
+    table = shards.select("shard", "doc_ids", "id_bounds").toArrow().sort_by("shard")
+    found = dict(_shard_arrays(table.to_batches()))
+    doc_ids = [shard["doc_ids"] for shard in found.values()]
+    lengths = np.concatenate([np.diff(shard["id_bounds"]) for shard in found.values()])
+    order = np.argsort(np.concatenate(doc_ids), kind="stable")
+    ranks = np.split(np.argsort(order).astype(np.uint32), np.cumsum(list(map(len, doc_ids)))[:-1])
+    return dict(zip(found, ranks)), lengths[order]
+
+
+def _best_neighbours(
+    shards: DataFrame, ranks: Broadcast, seeds: np.ndarray, unused: np.ndarray, depth: int
+) -> np.ndarray:
+    """A line per seed with its ``depth`` best unused neighbours in all shards, the best first.
+
+    A hit is one number that sorts as the neighbours do: the bits of the score, then of the rank.
+    """
+    queries = shards.sparkSession.sparkContext.broadcast(_query_blocks(shards, ranks, seeds))
+    unused_bits = np.packbits(unused)
+
+    def best(*hits: np.ndarray) -> np.ndarray:
+        joined = np.hstack(hits)
+        joined.partition(max(joined.shape[1] - depth, 0))
+        return joined[:, -depth:].copy()
+
+    def as_row(block: int, hits: np.ndarray) -> dict[str, list]:
+        return {"block": [block], "n_seeds": [len(hits)], "hits": [hits.tobytes()]}
+
+    def hits_of(table: pa.Table) -> list[np.ndarray]:
+        rows = table.to_pylist()
+        return [np.frombuffer(row["hits"], np.int64).reshape(row["n_seeds"], -1) for row in rows]
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        is_unused, found = np.unpackbits(unused_bits).view(bool), {}
+        for number, shard in _shard_arrays(batches):
+            wanted = is_unused[ranks.value[number]]
+            if not wanted.any():
+                continue
+            index = bm25.restricted(bm25.Postings(**shard), wanted)
+            ties = LAST_RANK - ranks.value[number][wanted].astype(np.int64)
+            for block, (n_seeds, asked) in enumerate(queries.value):
+                scores = bm25.block_scores(bm25.Postings(*asked), index, n_seeds, len(ties))
+                hits = scores.astype(np.float32).view(np.int32).astype(np.int64) << 32 | ties
+                found[block] = best(found.get(block, hits[:, :0]), hits)
+        for block, hits in found.items():
+            yield pa.record_batch(as_row(block, hits))
+
+    def merge(answers: pa.Table) -> pa.Table:
+        return pa.table(as_row(answers["block"][0].as_py(), best(*hits_of(answers))))
+
+    schema = "block long, n_seeds long, hits binary"
+    answers = shards.select("shard", *bm25.Postings._fields).mapInArrow(ask, schema)
+    merged = answers.groupBy("block").applyInArrow(merge, schema).toArrow().sort_by("block")
+    queries.destroy()
+    return LAST_RANK - (np.sort(np.vstack(hits_of(merged)))[:, ::-1] & LAST_RANK)
+
+
+def _query_blocks(shards: DataFrame, ranks: Broadcast, seeds: np.ndarray) -> list[tuple]:
+    """For each block of seeds, how many they are and the postings of all their terms."""
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, shard in _shard_arrays(batches):
+            _, chains, docs = np.intersect1d(seeds, ranks.value[number], return_indices=True)
+            terms = arrays.binaries(shard["queries"], 4 * shard["query_bounds"]).take(docs)
+            yield pa.record_batch({"chain": chains, "terms": terms})
+
+    rows = shards.select("shard", "queries", "query_bounds")
+    terms = rows.mapInArrow(fetch, "chain long, terms binary").toArrow().sort_by("chain")["terms"]
+    blocks = []
+    for first in range(0, len(seeds), BLOCK_SEEDS):
+        data, bounds = arrays.flat_bytes(terms[first : first + BLOCK_SEEDS].combine_chunks())
+        asked = Terms(data.view(SHARD["queries"]), np.ones(len(data) // 4, bool), bounds // 4)
+        blocks.append((len(bounds) - 1, tuple(bm25.inverted(asked))))
+    return blocks
+
+
+def _shard_row(
+    number: int,
+    block: pa.RecordBatch,
+    encoded: tuple[np.ndarray, np.ndarray],
+    statistics: CorpusStatistics,
+) -> pa.RecordBatch:
+    """One row with the arrays of ``SHARD``, in their order. Null ids rank first."""
+    held, doc_ids = bm25.weighted_terms(block["text"], statistics), block["doc_id"]
+    named = doc_ids.fill_null(np.iinfo(np.int64).min), doc_ids.is_valid()
+    parts = *named, *encoded, held.terms, held.bounds, *bm25.inverted(held)
+    cells = [[np.asarray(part).astype(kind).tobytes()] for part, kind in zip(parts, SHARD.values())]
+    return pa.record_batch([[number], *cells], ["shard", *SHARD])
+
+
+def _shard_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, dict[str, np.ndarray]]]:
+    for batch in batches:
+        for row, number in enumerate(batch["shard"].to_pylist()):
+            names = batch.schema.names[1:]
+            yield number, {n: np.frombuffer(batch[n][row].as_py(), SHARD[n]) for n in names}
 
 
-def _measure_corpus(texts: DataFrame) -> tuple[CorpusStatistics, np.ndarray]:
-    """The statistics for BM25 and the bytes of each topic, in one pass over all documents."""
-    cuts = np.cumsum([1 << TERM_BITS, TOPICS, WIDTH])
+def _measure_corpus(texts: DataFrame) -> tuple[CorpusStatistics, int]:
+    """The statistics for BM25 and the bytes of the corpus, in one pass over all documents."""
+    cuts = np.cumsum([1 << TERM_BITS, WIDTH])
 
     def tally(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         sums = np.zeros(cuts[-1], np.int64)
-        frequencies, topic_bytes, totals = np.split(sums, cuts[:-1])
+        frequencies, totals = np.split(sums, cuts[:-1])
         for block in arrays.blocks(batches, BLOCK_BYTES):
             hashes, bounds = hashed_words(block["text"])
             held = count_terms(hashes, arrays.owners(bounds), len(block), TERM_BITS)
             np.add.at(frequencies, held.terms, 1)
-            np.add.at(topic_bytes, _topics(hashes, bounds), arrays.text_weights(block))
-            totals[:2] += len(block), len(hashes)
+            totals[:3] += len(block), len(hashes), arrays.text_weights(block).sum()
         return sums
 
     sums = summed(texts.select("text"), tally, (cuts[-1] // WIDTH, WIDTH))
-    frequencies, topic_bytes, totals = np.split(sums.ravel(), cuts[:-1])
-    return CorpusStatistics.of(frequencies, *totals[:2]), topic_bytes
+    frequencies, totals = np.split(sums.ravel(), cuts[:-1])
+    return CorpusStatistics.of(frequencies, *totals[:2]), int(totals[2])
 
 
 def _encode(texts: pa.Array, tokens: Sequence[bytes], end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -143,23 +311,25 @@ def _pieces(
     doc_ids: pa.Array,
     ids: np.ndarray,
     bounds: np.ndarray,
-    order: np.ndarray,
+    chains: np.ndarray,
+    starts: np.ndarray,
     window: int,
-    first_sequence: int,
 ) -> pa.RecordBatch:
-    """Lay the documents end to end in that order, and cut where a document or a window ends."""
-    data, ends = arrays.flat_bytes(arrays.binaries(ids.view("<u4"), 4 * bounds).take(order))
-    ends //= 4
-    cuts = np.union1d(ends, np.arange(0, ends[-1], window))
-    place = np.searchsorted(ends, cuts[:-1], "right") - 1
+    """Cut the documents, which start at these tokens of these chains, wherever a window ends."""
+    lengths, first_windows = np.diff(bounds), starts // window
+    n_pieces = (starts + lengths - 1) // window - first_windows + 1
+    docs = arrays.owners(arrays.bounds_of(n_pieces))
+    windows = arrays.ranges(first_windows, n_pieces)
+    within = np.maximum(windows * window - starts[docs], 0)
+    cuts = np.append(bounds[docs] + within, bounds[-1])
     return pa.record_batch(
         {
-            "doc_id": doc_ids.take(order[place]),
-            "start": cuts[:-1] - ends[place],
+            "doc_id": doc_ids.take(docs),
+            "start": within,
             "length": np.diff(cuts),
-            "doc_tokens": np.diff(ends)[place],
-            "sequence_id": first_sequence + cuts[:-1] // window,
-            "offset": cuts[:-1] % window,
-            "ids": arrays.binaries(data, 4 * cuts),
+            "doc_tokens": lengths[docs],
+            "sequence_id": (chains[docs].astype(np.int64) << 32) + windows,
+            "offset": (starts[docs] + within) % window,
+            "ids": arrays.binaries(ids.view("<u4"), 4 * cuts),
         }
     )

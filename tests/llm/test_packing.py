@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from quayside.llm import bm25
+from quayside.llm import bm25, packing
 from quayside.llm.corpus import read_corpus, tokenizer_file
 from quayside.llm.packing import pack_documents
 from quayside.llm.queries import packed_sequences
@@ -86,6 +86,42 @@ def test_a_window_holds_one_topic_however_the_input_is_ordered(spark, tokens):
     assert_same_rows(again, packed)
 
 
+@pytest.mark.parametrize("depth", [1, 256])
+def test_windows_take_the_best_unused_neighbours_of_all_shards(spark, tokens, monkeypatch, depth):
+    for name, value in {"FIRST_DEPTH": depth, "BLOCK_SEEDS": 5}.items():
+        monkeypatch.setattr(packing, name, value, raising=False)
+    draw = random.Random(2)
+    texts = [[f"w{int(draw.paretovariate(0.3)) % 500}" for _ in range(n % 30)] for n in range(150)]
+    holders = Counter(word for text in texts for word in set(text))
+    mean_words = np.mean(list(map(len, texts)))
+
+    def weight(word: str, text: list[str]) -> float:
+        idf = math.log(1 + (len(texts) - holders[word] + 0.5) / (holders[word] + 0.5))
+        damping = 1.2 * (0.25 + 0.75 * len(text) / mean_words)
+        return idf * 2.2 * text.count(word) / (text.count(word) + damping)
+
+    docs = documents(spark, list(enumerate(map(" ".join, texts))))
+    pieces = pack_documents(docs, tokens, 64, shard_bytes=3_000).collect()
+    chains = defaultdict(list)
+    for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)):
+        if piece.start == 0:
+            chains[piece.sequence_id >> 32].append(piece)
+    assert len(chains) > 10
+
+    # Any chain may go on, but only with the best document that brute force finds unused.
+    seeds = {number: chain.pop(0).doc_id for number, chain in chains.items()}
+    scores = [[sum(weight(word, text) for word in set(seed)) for text in texts] for seed in texts]
+    unused = set(range(len(texts))) - set(seeds.values())
+    for number, chain in list(chains.items()) * len(texts):
+        own = scores[seeds[number]]
+        if chain and own[chain[0].doc_id] >= max(own[doc] for doc in unused) - 1e-4:
+            piece = chain.pop(0)
+            unused.remove(piece.doc_id)
+            if piece.offset + piece.length == 64:
+                seeds[number] = piece.doc_id
+    assert not unused
+
+
 def test_copies_of_one_text_are_spread_over_shards(spark, tokens):
     rows = [(n, prose(1, 30)) for n in range(1000)]
     pieces = pack_documents(documents(spark, rows), tokens, shard_bytes=100_000).where("start = 0")
