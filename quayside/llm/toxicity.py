@@ -5,12 +5,17 @@ clean text is therefore the risk on unlabelled text less the prior times that on
 this estimate turns negative the model is memorising, so its gradient is turned around.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm import arrays
+from quayside.llm.corpus import summed, texts_of
 from quayside.llm.linear_text import (
+    BLOCK_BYTES,
     Features,
     TextClassifier,
     collect_examples,
@@ -32,7 +37,9 @@ WEIGHT_SCALE, CERTAIN = 100.0, 20.0
 # if enough of the texts that hold it seem to be toxic. Such a weight is never negative.
 SIGNIFICANT = 3.841
 LEAST_PRECISION = 0.3
-MOST_TERMS = 5_000
+
+# Partial counts are summed as matrices of this width.
+WIDTH = 32
 
 
 def train_toxicity_classifier(
@@ -43,7 +50,8 @@ def train_toxicity_classifier(
     most_unlabelled: int = 12_000,
 ) -> TextClassifier:
     """Learn from at most ``most_toxic`` documents that ``labels.toxic`` confirms, and at most
-    ``most_unlabelled`` drawn from all ``docs`` without regard to any label.
+    ``most_unlabelled`` drawn from all ``docs`` without regard to any label. How common each term
+    is, which decides whether it may have a weight, is counted over all ``docs``.
 
     Labels of 0 are no examples. They only set the default ``prior``, the toxic share of all labels.
     Null labels are ignored, and of conflicting ones 1 holds. Without a toxic example no text is
@@ -61,7 +69,7 @@ def train_toxicity_classifier(
     weights = np.zeros(1 << FEATURES.bits, np.float32)
     if not (prior and is_toxic.any() and is_unlabelled.any()):
         return TextClassifier(FEATURES, weights, -np.inf)
-    chosen, evidence = _telling_terms(vectors, is_toxic, is_unlabelled, prior)
+    chosen, evidence = _telling_terms(vectors, is_toxic, _holder_shares(docs), prior)
     narrowed, scales = _narrowed(vectors, chosen), WEIGHT_SCALE * np.minimum(evidence / CERTAIN, 1)
     fitted = minimise_corrected_risk(narrowed, scales, is_toxic, is_unlabelled, prior)
     weights[chosen] = fitted[:-1]
@@ -101,24 +109,32 @@ def minimise_corrected_risk(
     return weights
 
 
+def _holder_shares(docs: DataFrame) -> np.ndarray:
+    """For each term, the smoothed share of all documents that hold it."""
+    n_terms = 1 << FEATURES.bits
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        sums = np.zeros(n_terms + WIDTH, np.int64)
+        for block in arrays.blocks(batches, BLOCK_BYTES):
+            np.add.at(sums, FEATURES.of(block["text"]).terms, 1)
+            sums[-1] += len(block)
+        return sums
+
+    sums = summed(texts_of(docs).select("text"), tally, (n_terms // WIDTH + 1, WIDTH)).ravel()
+    return (sums[:n_terms] + 1) / (sums[-1] + 2)
+
+
 def _telling_terms(
-    vectors: Terms, is_toxic: np.ndarray, is_unlabelled: np.ndarray, prior: float
+    vectors: Terms, is_toxic: np.ndarray, shares: np.ndarray, prior: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """The terms that toxic texts hold more often than texts at large, and their G statistics."""
-
-    def holders(among: np.ndarray) -> np.ndarray:
-        held = vectors.terms[np.repeat(among, np.diff(vectors.bounds))]
-        return np.bincount(held, minlength=1 << FEATURES.bits)
-
-    in_toxic = holders(is_toxic)
+    in_toxic = np.bincount(vectors.terms[np.repeat(is_toxic, np.diff(vectors.bounds))])
     terms = np.flatnonzero(in_toxic)
-    seen = in_toxic[terms] / (is_toxic.sum() + 1)
-    usual = (holders(is_unlabelled)[terms] + 1) / (is_unlabelled.sum() + 2)
+    seen, usual = in_toxic[terms] / (is_toxic.sum() + 1), shares[terms]
     surprise = seen * np.log(seen / usual) + (1 - seen) * np.log((1 - seen) / (1 - usual))
     surprise *= 2 * is_toxic.sum() * (prior * seen / usual > max(prior, LEAST_PRECISION))
-    best = np.argsort(-surprise, kind="stable")[:MOST_TERMS]
-    best = np.sort(best[surprise[best] > SIGNIFICANT])
-    return terms[best], surprise[best]
+    telling = surprise > SIGNIFICANT
+    return terms[telling], surprise[telling]
 
 
 def _narrowed(vectors: Terms, chosen: np.ndarray) -> Terms:

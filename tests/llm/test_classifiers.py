@@ -64,6 +64,22 @@ def test_toxicity_needs_no_clean_label(spark):
     assert_same_rows(scores.drop("score"), [(n, int(n % 5 == 0)) for n in range(1000)])
 
 
+def test_an_insult_too_rare_for_the_unlabelled_sample_gets_a_weight(spark):
+    rows = [(n, "plain words" if n % 100 else f"plain {INSULTS[0]}") for n in range(2000)]
+    confirmed = from_records(spark, [(n, None, 1) for n in range(0, 2000, 100)], LABELS)
+    model = train_toxicity_classifier(documents(spark, rows), confirmed, 0.01, most_unlabelled=10)
+    assert model.weights[model.features.of(pa.array(INSULTS[:1])).terms].all()
+
+
+def test_every_telling_term_gets_a_weight_however_many_there_are(spark):
+    # Numbered words, made up for the test, stand for a large vocabulary of insults.
+    tirade = " ".join(f"x{n}" for n in range(6000))
+    docs = documents(spark, [(n, "plain words" if n % 10 else tirade) for n in range(50)])
+    confirmed = from_records(spark, [(n, None, 1) for n in range(0, 50, 10)], LABELS)
+    model = train_toxicity_classifier(docs, confirmed, prior=0.1)
+    assert model.weights[model.features.of(pa.array([tirade])).terms].all()
+
+
 @pytest.mark.parametrize("train", TRAINERS)
 def test_odd_rows_and_labels_are_scored_like_single_texts(spark, train):
     rows = ODD_ROWS + [(n, prose(n, 80) if n % 5 else insulting(n)) for n in range(100)]
