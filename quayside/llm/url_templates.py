@@ -7,6 +7,7 @@ told from its siblings'. A template is rejected when its smoothed share of bad l
 
 import string
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -20,9 +21,6 @@ SPAM_WORDS = "casino poker bets betting adult porn xxx escort pills viagra spam
 
 WILDCARD = "*"
 
-# The rest of a deeper path counts as one last segment.
-LEVELS = 8
-
 # Chi-square with one degree of freedom, at the 1% level.
 SIGNIFICANT = 6.635
 
@@ -109,21 +107,49 @@ def _totals(rows: DataFrame, keys: Sequence[str], prefix: str = "") -> DataFrame
 
 
 def _with_templates(shapes: DataFrame, min_support: int) -> DataFrame:
-    """Walk all hosts' trees down together. Merged branches pool their subtrees from there on."""
-    segments = F.split("shape", "/", LEVELS + 1)
-    depth = shapes.agg(F.max(F.size(segments))).first()[0] or 0
-    nodes, branch = shapes.withColumn("template", F.col("host")), ["template", "segment"]
-    for level in range(1, depth):
-        nodes = nodes.withColumn("segment", F.get(segments, level))
-        branches = stored(_totals(nodes.dropna(subset="segment"), branch))
-        compared = lookup(branches, _totals(branches, ["template"], "all_"), ["template"])
-        has_siblings = F.col("n") < F.col("all_n")
-        merges = (F.col("n") < min_support) | (has_siblings & ~_differs_from_siblings())
-        step = F.when(merges, WILDCARD).otherwise(F.col("segment")).alias("step")
-        nodes = lookup(nodes, compared.select(*branch, step), branch)
-        nodes = nodes.withColumn("template", F.concat_ws("/", "template", "step"))
-        nodes = stored(nodes.drop("segment", "step"))
-    return nodes
+    """Walk all hosts' trees down together. Merged branches pool their subtrees from there on.
+
+    Only unfinished paths go on, and each pass takes them past their tree's next fork.
+    """
+    start = {"template": F.col("host"), "rest": _after(F.split("shape", "/"), F.lit(1))}
+    nodes = stored(shapes.withColumns({**start, "node": F.monotonically_increasing_id()}))
+    walked = [nodes]
+    while not (unfinished := nodes.where(F.size("rest") > 0)).isEmpty():
+        nodes = lookup(unfinished, _steps_to_fork(unfinished, min_support), ["node"])
+        nodes = nodes.withColumn("template", F.concat_ws("/", "template", "steps"))
+        nodes = nodes.withColumn("rest", _after(F.col("rest"), F.size("steps")))
+        nodes = stored(nodes.drop("steps"))
+        walked.append(nodes)
+    finished = reduce(DataFrame.unionByName, walked).where(F.size("rest") == 0)
+    return finished.drop("rest", "node")
+
+
+def _steps_to_fork(nodes: DataFrame, min_support: int) -> DataFrame:
+    """Each node's ``steps``, down to the first level at which its template's paths part.
+
+    Until then they are siblings on every level, so all those levels can be judged at once.
+    """
+    place, branch = ["tree", "level"], ["tree", "level", "segment"]
+
+    # A digest stands for the template, which may be too long to repeat for each segment.
+    cells = nodes.withColumn("tree", F.unhex(F.sha2("template", 256)))
+    cells = cells.select("node", "tree", *_TALLIES, F.posexplode("rest").alias("level", "segment"))
+    branches = stored(_totals(cells, branch))
+    compared = lookup(branches, _totals(branches, place, "all_"), place)
+    has_siblings = F.col("n") < F.col("all_n")
+    merges = (F.col("n") < min_support) | (has_siblings & ~_differs_from_siblings())
+    step = F.when(merges, WILDCARD).otherwise(F.col("segment")).alias("step")
+    steps = stored(compared.select(*branch, step))
+
+    parting = steps.groupBy(*place).agg((F.min("step") != F.max("step")).alias("parts"))
+    forks = parting.where("parts").groupBy("tree").agg(F.min("level").alias("fork"))
+    settled = lookup(steps, forks, ["tree"]).where("fork IS NULL OR level <= fork")
+    taken = lookup(cells, settled.drop("fork"), branch, "inner").groupBy("node")
+    return taken.agg(F.sort_array(F.collect_list(F.struct("level", "step")))["step"].alias("steps"))
+
+
+def _after(segments: Column, count: Column) -> Column:
+    return F.slice(segments, count + 1, F.size(segments))
 
 
 def _differs_from_siblings() -> Column:

@@ -65,6 +65,16 @@ def test_templates_carry_labels_over_to_unlabelled_urls(spark, any_size):
     assert result[3].purity == pytest.approx(overall)
 
 
+def test_a_bad_branch_is_told_from_its_siblings_at_any_depth(spark):
+    stems = [f"{host}.example" + "/x" * depth for host, depth in (("a", 7), ("b", 300))]
+    tails = "ghijklmnopqrstuvwxyz"
+    kinds = {"news/top": "allow", "tag/odds": "block", "tag/toys": "allow"}
+    cases = [(f"{stem}/{kind}", verdict) for stem in stems for kind, verdict in kinds.items()]
+    rows = [(0, f"x://{at}/{tail}", verdict == "block") for at, verdict in cases for tail in tails]
+    expected = [(f"{at}/*", verdict) for at, verdict in cases for _ in tails]
+    assert_same_rows(judged(spark, rows).select("template", "verdict"), expected)
+
+
 def test_one_bad_url_does_not_condemn_its_template(spark):
     rows = [(0, f"http://a.example/{n}", False) for n in range(50)] + [(1, "x://b.example/", True)]
     assert judged(spark, rows).where("verdict = 'block'").isEmpty()
