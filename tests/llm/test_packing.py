@@ -144,3 +144,19 @@ def test_the_checksums_of_the_sample_corpus(spark, encode, small_dir):
         own = ids[piece.doc_id][piece.start : piece.start + piece.length]
         assert piece.ids_crc32 == zlib.crc32(np.array(own, "<u4"))
     assert len(sequence_lengths(pieces)) == math.ceil(sum(map(len, ids.values())) / 1024)
+
+
+def test_seeds_are_searched_a_bounded_number_at_a_time(spark, tokens, monkeypatch):
+    docs = documents(spark, [(n, prose(n, 20)) for n in range(60)])
+    at_once = pack_documents(docs, tokens, 256, shard_bytes=3_000).collect()
+    asked, query_blocks = [], packing._query_blocks
+
+    def watched(shards, ranks, seeds):
+        asked.append(len(seeds))
+        return query_blocks(shards, ranks, seeds)
+
+    monkeypatch.setattr(packing, "_query_blocks", watched)
+    for name, value in {"SEARCH_SEEDS": 4, "BLOCK_BYTES": 1_000}.items():
+        monkeypatch.setattr(packing, name, value, raising=False)
+    in_turns = pack_documents(docs, tokens, 256, shard_bytes=3_000).collect()
+    assert sorted(in_turns) == sorted(at_once) and max(asked) <= 4
