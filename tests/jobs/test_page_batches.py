@@ -32,3 +32,7 @@ def heavy_crawl(spark, tables, monkeypatch) -> Iterator[str]:
 def test_the_platform_run_takes_pages_in_small_batches(spark, heavy_crawl):
     receipts = JOBS["scheduled_platform_run"](spark, heavy_crawl)
     assert_same_rows(receipts.where("dataset = 'stg_market_prices'").select("n_rows"), [(20,)])
+
+
+def test_onboarding_takes_pages_in_small_batches(spark, heavy_crawl):
+    assert_same_rows(JOBS["shop_onboarding_run"](spark, heavy_crawl).select("n_rows"), [(1,)] * 20)
