@@ -36,3 +36,8 @@ def test_the_platform_run_takes_pages_in_small_batches(spark, heavy_crawl):
 
 def test_onboarding_takes_pages_in_small_batches(spark, heavy_crawl):
     assert_same_rows(JOBS["shop_onboarding_run"](spark, heavy_crawl).select("n_rows"), [(1,)] * 20)
+
+
+def test_markup_health_takes_pages_in_small_batches(spark, heavy_crawl):
+    health = JOBS["crawl_markup_health"](spark, heavy_crawl)
+    assert_same_rows(health.select("n_pages", "n_cards"), [(N_PAGES, N_PAGES)])
