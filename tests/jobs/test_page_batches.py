@@ -41,3 +41,8 @@ def test_onboarding_takes_pages_in_small_batches(spark, heavy_crawl):
 def test_markup_health_takes_pages_in_small_batches(spark, heavy_crawl):
     health = JOBS["crawl_markup_health"](spark, heavy_crawl)
     assert_same_rows(health.select("n_pages", "n_cards"), [(N_PAGES, N_PAGES)])
+
+
+def test_card_extraction_takes_pages_in_small_batches(spark, heavy_crawl):
+    cards = JOBS["product_card_extract"](spark, heavy_crawl)
+    assert_same_rows(cards.select("card_no", "href"), [(1, f"/{n}.html") for n in range(N_PAGES)])
