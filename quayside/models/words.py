@@ -4,12 +4,28 @@ The model is a table with one row per word, trained by counting and applied by a
 vocabulary can therefore grow with the data, which a dense word-by-label matrix could not.
 """
 
+import sys
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from quayside.operators.joins import lookup
 from quayside.sources.scratch import materialize
 
+# Tasks carry this module's code with them, so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# The most votes that are copied to every task, and that a task adds up at a time.
+COPIED_VOTES, STEP_VOTES = 1 << 21, 1 << 19
+NO_VOTE = -1
+
 
 def word_votes(examples: DataFrame) -> DataFrame:
     """Per ``word`` of the examples, its ``votes`` for labels.
@@ -38,24 +54,78 @@ def rank_labels(
     Both inputs have an array of ``words``; examples also have a ``label``, one of the fixed
     vocabulary ``labels``. A key may have several texts. Where the words name too few labels, the
     commonest ones fill the remaining places.
-    """
 
-    def best(score):
-        ordered = F.sort_array(F.collect_list(F.struct((-score).alias("cost"), "label")))
-        return F.slice(F.array_compact(ordered["label"]), 1, places)
+    A few words are in very many texts and vote for most labels. Their votes are copied to the
+    tasks, so that they are never shuffled once per text. All other words get theirs by a join.
+    """
+    examples, texts = materialize(examples), materialize(texts.select(key, "words"))
+    seen = materialize(examples.groupBy("label").count())
+    costs = F.struct((-F.zeroifnull("count")).alias("cost"), "label")
+    by_count = F.array_compact(F.sort_array(F.collect_list(costs))["label"])
+    popularity = labels.toDF("label").join(seen, "label", "left")
+    commonest = popularity.agg(F.slice(by_count, 1, places)).scalar()
 
-    examples = materialize(examples)
-    popularity = labels.toDF("label").join(examples.groupBy("label").count(), "label", "left")
-    commonest = popularity.agg(best(F.zeroifnull("count"))).scalar()
+    # Labels go by their place in sorted order; the place after the last is for null.
+    names = seen.toArrow()["label"].combine_chunks().drop_null().sort()
+    numbers = pa.table({"label": names, "number": np.arange(len(names), dtype=np.int32)})
+    numbers = F.broadcast(examples.sparkSession.createDataFrame(numbers))
+    number = F.coalesce("number", F.lit(len(names))).alias("label")
+    votes = materialize(word_votes(examples.join(numbers, "label", "left").select(number, "words")))
 
-    # Votes are summed as whole numbers, so that ties do not depend on the order of the rows.
     words = texts.select(key, F.explode_outer("words").alias("word"))
+    busiest = F.broadcast(_busiest_words(words, votes, COPIED_VOTES // (len(names) + 1)))
+    copied = votes.join(busiest, "word", "left_semi").toArrow()
+    ballots = lookup(words, votes.join(busiest, "word", "left_anti"), ["word"])
+    schema = StructType([texts.schema[key]]).add("voted", ArrayType(seen.schema["label"].dataType))
     return (
-        lookup(words, word_votes(examples), ["word"])
-        .select(key, F.inline_outer("votes"))
-        .groupBy(key, "label")
-        .agg(F.sum((F.col("vote") * 1e9).cast("bigint")).alias("votes"))
-        .groupBy(key)
-        .agg(best(F.col("votes")).alias("voted"))
-        .select(key, F.slice(F.array_union("voted", commonest), 1, places).alias("ranking"))
+        ballots.repartition(key)
+        .sortWithinPartitions(key)
+        .mapInArrow(partial(_count_votes, key, copied, names, places), schema)
+        .select(key, F.array_union(F.array_compact("voted"), commonest).alias("ranking"))
+        .withColumn("ranking", F.slice("ranking", 1, places))
     )
+
+
+def _busiest_words(words: DataFrame, votes: DataFrame, n: int) -> DataFrame:
+    """The ``n`` words that cast the most votes, over all their uses."""
+    widths = votes.select("word", F.size("votes").alias("width"))
+    used = widths.join(words.groupBy("word").count(), "word")
+    return materialize(used.orderBy(F.expr("-count * width"), "word").limit(n).select("word"))
+
+
+def _count_votes(
+    key: str, copied: pa.Table, names: pa.Array, places: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Add up rows that are sorted by key. The last key of a step stays open for the next."""
+    copied_words, copied_votes = (copied[name].combine_chunks() for name in ("word", "votes"))
+    width = len(names) + 1
+    step = STEP_VOTES // width + 1
+    open_key, open_sums = [], np.zeros((0, width), np.int64)
+    for rows in (batch.slice(at, step) for batch in batches for at in range(0, len(batch), step)):
+        keys = pa.concat_arrays([*open_key, rows[key]]).dictionary_encode("encode")
+        lines = keys.indices.to_numpy()[len(open_key) :].astype(np.int64) * width
+        sums = np.full((len(keys.dictionary), width), NO_VOTE, np.int64)
+        sums[: len(open_key)] = open_sums
+        for lists in (rows["votes"], copied_votes.take(pc.index_in(rows["word"], copied_words))):
+            label, vote = (field.to_numpy() for field in lists.flatten().flatten())
+            cells = np.repeat(lines, lists.value_lengths().fill_null(0).to_numpy()) + label
+            sums.ravel()[cells] = np.maximum(sums.take(cells), 0)
+            # Votes are summed as whole numbers, so that ties do not depend on the order of rows.
+            np.add.at(sums.ravel(), cells, (vote * 1e9).astype(np.int64))
+        open_key, open_sums = [keys.dictionary[-1:]], sums[-1:]
+        winners = _winners(sums[:-1], names, places)
+        yield pa.record_batch({key: keys.dictionary[:-1], "voted": winners})
+    if open_key:
+        yield pa.record_batch({key: open_key[0], "voted": _winners(open_sums, names, places)})
+
+
+def _winners(sums: np.ndarray, names: pa.Array, places: int) -> pa.Array:
+    """Each line's best labels, of equals the smallest first, then nulls. Uses the sums up."""
+    lines, best = np.arange(len(sums)), np.zeros((len(sums), places), np.int64)
+    sums[:, len(names)] = NO_VOTE
+    for place in range(places):
+        label = sums.argmax(axis=1)
+        best[:, place] = np.where(sums[lines, label] == NO_VOTE, NO_VOTE, label)
+        sums[lines, label] = NO_VOTE
+    named = names.take(pa.array(best.ravel(), mask=best.ravel() == NO_VOTE))
+    return pa.ListArray.from_arrays(np.arange(len(sums) + 1) * places, named)
