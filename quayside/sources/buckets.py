@@ -14,7 +14,8 @@ from quayside.session import input_bytes
 from quayside.sources import files
 from quayside.sources.catalog import location
 
-BUCKET_BYTES = 128 << 20
+# One task sorts a bucket. Files can be far smaller than their rows are in memory, so both count.
+BUCKET_BYTES, BUCKET_ROWS = 128 << 20, 1_000_000
 FEWEST_BUCKETS, MOST_BUCKETS = 4, 1 << 16
 
 
@@ -80,7 +81,7 @@ class BucketedTable:
         """Whether the table should be written whole, into more buckets."""
         if layout.n_buckets in (0, MOST_BUCKETS):
             return not layout.n_buckets
-        return input_bytes(self.read(layout)) > 2 * layout.n_buckets * BUCKET_BYTES
+        return _buckets_filled(self.read(layout)) > 2 * layout.n_buckets
 
     def _bucket(self, n_buckets: int) -> Column:
         return F.pmod(F.hash(self.key), F.lit(n_buckets))
@@ -106,10 +107,15 @@ class BucketedTable:
         return name
 
 
-def _buckets_for(rows: DataFrame) -> int:
-    """A power of two. Rows that come from no file have no known size, and start with the fewest."""
+def _buckets_filled(rows: DataFrame) -> float:
+    """By size or by number, whichever is more. Rows that come from no file have no known size."""
     size = input_bytes(rows)
-    wanted = 1 << (size // BUCKET_BYTES).bit_length() if size < sys.maxsize else 0
+    return max(size / BUCKET_BYTES if size < sys.maxsize else 0, rows.count() / BUCKET_ROWS)
+
+
+def _buckets_for(rows: DataFrame) -> int:
+    """A power of two."""
+    wanted = 1 << int(_buckets_filled(rows)).bit_length()
     return min(max(wanted, FEWEST_BUCKETS), MOST_BUCKETS)
 
 

@@ -174,3 +174,14 @@ def test_revising_a_group_adds_changes_and_withdraws_its_rows(spark, tmp_path):
     for batch, rows in enumerate(from_records(spark, each, schema) for each in batches):
         table.revise(batch, rows.select("owner"), rows)
     assert_same_rows(table.read(), [("a", 2, None), ("a", 3, 3), ("b", 1, 1)])
+
+
+def test_rows_that_compress_well_still_get_enough_buckets(spark, pairs, tmp_path, monkeypatch):
+    monkeypatch.setattr(buckets, "BUCKET_ROWS", 20, raising=False)
+    rows = [(key, "same") for key in range(400)]
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], compact_every=1)
+    table.seed(pairs(*rows[:100]))
+    for batch, added in enumerate((rows[100:], [], [])):
+        table.write(batch, pairs(*added))
+    assert {path.name for path in tmp_path.glob("snapshot/in_*")} == {"in_8", "in_32"}
+    assert_same_rows(table.read(), rows)
