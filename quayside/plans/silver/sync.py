@@ -34,9 +34,12 @@ def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     olds = before.select("id", F.struct(*BUSINESS_COLUMNS).alias("old"))
     news = after.select("id", F.struct(*BUSINESS_COLUMNS).alias("new"))
     kind = F.when(old.isNull(), "INSERTED").when(new.isNull(), "DELETED").otherwise("UPDATED")
+    if before.isEmpty():
+        paired = news.withColumn("old", F.lit(None).cast(olds.schema["old"].dataType))
+    else:
+        paired = olds.join(news, "id", "full")
     return (
-        olds.join(news, "id", "full")
-        .where(~old.eqNullSafe(new))
+        paired.where(~old.eqNullSafe(new))
         .select("id", kind, old["valeur"], new["valeur"])
         .toDF("id", "change_kind", "old_valeur", "new_valeur")
     )
