@@ -46,3 +46,8 @@ def test_markup_health_takes_pages_in_small_batches(spark, heavy_crawl):
 def test_card_extraction_takes_pages_in_small_batches(spark, heavy_crawl):
     cards = JOBS["product_card_extract"](spark, heavy_crawl)
     assert_same_rows(cards.select("card_no", "href"), [(1, f"/{n}.html") for n in range(N_PAGES)])
+
+
+def test_the_run_report_takes_pages_in_small_batches(spark, heavy_crawl):
+    report = JOBS["scrape_run_report"](spark, heavy_crawl)
+    assert_same_rows(report.select("n_cards", "n_products"), [(N_PAGES, 20)])
