@@ -5,10 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.llm import spot_signatures as spots
-from quayside.llm.corpus import read_corpus, row_key
+from quayside.llm.corpus import read_corpus, row_key, stored
 from tests.compare import assert_distributed, assert_same_rows, plan_of
 from tests.llm.groups import smallest_reachable
 from tests.llm.texts import ODD_ROWS, documents, prose, reworded
+from tests.usage import measured
 
 COMMON = set(spots.COMMON_WORDS)
 MANY = ODD_ROWS + [(3 * n, prose(n, n % 40)) for n in range(200)] + [(7, "x")] * 60
@@ -79,3 +80,12 @@ def test_comparing_takes_one_shuffle_and_no_python(spark, small_dir):
     assert_distributed(result)
     assert plan_of(result).count("Exchange") == 1
     assert not re.search("Python|Arrow|Pandas", plan_of(result))
+
+
+def test_matching_shuffles_few_bytes_for_each_signature(spark):
+    rows = [(n, " ".join(f"the w{n}x{at}" for at in range(200))) for n in range(500)]
+    docs = stored(documents(spark, rows))
+    with measured(spark) as usage:
+        classes = spots.matching_classes(docs).collect()
+    assert sorted(classes) == [(n, n) for n in range(500)]
+    assert 0 < usage.shuffled < 500 * 200 * 32
