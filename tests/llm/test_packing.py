@@ -16,6 +16,7 @@ from quayside.llm.vocabulary import read_tokenizer_json
 from quayside.llm.words import hashed_words
 from tests.compare import assert_same_rows
 from tests.llm.texts import ODD_ROWS, documents, prose
+from tests.usage import measured
 
 
 @pytest.fixture(scope="module")
@@ -160,3 +161,10 @@ def test_seeds_are_searched_a_bounded_number_at_a_time(spark, tokens, monkeypatc
         monkeypatch.setattr(packing, name, value, raising=False)
     in_turns = pack_documents(docs, tokens, 256, shard_bytes=3_000).collect()
     assert sorted(in_turns) == sorted(at_once) and max(asked) <= 4
+
+
+def test_the_stored_index_is_smaller_than_the_texts(spark, tokens):
+    rows = [(n, prose(n, 5_000)) for n in range(8)]
+    with measured(spark) as usage:
+        pack_documents(documents(spark, rows), tokens, shard_bytes=100_000)
+    assert 0 < usage.written < sum(len(text) for _, text in rows)
