@@ -2,6 +2,7 @@ import math
 import random
 import zlib
 from collections import Counter, defaultdict
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from quayside.llm.corpus import read_corpus, tokenizer_file
 from quayside.llm.packing import pack_documents
 from quayside.llm.queries import packed_sequences
 from quayside.llm.vocabulary import read_tokenizer_json
-from quayside.llm.words import hashed_words
+from quayside.llm.words import Terms, hashed_words
 from tests.compare import assert_same_rows
 from tests.llm.texts import ODD_ROWS, documents, prose
 from tests.usage import measured
@@ -168,3 +169,42 @@ def test_the_stored_index_is_smaller_than_the_texts(spark, tokens):
     with measured(spark) as usage:
         pack_documents(documents(spark, rows), tokens, shard_bytes=100_000)
     assert 0 < usage.written < sum(len(text) for _, text in rows)
+
+
+@pytest.mark.parametrize("dense_share", [0, 1 / 4, 2])
+def test_only_terms_that_are_asked_for_are_weighed_and_scores_stay_exact(monkeypatch, dense_share):
+    steps = {"DENSE_SHARE": dense_share, "BLOCK_DOCS": 7, "STEP_TERMS": 3, "STEP_ENTRIES": 16}
+    for name, value in steps.items():
+        monkeypatch.setattr(bm25, name, value)
+    draw = random.Random(3)
+    words = [[f"w{int(draw.paretovariate(0.4))}" for _ in range(n % 40)] for n in range(60)]
+    texts = pa.array(map(" ".join, words))
+    corpus = bm25.CorpusStatistics.of(np.arange(1 << bm25.TERM_BITS) % 60, 60, 1000)
+    asked = bm25.counted_terms(texts[:12], corpus)[0]
+
+    def lines(held: Terms) -> list[dict]:
+        terms, values = (np.split(each, held.bounds[1:-1]) for each in held[:2])
+        return [dict(zip(*line)) for line in zip(terms, values)]
+
+    docs = lines(bm25.weighted_terms(texts, corpus))
+    expected = [[sum(doc.get(term, 0) for term in seed) for seed in lines(asked)] for doc in docs]
+    queries = bm25.Queries(bm25.inverted(asked), 12, corpus.idf)
+    with mock.patch.object(bm25, "term_weights", wraps=bm25.term_weights) as weigh:
+        blocks = list(queries.scores(*bm25.counted_terms(texts, corpus)))
+    assert np.vstack(blocks) == pytest.approx(np.array(expected), 1e-6)
+    assert max(map(len, blocks)) == 7
+    n_weighed = sum(len(call.args[1]) for call in weigh.call_args_list)
+    assert n_weighed == sum(len(doc.keys() & set(asked.terms)) for doc in docs)
+
+
+@pytest.mark.parametrize("depth", [1, 10, 500])
+def test_dropping_weak_scores_early_loses_no_neighbour_and_no_tie(monkeypatch, depth):
+    monkeypatch.setattr(bm25, "BLOCK_DOCS", 8)
+    draw = np.random.default_rng(4)
+    scores = draw.integers(0, [1, 2, 5, 1000], (400, 4)) * (1 - 1e-12 * draw.random((400, 4)))
+    scores = np.column_stack([scores, np.arange(400)])
+    ranks = draw.permutation(400).astype(np.uint32)
+    hits = packing._best_hits(zip(np.split(scores, 50), np.split(ranks, 50)), 5, depth)
+    found = packing.LAST_RANK - (hits[:, ::-1] & packing.LAST_RANK)
+    best = [ranks[np.lexsort((ranks, -own))][:depth] for own in scores.T.astype(np.float32)]
+    assert np.array_equal(found, best)
