@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from quayside.llm import bm25, packing
+from quayside.llm import arrays, bm25, packing
 from quayside.llm.corpus import read_corpus, tokenizer_file
 from quayside.llm.packing import pack_documents
 from quayside.llm.queries import packed_sequences
@@ -208,3 +208,71 @@ def test_dropping_weak_scores_early_loses_no_neighbour_and_no_tie(monkeypatch, d
     found = packing.LAST_RANK - (hits[:, ::-1] & packing.LAST_RANK)
     best = [ranks[np.lexsort((ranks, -own))][:depth] for own in scores.T.astype(np.float32)]
     assert np.array_equal(found, best)
+
+
+def test_used_documents_leave_the_search_and_no_cache_is_left(spark, tokens, monkeypatch):
+    docs = documents(spark, [(n, prose(n, 20)) for n in range(60)])
+    searched, query_blocks = [], packing._query_blocks
+
+    def watched(rows, idf, seeds):
+        searched.append((rows, rows.count()))
+        return query_blocks(rows, idf, seeds)
+
+    from_one_cache = pack_documents(docs, tokens, 64, shard_bytes=3_000).collect()
+    monkeypatch.setattr(packing, "_query_blocks", watched)
+    monkeypatch.setattr(packing, "SMALL_TOKENS", 0, raising=False)
+    from_renewed_ones = pack_documents(docs, tokens, 64, shard_bytes=3_000).collect()
+    assert sorted(from_renewed_ones) == sorted(from_one_cache)
+    assert searched[-1][1] < searched[0][1] / 2
+    assert not any(rows.is_cached for rows, _ in searched)
+
+
+@pytest.mark.parametrize("depth", [6, 256])
+def test_a_part_with_more_than_its_share_of_neighbours_is_asked_again(
+    spark, tokens, monkeypatch, depth
+):
+    docs = documents(spark, [(n, prose(n, 20)) for n in range(40)])
+    best_neighbours, shares = packing._best_neighbours, []
+
+    def sparing(rows, idf, seeds, unused, depth, share):
+        shares.append(share if shares and shares[-1] == 1 else 1)
+        return best_neighbours(rows, idf, seeds, unused, depth, shares[-1])
+
+    monkeypatch.setattr(packing, "FIRST_DEPTH", depth)
+    monkeypatch.setattr(packing, "SPARE_HITS", depth)
+    in_full = pack_documents(docs, tokens, 512, shard_bytes=6_000).collect()
+    monkeypatch.setattr(packing, "_best_neighbours", sparing)
+    assert sorted(pack_documents(docs, tokens, 512, shard_bytes=6_000).collect()) == sorted(in_full)
+    assert shares[:2] == [1, depth]
+
+
+def test_very_large_counts_decide_between_neighbours(spark, tokens):
+    counts = {0: 1, 1: 4_094, 2: 4_095, 3: 1, 4: 70_000, 5: 5_000}
+    rows = [(n, "ore " * count + f"w{n} " * (70_000 - count)) for n, count in counts.items()]
+    pieces = pack_documents(documents(spark, rows), tokens, 1 << 20, shard_bytes=1 << 20)
+    first_chain = pieces.where("sequence_id = 0").sort("offset").select("doc_id").collect()
+    assert [piece.doc_id for piece in first_chain] == [0, 4, 5, 2, 1]
+
+
+@pytest.mark.parametrize("group_bounds", [(), (20, 40), (1, 2, 33, 59)])
+@pytest.mark.parametrize("dense_share, row_share", [(0, 0), (1 / 2, 0), (1 / 2, 0.1), (1 / 2, 1)])
+def test_any_grouping_of_the_queries_gives_the_same_scores(
+    monkeypatch, group_bounds, dense_share, row_share
+):
+    steps = {"DENSE_SHARE": dense_share, "ROW_SHARE": row_share, "BLOCK_DOCS": 16, "STEP_TERMS": 3}
+    for name, value in steps.items():
+        monkeypatch.setattr(bm25, name, value)
+    draw = random.Random(5)
+    words = [
+        [f"w{int(draw.paretovariate(0.5)) + n // 20 * 3}" for _ in range(n % 20 * 2)]
+        for n in range(60)
+    ]
+    texts = pa.array(map(" ".join, words))
+    corpus = bm25.CorpusStatistics.of(np.arange(1 << bm25.TERM_BITS) % 60, 60, 1000)
+    terms, weights, bounds = bm25.weighted_terms(texts, corpus)
+    matrix = np.zeros((60, len(terms)))
+    matrix[arrays.owners(bounds), np.unique_inverse(terms)[1]] = weights.astype(np.float32)
+    counted, damping = bm25.counted_terms(texts, corpus)
+    queries = bm25.Queries(bm25.inverted(counted), 60, corpus.idf, group_bounds)
+    scores = np.vstack(list(queries.scores(counted, damping)))
+    assert np.array_equal(scores, matrix @ (matrix > 0).T)
